@@ -10,7 +10,7 @@ from domainsieve.functions.funnel import funnel_rates, sums
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import SCOPED_MEASURES, SCOPES, scoped_subscriber_funnels
 from domainsieve.jobs.context import JobContext, JobResult, domain_totals, report_totals, totals
-from domainsieve.jobs.discovery import discover, save_discovery
+from domainsieve.jobs.discovery import discover
 from domainsieve.operators.joins import split_join
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BACKTEST
@@ -44,15 +44,15 @@ def _job_inputs(job: JobContext) -> tuple[DataFrame, DataFrame]:
     return job.outputs.visits.read(job.months), job.inputs.for_months(job.months)["campaign_facts"]
 
 
-def save_backtest(job: JobContext) -> DataFrame:
-    """Back-test the saved visits, save the result and return it read back."""
-    return job.outputs.backtest.replace(backtest(*_job_inputs(job), job.settings.campaigns))
+def backtest_rows(job: JobContext) -> DataFrame:
+    """The back-test of the saved visits."""
+    return backtest(*_job_inputs(job), job.settings.campaigns)
 
 
 def run_backtest(job: JobContext) -> JobResult:
     """Save the back-test, report on its inputs, and check that each domain is stored once per month."""
     visits, facts = _job_inputs(job)
-    saved = save_backtest(job)
+    saved = job.outputs.backtest.replace(backtest(visits, facts, job.settings.campaigns))
     reported = report_totals(
         totals("segment visits", visits, ids="count(DISTINCT id)", domains="count(DISTINCT domainname)"),
         totals("campaign facts", facts, ids="count(DISTINCT id)", sent="sum(sent)"),
@@ -67,5 +67,5 @@ def run_backtest(job: JobContext) -> JobResult:
 def domain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the discovered visits of all months, run the back-test on them and return its saved table."""
     job = JobContext.trial(spark, data_dir)
-    save_discovery(job)
+    job.outputs.visits.write(discover(job.inputs))
     return run_backtest(job).rows

@@ -58,8 +58,8 @@ class JobResult:
 
 def as_totals(subject: Column, figures: DataFrame, *names: str) -> DataFrame:
     """Rows that hold a month and the figures ``names``, in the shape that ``report_totals`` takes."""
-    entries = ", ".join(f"'{name}', {name}" for name in names)
-    return figures.select(subject.alias("subject"), "month", F.expr(f"map({entries}) AS figures"))
+    entries = ", ".join(f"struct('{name}' AS name, {name} AS value)" for name in names)
+    return figures.select(subject.alias("subject"), "month", F.expr(f"array({entries}) AS figures"))
 
 
 def totals(subject: str, table: DataFrame, **aggregates: str) -> DataFrame:
@@ -75,7 +75,7 @@ def domain_totals(subject: str, table: DataFrame) -> DataFrame:
 def report_totals(*frames: DataFrame) -> list[ControlTotal]:
     """Compute all totals in one action and log them. There is one per subject and month."""
     rows = union_all(frames).collect()
-    found = sorted((ControlTotal(*row) for row in rows), key=lambda total: total[:2])
-    for total in found:
-        log.info("%s, %s: %s", *total)
+    found = [ControlTotal(subject, month, dict(figures)) for subject, month, figures in sorted(rows)]
+    for subject, month, figures in found:
+        log.info("%s, %s: %s", subject, month, ", ".join(f"{name}={value}" for name, value in figures.items()))
     return found

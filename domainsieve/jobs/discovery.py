@@ -35,9 +35,9 @@ def keyword_reach(matcher: RuleMatcher, keyword_matches: DataFrame) -> DataFrame
     )
 
 
-def save_discovery(job: JobContext) -> DataFrame:
-    """Save the discovered visits, without the per-method folders, and return them read back."""
-    return job.outputs.visits.replace(discover(job.inputs.for_months(job.months)))
+def discovery_rows(job: JobContext) -> DataFrame:
+    """The visits of the job's months."""
+    return discover(job.inputs.for_months(job.months))
 
 
 def run_discovery(job: JobContext) -> JobResult:

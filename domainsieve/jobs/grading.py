@@ -66,14 +66,14 @@ def visits_and_grades(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return visits, grade(sized_from_raw(inputs, visits))
 
 
-def save_grading(job: JobContext) -> DataFrame:
-    """Grade the saved sized domains, save the result and return it read back."""
-    return job.outputs.graded.replace(grade(job.outputs.sized.read(job.months), job.settings.grading))
+def grading_rows(job: JobContext) -> DataFrame:
+    """The grades of the saved sized domains."""
+    return grade(job.outputs.sized.read(job.months), job.settings.grading)
 
 
 def run_grading(job: JobContext) -> JobResult:
     """Save the graded domains and export each month as CSV."""
-    saved = save_grading(job)
+    saved = job.outputs.graded.replace(grading_rows(job))
     export = job.outputs.export.replace(saved)
     return JobResult(saved, report_totals(domain_totals("graded domains", saved)), export)
 

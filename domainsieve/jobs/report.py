@@ -116,13 +116,9 @@ class ValidationReport:
         )
 
 
-def save_report(job: JobContext) -> DataFrame:
-    """Save the report on the saved graded domains, one folder per section, and return it read back."""
-    return job.outputs.report.replace(ValidationReport.of(job.outputs.graded.read(job.months)).combined())
-
-
 def run_report(job: JobContext) -> JobResult:
-    saved = save_report(job)
+    """Save the report on the saved graded domains, one folder per section."""
+    saved = job.outputs.report.replace(ValidationReport.of(job.outputs.graded.read(job.months)).combined())
     return JobResult(saved, report_totals(totals("validation report", saved, row_count="count(*)")))
 
 

@@ -75,15 +75,15 @@ def _job_inputs(job: JobContext) -> tuple[DataFrame, DataFrame]:
     return job.outputs.backtest.read(job.months), job.inputs.for_months(hit_months)["domain_hits"]
 
 
-def save_sizing(job: JobContext) -> DataFrame:
-    """Size the saved back-test, save the result and return it read back."""
-    return job.outputs.sized.replace(size_traffic(*_job_inputs(job), job.settings.traffic, job.hits_lag))
+def sizing_rows(job: JobContext) -> DataFrame:
+    """The sized domains of the saved back-test."""
+    return size_traffic(*_job_inputs(job), job.settings.traffic, job.hits_lag)
 
 
 def run_sizing(job: JobContext) -> JobResult:
     """Save the sized domains and report how many rows and domains went in and came out."""
     backtest, hits = _job_inputs(job)
-    saved = save_sizing(job)
+    saved = job.outputs.sized.replace(size_traffic(backtest, hits, job.settings.traffic, job.hits_lag))
     reported = report_totals(
         domain_totals("back-test", backtest), domain_totals("hit counts", hits), domain_totals("sized domains", saved)
     )

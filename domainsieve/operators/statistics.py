@@ -22,7 +22,7 @@ def melt(rows: DataFrame, keep: Sequence[str], metrics: Sequence[str]) -> DataFr
 def _quantile_of_ranked(p: float) -> str:
     position = f"{p}D * (group_rows - 1)"
     below, above = (f"max(value) FILTER (WHERE rank - 1 = {side}({position}))" for side in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * max({position} % 1)"
+    return f"{below} + ({above} - {below}) * max({position} % 1) FILTER (WHERE NOT missing)"
 
 
 def summarize(rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -5,32 +5,40 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainsieve.jobs.backtest import save_backtest
+from domainsieve.jobs.backtest import backtest_rows
 from domainsieve.jobs.context import JobContext
-from domainsieve.jobs.discovery import save_discovery
-from domainsieve.jobs.grading import save_grading
-from domainsieve.jobs.sizing import save_sizing
+from domainsieve.jobs.discovery import discovery_rows
+from domainsieve.jobs.grading import grading_rows
+from domainsieve.jobs.sizing import sizing_rows
 from domainsieve.sources.frames import empty_frame
 from domainsieve.sources.inputs import months_in
+from domainsieve.sources.outputs import Outputs
 from domainsieve.sources.schemas import BIGINT, INT, TEXT, schema
-from domainsieve.sources.tables import path_exists
+from domainsieve.sources.tables import MonthTable, path_exists
 
 log = logging.getLogger(__name__)
 
-Step = Callable[[JobContext], DataFrame]
-STEPS: Mapping[str, Step] = {
-    "discover": save_discovery,
-    "backtest": save_backtest,
-    "sizing": save_sizing,
-    "grading": save_grading,
-}
 LEDGER = schema(month=TEXT, step=TEXT, attempt=INT, row_count=BIGINT, domains=BIGINT)
 
 
+class Step(NamedTuple):
+    rows: Callable[[JobContext], DataFrame]
+    table: Callable[[Outputs], MonthTable]
+
+
+STEPS = {
+    "discover": Step(discovery_rows, lambda outputs: outputs.visits),
+    "backtest": Step(backtest_rows, lambda outputs: outputs.backtest),
+    "sizing": Step(sizing_rows, lambda outputs: outputs.sized),
+    "grading": Step(grading_rows, lambda outputs: outputs.graded),
+}
+
+
 class Ledger:
     """The stored record of completed steps."""
 
@@ -52,7 +60,7 @@ def backfill(job: JobContext, steps: Mapping[str, Step] = STEPS) -> DataFrame:
     """Run the steps not yet completed, for every month that has rules, oldest first, and return the ledger.
 
     A step enters the ledger only once its output is saved, and the next step starts only after that. What an
-    interrupted step left behind is therefore replaced before anything reads it.
+    interrupted step left behind is therefore replaced before anything reads it, even if the step now has no rows.
     """
     ledger = Ledger(job.inputs.spark, job.outputs.folder)
     completed = {(entry.month, entry.step): entry.attempt for entry in ledger.read().collect()}
@@ -60,6 +68,8 @@ def backfill(job: JobContext, steps: Mapping[str, Step] = STEPS) -> DataFrame:
     for month in months_in(job.inputs.for_months(job.months)["segment_rules"]):
         for name, step in steps.items():
             if (month, name) not in completed:
-                ledger.record(month, name, attempt, step(replace(job, month=month)))
+                table = step.table(job.outputs)
+                table.rewrite(step.rows(replace(job, month=month)), [month])
+                ledger.record(month, name, attempt, table.read([month]))
                 log.info("attempt %d completed %s for %s", attempt, name, month)
     return ledger.read()

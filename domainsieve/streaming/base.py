@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from domainsieve.session import session_settings
 from domainsieve.sources.schemas import RAW
 
 # Late rows count however late they come, so there is no watermark and state is kept on disk rather than on the heap.
@@ -28,21 +27,6 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """A stream that maintains a table. Table and progress both live below ``folder``, so a new process can resume.
 
@@ -68,7 +52,7 @@ class StreamJob(ABC):
         settings = {key: value for key, value in STATE_ON_DISK.items() if self._spark.conf.get(key, None) is None}
         if self._state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
-        with _session_settings(self._spark, settings):
+        with session_settings(self._spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
