@@ -18,7 +18,7 @@ from domainsieve.jobs.backtest import backtest_from_raw
 from domainsieve.jobs.campaigns import subscriber_funnels
 from domainsieve.jobs.discovery import discover
 from domainsieve.jobs.grading import graded_from_raw, meets, visits_and_grades
-from domainsieve.jobs.sizing import reject_reason, with_traffic
+from domainsieve.jobs.sizing import with_traffic, within
 from domainsieve.operators.joins import split_join
 from domainsieve.operators.snapshots import materialize
 from domainsieve.sources.frames import union_all
@@ -123,8 +123,8 @@ def sweep_traffic_bounds(
     """Domains and subscribers that survive sizing under every combination of three bounds."""
 
     def kept(least_hits, lead10k, cvr_pct):
-        tried = replace(bounds, min_tps=least_hits / bounds.seconds_per_month, max_lead10k=lead10k, max_cvr=cvr_pct / 100)
-        return F.isnull(reject_reason(tried))
+        min_tps = least_hits / bounds.seconds_per_month
+        return within(replace(bounds, min_tps=min_tps, max_lead10k=lead10k, max_cvr=cvr_pct / 100))
 
     grid = product(min_hits, max_lead10k, max_cvr_pct)
     sweep = Sweep(schema(min_hits=BIGINT, max_lead10k=INT, max_cvr_pct=INT), {values: kept(*values) for values in grid})

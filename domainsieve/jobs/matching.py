@@ -1,4 +1,4 @@
-"""Matching segment rules to visits. Each visit table is scanned once, however many rules there are.
+"""Matching segment rules to visits. A method scans its table once, however many rules it has.
 
 A rule applies to the rows of its own month, by one of four methods:
 
@@ -12,8 +12,6 @@ Text is compared exactly as it is: case, white space and Unicode form all matter
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,47 +51,61 @@ class RuleMatcher:
         return self.rules.where(effective_method() == method).where("text IS NOT NULL")
 
     def all_matches(self) -> DataFrame:
-        """The matches of all four methods. Keywords and websites share one pass over the domain visits."""
-        domains = self.keyword_domains().unionByName(self._listed(WEBSITE))
-        return union_all([self.by_label().drop("domain_list"), self._visits_to(domains), self.by_hostname()])
+        """The matches of all four methods."""
+        return union_all([self.by_label().drop("domain_list"), self._by_keyword_or_website(), self.by_hostname()])
 
     def by_label(self) -> DataFrame:
         """Label matches, with the visit's whole ``domain_list`` beside its first domain."""
         rules = self.rules_of(LABEL).withColumns({"piece": longest_literal("text"), "regex": wildcard_regex("text")})
         visits = self._inputs["label_visits"].selectExpr("month", "id", "label", "domainname AS domain_list")
         # The substring test settles every rule without wildcards and spares most rows the regular expression.
-        matches = replicated_join(visits, self._part_of_rules(rules), ["month"]).where(
+        matches = replicated_join(visits, self._rules.part(rules), ["month"]).where(
             "contains(label, piece) AND (piece = text OR label RLIKE regex)"
         )
         return matches.withColumn("domainname", first_domain("domain_list")).selectExpr(*MATCH, "domain_list")
 
     def by_keyword(self) -> DataFrame:
-        return self._visits_to(self.keyword_domains())
+        """Visits to the catalogued domains that contain a keyword."""
+        return self._keyword_matches(snapshot(self.keyword_domains().distinct()))
 
     def by_website(self) -> DataFrame:
-        visits = self._inputs["domain_visits"].selectExpr("month", "id", "domainname")
-        return _match_names(visits, self._part_of_rules(self._listed(WEBSITE)))
+        """Visits to the listed domains."""
+        return _match_names(self._domain_visits(), self._rules.part(self._listed(WEBSITE)))
 
     def by_hostname(self) -> DataFrame:
+        """Connections to the listed hosts, with the host name as ``domainname``."""
         visits = self._inputs["host_visits"].selectExpr("month", "id", "server_hostname AS domainname")
-        return _match_names(visits, self._part_of_rules(self._listed(HOSTNAME)))
+        return _match_names(visits, self._rules.part(self._listed(HOSTNAME)))
 
     def keyword_domains(self) -> DataFrame:
         """Each keyword rule with its catalogued domains. Keywords are searched in the catalog, not in every visit."""
-        catalog = self._inputs["domain_catalog"].selectExpr("month", "domainname")
-        candidates = replicated_join(catalog, self._part_of_rules(self.rules_of(KEYWORD)), ["month"])
-        return candidates.where("contains(domainname, text)")
+        return self._with_keywords(self._inputs["domain_catalog"].selectExpr("month", "domainname"))
+
+    def _by_keyword_or_website(self) -> DataFrame:
+        """Both methods share one pass over the domain visits as long as their domains can be broadcast."""
+        domains = snapshot(self.keyword_domains().unionByName(self._listed(WEBSITE)).distinct())
+        if fits_broadcast(domains):
+            return _match_names(self._domain_visits(), domains)
+        by_keyword = self._keyword_matches(domains.part(domains.rows.where(F.col("method") == KEYWORD)))
+        return by_keyword.unionByName(self.by_website())
+
+    def _keyword_matches(self, domains: Snapshot) -> DataFrame:
+        visits = self._domain_visits()
+        if not fits_broadcast(domains):
+            # Searching the visits themselves costs less than shuffling all those that cannot match.
+            visits = self._with_keywords(visits).selectExpr(*visits.columns)
+        return _match_names(visits, domains)
+
+    def _with_keywords(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once per keyword rule that its ``domainname`` contains."""
+        keywords = self._rules.part(self.rules_of(KEYWORD))
+        return replicated_join(rows, keywords, ["month"]).where("contains(domainname, text)")
 
     def _listed(self, method: str) -> DataFrame:
         return self.rules_of(method).selectExpr("*", "text AS domainname")
 
-    def _visits_to(self, domains: DataFrame) -> DataFrame:
-        visits = self._inputs["domain_visits"].selectExpr("month", "id", "domainname")
-        return _match_names(visits, snapshot(domains.distinct()))
-
-    def _part_of_rules(self, rules: DataFrame) -> Snapshot:
-        """Some of the rules, for which the size of all rules stands in."""
-        return replace(self._rules, rows=rules)
+    def _domain_visits(self) -> DataFrame:
+        return self._inputs["domain_visits"].selectExpr("month", "id", "domainname")
 
 
 def _match_names(visits: DataFrame, names: Snapshot) -> DataFrame:

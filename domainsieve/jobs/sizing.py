@@ -28,15 +28,26 @@ def earlier_traffic(hits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffic, l
     return counts.withColumns({"month": shifted_month(lag), "tps": F.col("session_hit_cnt") / bounds.seconds_per_month})
 
 
+def _requirements(bounds: TrafficBounds) -> dict[str, str]:
+    """What a domain must meet to be kept, each under the reason given to one that does not. Null meets nothing."""
+    return {
+        "no_hits": "session_hit_cnt > 0",
+        "too_small": f"tps >= double('{float(bounds.min_tps)}')",
+        "too_large": f"tps <= double('{float(bounds.max_tps)}')",
+        "lead_rate": f"lead10k_all_prod <= double('{float(bounds.max_lead10k)}')",
+        "conversion_rate": f"cvr_all_prod <= double('{float(bounds.max_cvr)}')",
+    }
+
+
+def within(bounds: TrafficBounds) -> Column:
+    """Whether a domain is kept. Each part concerns one table, so Spark applies it before the two are joined."""
+    return F.expr(" AND ".join(_requirements(bounds).values()))
+
+
 def reject_reason(bounds: TrafficBounds) -> Column:
     """The first bound that a domain breaks, or null if it is kept."""
-    return F.expr(
-        f"""CASE WHEN (session_hit_cnt > 0) IS NOT TRUE THEN 'no_hits'
-                 WHEN tps < {float(bounds.min_tps)}D THEN 'too_small'
-                 WHEN tps > {float(bounds.max_tps)}D THEN 'too_large'
-                 WHEN (lead10k_all_prod <= {float(bounds.max_lead10k)}D) IS NOT TRUE THEN 'lead_rate'
-                 WHEN (cvr_all_prod <= {float(bounds.max_cvr)}D) IS NOT TRUE THEN 'conversion_rate' END"""
-    )
+    cases = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _requirements(bounds).items())
+    return F.expr(f"CASE {cases} END")
 
 
 def with_traffic(
@@ -50,7 +61,7 @@ def size_traffic(
     backtest: DataFrame, hits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffic, lag: int = 1
 ) -> DataFrame:
     """The back-tested domains, with their traffic, that lie within ``bounds``."""
-    return with_traffic(backtest, hits, bounds, lag).where(reject_reason(bounds).isNull()).selectExpr(*SIZED.names)
+    return with_traffic(backtest, hits, bounds, lag).where(within(bounds)).selectExpr(*SIZED.names)
 
 
 def rejected_domains(

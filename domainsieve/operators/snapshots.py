@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ class Snapshot:
     count: int
     size_bytes: int
 
+    def part(self, rows: DataFrame) -> Snapshot:
+        """``rows``, picked from this snapshot, for which the size of the whole stands in as a bound."""
+        return replace(self, rows=rows)
+
 
 def _value_bytes(name: str, kind: str) -> str:
     if kind in ("string", "binary"):

@@ -13,8 +13,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A monthly run generates more classes than the default cache holds, so a backfill would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session has jars of its own, and a class loader per session would make streams compile every batch again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
