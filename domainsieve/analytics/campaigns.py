@@ -25,6 +25,11 @@ def product_group_totals(facts: DataFrame, policy: CampaignPolicy = DEFAULTS.cam
     )
 
 
+def campaign_type_totals(facts: DataFrame) -> DataFrame:
+    """Rows and ads sent per month and campaign type: the control totals of a stored copy of the campaign facts."""
+    return facts.groupBy("month", "campaign_type").agg(F.expr("count(*) AS row_count"), *sums("sent"))
+
+
 def input_summary(visits: DataFrame, facts: DataFrame, universe: DataFrame) -> DataFrame:
     """Per month, the size of everything that goes into a back-test."""
     discovered = visits.groupBy("month").agg(

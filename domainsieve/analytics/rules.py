@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.functions.funnel import MEASURES, lead_rate, sums
-from domainsieve.functions.names import words
+from domainsieve.functions.names import site_name, words
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.backtest import backtest_from_raw
 from domainsieve.jobs.campaigns import subscriber_funnels
 from domainsieve.jobs.discovery import VISIT, discover
-from domainsieve.jobs.matching import KEYWORD, METHODS, RULE, RuleMatcher, effective_method
+from domainsieve.jobs.matching import HOSTNAME, KEYWORD, METHODS, RULE, WEBSITE, RuleMatcher, effective_method
 from domainsieve.operators.joins import lookup_join, split_join
 from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import union_all
@@ -108,6 +108,31 @@ def suggest_keywords(
     )
 
 
+def missed_spellings(rules: DataFrame, domain_visits: DataFrame, host_visits: DataFrame) -> DataFrame:
+    """The visited names that a segment's website or host name rules would match if they were spelt as listed.
+
+    Names are tidied once each, not once per visit, and the visits are then read again for the few that are missed.
+    """
+    visits = union_all(
+        [
+            domain_visits.selectExpr("month", f"'{WEBSITE}' AS method", "domainname AS spelling", "id"),
+            host_visits.selectExpr("month", f"'{HOSTNAME}' AS method", "server_hostname AS spelling", "id"),
+        ]
+    )
+    sites = (
+        rules.withColumns({"method": effective_method(), "site": site_name("text")})
+        .groupBy("month", "method", "segment", "site")
+        .agg(F.collect_set("text").alias("listed"))
+    )
+    names = visits.drop("id").distinct().withColumn("site", site_name("spelling"))
+    missed = lookup_join(names, snapshot(sites), ["month", "method", "site"]).where("NOT array_contains(listed, spelling)")
+    return (
+        lookup_join(visits, snapshot(missed.drop("listed")), ["month", "method", "spelling"])
+        .groupBy("month", "method", "segment", "site", "spelling")
+        .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT id) AS subscribers"))
+    )
+
+
 def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each rule finds and what it alone contributes, to prune dead and redundant rules."""
     matcher = RuleMatcher(Inputs.from_folder(spark, data_dir))
@@ -137,3 +162,9 @@ def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest keyword rules from the names of the domains that label rules find."""
     matcher = RuleMatcher(Inputs.from_folder(spark, data_dir))
     return suggest_keywords(matcher.by_label(), matcher.rules_of(KEYWORD))
+
+
+def missed_rule_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the visits that exact rules lose to other spellings: capitals, padding, a port, a final dot or a www."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return missed_spellings(inputs["segment_rules"], inputs["domain_visits"], inputs["host_visits"])

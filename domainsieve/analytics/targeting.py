@@ -11,17 +11,17 @@ from domainsieve.analytics.audiences import best_scores
 from domainsieve.config import HIGH, MID
 from domainsieve.functions.names import folder_name
 from domainsieve.functions.nulls import present
+from domainsieve.jobs.backtest import DOMAIN
 from domainsieve.jobs.grading import best_grades, visits_and_grades
 from domainsieve.operators.coverage import greedy_cover
 from domainsieve.operators.joins import lookup_join
-from domainsieve.operators.snapshots import materialize, materialize_months, snapshot
+from domainsieve.operators.snapshots import materialize, snapshot, snapshot_months
 from domainsieve.sources.csv_files import CSV_OPTIONS, read_csv
 from domainsieve.sources.frames import conform, union_all
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BIGINT, DOUBLE, TEXT, schema
 from domainsieve.sources.scratch import scratch_folder
 
-DOMAIN = ("month", "domainname", "segment")
 TARGETED_GRADES = (HIGH, MID)
 AUDIENCE = schema(month=TEXT, segment=TEXT, id=TEXT, risk_group=TEXT, domains=BIGINT, score=DOUBLE)
 
@@ -50,10 +50,10 @@ def export_audience(audience: DataFrame, folder: str) -> DataFrame:
 
     Each month is replaced as a whole, so a segment that has dropped out of it leaves no stale list behind.
     """
-    rows, months = materialize_months(audience.withColumn("export_segment", folder_name("segment")))
+    stored, months = snapshot_months(audience.withColumn("export_segment", folder_name("segment")))
     folders = {month: f"{folder}/export_month={int(month):06d}" for month in months}
     for month, path in folders.items():
-        rows.where(F.col("month") == month).write.save(
+        stored.rows.where(F.col("month") == month).write.save(
             path, "csv", "overwrite", ["export_segment"], partitionOverwriteMode="static", **CSV_OPTIONS
         )
     return read_csv(audience.sparkSession, list(folders.values()), AUDIENCE)

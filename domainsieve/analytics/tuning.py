@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from domainsieve.analytics.targeting import DOMAIN, visitors_of
+from domainsieve.analytics.targeting import visitors_of
 from domainsieve.config import DEFAULTS, HIGH_RULE, CampaignPolicy, GradeRule, TrafficBounds
 from domainsieve.functions.funnel import MEASURES, funnel_rates, sums
 from domainsieve.functions.months import shifted_month
-from domainsieve.jobs.backtest import backtest_from_raw
+from domainsieve.jobs.backtest import DOMAIN, backtest_from_raw
 from domainsieve.jobs.campaigns import subscriber_funnels
 from domainsieve.jobs.discovery import discover
 from domainsieve.jobs.grading import graded_from_raw, meets, visits_and_grades

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from domainsieve.analytics.targeting import export_audience, target_audience, targeted_domains
 from domainsieve.config import DEFAULTS, Settings
@@ -22,8 +22,10 @@ from domainsieve.plans.monthly import JOBS, run_month
 from domainsieve.plans.restatement import restate_late_months
 from domainsieve.queries import available_queries
 from domainsieve.session import build_session
-from domainsieve.sources.inputs import Inputs
+from domainsieve.sources.inputs import Inputs, rules_from_csv
 from domainsieve.sources.outputs import Outputs
+from domainsieve.sources.schemas import RAW
+from domainsieve.sources.views import run_sql
 from domainsieve.streaming.base import StreamJob, read_feed
 from domainsieve.streaming.daily_traffic import DailyTrafficStream
 from domainsieve.streaming.funnels import FunnelStream
@@ -67,10 +69,19 @@ TASKS: dict[str, Callable[[JobContext], object]] = {
 }
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    """The tables of the input folder, except for those that the options place elsewhere."""
+    catalog = Inputs.from_catalog(spark, dict(args.table))
+    elsewhere = {name: catalog[name] for name, _ in args.table}
+    if args.rules:
+        elsewhere["segment_rules"] = rules_from_csv(spark, args.rules)
+    return Inputs.from_folder(spark, args.input).replacing(**elsewhere)
+
+
 def _context(args: argparse.Namespace, month: str | None = None) -> JobContext:
     spark = build_session()
     outputs = Outputs(spark, args.output, args.format, single_file=not args.parallel_export)
-    return JobContext(Inputs.from_folder(spark, args.input), outputs, month, args.settings)
+    return JobContext(_inputs(spark, args), outputs, month, args.settings)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -108,14 +119,22 @@ def _stream(args: argparse.Namespace) -> None:
         stream.catch_up()
 
 
-def _query(args: argparse.Namespace) -> None:
-    result = available_queries()[args.name](build_session(), args.input)
-    if args.save:
-        result.write.parquet(args.save)
+def _save_or_show(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 
 
+def _query(args: argparse.Namespace) -> None:
+    _save_or_show(available_queries()[args.name](build_session(), args.input), args.save)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    job = _context(args)
+    _save_or_show(run_sql(args.statement, job.inputs, job.outputs), args.save)
+
+
 def _list(args: argparse.Namespace) -> None:
     for name, query in sorted(available_queries().items()):
         print(f"{name}: {_summary(query)}")
@@ -129,6 +148,13 @@ def month_argument(text: str) -> str:
     return datetime.strptime(text, "%Y%m").strftime("%Y%m")
 
 
+def table_argument(text: str) -> tuple[str, str]:
+    name, _, catalog_name = text.partition("=")
+    if name not in RAW or not catalog_name:
+        raise argparse.ArgumentTypeError(f"{text} is not NAME=TABLE with a NAME out of {', '.join(RAW)}")
+    return name, catalog_name
+
+
 def settings_file(path: str) -> Settings:
     try:
         return Settings.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -141,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--input", required=True, help="folder with the raw tables, each as <name>.parquet")
     saves = argparse.ArgumentParser(add_help=False, parents=[reads])
     saves.add_argument("--output", required=True, help="folder for the saved tables and exports")
+    saves.add_argument(
+        "--table", type=table_argument, action="append", default=[], help="NAME=TABLE: take a raw table from the catalog"
+    )
+    saves.add_argument("--rules", help="CSV file with the segment rules, in place of their table")
     saves.add_argument("--settings", type=settings_file, default=DEFAULTS, help="JSON file with bounds and thresholds")
     saves.add_argument("--format", default="parquet", help="format of the monthly jobs' tables")
     saves.add_argument("--parallel-export", action="store_true", help="export a month as many CSV files, not one")
@@ -165,7 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 hour'")
     query = command("query", _query, "Run one query on the raw tables.", reads)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
-    query.add_argument("--save", help="new folder for the result; without it the first rows are shown")
+    sql = command("sql", _sql, "Run Spark SQL on the raw and the saved tables.", saves)
+    sql.add_argument("statement")
+    for options in (query, sql):
+        options.add_argument("--save", help="new folder for the result; without it the first rows are shown")
     command("list", _list, "List the queries.")
     return parser
 

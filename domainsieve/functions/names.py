@@ -32,6 +32,11 @@ def tidy_name(name: str) -> Column:
     return F.regexp_replace(ascii_lower(F.trim(name)), r"\.?(:[0-9]+)?\z", "")
 
 
+def site_name(name: str) -> Column:
+    """What all spellings of a name share: its tidy form without any leading ``www.``."""
+    return F.regexp_replace(tidy_name(name), r"\A(www\.)++", "")
+
+
 def is_untidy(name: Column) -> Column:
     """Whether a name has a capital, an outer space or a final dot, any of which defeats exact matching."""
     return name.rlike(r"[A-Z]|\A |[ .]\z")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domainsieve.config import DEFAULTS, CampaignPolicy
@@ -15,6 +17,19 @@ from domainsieve.operators.joins import split_join
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BACKTEST
 
+DOMAIN = ("month", "domainname", "segment")
+
+
+def visitor_results(visits: DataFrame, funnels: DataFrame) -> DataFrame:
+    """Each complete visit with the campaign results of its subscriber; ``funnels`` has one row per month and id."""
+    return split_join(visits.where(present("id", "domainname", "segment")), funnels, ["month", "id"])
+
+
+def first_segment_with_leads(funnels: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
+    """One row per domain within ``by``: that of its first segment, in name order, to have any leads."""
+    place = F.row_number().over(Window.partitionBy(*by, "domainname").orderBy("segment"))
+    return funnels.where("filledform_all_prod > 0").withColumn("place", place).where("place = 1").drop("place")
+
 
 def backtest(visits: DataFrame, facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campaigns) -> DataFrame:
     """Each domain's funnel per month for all, paid and free products.
@@ -22,17 +37,10 @@ def backtest(visits: DataFrame, facts: DataFrame, policy: CampaignPolicy = DEFAU
     A subscriber counts in full for every domain visited. Domains without a lead are dropped, and a domain in
     several segments keeps the first in name order.
     """
-    visitors = visits.where(present("id", "domainname", "segment"))
-    return (
-        split_join(visitors, scoped_subscriber_funnels(facts, policy), ["month", "id"])
-        .groupBy("month", "domainname", "segment")
-        .agg(*sums(*SCOPED_MEASURES))
-        .where("filledform_all_prod > 0")
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY month, domainname ORDER BY segment)"))
-        .where("place = 1")
-        .withColumns({name: rate for scope in SCOPES for name, rate in funnel_rates(scope).items()})
-        .selectExpr(*BACKTEST.names)
-    )
+    results = visitor_results(visits, scoped_subscriber_funnels(facts, policy))
+    funnels = first_segment_with_leads(results.groupBy(*DOMAIN).agg(*sums(*SCOPED_MEASURES)))
+    rates = {name: rate for scope in SCOPES for name, rate in funnel_rates(scope).items()}
+    return funnels.withColumns(rates).selectExpr(*BACKTEST.names)
 
 
 def backtest_from_raw(inputs: Inputs, visits: DataFrame | None = None) -> DataFrame:

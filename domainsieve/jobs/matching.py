@@ -1,4 +1,4 @@
-"""Matching segment rules to visits. A method scans its table once, however many rules it has.
+"""Matching segment rules to visits.
 
 A rule applies to the rows of its own month, by one of four methods:
 
@@ -8,10 +8,15 @@ A rule applies to the rows of its own month, by one of four methods:
 * ``ws``, and any unknown method: the domain equals the text.
 
 Text is compared exactly as it is: case, white space and Unicode form all matter.
+
+Texts are searched in the distinct labels and in the catalog, not in every visit. The visits then meet what was found
+in an equi-join, which costs the same however many rules there are.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,17 +61,17 @@ class RuleMatcher:
 
     def by_label(self) -> DataFrame:
         """Label matches, with the visit's whole ``domain_list`` beside its first domain."""
-        rules = self.rules_of(LABEL).withColumns({"piece": longest_literal("text"), "regex": wildcard_regex("text")})
         visits = self._inputs["label_visits"].selectExpr("month", "id", "label", "domainname AS domain_list")
-        # The substring test settles every rule without wildcards and spares most rows the regular expression.
-        matches = replicated_join(visits, self._rules.part(rules), ["month"]).where(
-            "contains(label, piece) AND (piece = text OR label RLIKE regex)"
-        )
-        return matches.withColumn("domainname", first_domain("domain_list")).selectExpr(*MATCH, "domain_list")
+        matches = self._label_matches(visits).withColumn("domainname", first_domain("domain_list"))
+        return matches.selectExpr(*MATCH, "domain_list")
 
     def by_keyword(self) -> DataFrame:
         """Visits to the catalogued domains that contain a keyword."""
-        return self._keyword_matches(snapshot(self.keyword_domains().distinct()))
+        visits = self._domain_visits()
+        if not fits_broadcast(self._domains):
+            # Searching the visits themselves costs less than shuffling all those that cannot match.
+            visits = self._with_keyword_rules(visits).selectExpr(*visits.columns)
+        return _match_names(visits, self._domains.part(self.keyword_domains()))
 
     def by_website(self) -> DataFrame:
         """Visits to the listed domains."""
@@ -78,25 +83,37 @@ class RuleMatcher:
         return _match_names(visits, self._rules.part(self._listed(HOSTNAME)))
 
     def keyword_domains(self) -> DataFrame:
-        """Each keyword rule with its catalogued domains. Keywords are searched in the catalog, not in every visit."""
-        return self._with_keywords(self._inputs["domain_catalog"].selectExpr("month", "domainname"))
+        """Each keyword rule with the catalogued domains that contain it."""
+        return self._domains.rows.where(F.col("method") == KEYWORD)
+
+    @cached_property
+    def _domains(self) -> Snapshot:
+        """Each keyword and website rule with the domains that it stands for."""
+        found = self._with_keyword_rules(self._inputs["domain_catalog"].selectExpr("month", "domainname"))
+        return snapshot(found.unionByName(self._listed(WEBSITE)).distinct())
 
     def _by_keyword_or_website(self) -> DataFrame:
         """Both methods share one pass over the domain visits as long as their domains can be broadcast."""
-        domains = snapshot(self.keyword_domains().unionByName(self._listed(WEBSITE)).distinct())
-        if fits_broadcast(domains):
-            return _match_names(self._domain_visits(), domains)
-        by_keyword = self._keyword_matches(domains.part(domains.rows.where(F.col("method") == KEYWORD)))
-        return by_keyword.unionByName(self.by_website())
-
-    def _keyword_matches(self, domains: Snapshot) -> DataFrame:
-        visits = self._domain_visits()
-        if not fits_broadcast(domains):
-            # Searching the visits themselves costs less than shuffling all those that cannot match.
-            visits = self._with_keywords(visits).selectExpr(*visits.columns)
-        return _match_names(visits, domains)
+        if fits_broadcast(self._domains):
+            return _match_names(self._domain_visits(), self._domains)
+        return self.by_keyword().unionByName(self.by_website())
+
+    def _label_matches(self, visits: DataFrame) -> DataFrame:
+        """Where the labels are not known beforehand or are too many to broadcast, each visit's own is searched."""
+        if not visits.isStreaming:
+            labels = snapshot(self._with_label_rules(visits.selectExpr("month", "label").distinct()))
+            if fits_broadcast(labels):
+                return lookup_join(visits, labels, ["month", "label"])
+        return self._with_label_rules(visits)
+
+    def _with_label_rules(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once per label rule that its ``label`` matches."""
+        rules = self.rules_of(LABEL).withColumns({"piece": longest_literal("text"), "regex": wildcard_regex("text")})
+        pairs = replicated_join(rows, self._rules.part(rules), ["month"])
+        # The substring test settles every rule without wildcards and spares most rows the regular expression.
+        return pairs.where("contains(label, piece) AND (piece = text OR label RLIKE regex)").drop("piece", "regex")
 
-    def _with_keywords(self, rows: DataFrame) -> DataFrame:
+    def _with_keyword_rules(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` once per keyword rule that its ``domainname`` contains."""
         keywords = self._rules.part(self.rules_of(KEYWORD))
         return replicated_join(rows, keywords, ["month"]).where("contains(domainname, text)")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from domainsieve.functions.months import is_late, shifted_month
 from domainsieve.functions.names import is_untidy
 from domainsieve.functions.nulls import present
+from domainsieve.jobs.campaigns import subscriber_funnels
+from domainsieve.operators.joins import likely_matches, replicated_join
+from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import conform, union_all
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BIGINT, TEXT, schema
@@ -54,22 +57,35 @@ def audit_sources(inputs: Inputs) -> DataFrame:
 
 
 def coverage_gaps(visits: DataFrame, catalog: DataFrame, hits: DataFrame) -> DataFrame:
-    """Visited domains that keyword rules cannot find (not in the catalog) or that cannot be sized (no hits)."""
+    """Visited domains that keyword rules cannot find (not in the catalog) or that cannot be sized (no hits).
+
+    The gaps are found from the distinct names first, so that only their visitors are shuffled to be counted.
+    """
     key = ["month", "domainname"]
-    visited = (
-        visits.where(present("domainname"))
-        .groupBy(*key)
-        .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT id) AS subscribers"))
-    )
     listed = catalog.select(*key).distinct().selectExpr("*", "true AS in_catalog")
     sizable = hits.where("session_hit_cnt > 0").select(shifted_month(1).alias("month"), "domainname").distinct()
-    return (
-        visited.join(listed, key, "left")
+    gaps = materialize(
+        visits.where(present("domainname"))
+        .select(*key)
+        .distinct()
+        .join(listed, key, "left")
         .join(sizable.selectExpr("*", "true AS has_hits"), key, "left")
         .fillna(False)
         .where("NOT (in_catalog AND has_hits)")
-        .selectExpr(*key, "in_catalog", "has_hits", "visits", "subscribers")
     )
+    affected = likely_matches(visits, gaps, key).groupBy(*key)
+    return gaps.join(affected.agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT id) AS subscribers")), key)
+
+
+def gateways(visits: DataFrame, facts: DataFrame, times_mean: float = 10) -> DataFrame:
+    """The ids that visit at least ``times_mean`` as many domains as the month's average id, with their funnel."""
+    key = ["month", "id"]
+    visited = visits.where(present("id", "domainname"))
+    breadth = materialize(visited.groupBy(*key).agg(F.count_distinct("domainname").alias("domains")))
+    means = snapshot(breadth.groupBy("month").agg(F.avg("domains").alias("mean")))
+    compared = replicated_join(breadth, means, ["month"]).selectExpr(*key, "domains", "domains / mean AS times_mean")
+    found = materialize(compared.where(F.col("times_mean") >= times_mean))
+    return found.join(subscriber_funnels(likely_matches(facts, found, key)), key, "left")
 
 
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +97,9 @@ def catalog_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the visited domains that keyword discovery or traffic sizing would silently miss."""
     inputs = Inputs.from_folder(spark, data_dir)
     return coverage_gaps(inputs["domain_visits"], inputs["domain_catalog"], inputs["domain_hits"])
+
+
+def shared_gateway_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ids that stand for many people, whose campaign results the back-test credits to every domain they touch."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return gateways(inputs["domain_visits"], inputs["campaign_facts"])

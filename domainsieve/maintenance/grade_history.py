@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from domainsieve.functions.months import month_index, shift_month
 from domainsieve.jobs.grading import best_grades, graded_from_raw
-from domainsieve.operators.snapshots import materialize_months
+from domainsieve.operators.snapshots import snapshot_months
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BOOLEAN, INT, TEXT, schema
@@ -46,13 +46,13 @@ class GradeHistory:
 
     def merge(self, graded: DataFrame) -> None:
         """Merge the months of ``graded``, oldest first. None may be older than the latest month already merged."""
-        states, months = materialize_months(best_grades(graded))
+        states, months = snapshot_months(best_grades(graded))
         latest = self.table.read().agg(F.max("to_month")).first()[0]
         for month in months:
             if latest and month < latest:
                 raise ValueError(f"cannot merge {month} into a history that already reaches {latest}")
             touched = sorted({latest or month, shift_month(month, -1), month})
-            periods = extend_periods(self.table.read(touched), states.where(F.col("month") == month), month)
+            periods = extend_periods(self.table.read(touched), states.rows.where(F.col("month") == month), month)
             self.table.rewrite(periods, touched)
             latest = month
 

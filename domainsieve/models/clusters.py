@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +19,7 @@ TILES = tuple(f"{metric}_ntile" for metric in METRICS)
 _CENTRES = schema(cluster=INT, prediction=INT, **{f"mean_{tile}": DOUBLE for tile in TILES})
 # Seeded k-means depends on how its input is partitioned, so that is fixed.
 _POINT_PARTITIONS = 4
+_MAX_STARTS = 50
 
 
 def cluster_domains(graded: DataFrame, clusters: int = 3, seed: int = 0) -> DataFrame:
@@ -36,11 +35,13 @@ def cluster_domains(graded: DataFrame, clusters: int = 3, seed: int = 0) -> Data
     means = [F.expr(f"sum({tile} * weight) / sum(weight) AS mean_{tile}") for tile in TILES]
 
     # On rare occasions k-means ends with an empty cluster; it is then started again from the next seed.
-    for attempt in count(seed):
+    for attempt in range(seed, seed + _MAX_STARTS):
         assigned = _assign(points.rows, wanted, attempt)
         found = assigned.groupBy("prediction").agg(*means).collect()
         if len(found) == wanted:
             break
+    else:
+        raise RuntimeError(f"k-means left one of {wanted} clusters empty in {_MAX_STARTS} starts")
 
     found.sort(key=lambda centre: (-centre.mean_lead10k_all_prod_ntile, *centre[1:]))
     centres = literal_frame(rows.sparkSession, [(number, *centre) for number, centre in enumerate(found, 1)], _CENTRES)

@@ -26,13 +26,14 @@ _FEATURES = ("log(base)", "affinity", "log1p(domains)", "log1p(recent_domains)",
 
 
 def _browsing_before(domain_visits: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
-    """The distinct ``(cutoff, id, domainname)`` seen before each cutoff month, and whether in the month just before."""
+    """The distinct ``(id, domainname)`` seen before each ``cutoff`` month; ``recent`` if in the month just before."""
+    last_seen = (F.max(F.when(F.col("month") < cutoff, month_index())).alias(cutoff) for cutoff in cutoffs)
+    earlier = domain_visits.where(present("id") & (F.col("month") < max(cutoffs)))
     return (
-        domain_visits.where(present("id") & (F.col("month") < max(cutoffs)))
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .where("month < cutoff")
-        .groupBy("cutoff", "id", "domainname")
-        .agg(F.bool_or(month_index("cutoff") - month_index() == 1).alias("recent"))
+        materialize(earlier.groupBy("id", "domainname").agg(*last_seen))
+        .unpivot(["id", "domainname"], list(cutoffs), "cutoff", "last_seen")
+        .where(present("last_seen"))
+        .withColumn("recent", month_index("cutoff") - F.col("last_seen") == 1)
     )
 
 
@@ -50,7 +51,7 @@ def candidate_features(
     def each_segment(template: str) -> list[str]:
         return [template.format(i=i) for i in range(len(segments))]
 
-    browsing = materialize(_browsing_before(domain_visits, cutoffs))
+    browsing = _browsing_before(domain_visits, cutoffs)
     subscribers = snapshot(
         browsing.groupBy("cutoff", "id")
         .agg(F.expr("count(*) AS domains"), F.expr("count_if(recent) AS recent_domains"))
@@ -78,18 +79,14 @@ def candidate_features(
         .agg(*map(F.expr, each_segment("coalesce(avg(lift_{i}), 0) AS affinity_{i}")))
     )
 
-    per_segment = ", ".join(each_segment("names[{i}], in_{i}, joined_{i}, base_{i}, affinity_{i}"))
+    profiles = materialize(replicated_join(affinities.join(subscribers.rows, ["cutoff", "id"]), bases, ["cutoff"]))
+    per_segment = each_segment(
+        """struct(names[{i}] AS segment, in_{i} AS is_member, joined_{i} AS joined, base_{i} AS base,
+                  affinity_{i} AS affinity)"""
+    )
     return (
-        replicated_join(affinities.join(subscribers.rows, ["cutoff", "id"]), bases, ["cutoff"])
-        .withColumn("names", names)
-        .selectExpr(
-            "cutoff",
-            "id",
-            "domains",
-            "recent_domains",
-            f"{' + '.join(each_segment('int(in_{i})'))} AS memberships",
-            f"stack({len(segments)}, {per_segment}) AS (segment, is_member, joined, base, affinity)",
-        )
+        profiles.withColumns({"names": names, "memberships": F.expr(" + ".join(each_segment("int(in_{i})")))})
+        .selectExpr("cutoff", "id", "domains", "recent_domains", "memberships", f"inline(array({', '.join(per_segment)}))")
         .where("NOT is_member")
     )
 
@@ -109,7 +106,7 @@ def score_lookalikes(domain_visits: DataFrame, visits: DataFrame, month: str | N
     segments = segments_in(entries.selectExpr("explode(entered) AS (segment, month)").where(F.col("month") < month))
     if not segments:
         return empty_frame(visits.sparkSession, LOOKALIKES)
-    candidates = materialize(candidate_features(domain_visits, entries, segments, [shift_month(month, -1), month]))
+    candidates = candidate_features(domain_visits, entries, segments, [shift_month(month, -1), month])
     is_scored = F.col("cutoff") == month
     chance = fit_probability(candidates.where(~is_scored), _FEATURES, "joined", penalty=1e-4)
     score = F.col("affinity") if chance is None else chance

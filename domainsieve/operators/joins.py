@@ -1,21 +1,30 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcast only what was measured."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.operators.snapshots import Snapshot
 
 BROADCAST_SETTING = "spark.domainsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# What one 64-bit hash takes up in a broadcast hash table.
+_HASH_BYTES = 32
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(table: Snapshot) -> bool:
-    limit = table.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return table.size_bytes <= int(limit)
+    return table.size_bytes <= broadcast_limit(table.rows.sparkSession)
 
 
 def split_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,9 +34,8 @@ def split_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     the join relies on its partitioning. Joining to a per-key aggregate, the usual case here, breaks that. A hash of
     the key as an extra join column restores it, and gives the merge sort a cheap numeric first key.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_key_hash", key_hash).join(other.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, other))
+    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
 def lookup_join(rows: DataFrame, lookup: Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,7 +53,28 @@ def replicated_join(rows: DataFrame, lookup: Snapshot, on: Sequence[str]) -> Dat
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = lookup.rows.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
     return salted.join(copies.hint("merge"), ["_salt", *on]).drop("_salt")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose key occurs in the stored table ``wanted``, nulls counting as equal.
+
+    This thins out a big table before it is shuffled for an exact comparison with a small one. Only hashes of the keys
+    are broadcast, and if there are too many even for that, all rows are returned.
+    """
+    if wanted.count() * _HASH_BYTES > broadcast_limit(rows.sparkSession):
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_key_hash")))
+    return rows.join(hashes, F.xxhash64(*on) == F.col("_key_hash"), "left_semi")
+
+
+def mark_new(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, with ``is_new`` for those that ``known`` lacks. Nulls count as equal.
+
+    It takes one shuffle, before which copies are already combined; ``subtract`` takes three and combines them last.
+    """
+    both = rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))

@@ -18,13 +18,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_months(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Materialize ``rows`` and, in the same pass, list their months, oldest first."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr("collect_set(month) AS months")))
-    return stored, sorted(seen.get["months"])
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """A materialized frame with its measured size, from which operators choose how to process it."""
@@ -53,3 +46,10 @@ def snapshot(rows: DataFrame) -> Snapshot:
     stored = materialize(rows.observe(measured, F.expr("count(*) AS n"), F.expr(f"sum({row_bytes}) AS size")))
     figures = measured.get
     return Snapshot(stored, figures["n"], figures["size"] or 0)
+
+
+def snapshot_months(rows: DataFrame) -> tuple[Snapshot, list[str]]:
+    """A snapshot of ``rows`` and, from the same pass, their months, oldest first."""
+    seen = Observation()
+    stored = snapshot(rows.observe(seen, F.expr("collect_set(month) AS months")))
+    return stored, sorted(seen.get["months"])

@@ -35,7 +35,8 @@ def summarize(rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: S
     table = snapshot(rows.selectExpr(*dict.fromkeys([*by, *key, *metrics])))
     values = melt(table.rows, [*by, *key], metrics)
     if fits_task(table):
-        quartiles = [f"percentile(value, {p}) AS {name}" for name, p in QUARTILES.items()]
+        all_three = f"percentile(value, array{tuple(QUARTILES.values())})"
+        quartiles = [f"{all_three}[{place}] AS {name}" for place, name in enumerate(QUARTILES)]
     else:
         values = with_rank(values.withColumn("missing", F.isnull("value")), [*by, "metric", "missing"], ["value", *key])
         quartiles = [f"{_quantile_of_ranked(p)} AS {name}" for name, p in QUARTILES.items()]

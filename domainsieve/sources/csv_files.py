@@ -23,15 +23,18 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """All CSV files below ``folders``. A record that does not fit ``schema`` is an error.
+def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, any_line_end: bool = False) -> DataFrame:
+    """All CSV files below ``folders``. A header or record that does not fit ``schema`` is an error.
 
-    Spark reads a quoted empty field as null unless null has another spelling, so it is given one that no file holds.
+    ``any_line_end`` suits files edited by hand; it may alter line breaks within values.
     """
     if not folders:
         return empty_frame(spark, schema)
-    options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "recursiveFileLookup": True}
-    return spark.read.load(list(folders), "csv", schema, **CSV_OPTIONS, **options)
+    # Spark reads a quoted empty field as null unless null has another spelling, so it is given one that no file holds.
+    options = {**CSV_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex, "recursiveFileLookup": True}
+    if any_line_end:
+        del options["lineSep"]
+    return spark.read.options(**options).csv(list(folders), schema, mode="FAILFAST", enforceSchema=False)
 
 
 @dataclass(frozen=True)

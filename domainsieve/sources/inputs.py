@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.functions.months import is_late
+from domainsieve.sources.csv_files import read_csv
 from domainsieve.sources.frames import conform, literal_frame
 from domainsieve.sources.schemas import RAW
 
@@ -54,6 +55,11 @@ def rules_from_rows(spark: SparkSession, rules: Iterable[tuple[str, str, str, st
     return literal_frame(spark, rules, RAW["segment_rules"])
 
 
+def rules_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A rule table from a CSV file, or a folder of them, with the header ``text,segment,month,method``."""
+    return read_csv(spark, [path], RAW["segment_rules"], any_line_end=True)
+
+
 def months_in(rows: DataFrame) -> list[str]:
     """The distinct months of ``rows``, oldest first. The calendar bounds the list."""
     return sorted(row.month for row in rows.select("month").distinct().collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from domainsieve.sources import schemas
 from domainsieve.sources.csv_files import MonthlyCsv
@@ -10,13 +11,16 @@ from domainsieve.sources.tables import MonthTable
 
 
 class Outputs:
-    """The saved tables and the export below one output folder."""
+    """The saved tables and the export below one output folder. ``tables`` has the former by their folders' names."""
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", single_file: bool = True):
-        def table(name, schema, *outer_folders):
-            return MonthTable(spark, f"{folder}/{name}", schema, file_format, (*outer_folders, "month"))
-
         self.folder = folder
+        self.tables: dict[str, MonthTable] = {}
+
+        def table(name: str, schema: StructType, *outer_folders: str) -> MonthTable:
+            self.tables[name] = MonthTable(spark, f"{folder}/{name}", schema, file_format, (*outer_folders, "month"))
+            return self.tables[name]
+
         self.method_matches = table("method_matches", schemas.METHOD_MATCHES, "method")
         self.visits = table("segment_visits", schemas.SEGMENT_VISITS)
         self.backtest = table("domain_backtest", schemas.BACKTEST)

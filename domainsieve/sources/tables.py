@@ -57,6 +57,10 @@ class MonthTable:
         """Replace the months that ``rows`` holds and name them, oldest first. Other months stay as they are."""
         return sorted({partition.rpartition("/")[2] for partition in self._overwrite(rows)})
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their months, rewriting nothing."""
+        conform(rows, self.schema).write.save(self.path, self.file_format, "append", list(self.partition_by))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return what was written, read back; an empty frame if there was nothing."""
         written = self._overwrite(rows)

@@ -5,19 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from domainsieve.session import session_settings
 from domainsieve.sources.schemas import RAW
 
-# Late rows count however late they come, so there is no watermark and state is kept on disk rather than on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream with the schema of the raw ``table``."""
@@ -28,19 +19,15 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
 
 
 class StreamJob(ABC):
-    """A stream that maintains a table. Table and progress both live below ``folder``, so a new process can resume.
-
-    ``state_partitions`` takes effect on the first start only and defaults to the session's shuffle partitions.
-    """
+    """A stream that maintains a table. Table and progress both live below ``folder``, so a new process can resume."""
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        self._spark = spark
+    def __init__(self, stream: DataFrame, folder: str):
+        self._stream = stream
         self._progress = f"{folder}/progress"
-        self._state_partitions = state_partitions
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream with its sink."""
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        """Merge a batch into the table. After a crash Spark hands over the same batch again, which must be harmless."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,12 +35,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self._writer().option("checkpointLocation", self._progress)
-        settings = {key: value for key, value in STATE_ON_DISK.items() if self._spark.conf.get(key, None) is None}
-        if self._state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
-        with session_settings(self._spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self._stream.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", self._progress)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

@@ -4,59 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from domainsieve.config import DEFAULTS, TrafficBounds
-from domainsieve.functions.funnel import sums
 from domainsieve.functions.months import month_of_day, utc_day
 from domainsieve.functions.nulls import present
-from domainsieve.operators.snapshots import materialize_months
+from domainsieve.operators.joins import likely_matches, mark_new
 from domainsieve.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
-from domainsieve.sources.tables import MonthTable
 from domainsieve.streaming.base import StreamJob
+from domainsieve.streaming.state import HitLog, RunningTotals
 
 DAILY_TRAFFIC = schema(day=DATE, domainname=TEXT, hits=BIGINT, subscribers=BIGINT, tps=DOUBLE, month=TEXT)
-_KEY = ["day", "domainname"]
+_VISITOR = ("day", "domainname", "id")
 
 
-def daily_traffic(visits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffic) -> DataFrame:
-    """Distinct hits and subscribers per UTC day and domain, for a table or a stream.
+def added_traffic(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per UTC day, domain and visitor, the ``hits`` and ``subscribers`` that ``delivered`` adds to ``earlier``.
 
-    Streams have no distinct count, so hits and visitors are deduplicated separately and then summed. Each has its
-    own small state entry, which spreads even the busiest domain over all partitions.
+    Only the earlier requests of the same visitor, domain and day have a say in that, so the others are not shuffled.
     """
-    dated = visits.where(present("domainname", "visit_ts")).withColumn("day", utc_day("visit_ts"))
-    hits = dated.selectExpr(*_KEY, "id", "visit_ts").distinct().selectExpr(*_KEY, "1 AS hits", "0 AS subscribers")
-    visitors = dated.where(present("id")).selectExpr(*_KEY, "id").distinct()
+    columns = [utc_day("visit_ts").alias("day"), "domainname", "id", "visit_ts"]
+    delivered = delivered.select(*columns)
     return (
-        hits.unionByName(visitors.selectExpr(*_KEY, "0 AS hits", "1 AS subscribers"))
-        .groupBy(*_KEY)
-        .agg(*sums("hits", "subscribers"))
-        .withColumn("tps", F.col("hits") / bounds.seconds_per_day)
+        mark_new(delivered, likely_matches(earlier.select(*columns), delivered, _VISITOR))
+        .groupBy(*_VISITOR)
+        .agg(F.expr("count_if(is_new) AS hits"), F.expr("bigint(bool_and(is_new) AND id IS NOT NULL) AS subscribers"))
+        .where("hits > 0")
     )
 
 
 class DailyTrafficStream(StreamJob):
-    """Keeps ``daily_traffic`` of the stream ``visits`` in a table, correcting the days that get late rows."""
-
-    def __init__(
-        self,
-        visits: DataFrame,
-        folder: str,
-        state_partitions: int | None = None,
-        bounds: TrafficBounds = DEFAULTS.traffic,
-    ):
-        super().__init__(visits.sparkSession, folder, state_partitions)
-        self._figures = daily_traffic(visits, bounds).withColumn("month", month_of_day("day"))
-        self._table = MonthTable(visits.sparkSession, f"{folder}/daily_traffic", DAILY_TRAFFIC)
-
-    def _writer(self) -> DataStreamWriter:
-        return self._figures.writeStream.outputMode("update").foreachBatch(lambda rows, batch: self._upsert(rows))
-
-    def _upsert(self, updated: DataFrame) -> None:
-        """The rows carry totals, not increments, so storing them twice is harmless."""
-        updated, months = materialize_months(updated)
-        self._table.write(self._table.read(months).join(updated, _KEY, "left_anti").unionByName(updated))
+    """Keeps the distinct hits and subscribers per UTC day and domain, correcting the days that get late rows."""
+
+    def __init__(self, visits: DataFrame, folder: str, bounds: TrafficBounds = DEFAULTS.traffic):
+        super().__init__(visits.where(present("domainname", "visit_ts")).select("id", "domainname", "visit_ts"), folder)
+        spark, rates = visits.sparkSession, {"tps": F.col("hits") / bounds.seconds_per_day}
+        self._hits = HitLog(spark, f"{folder}/hits")
+        self._totals = RunningTotals(spark, f"{folder}/daily_traffic", DAILY_TRAFFIC, ["hits", "subscribers"], rates)
+
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        months = self._hits.add(rows, batch)
+        added = added_traffic(self._hits.of_batch(batch), self._hits.up_to(batch - 1, months))
+        self._totals.add(added.withColumn("month", month_of_day("day")), months, batch)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("month")
+        return self._totals.read().drop("month")

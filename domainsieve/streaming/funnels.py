@@ -3,51 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from domainsieve.config import DEFAULTS, CampaignPolicy
-from domainsieve.functions.funnel import MEASURES, RATES, funnel_rates, sums
+from domainsieve.functions.funnel import MEASURES, RATES, funnel_rates
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import subscriber_funnels
 from domainsieve.operators.joins import lookup_join
-from domainsieve.operators.snapshots import snapshot
-from domainsieve.sources.frames import union_all
+from domainsieve.operators.snapshots import snapshot_months
 from domainsieve.sources.schemas import BIGINT, DOUBLE, TEXT, schema
-from domainsieve.sources.tables import MonthTable
 from domainsieve.streaming.base import StreamJob
+from domainsieve.streaming.state import RunningTotals
 
-_KEY = ("month", "domainname", "segment")
 FUNNELS = schema(
-    **dict.fromkeys(_KEY, TEXT), **dict.fromkeys(MEASURES, BIGINT), **dict.fromkeys(RATES, DOUBLE), batch=BIGINT
+    month=TEXT, domainname=TEXT, segment=TEXT, **dict.fromkeys(MEASURES, BIGINT), **dict.fromkeys(RATES, DOUBLE)
 )
 
 
 class FunnelStream(StreamJob):
     """Adds each batch of the stream ``facts`` to the stored funnels of the domains in the stored table ``visits``.
 
-    A batch is summed per subscriber before it meets the visits. Every stored month is stamped with the last batch
-    added to it, so a batch that is replayed after a crash skips the months it had already reached.
+    A batch is summed per subscriber before it meets the visits, which are not shuffled while it can be broadcast.
     """
 
     def __init__(self, facts: DataFrame, visits: DataFrame, folder: str, policy: CampaignPolicy = DEFAULTS.campaigns):
-        super().__init__(facts.sparkSession, folder)
-        self._facts = facts
+        super().__init__(facts.select("month", "id", "campaign_type", *MEASURES), folder)
         self._visits = visits.where(present("id", "segment", "domainname"))
         self._policy = policy
-        self._table = MonthTable(facts.sparkSession, f"{folder}/domain_funnels", FUNNELS)
+        self._totals = RunningTotals(facts.sparkSession, f"{folder}/domain_funnels", FUNNELS, MEASURES, funnel_rates())
 
-    def _writer(self) -> DataStreamWriter:
-        return self._facts.writeStream.foreachBatch(self.add_batch)
-
-    def add_batch(self, facts: DataFrame, batch: int) -> None:
-        funnels = snapshot(subscriber_funnels(facts, self._policy))
-        reached = self._table.read().where(F.col("batch") >= batch).select("month")
-        months = [row.month for row in funnels.rows.select("month").distinct().subtract(reached.distinct()).collect()]
-        visits = self._visits.where(F.col("month").isin(*months))
-        rows = union_all([self._table.read(months), lookup_join(visits, funnels, ["month", "id"])])
-        totals = rows.groupBy(*_KEY).agg(*sums(*MEASURES))
-        self._table.write(totals.withColumns({**funnel_rates(), "batch": F.lit(batch)}))
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        funnels, months = snapshot_months(subscriber_funnels(rows, self._policy))
+        self._totals.add(lookup_join(self._visits, funnels, ["month", "id"]), months, batch)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("batch")
+        return self._totals.read()

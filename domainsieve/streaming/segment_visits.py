@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from domainsieve.jobs.discovery import discover
+from domainsieve.jobs.discovery import VISIT
+from domainsieve.jobs.matching import RuleMatcher
+from domainsieve.operators.joins import likely_matches, mark_new
+from domainsieve.operators.snapshots import snapshot_months
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import SEGMENT_VISITS
 from domainsieve.sources.tables import MonthTable
@@ -17,17 +19,18 @@ VISIT_FEEDS = ("label_visits", "domain_visits", "host_visits")
 class SegmentVisitStream(StreamJob):
     """Appends each segment visit to a table by month when it is first found.
 
-    In ``inputs`` the three ``VISIT_FEEDS`` are streams; rules and catalog are taken as they stand now. The plan is
-    the batch job's own, whose ``distinct`` becomes streaming state, and the file sink commits each batch once.
+    In ``inputs`` the three ``VISIT_FEEDS`` are streams; rules and catalog are taken as they stand now. The table is
+    its own record of what has been found, so a replayed batch adds only what its first try did not get to.
     """
 
-    def __init__(self, inputs: Inputs, folder: str, state_partitions: int | None = None):
-        super().__init__(inputs.spark, folder, state_partitions)
-        self._findings = discover(inputs)
+    def __init__(self, inputs: Inputs, folder: str):
+        super().__init__(RuleMatcher(inputs).all_matches().select(*VISIT), folder)
         self._table = MonthTable(inputs.spark, f"{folder}/segment_visits", SEGMENT_VISITS)
 
-    def _writer(self) -> DataStreamWriter:
-        return self._findings.writeStream.format("parquet").partitionBy("month").option("path", self._table.path)
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        found, months = snapshot_months(rows)
+        known = likely_matches(self._table.read(months), found.rows, VISIT)
+        self._table.append(mark_new(found.rows, known).where("is_new"))
 
     def result(self) -> DataFrame:
         return self._table.read()

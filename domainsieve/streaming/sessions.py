@@ -10,20 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from domainsieve.functions.months import month_range, shift_month, time_bucket, utc_month
 from domainsieve.functions.nulls import present
-from domainsieve.operators.joins import split_join
+from domainsieve.operators.joins import likely_matches, lookup_join
+from domainsieve.operators.snapshots import Snapshot, snapshot
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.schemas import BIGINT, TEXT, TIMESTAMP, schema
 from domainsieve.sources.tables import MonthTable, path_exists
 from domainsieve.streaming.base import StreamJob
+from domainsieve.streaming.state import HitLog
 
 SESSION_GAP_SECONDS = 30 * 60
 
+_SHORTEST_MONTH_SECONDS = 28 * 86400
 _HIT = ("id", "domainname", "visit_ts")
-_HITS = schema(id=TEXT, domainname=TEXT, visit_ts=TIMESTAMP, batch=BIGINT, month=TEXT)
+_SLOT = ("id", "slot")
 _SPANS = schema(id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP)
 SESSIONS = schema(id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, hits=BIGINT, domains=BIGINT, month=TEXT)
 
@@ -50,15 +52,21 @@ def changed_spans(new_hits: DataFrame, sessions: DataFrame, gap: int) -> DataFra
     )
 
 
-def _slots_of(spans: DataFrame, gap: int) -> DataFrame:
+def _months_of(spans: DataFrame) -> list[str]:
+    """The months that any of ``spans`` lies in. The calendar bounds the pairs that are collected."""
+    ranges = spans.select(utc_month("session_start"), utc_month("session_end")).distinct().collect()
+    return sorted({month for first, last in ranges for month in month_range(first, last)})
+
+
+def _slots_of(spans: DataFrame, gap: int) -> Snapshot:
     slots = F.sequence(time_bucket("session_start", gap), time_bucket("session_end", gap))
-    return spans.withColumn("slot", F.explode(slots))
+    return snapshot(spans.withColumn("slot", F.explode(slots)))
 
 
-def count_hits(spans: DataFrame, hits: DataFrame, gap: int) -> DataFrame:
-    """``spans`` with the number of distinct hits and domains within each."""
+def _count_hits(slots: Snapshot, hits: DataFrame, gap: int) -> DataFrame:
+    """The sessions that cover ``slots``, with the number of distinct hits and domains within each."""
     return (
-        split_join(hits.withColumn("slot", time_bucket("visit_ts", gap)), _slots_of(spans, gap), ["id", "slot"])
+        lookup_join(hits.withColumn("slot", time_bucket("visit_ts", gap)), slots, _SLOT)
         .groupBy(*_SPANS.names, "domainname")
         .agg(F.expr("count(DISTINCT visit_ts) AS hits"))
         .groupBy(*_SPANS.names)
@@ -73,36 +81,32 @@ class SessionStream(StreamJob):
     """
 
     def __init__(self, visits: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
-        super().__init__(visits.sparkSession, folder)
-        self._visits = visits
+        super().__init__(visits.where(present(*_HIT)).select(*_HIT), folder)
+        self._spark = visits.sparkSession
         self._gap = gap_seconds
         self._spans_folder = f"{folder}/changed_spans"
-        self._hits = MonthTable(self._spark, f"{folder}/hits", _HITS, partition_by=("batch", "month"))
+        self._hits = HitLog(self._spark, f"{folder}/hits")
         self._table = MonthTable(self._spark, f"{folder}/sessions", SESSIONS)
 
-    def _writer(self) -> DataStreamWriter:
-        return self._visits.writeStream.foreachBatch(self.add_batch)
-
-    def add_batch(self, visits: DataFrame, batch: int) -> None:
-        """Store the batch's hits and replace the sessions that they touch. Doing so twice is harmless."""
-        hits = visits.where(present(*_HIT)).withColumns({"batch": F.lit(batch), "month": utc_month("visit_ts")})
-        hit_months = self._hits.write(hits)
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store the batch's hits and replace the sessions that they touch."""
+        hit_months = self._hits.add(rows, batch)
         if not hit_months:
             return
         spans = self._changed_spans(batch, hit_months[0])
-        months = month_range(*spans.agg(F.min(utc_month("session_start")), F.max(utc_month("session_end"))).first())
+        months, slots = _months_of(spans), _slots_of(spans, self._gap)
         stored = self._table.read(months).withColumn("slot", time_bucket("session_start", self._gap))
-        kept = stored.join(_slots_of(spans, self._gap), ["id", "slot"], "left_anti").drop("slot")
-        changed = count_hits(spans, self._hits.read(months), self._gap).withColumn("month", utc_month("session_end"))
-        self._table.rewrite(kept.unionByName(changed), months)
+        kept = lookup_join(stored, slots, _SLOT, "left_anti").drop("slot")
+        changed = _count_hits(slots, self._hits.up_to(batch, months), self._gap)
+        self._table.rewrite(kept.unionByName(changed.withColumn("month", utc_month("session_end"))), months)
 
     def _changed_spans(self, batch: int, first_month: str) -> DataFrame:
         """Worked out once and stored, since after a crash the sessions they came from may be half replaced."""
         path = f"{self._spans_folder}/batch={batch}"
         if not path_exists(self._spark, f"{path}/_SUCCESS"):
-            months_back = 1 + self._gap // (28 * 86400)
-            nearby = self._table.read().where(F.col("month") >= shift_month(first_month, -months_back))
-            new_hits = self._hits.read().where(F.col("batch") == batch)
+            new_hits = self._hits.of_batch(batch)
+            earliest_end = shift_month(first_month, -1 - self._gap // _SHORTEST_MONTH_SECONDS)
+            nearby = likely_matches(self._table.read().where(F.col("month") >= earliest_end), new_hits, ["id"])
             changed_spans(new_hits, nearby, self._gap).write.parquet(path, mode="overwrite")
         return self._spark.read.schema(_SPANS).parquet(path)
 

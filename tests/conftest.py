@@ -7,9 +7,9 @@ import pytest
 
 from domainsieve.operators.joins import BROADCAST_SETTING
 from domainsieve.operators.ranking import TASK_ROWS_SETTING
-from domainsieve.session import build_session, session_settings
+from domainsieve.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import session_settings, write_tables
 
 # Makes every operator take the route it takes on big data, in a time zone that is not a whole hour from UTC.
 AS_ON_BIG_DATA = {
@@ -25,7 +25,13 @@ AS_ON_BIG_DATA = {
 def spark():
     os.environ["TZ"] = "UTC"
     time.tzset()
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -7,7 +7,7 @@ import pytest
 from domainsieve.cli import main
 from domainsieve.sources.outputs import Outputs
 from tests.awkward import awkward_tables
-from tests.helpers import data_files, write_rows
+from tests.helpers import assert_rows, data_files, write_rows
 
 
 def test_a_month_from_the_command_line(spark, awkward, tmp_path, caplog):
@@ -29,6 +29,19 @@ def test_a_month_from_the_command_line(spark, awkward, tmp_path, caplog):
     assert data_files(output / "streams/funnels/domain_funnels/month=202502")
 
 
+def test_rules_from_a_file_on_a_catalog_table_and_sql_on_the_result(spark, no_rows, tmp_path):
+    rules = tmp_path / "rules.csv"
+    rules.write_bytes(b'text,segment,month,method\r\na.test,"home, garden",202501,ws\r\nb.test,hosts,202501,sh\r\n')
+    requests = "SELECT 'u' id, explode(array('a.test', 'b.test')) domainname, 202501 month, NULL visit_ts, NULL loaded_at"
+    spark.sql(requests).createOrReplaceTempView("requests")
+    folders = ["--input", no_rows, "--output", str(tmp_path / "out")]
+    main(["discover", *folders, "--rules", str(rules), "--table", "domain_visits=requests"])
+
+    statement = "SELECT * FROM segment_visits LEFT JOIN scored_universe USING (id)"
+    main(["sql", statement, *folders, "--save", str(tmp_path / "answer")])
+    assert_rows(spark.read.parquet(str(tmp_path / "answer")), [("u", "home, garden", "a.test", "202501", None)])
+
+
 def test_queries_are_listed_and_saved(spark, tiny_tables, tmp_path, capsys):
     main(["list"])
     assert "rule_yield: Measure what each rule finds" in capsys.readouterr().out
@@ -36,7 +49,7 @@ def test_queries_are_listed_and_saved(spark, tiny_tables, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "groups")).select("product_group").distinct().count() == 3
 
 
-@pytest.mark.parametrize("option", [["--month", "202513"], ["--settings", "missing.json"]])
+@pytest.mark.parametrize("option", [["--month", "202513"], ["--settings", "missing.json"], ["--table", "a=b"]])
 def test_a_bad_option_is_refused_before_any_work(option, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["discover", "--input", str(tmp_path), "--output", str(tmp_path), *option])

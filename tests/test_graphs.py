@@ -14,9 +14,9 @@ from domainsieve.analytics.targeting import greedy_reach_plan
 from domainsieve.definitions import standalone_sql
 from domainsieve.operators.bipartite import BipartiteGraph
 from domainsieve.operators.coverage import SHORTLIST, greedy_cover
+from domainsieve.operators.joins import BROADCAST_SETTING
 from domainsieve.operators.similarity import similar_sets
-from domainsieve.session import session_settings
-from tests.helpers import assert_rows, final_plan, frame, sql_rows
+from tests.helpers import assert_rows, final_plan, frame, session_settings, sql_rows
 
 EDGES = "SELECT DISTINCT id, domainname FROM domain_visits WHERE id IS NOT NULL AND domainname IS NOT NULL"
 
@@ -113,19 +113,30 @@ def test_greedy_reach_plan(spark, tables):
     assert_rows(greedy_reach_plan(spark, tables), plain_greedy(sql_rows(tables, standalone_sql(audiences)), 10))
 
 
-def test_a_hub_is_salted_and_edges_are_not_shuffled_again(spark, capsys):
+@pytest.mark.parametrize("is_broadcast", [False, True])
+def test_a_hub_is_spread_and_edges_are_not_shuffled_again(spark, capsys, is_broadcast):
     edges = spark.range(30_000).selectExpr("id AS user", "if(id % 3 = 0, -1, id % 500) AS site")
     values = edges.select("site").distinct().selectExpr("site", "site * 2 AS value")
-    with (
-        session_settings(spark, {"spark.sql.shuffle.partitions": "16"}),
-        BipartiteGraph(edges, "user", "site", min_shard_edges=100) as graph,
-    ):
-        sent = graph.send(values, "site")
+    value_bytes = 501 * 2 * 8
+    settings = {"spark.sql.shuffle.partitions": "16", BROADCAST_SETTING: str(value_bytes - (not is_broadcast))}
+    with session_settings(spark, settings), BipartiteGraph(edges, "user", "site", min_shard_edges=100) as graph:
+        sent = graph.send(graph.numbered(values, "site"), "site")
         per_task = [row["count"] for row in sent.groupBy(F.spark_partition_id()).count().collect()]
-        assert_rows(sent.select("site", "user", "value"), edges.join(values, "site"))
-        plan = final_plan(graph.send(values, "site"), capsys)
+        by_name = graph.named(graph.named(sent, "site"), "user")
+        assert_rows(by_name.select("site", "user", "value"), edges.join(values, "site"))
+        above_edges = final_plan(sent, capsys).split("InMemoryTableScan")[0]
     assert max(per_task) < 30_000 / 5
-    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    assert "Exchange" not in above_edges
+    assert ("BroadcastHashJoin" in above_edges) == is_broadcast
+
+
+def test_a_graph_recovers_from_losing_its_cached_edges(spark, both_routes):
+    edges = spark.range(2_000).selectExpr("string(id) AS user", "string(id % 70) AS site")
+    with BipartiteGraph(edges, "user", "site") as graph:
+        values = graph.numbered(graph.degrees("site"), "site")
+        before = graph.send(values, "site").collect()
+        spark.catalog.clearCache()
+        assert_rows(graph.send(values, "site"), before)
 
 
 def test_segment_spreading(spark, tables):

@@ -3,18 +3,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from domainsieve.operators.joins import BROADCAST_SETTING, lookup_join, replicated_join, split_join
+from domainsieve.operators.joins import (
+    BROADCAST_SETTING,
+    likely_matches,
+    lookup_join,
+    mark_new,
+    replicated_join,
+    split_join,
+)
 from domainsieve.operators.snapshots import snapshot
-from domainsieve.session import session_settings
-from tests.helpers import assert_rows, final_plan, frame
-
-# Spark's skew limits scaled down from hundreds of megabytes to the size of a test.
-SMALL_PARTITIONS = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
+from tests.helpers import SMALL_PARTITIONS, assert_rows, final_plan, frame, session_settings
 
 
 @pytest.fixture
@@ -55,3 +53,18 @@ def test_a_join_on_a_single_value_is_spread_by_salting(spark, as_on_big_data):
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64_000
     assert len(per_task) > 16
+
+
+def test_likely_matches_keeps_every_match_and_thins_only_while_the_keys_can_be_broadcast(spark):
+    matching = [("k", 1, 1), ("k", 1, 1), (None, 2, 2)]
+    rows = frame(spark, "a string, b int, x int", [*matching, ("k", 2, 3), ("m", None, 4)])
+    wanted = frame(spark, "a string, b int", [("k", 1), ("k", 1), (None, 2), ("absent", 9)])
+    assert_rows(likely_matches(rows, wanted, ["a", "b"]), matching)
+    with session_settings(spark, {BROADCAST_SETTING: "100"}):
+        assert_rows(likely_matches(rows, wanted, ["a", "b"]), rows)
+
+
+def test_mark_new_counts_copies_once_and_nulls_as_equal(spark):
+    rows = frame(spark, "a string", [("old",), ("new",), ("new",), (None,)])
+    known = frame(spark, "a string", [("old",), ("older",), (None,)])
+    assert_rows(mark_new(rows, known), [("old", False), ("older", False), (None, False), ("new", True)])

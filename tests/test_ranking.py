@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from domainsieve.operators.ranking import tile_of_rank, with_rank, with_tiles
 from domainsieve.operators.statistics import summarize
-from domainsieve.session import session_settings
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, session_settings
 
 
 @pytest.fixture(scope="module")

@@ -7,12 +7,14 @@ import pytest
 
 from domainsieve.jobs.discovery import discover
 from domainsieve.sources.csv_files import MonthlyCsv
-from domainsieve.sources.inputs import Inputs, rules_from_rows
+from domainsieve.sources.inputs import Inputs, rules_from_csv, rules_from_rows
 from domainsieve.sources.label_feed import as_label_visits, label_totals, read_label_feed
+from domainsieve.sources.outputs import Outputs
 from domainsieve.sources.schemas import BIGINT, DOUBLE, TEXT, schema
 from domainsieve.sources.scratch import shared_folder
 from domainsieve.sources.tables import MonthTable
-from tests.helpers import assert_rows, data_files, frame
+from domainsieve.sources.views import run_sql
+from tests.helpers import assert_rows, data_files, frame, write_rows
 
 COUNTS = schema(month=TEXT, n=BIGINT)
 # Made-up text that CSV writers and readers tend to alter.
@@ -111,6 +113,18 @@ def test_catalog_tables_are_brought_to_the_declared_schema(spark):
     assert_rows(Inputs.from_catalog(spark, {"scored_universe": "model_scores"})["scored_universe"], [("7", 1.0)])
 
 
+def test_a_rule_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "rules.csv").write_text("segment,text,month,method\nmoney,loan,202501,kw\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rules_from_csv(spark, str(tmp_path)).collect()
+
+
+def test_sql_takes_parameters_and_needs_only_the_tables_that_it_names(spark, tmp_path):
+    write_rows(tmp_path / "scored_universe.parquet", "scored_universe", [("it's", 0.5), ("other", 0.1)])
+    tables = Inputs.from_folder(spark, str(tmp_path)), Outputs(spark, str(tmp_path / "out"))
+    assert_rows(run_sql("SELECT score FROM Scored_Universe WHERE id = :who", *tables, who="it's"), [(0.5,)])
+
+
 def test_a_month_filter_reaches_the_file_scan(spark, awkward, capsys):
     inputs = Inputs.from_folder(spark, awkward).for_months(["202501"])
     inputs["domain_visits"].explain("formatted")

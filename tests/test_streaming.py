@@ -11,13 +11,13 @@ from domainsieve.sources.frames import literal_frame
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import SEGMENT_VISITS
 from domainsieve.sources.tables import MonthTable
-from domainsieve.streaming.base import STATE_ON_DISK, read_feed
+from domainsieve.streaming.base import read_feed
 from domainsieve.streaming.daily_traffic import DailyTrafficStream
 from domainsieve.streaming.funnels import FunnelStream
 from domainsieve.streaming.segment_visits import VISIT_FEEDS, SegmentVisitStream
 from domainsieve.streaming.sessions import SessionStream
 from tests.awkward import awkward_tables
-from tests.helpers import assert_matches_sql, assert_rows, write_rows
+from tests.helpers import assert_matches_sql, assert_rows, data_files, write_rows
 
 NEW_YEAR = datetime(2025, 1, 1)
 
@@ -30,9 +30,9 @@ def request(who, domain, moment):
     return who, domain, "202501", moment
 
 
-def crash_with_one_month_written(job, monkeypatch, table_name, month):
-    """Run a batch that dies after replacing only ``month`` of a table."""
-    write = MonthTable.write
+def crash_with_one_month_written(job, monkeypatch, table_name, month, method="write"):
+    """Run a batch that dies after writing only ``month`` of a table."""
+    write = getattr(MonthTable, method)
 
     def partial_write(table, rows):
         if not table.path.endswith(table_name):
@@ -41,7 +41,7 @@ def crash_with_one_month_written(job, monkeypatch, table_name, month):
         raise OSError("lost the machine")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the machine"):
-        patch.setattr(MonthTable, "write", partial_write)
+        patch.setattr(MonthTable, method, partial_write)
         job.catch_up()
 
 
@@ -55,7 +55,18 @@ def test_findings_are_stored_once_across_batches_and_restarts(spark, awkward, bo
         job = SegmentVisitStream(Inputs.from_folder(spark, awkward).replacing(**feeds), str(tmp_path / "job"))
         job.catch_up()
     assert_matches_sql(job.result(), awkward, sql_definition("discover_segment_visits"))
-    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
+def test_a_replayed_batch_adds_only_the_findings_that_are_missing(spark, awkward, tmp_path, monkeypatch):
+    for name in VISIT_FEEDS:
+        write_rows(tmp_path / name / "0.parquet", name, awkward_tables()[name])
+    feeds = {name: read_feed(spark, name, str(tmp_path / name)) for name in VISIT_FEEDS}
+    job = SegmentVisitStream(Inputs.from_folder(spark, awkward).replacing(**feeds), str(tmp_path / "job"))
+    crash_with_one_month_written(job, monkeypatch, "segment_visits", "202412", "append")
+    december = data_files(tmp_path / "job/segment_visits")
+    job.catch_up()
+    assert_matches_sql(job.result(), awkward, sql_definition("discover_segment_visits"))
+    assert december and data_files(tmp_path / "job/segment_visits/month=202412") == december
 
 
 def test_funnels_add_a_replayed_batch_once(spark, tmp_path, monkeypatch):
@@ -74,9 +85,9 @@ def test_funnels_add_a_replayed_batch_once(spark, tmp_path, monkeypatch):
     assert_rows(job().result(), [(month, "a", "s", 200, 20, None, 0.1, 0.0, 0.0) for month in months])
 
 
-def test_daily_traffic_takes_late_rows_and_ignores_redeliveries(spark, as_on_big_data, tmp_path, monkeypatch):
+def test_daily_traffic_takes_late_rows_and_ignores_redeliveries(spark, both_routes, tmp_path, monkeypatch):
     def job():
-        return DailyTrafficStream(read_feed(spark, "domain_visits", str(tmp_path / "feed")), str(tmp_path / "job"), 2)
+        return DailyTrafficStream(read_feed(spark, "domain_visits", str(tmp_path / "feed")), str(tmp_path / "job"))
 
     first = [request("u", "a", at(-1)), request(None, "a", at(0)), request("u", "b", at(400 * 1440))]
     write_rows(tmp_path / "feed/0.parquet", "domain_visits", [*first, request("u", None, at(0)), request("u", "a", None)])
@@ -88,11 +99,18 @@ def test_daily_traffic_takes_late_rows_and_ignores_redeliveries(spark, as_on_big
     assert_rows(job().result(), [(*row, row[2] / 43_200) for row in expected])
 
 
+def test_a_batch_without_usable_requests_leaves_daily_traffic_empty(spark, tmp_path):
+    write_rows(tmp_path / "feed/0.parquet", "domain_visits", [request("u", None, at(0))])
+    job = DailyTrafficStream(read_feed(spark, "domain_visits", str(tmp_path / "feed")), str(tmp_path / "job"))
+    job.catch_up()
+    assert job.result().isEmpty()
+
+
 def session_job(spark, folder):
     return SessionStream(read_feed(spark, "domain_visits", str(folder / "feed")), str(folder / "job"))
 
 
-def test_a_late_hit_joins_sessions_across_months(spark, as_on_big_data, tmp_path):
+def test_a_late_hit_joins_sessions_across_months(spark, both_routes, tmp_path):
     first = [request("u", "a", at(-30)), request("u", "a", at(30)), request("u", "b", at(60, microseconds=1))]
     write_rows(tmp_path / "feed/0.parquet", "domain_visits", first)
     session_job(spark, tmp_path).catch_up()
