@@ -33,11 +33,11 @@ def best_scores(universe: DataFrame) -> DataFrame:
 def audience_coverage(visits: DataFrame, facts: DataFrame, universe: DataFrame) -> DataFrame:
     """How many of each audience are scored, were sent ads that month, or are scored but were sent none."""
     scored = universe.select("id").distinct().selectExpr("*", "true AS is_scored")
-    contacted = facts.where("sent > 0").select("month", "id").distinct().selectExpr("*", "true AS is_contacted")
+    contacted = facts.where("sent > 0").select("id", "month").distinct().selectExpr("*", "true AS is_contacted")
     return (
         audiences(visits)
         .join(scored, "id", "left")
-        .join(contacted, ["month", "id"], "left")
+        .join(contacted, ["id", "month"], "left")
         .groupBy("month", "segment")
         .agg(
             F.expr("count(*) AS audience"),
@@ -63,7 +63,7 @@ def audience_overlap(visits: DataFrame) -> DataFrame:
     """
     combinations = materialize(
         visits.where(present("id", "segment"))
-        .groupBy("month", "id")
+        .groupBy("id", "month")
         .agg(F.expr("sort_array(collect_set(segment)) AS segments"))
         .groupBy("month", "segments")
         .agg(F.expr("count(*) AS ids"))
@@ -94,7 +94,7 @@ def audience_retention(visits: DataFrame) -> DataFrame:
     members = audiences(visits).withColumn("t", month_index())
     last_audience = "sum(audience) OVER (PARTITION BY segment ORDER BY t RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     return (
-        members.selectExpr("month", "segment", "t", "t - lag(t) OVER (PARTITION BY segment, id ORDER BY t) AS since")
+        members.selectExpr("month", "segment", "t", "t - lag(t) OVER (PARTITION BY id, segment ORDER BY t) AS since")
         .groupBy("month", "segment", "t")
         .agg(
             F.expr("count(*) AS audience"),
@@ -125,7 +125,8 @@ class ReachSketches:
             self.table.read()
             .selectExpr("*", starts)
             .selectExpr("*", "explode(starts) AS from_month")
-            .selectExpr("segment", "from_month", "month AS to_month", f"theta_sketch_estimate({merged}) AS approx_reach")
+            .selectExpr("segment", "from_month", "month AS to_month", f"{merged} AS sketch")
+            .selectExpr("* EXCEPT (sketch)", "theta_sketch_estimate(sketch) AS approx_reach")
         )
 
 

@@ -13,8 +13,8 @@ from domainsieve.jobs.backtest import backtest_from_raw
 from domainsieve.jobs.campaigns import counted_campaigns, product_group, subscriber_funnels
 from domainsieve.jobs.discovery import discover
 from domainsieve.operators.joins import split_join
-from domainsieve.operators.ranking import tile_of_rank, with_rank, with_tiles
-from domainsieve.operators.snapshots import materialize
+from domainsieve.operators.ranking import Ranking, tile_of_rank, with_tiles
+from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.inputs import Inputs
 
 
@@ -53,7 +53,8 @@ def subscriber_totals(facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campai
 def lift_by_score(universe: DataFrame, totals: DataFrame, tiles: int = 10) -> DataFrame:
     """The lead rate of each score tile, and its lift over all tiles. ``totals`` are ``subscriber_totals``."""
     scores = best_scores(universe.where("score IS NOT NULL AND NOT isnan(score)"))
-    ranked = with_rank(materialize(scores.join(totals.drop("clicked"), "id", "left")), [], ["score", "id"])
+    subscribers = snapshot(scores.join(totals.drop("clicked"), "id", "left"))
+    ranked = Ranking(subscribers.rows, [], ["score", "id"], subscribers.count).all_rows()
     per_tile = materialize(
         ranked.groupBy(tile_of_rank(tiles).alias("tile")).agg(
             F.expr("count(*) AS subscribers"),
@@ -73,7 +74,7 @@ def segment_lift(visits: DataFrame, funnels: DataFrame) -> DataFrame:
     baseline = everyone.select("month", funnel_rates()["lead10k"].alias("baseline"))
     return (
         audiences(visits)
-        .join(funnels, ["month", "id"], "left")
+        .join(funnels, ["id", "month"], "left")
         .groupBy("month", "segment")
         .agg(F.expr("count(*) AS subscribers"), *sums(*MEASURES))
         .withColumns(funnel_rates())

@@ -83,7 +83,8 @@ def resampled_grades(
 
     def funnel(sample: int) -> Column:
         weight = sample_weight(sample, seed)
-        return F.struct(F.lit(sample).alias("sample"), *(F.sum(weight * F.col(m)).alias(f"{m}_all_prod") for m in MEASURES))
+        totals = (F.sum(weight * F.col(measure)).alias(f"{measure}_all_prod") for measure in MEASURES)
+        return F.struct(F.lit(sample).alias("sample"), *totals)
 
     funnels = (
         visitor_results(visits, subscriber_funnels(facts, settings.campaigns))
@@ -100,14 +101,14 @@ def resampled_grades(
 
 def stability(resampled: DataFrame, resamples: int) -> DataFrame:
     """Each graded domain with the share of resamples that grade it better, the same, worse or not at all."""
-    domain = ["month", "domainname"]
-    best = resampled.groupBy("sample", *domain).agg(F.min(F.struct("risk_group", "segment")).alias("sampled"))
+    domain = ["domainname", "month"]
+    best = resampled.groupBy(*domain, "sample").agg(F.min(F.struct("risk_group", "segment")).alias("sampled"))
     actual = F.min(F.when(F.col("sample") == 0, F.col("sampled"))).over(Window.partitionBy(*domain))
     sampled_grade, actual_grade = F.when(F.col("sample") > 0, F.col("sampled.risk_group")), F.col("actual.risk_group")
     return (
         best.withColumn("actual", actual)
         .where(present("actual"))
-        .groupBy(*domain, "actual.segment", "actual.risk_group")
+        .groupBy("month", "domainname", "actual.segment", "actual.risk_group")
         .agg(
             (F.count_if(sampled_grade < actual_grade) / resamples).alias("better_share"),
             (F.count_if(sampled_grade == actual_grade) / resamples).alias("same_share"),

@@ -23,7 +23,7 @@ def yield_by_rule(rules: DataFrame, matches: DataFrame) -> DataFrame:
     pairs = (
         matches.where(present("id", "domainname"))
         .distinct()
-        .selectExpr("*", "count(*) OVER (PARTITION BY month, segment, id, domainname) AS finders")
+        .selectExpr("*", "count(*) OVER (PARTITION BY id, domainname, month, segment) AS finders")
     )
     return (
         union_all([pairs, rules])
@@ -51,7 +51,7 @@ def overlap_of_methods(matches: DataFrame) -> DataFrame:
 
 def contested_domains(visits: DataFrame, backtest: DataFrame) -> DataFrame:
     """Domains in several segments, with the segment that has most visitors and the one the back-test kept."""
-    domain = ["month", "domainname"]
+    domain = ["domainname", "month"]
     complete = visits.where(present("id", "segment", "domainname"))
     contested = (
         complete.groupBy(*domain, "segment")
@@ -125,9 +125,10 @@ def missed_spellings(rules: DataFrame, domain_visits: DataFrame, host_visits: Da
         .agg(F.collect_set("text").alias("listed"))
     )
     names = visits.drop("id").distinct().withColumn("site", site_name("spelling"))
-    missed = lookup_join(names, snapshot(sites), ["month", "method", "site"]).where("NOT array_contains(listed, spelling)")
+    spellings = lookup_join(names, snapshot(sites), ["month", "method", "site"])
+    missed = snapshot(spellings.where("NOT array_contains(listed, spelling)").drop("listed"))
     return (
-        lookup_join(visits, snapshot(missed.drop("listed")), ["month", "method", "spelling"])
+        lookup_join(visits, missed, ["month", "method", "spelling"])
         .groupBy("month", "method", "segment", "site", "spelling")
         .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT id) AS subscribers"))
     )

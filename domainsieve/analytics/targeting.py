@@ -39,7 +39,7 @@ def target_audience(visits: DataFrame, domains: DataFrame, universe: DataFrame)
     """The visitors of the ``targeted_domains`` per month and segment, with their best grade and their score."""
     members = (
         visitors_of(domains, visits)
-        .groupBy("month", "segment", "id")
+        .groupBy("id", "month", "segment")
         .agg(F.expr("min(risk_group) AS risk_group"), F.expr("count(*) AS domains"))
     )
     return conform(members.join(best_scores(universe), "id", "left"), AUDIENCE)
@@ -66,7 +66,7 @@ def reach_by_tile(visits: DataFrame, graded: DataFrame, metric: str = "lead10k_a
         visitors_of(domains, visits)
         .selectExpr("month", "id", "tile")
         .distinct()
-        .selectExpr("month", "tile", "tile = max(tile) OVER (PARTITION BY month, id) AS is_best")
+        .selectExpr("month", "tile", "tile = max(tile) OVER (PARTITION BY id, month) AS is_best")
     )
     return (
         union_all([domains, visitors])

@@ -35,7 +35,7 @@ def host_domains(host_visits: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return (
         split_join(candidates, known.selectExpr("*", "length(suffix) AS known_length"), ["month", "suffix"], "left")
-        .groupBy("month", "server_hostname", "host")
+        .groupBy("server_hostname", "month", "host")
         .agg(F.expr("max_by(suffix, known_length) AS domainname"))
     )
 
@@ -63,14 +63,15 @@ def peak_hours(domain_visits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffi
         .distinct()
         .groupBy("month", "domainname", time_bucket("visit_ts", _HOUR).alias("hour"))
         .agg(F.expr("count(*) AS visits"))
-        .groupBy("month", "domainname")
+        .groupBy("domainname", "month")
         .agg(
             F.expr("sum(visits) AS visits"),
             F.expr("count(*) AS active_hours"),
             F.expr("max(struct(visits, -hour AS earliness)) AS peak"),
         )
         .selectExpr(
-            "* EXCEPT (peak)",
+            "month",
+            "* EXCEPT (month, peak)",
             f"timestamp_seconds(-peak.earliness * {_HOUR}) AS peak_hour",
             "peak.visits AS peak_visits",
             f"peak.visits * {bounds.hours_per_month:d} / visits AS peak_factor",

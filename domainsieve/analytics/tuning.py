@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from domainsieve.analytics.targeting import visitors_of
 from domainsieve.config import DEFAULTS, HIGH_RULE, CampaignPolicy, GradeRule, TrafficBounds
+from domainsieve.functions.bits import bit_mask
 from domainsieve.functions.funnel import MEASURES, funnel_rates, sums
 from domainsieve.functions.months import shifted_month
 from domainsieve.jobs.backtest import DOMAIN, backtest_from_raw
 from domainsieve.jobs.campaigns import subscriber_funnels
 from domainsieve.jobs.discovery import discover
-from domainsieve.jobs.grading import graded_from_raw, meets, visits_and_grades
+from domainsieve.jobs.grading import best_grades, graded_from_raw, meets, visits_and_grades
 from domainsieve.jobs.sizing import with_traffic, within
 from domainsieve.operators.joins import split_join
 from domainsieve.operators.snapshots import materialize
@@ -26,7 +27,6 @@ from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BIGINT, INT, schema
 
 UNGRADED = "none"
-MAX_SETTINGS = 63
 
 
 def grade_transitions(graded: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def grade_transitions(graded: DataFrame) -> DataFrame:
     )
     both_graded = "count(from_group) OVER (PARTITION BY month) > 0 AND count(to_group) OVER (PARTITION BY month) > 0"
     return (
-        sides.groupBy("month", "domainname")
+        sides.groupBy("domainname", "month")
         .agg(F.expr("min(from_group) AS from_group"), F.expr("min(to_group) AS to_group"))
         .groupBy("month", "from_group", "to_group")
         .agg(F.expr("count(*) AS domains"))
@@ -61,12 +61,11 @@ def holdout_funnels(
     visits: DataFrame, graded: DataFrame, facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campaigns
 ) -> DataFrame:
     """Next month's funnel of each grade's visitors. A visitor counts once, under their best grade."""
-    grades = _with_known_outcome(graded, facts).groupBy(*DOMAIN).agg(F.expr("min(risk_group) AS risk_group"))
     return (
-        visitors_of(grades, visits)
-        .groupBy("month", "id")
+        visitors_of(best_grades(_with_known_outcome(graded, facts)), visits)
+        .groupBy("id", "month")
         .agg(F.expr("min(risk_group) AS risk_group"))
-        .join(_next_month_funnels(facts, policy), ["month", "id"], "left")
+        .join(_next_month_funnels(facts, policy), ["id", "month"], "left")
         .groupBy("month", "risk_group")
         .agg(F.expr("count(*) AS subscribers"), *sums(*MEASURES))
         .withColumns(funnel_rates())
@@ -82,20 +81,17 @@ class Sweep:
     """
 
     def __init__(self, parameters: StructType, settings: Mapping[tuple, Column]):
-        if not 0 < len(settings) <= MAX_SETTINGS:
-            raise ValueError(f"a sweep takes 1 to {MAX_SETTINGS} settings, not {len(settings)}")
         self._parameters = parameters
         self._settings = settings
 
     def domains(self, rows: DataFrame) -> DataFrame:
-        selected = rows.withColumns({f"_in_{bit}": condition for bit, condition in enumerate(self._settings.values())})
-        mask = " + ".join(f"if(_in_{bit}, {1 << bit}L, 0L)" for bit in range(len(self._settings)))
-        return materialize(selected.groupBy(*DOMAIN).agg(F.expr(f"bit_or({mask}) AS mask")))
+        masked = rows.withColumn("mask", bit_mask(self._settings.values()))
+        return materialize(masked.groupBy(*DOMAIN).agg(F.expr("bit_or(mask) AS mask")))
 
     @staticmethod
     def subscribers(domains: DataFrame, visits: DataFrame) -> DataFrame:
         visitors = visitors_of(domains.where("mask != 0"), visits)
-        return visitors.groupBy("month", "id").agg(F.expr("bit_or(mask) AS mask"))
+        return visitors.groupBy("id", "month").agg(F.expr("bit_or(mask) AS mask"))
 
     def totals(self, *masked: DataFrame) -> DataFrame:
         """Per month and setting, the sum of every other column over the rows whose mask has the setting."""
@@ -151,7 +147,7 @@ def sweep_grade_thresholds(
     settings = {(ff, lead): meets(replace(rule, filledform=ff, lead10k=lead)) for ff, lead in grid}
     sweep = Sweep(schema(min_ff_tile=INT, min_lead_tile=INT), settings)
     domains = sweep.domains(_with_known_outcome(graded, facts))
-    reached = sweep.subscribers(domains, visits).join(_next_month_funnels(facts, policy), ["month", "id"], "left")
+    reached = sweep.subscribers(domains, visits).join(_next_month_funnels(facts, policy), ["id", "month"], "left")
     return sweep.totals(
         domains.selectExpr("month", "mask", "1L AS domains"),
         reached.selectExpr("month", "mask", "1L AS subscribers", "sent AS next_sent", "filledform AS next_filledform"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domainsieve.analytics.targeting import export_audience, target_audience, targeted_domains
 from domainsieve.config import DEFAULTS, Settings
+from domainsieve.jobs.charts import save_charts
 from domainsieve.jobs.context import JobContext
 from domainsieve.maintenance.grade_history import GradeHistory
 from domainsieve.maintenance.hit_counts import CurrentHits
@@ -60,6 +61,7 @@ def _quarantine(job: JobContext) -> DataFrame:
 
 TASKS: dict[str, Callable[[JobContext], object]] = {
     **JOBS,
+    "charts": save_charts,
     "backfill": backfill,
     "restate": restate_late_months,
     "audience": _audience,
@@ -168,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     saves = argparse.ArgumentParser(add_help=False, parents=[reads])
     saves.add_argument("--output", required=True, help="folder for the saved tables and exports")
     saves.add_argument(
-        "--table", type=table_argument, action="append", default=[], help="NAME=TABLE: take a raw table from the catalog"
+        "--table", type=table_argument, action="append", default=[], help="NAME=TABLE: a raw table from the catalog"
     )
     saves.add_argument("--rules", help="CSV file with the segment rules, in place of their table")
     saves.add_argument("--settings", type=settings_file, default=DEFAULTS, help="JSON file with bounds and thresholds")

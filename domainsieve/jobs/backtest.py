@@ -27,7 +27,7 @@ def visitor_results(visits: DataFrame, funnels: DataFrame) -> DataFrame:
 
 def first_segment_with_leads(funnels: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
     """One row per domain within ``by``: that of its first segment, in name order, to have any leads."""
-    place = F.row_number().over(Window.partitionBy(*by, "domainname").orderBy("segment"))
+    place = F.row_number().over(Window.partitionBy("domainname", *by).orderBy("segment"))
     return funnels.where("filledform_all_prod > 0").withColumn("place", place).where("place = 1").drop("place")
 
 

@@ -24,14 +24,14 @@ def counted_campaigns(facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campai
 
 def subscriber_funnels(facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campaigns) -> DataFrame:
     """``sent``, ``clicked`` and ``filledform`` per month and subscriber."""
-    return counted_campaigns(facts, policy).groupBy("month", "id").agg(*sums(*MEASURES))
+    return counted_campaigns(facts, policy).groupBy("id", "month").agg(*sums(*MEASURES))
 
 
 def scoped_subscriber_funnels(facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campaigns) -> DataFrame:
     """The ``SCOPED_MEASURES`` per month and subscriber. An unknown or missing product counts as paid."""
     rows = counted_campaigns(facts, policy).withColumn("is_free", F.col("product").isin(*policy.free_products))
     scoped = (f"sum({m}) FILTER (WHERE {covered}) AS {m}{scope}" for scope, covered in SCOPES.items() for m in MEASURES)
-    return rows.groupBy("month", "id").agg(*map(F.expr, scoped))
+    return rows.groupBy("id", "month").agg(*map(F.expr, scoped))
 
 
 def product_group(policy: CampaignPolicy = DEFAULTS.campaigns) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from domainsieve.jobs.context import JobContext
 from domainsieve.jobs.grading import ROW_KEY, graded_from_raw
 from domainsieve.operators.snapshots import materialize
 from domainsieve.operators.statistics import melt, summarize
@@ -49,6 +50,14 @@ def level_counts(graded: DataFrame, dimensions: Sequence[str] = ("risk_group", "
     return levels.groupBy("month", "dimension", "level").agg(F.expr("count(*) AS row_count"))
 
 
+def save_charts(job: JobContext) -> None:
+    """Save the numbers behind the box, swarm and count plots of the saved grades."""
+    graded = job.outputs.graded.read(job.months)
+    job.outputs.box_stats.write(box_stats(graded))
+    job.outputs.swarm_points.write(swarm_points(graded))
+    job.outputs.level_counts.write(level_counts(graded))
+
+
 def report_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plots of the three rates and the traffic, per grade."""
     return box_stats(graded_from_raw(Inputs.from_folder(spark, data_dir)))

@@ -40,7 +40,7 @@ def grade(sized: DataFrame, policy: GradingPolicy = DEFAULTS.grading) -> DataFra
 
 def best_grades(graded: DataFrame) -> DataFrame:
     """One row per month and domain, with its segment and the best ``risk_group`` among its rows."""
-    return graded.groupBy("month", "domainname", "segment").agg(F.expr("min(risk_group) AS risk_group"))
+    return graded.groupBy("domainname", "month", "segment").agg(F.expr("min(risk_group) AS risk_group"))
 
 
 def tile_cutoffs(sized: DataFrame, tiles: int = 10, rank_error: float = 0.001) -> DataFrame:

@@ -61,9 +61,9 @@ def coverage_gaps(visits: DataFrame, catalog: DataFrame, hits: DataFrame) -> Dat
 
     The gaps are found from the distinct names first, so that only their visitors are shuffled to be counted.
     """
-    key = ["month", "domainname"]
+    key = ["domainname", "month"]
     listed = catalog.select(*key).distinct().selectExpr("*", "true AS in_catalog")
-    sizable = hits.where("session_hit_cnt > 0").select(shifted_month(1).alias("month"), "domainname").distinct()
+    sizable = hits.where("session_hit_cnt > 0").select("domainname", shifted_month(1).alias("month")).distinct()
     gaps = materialize(
         visits.where(present("domainname"))
         .select(*key)
@@ -74,7 +74,8 @@ def coverage_gaps(visits: DataFrame, catalog: DataFrame, hits: DataFrame) -> Dat
         .where("NOT (in_catalog AND has_hits)")
     )
     affected = likely_matches(visits, gaps, key).groupBy(*key)
-    return gaps.join(affected.agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT id) AS subscribers")), key)
+    counts = affected.agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT id) AS subscribers"))
+    return gaps.join(counts, key).select("month", "domainname", "in_catalog", "has_hits", "visits", "subscribers")
 
 
 def gateways(visits: DataFrame, facts: DataFrame, times_mean: float = 10) -> DataFrame:

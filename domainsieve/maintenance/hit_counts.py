@@ -43,7 +43,7 @@ class CurrentHits:
         merged = (
             self.table.read(months)
             .unionByName(rows)
-            .groupBy("month", "domainname")
+            .groupBy("domainname", "month")
             .agg(
                 F.expr("max(struct(loaded_at, session_hit_cnt)) AS latest"),
                 F.expr("bool_or(restated) OR min(session_hit_cnt) != max(session_hit_cnt) AS restated"),

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainsieve.analytics.graphs import segments_in
+from domainsieve.analytics.graphs import segment_groups
+from domainsieve.functions.bits import bit_mask
 from domainsieve.functions.months import month_index, shift_month
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.matching import RuleMatcher
 from domainsieve.models.common import fit_probability, latest_month
 from domainsieve.operators.joins import lookup_join, replicated_join
-from domainsieve.operators.snapshots import materialize, snapshot
-from domainsieve.sources.frames import empty_frame
+from domainsieve.operators.snapshots import Snapshot, materialize, snapshot
+from domainsieve.sources.frames import empty_frame, union_all
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BOOLEAN, DOUBLE, TEXT, schema
 
@@ -37,57 +38,70 @@ def _browsing_before(domain_visits: DataFrame, cutoffs: Sequence[str]) -> DataFr
     )
 
 
-def candidate_features(
-    domain_visits: DataFrame, entries: DataFrame, segments: Sequence[str], cutoffs: Sequence[str]
-) -> DataFrame:
-    """A row per cutoff month, segment and earlier visitor not yet in it: the features, and whether they then joined.
-
-    ``entries`` maps each subscriber's segments to the month of entry. ``affinity`` is the mean, over the candidate's
-    domains, of how over-represented the segment's members are among the domain's other visitors. The segments travel
-    as columns, so the visits are joined twice in all and not twice per segment.
-    """
-    names = F.lit(list(segments))
+def _entries(visits: DataFrame) -> DataFrame:
+    """Per subscriber, the map ``entered`` from each of their segments to the index of their first month in it."""
+    return (
+        visits.where(present("id", "segment"))
+        .groupBy("id", "segment")
+        .agg(F.min(month_index()).alias("first"))
+        .groupBy("id")
+        .agg(F.expr("map_from_entries(collect_list(struct(segment, first))) AS entered"))
+    )
 
-    def each_segment(template: str) -> list[str]:
-        return [template.format(i=i) for i in range(len(segments))]
 
-    browsing = _browsing_before(domain_visits, cutoffs)
-    subscribers = snapshot(
-        browsing.groupBy("cutoff", "id")
+def _subscribers(browsing: DataFrame, entries: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Each subscriber's activity before a cutoff, with a bit per segment in ``member_of`` and in ``joining``."""
+    cutoff = F.col("cutoff_index")
+    entered = [F.try_element_at("entered", F.lit(segment)) for segment in segments]
+    earlier = F.filter(F.map_values("entered"), lambda first: first < cutoff)
+    standing = {
+        "memberships": F.coalesce(F.array_size(earlier), F.lit(0)),
+        "member_of": bit_mask(first < cutoff for first in entered),
+        "joining": bit_mask(first == cutoff for first in entered),
+    }
+    return (
+        browsing.groupBy("id", "cutoff")
         .agg(F.expr("count(*) AS domains"), F.expr("count_if(recent) AS recent_domains"))
         .join(entries, "id", "left")
-        .withColumn("names", names)
-        .selectExpr(
-            "* EXCEPT (entered, names)",
-            *each_segment("(entered[names[{i}]] < cutoff) IS TRUE AS in_{i}"),
-            *each_segment("entered[names[{i}]] <=> cutoff AS joined_{i}"),
-        )
+        .withColumn("cutoff_index", month_index("cutoff"))
+        .withColumns(standing)
+        .drop("entered", "cutoff_index")
     )
-    shares = each_segment("(count_if(in_{i}) + 1) / (count(*) + 2) AS base_{i}")
-    bases = snapshot(subscribers.rows.groupBy("cutoff").agg(*map(F.expr, shares)))
 
-    members = (
-        lookup_join(browsing.where(present("domainname")), subscribers, ["cutoff", "id"])
+
+def _affinities(browsing: DataFrame, subscribers: Snapshot, bases: Snapshot, bits: range) -> DataFrame:
+    """Per segment, how over-represented its members are on a subscriber's domains, as a mean logarithmic lift."""
+    members = (F.expr(f"sum(getbit(member_of, {i})) AS members_{i}") for i in bits)
+    domains = (
+        lookup_join(browsing.where(present("domainname")), subscribers, ["id", "cutoff"])
         .groupBy("cutoff", "domainname")
-        .agg(F.expr("count(*) - 1 AS others"), *map(F.expr, each_segment("count_if(in_{i}) AS members_{i}")))
+        .agg(F.expr(f"count(*) - 1 + {PRIOR_VISITORS} AS others"), *members)
     )
-    lift = f"log((members_{{i}} / base_{{i}} + {PRIOR_VISITORS}) / (others + {PRIOR_VISITORS})) AS lift_{{i}}"
-    lifts = snapshot(replicated_join(members, bases, ["cutoff"]).selectExpr("cutoff", "domainname", *each_segment(lift)))
-    affinities = (
-        lookup_join(browsing, lifts, ["cutoff", "domainname"], "left")
-        .groupBy("cutoff", "id")
-        .agg(*map(F.expr, each_segment("coalesce(avg(lift_{i}), 0) AS affinity_{i}")))
+    per_segment = (f"log((members_{i} / base_{i} + {PRIOR_VISITORS}) / others) AS lift_{i}" for i in bits)
+    lifts = replicated_join(domains, bases, ["cutoff"]).selectExpr("cutoff", "domainname", *per_segment)
+    return (
+        lookup_join(browsing, snapshot(lifts), ["cutoff", "domainname"], "left")
+        .groupBy("id", "cutoff")
+        .agg(*(F.expr(f"coalesce(avg(lift_{i}), 0) AS affinity_{i}") for i in bits))
     )
 
-    profiles = materialize(replicated_join(affinities.join(subscribers.rows, ["cutoff", "id"]), bases, ["cutoff"]))
-    per_segment = each_segment(
-        """struct(names[{i}] AS segment, in_{i} AS is_member, joined_{i} AS joined, base_{i} AS base,
-                  affinity_{i} AS affinity)"""
-    )
+
+def candidate_features(browsing: DataFrame, entries: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """A row per cutoff month, segment and earlier visitor not yet in it: the features, and whether they then joined.
+
+    A segment's ``base`` is the share of all subscribers who are in it.
+    """
+    bits = range(len(segments))
+    subscribers = snapshot(_subscribers(browsing, entries, segments))
+    shares = (F.expr(f"(sum(getbit(member_of, {i})) + 1) / (count(*) + 2) AS base_{i}") for i in bits)
+    bases = snapshot(subscribers.rows.groupBy("cutoff").agg(*shares))
+    profiles = _affinities(browsing, subscribers, bases, bits).join(subscribers.rows, ["id", "cutoff"])
+    per_segment = (F.expr(f"struct({i} AS bit, base_{i} AS base, affinity_{i} AS affinity)") for i in bits)
     return (
-        profiles.withColumns({"names": names, "memberships": F.expr(" + ".join(each_segment("int(in_{i})")))})
-        .selectExpr("cutoff", "id", "domains", "recent_domains", "memberships", f"inline(array({', '.join(per_segment)}))")
-        .where("NOT is_member")
+        replicated_join(materialize(profiles), bases, ["cutoff"])
+        .select(*subscribers.rows.columns, F.inline(F.array(*per_segment)))
+        .where("getbit(member_of, bit) = 0")
+        .withColumns({"segment": F.get(F.lit(list(segments)), "bit"), "joined": F.expr("getbit(joining, bit) = 1")})
     )
 
 
@@ -96,17 +110,13 @@ def score_lookalikes(domain_visits: DataFrame, visits: DataFrame, month: str | N
 
     The model learns from who joined in the month before. Without such examples the score is the plain affinity.
     """
-    entries = materialize(
-        visits.where(present("id", "segment") & (F.col("month") <= month))
-        .groupBy("id", "segment")
-        .agg(F.expr("lpad(string(min(int(month))), 6, '0') AS month"))
-        .groupBy("id")
-        .agg(F.expr("map_from_entries(collect_list(struct(segment, month))) AS entered"))
-    )
-    segments = segments_in(entries.selectExpr("explode(entered) AS (segment, month)").where(F.col("month") < month))
-    if not segments:
+    entries = materialize(_entries(visits.where(F.col("month") <= month)))
+    firsts = entries.select(F.explode("entered").alias("segment", "first"), F.lit(month).alias("month"))
+    groups = segment_groups(firsts.where(F.col("first") < month_index()))
+    if not groups:
         return empty_frame(visits.sparkSession, LOOKALIKES)
-    candidates = candidate_features(domain_visits, entries, segments, [shift_month(month, -1), month])
+    browsing = _browsing_before(domain_visits, [shift_month(month, -1), month])
+    candidates = union_all(candidate_features(browsing, entries, segments) for segments in groups)
     is_scored = F.col("cutoff") == month
     chance = fit_probability(candidates.where(~is_scored), _FEATURES, "joined", penalty=1e-4)
     score = F.col("affinity") if chance is None else chance

@@ -55,7 +55,8 @@ def _with_grams(domains: DataFrame) -> DataFrame:
 def fit_votes(training: DataFrame) -> DataFrame:
     """The model for ``(domainname, topic)`` rows: each n-gram's ``topic`` and the ``weight`` of its vote."""
     counts = _with_grams(training).groupBy("gram", "topic").agg(F.expr("count(*) AS domains"))
-    return _best_topic(counts, "gram", "domains", f"pow(max(domains) / (sum(domains) + {_DOUBT}), {_SHARPNESS}) AS weight")
+    reliability = f"max(domains) / (sum(domains) + {_DOUBT})"
+    return _best_topic(counts, "gram", "domains", f"pow({reliability}, {_SHARPNESS}) AS weight")
 
 
 def predict_topics(domains: DataFrame, votes: DataFrame) -> DataFrame:

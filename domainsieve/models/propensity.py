@@ -38,14 +38,14 @@ def campaign_examples(facts: DataFrame, history: list[str], policy: CampaignPoli
     outcomes = subscriber_funnels(facts, policy).selectExpr("month", "id", "(filledform > 0) IS TRUE AS converted")
     results = (
         facts.where(present("id") & F.col("month").isin(*history))
-        .groupBy("month", "id")
+        .groupBy("id", "month")
         .agg(F.expr("count(*) AS campaigns"), *(F.expr(f"greatest(sum({m}), 0) AS {m}") for m in MEASURES))
         .selectExpr("*", "1 AS contacted")
     )
     other_months = F.greatest(F.lit(1), len(history) - F.col("month").isin(*history).cast("int"))
     means = (f"(sum({name}) OVER (PARTITION BY id) - {name}) / other_months AS {name}" for name in _HISTORY)
     return (
-        results.join(outcomes, ["month", "id"], "full")
+        results.join(outcomes, ["id", "month"], "full")
         .fillna(0)
         .withColumn("other_months", other_months)
         .selectExpr("month", "id", "converted", *means)

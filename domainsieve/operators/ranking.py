@@ -1,14 +1,16 @@
 """Exact ranks and tiles for groups of any size.
 
-A window function sorts each group in one task. Here a group is range-partitioned over the whole cluster instead.
-The tie-breakers are part of the range key, so even a value shared by most rows is spread evenly.
+A window function sorts each group in one task. Here a group is first cut into buckets at randomly drawn rows. A row's
+rank is its place within its bucket plus the sizes of the buckets before, whichever rows were drawn. The tie-breakers
+take part in the cuts, so even a value shared by most rows is spread over many buckets. Where only a few ranks are
+wanted, as for tiles and quartiles, only the buckets that hold them are shuffled and sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainsieve.operators.joins import lookup_join
@@ -16,6 +18,9 @@ from domainsieve.operators.snapshots import Snapshot, materialize, snapshot
 
 TASK_ROWS_SETTING = "spark.domainsieve.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+# About this many buckets are made of the largest possible group.
+_BUCKETS = 1000
+_BUCKET = ("_group", "_bucket")
 
 
 def fits_task(table: Snapshot) -> bool:
@@ -23,29 +28,59 @@ def fits_task(table: Snapshot) -> bool:
     return table.count <= int(table.rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``rank`` (from 1, ascending by ``order``, nulls first) within each ``by`` group, and ``group_rows``.
+def _binary_search(rows: DataFrame, name: str, sorted_list: str, item: Column, longest: int) -> DataFrame:
+    """Add ``name``: how many elements of ``sorted_list`` are at most ``item``. Those past ``longest`` may not count."""
+    rows = rows.withColumns({name: F.lit(0), "_item": item})
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        is_passed = f"get({sorted_list}, {name} + {step - 1}) <= _item"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({is_passed}, {step}, 0)"))
+    return rows.drop("_item")
 
-    ``rows`` is read twice, once to choose the ranges, so it should be stored. A row's rank is its place in its range
-    plus the rows of its group in earlier ranges; those counts are one row per range and group.
-    """
-    ordered = materialize(
-        rows.orderBy(*by, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    ).withColumn("_group", F.struct(*by))
-    offsets = (
-        ordered.groupBy("_range", "_group")
-        .agg(F.expr("count(*) AS n"), F.expr("min(_place) AS first_place"))
+
+def _bucket_sizes(rows: DataFrame) -> DataFrame:
+    """Each bucket's ``_size``, the rows of its group ``_before`` it, and all ``group_rows``."""
+    return (
+        rows.groupBy(*_BUCKET)
+        .agg(F.expr("count(*) AS _size"))
         .selectExpr(
-            "_range",
-            "_group",
-            "sum(n) OVER (PARTITION BY _group ORDER BY _range) - n - first_place + 1 AS _offset",
-            "sum(n) OVER (PARTITION BY _group) AS group_rows",
+            "*",
+            "sum(_size) OVER (PARTITION BY _group ORDER BY _bucket) - _size AS _before",
+            "sum(_size) OVER (PARTITION BY _group) AS group_rows",
         )
     )
-    ranked = lookup_join(ordered, snapshot(offsets), ["_range", "_group"])
-    return ranked.selectExpr(*rows.columns, "_place + _offset AS rank", "group_rows")
+
+
+class Ranking:
+    """``rows`` with their ``rank`` within their ``by`` group and that group's size, ``group_rows``.
+
+    Ranks start at 1 and ascend by ``order``, nulls first, which must tell the rows of a group apart. ``rows`` is read
+    three times, so it should be stored. ``most_rows`` bounds the size of any one group.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], most_rows: int):
+        self._columns = rows.columns
+        # The hash gives the sort a cheap first key that tells the buckets apart.
+        self._bucket = Window.partitionBy(F.xxhash64("_bucket", *by), "_bucket", *by)
+        self._rank = (F.zeroifnull("_before") + F.row_number().over(self._bucket.orderBy(*order))).alias("rank")
+
+        grouped, position = rows.withColumn("_group", F.struct(*by)), F.struct(*order)
+        drawn = grouped.sample(fraction=_BUCKETS / max(most_rows, _BUCKETS), seed=0)
+        cuts = snapshot(drawn.groupBy("_group").agg(F.sort_array(F.collect_list(position)).alias("_cuts")))
+        with_cuts = lookup_join(grouped, cuts, ["_group"], "left")
+        self._rows = _binary_search(with_cuts, "_bucket", "_cuts", position, 2 * _BUCKETS)
+
+    def all_rows(self) -> DataFrame:
+        """Every row. Groups without a cut are not counted beforehand, so there may be any number of small ones."""
+        buckets = snapshot(_bucket_sizes(self._rows.where("_cuts IS NOT NULL")))
+        group_rows = F.coalesce("group_rows", F.count("*").over(self._bucket)).alias("group_rows")
+        return lookup_join(self._rows, buckets, _BUCKET, "left").select(*self._columns, self._rank, group_rows)
+
+    def rows_at(self, ranks: Column) -> DataFrame:
+        """Only the rows whose rank is in the list ``ranks``, an expression over ``group_rows``."""
+        holds_one = F.exists(ranks, lambda rank: (rank - F.col("_before")).between(1, F.col("_size")))
+        buckets = snapshot(_bucket_sizes(self._rows).where(holds_one))
+        ranked = lookup_join(self._rows, buckets, _BUCKET).select(*self._columns, self._rank, "group_rows")
+        return ranked.where(F.array_contains(ranks, F.col("rank")))
 
 
 def tile_of_rank(tiles: int) -> Column:
@@ -56,24 +91,33 @@ def tile_of_rank(tiles: int) -> Column:
     )
 
 
+def _first_ranks(tiles: int) -> Column:
+    """The rank with which each tile starts."""
+    first = f"1 + t * (group_rows div {tiles:d}) + least(t, group_rows % {tiles:d})"
+    return F.expr(f"transform(sequence(0, {tiles - 1:d}), t -> {first})")
+
+
 def with_tiles(
     rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: Sequence[str] = (), tiles: int = 10
 ) -> DataFrame:
     """Add ``<metric>_ntile`` for each metric: its tile within the ``by`` group, ascending with nulls first.
 
-    ``key`` tells the rows of a group apart and breaks ties. All metrics share one range shuffle.
+    ``key`` tells the rows of a group apart and breaks ties. A long table is not shuffled: the rows with which the
+    tiles start are picked out, for all metrics at once, and every row is compared with those.
     """
     table = snapshot(rows)
     if by and fits_task(table):
-        window = f"PARTITION BY {', '.join(by)} ORDER BY {{}}, {', '.join(key)}"
-        return table.rows.selectExpr("*", *(f"ntile({tiles:d}) OVER ({window.format(m)}) AS {m}_ntile" for m in metrics))
+        whole = Window.partitionBy(*by)
+        return table.rows.withColumns({f"{m}_ntile": F.ntile(tiles).over(whole.orderBy(m, *key)) for m in metrics})
 
-    row_key = F.struct(*by, *key).alias("_row")
     values = table.rows.unpivot([*by, *key], list(metrics), "metric", "value")
-    tiled = (
-        with_rank(values, [*by, "metric"], ["value", *key])
-        .withColumn("tile", tile_of_rank(tiles))
-        .groupBy(row_key)
-        .agg(*(F.expr(f"max(tile) FILTER (WHERE metric = '{m}') AS {m}_ntile") for m in metrics))
-    )
-    return table.rows.select("*", row_key).join(tiled, "_row").drop("_row")
+    firsts = Ranking(values, [*by, "metric"], ["value", *key], table.count).rows_at(_first_ranks(tiles))
+    group, start = F.struct(*by).alias("_group"), F.struct("value", *key)
+    starts = (F.sort_array(F.collect_list(F.when(F.col("metric") == m, start))).alias(f"{m}_starts") for m in metrics)
+
+    tiled = lookup_join(table.rows.select("*", group), snapshot(firsts.groupBy(group).agg(*starts)), ["_group"])
+    for metric in metrics:
+        position = F.struct(F.col(metric).cast(values.schema["value"].dataType).alias("value"), *key)
+        tiled = _binary_search(tiled, f"{metric}_ntile", f"{metric}_starts", position, tiles)
+    # Unless the tiles are stored, Spark would copy the whole search into every later filter on them.
+    return materialize(tiled.select(*rows.columns, *(f"{metric}_ntile" for metric in metrics)))

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsieve.operators.joins import lookup_join, split_join
-from domainsieve.operators.ranking import with_rank
+from domainsieve.operators.joins import likely_matches, lookup_join, split_join
+from domainsieve.operators.ranking import Ranking
 from domainsieve.operators.snapshots import materialize, snapshot
 
 # The share of the required overlap that is left to the tail. A smaller one joins more rows and verifies fewer pairs.
@@ -64,14 +64,16 @@ def similar_sets(memberships: DataFrame, name: str, member: str, threshold: floa
     """
     if not (0 < threshold <= 1 and min_shared >= 1):
         raise ValueError("threshold must lie in (0, 1] and min_shared must be positive")
-    rows = materialize(memberships.selectExpr(f"{name} AS name", f"{member} AS member").distinct())
-    frequencies = snapshot(rows.groupBy("member").agg(F.expr("count(*) AS frequency")))
-    ranked = with_rank(lookup_join(rows, frequencies, ["member"]), ["name"], ["frequency", "member"])
+    stored = snapshot(memberships.selectExpr(f"{name} AS name", f"{member} AS member").distinct())
+    frequencies = snapshot(stored.rows.groupBy("member").agg(F.expr("count(*) AS frequency")))
+    rows = materialize(lookup_join(stored.rows, frequencies, ["member"]))
+    ranked = materialize(Ranking(rows, ["name"], ["frequency", "member"], stored.count).all_rows())
     candidates = snapshot(_candidates(ranked.withColumnRenamed("group_rows", "size"), float(threshold), min_shared))
 
     members_of_x = lookup_join(rows.withColumnRenamed("name", "x"), candidates, ["x"])
+    members_of_y = likely_matches(rows.withColumnRenamed("name", "y"), candidates.rows, ["y"])
     return (
-        members_of_x.join(rows.withColumnRenamed("name", "y"), ["y", "member"], "left_semi")
+        members_of_x.join(members_of_y, ["y", "member"], "left_semi")
         .groupBy("x", "y", "size_x", "size_y")
         .agg(F.expr("count(*) AS shared"))
         .selectExpr(

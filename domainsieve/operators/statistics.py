@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsieve.operators.ranking import fits_task, with_rank
+from domainsieve.functions.nulls import present
+from domainsieve.operators.ranking import Ranking, fits_task
 from domainsieve.operators.snapshots import snapshot
+from domainsieve.sources.frames import union_all
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -19,10 +21,15 @@ def melt(rows: DataFrame, keep: Sequence[str], metrics: Sequence[str]) -> DataFr
     return rows.selectExpr(*keep, f"stack({len(metrics)}, {pairs}) AS (metric, value)")
 
 
-def _quantile_of_ranked(p: float) -> str:
-    position = f"{p}D * (group_rows - 1)"
-    below, above = (f"max(value) FILTER (WHERE rank - 1 = {side}({position}))" for side in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * max({position} % 1) FILTER (WHERE NOT missing)"
+def _ranks_around(p: float) -> list[str]:
+    """The two ranks between whose values the quantile ``p`` lies."""
+    return [f"1 + {side}({p}D * (group_rows - 1))" for side in ("floor", "ceil")]
+
+
+def _interpolated(p: float) -> str:
+    """The quantile ``p`` as an aggregate of the values ``picked`` at those ranks."""
+    below, above = (f"max(picked) FILTER (WHERE rank = {rank})" for rank in _ranks_around(p))
+    return f"{below} + ({above} - {below}) * ({p}D * (max(group_rows) - 1) % 1)"
 
 
 def summarize(rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -38,8 +45,10 @@ def summarize(rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: S
         all_three = f"percentile(value, array{tuple(QUARTILES.values())})"
         quartiles = [f"{all_three}[{place}] AS {name}" for place, name in enumerate(QUARTILES)]
     else:
-        values = with_rank(values.withColumn("missing", F.isnull("value")), [*by, "metric", "missing"], ["value", *key])
-        quartiles = [f"{_quantile_of_ranked(p)} AS {name}" for name, p in QUARTILES.items()]
+        ranking = Ranking(values.where(present("value")), [*by, "metric"], ["value", *key], table.count)
+        ranks = F.array(*(F.expr(rank) for p in QUARTILES.values() for rank in _ranks_around(p)))
+        values = union_all([values, ranking.rows_at(ranks).withColumnRenamed("value", "picked")])
+        quartiles = [f"{_interpolated(p)} AS {name}" for name, p in QUARTILES.items()]
     moments = ["count(value) AS n", "avg(value) AS mean", "stddev_samp(value) AS std"]
     statistics = [*moments, "min(value) AS min", *quartiles, "max(value) AS max"]
     return values.groupBy(*by, "metric").agg(*map(F.expr, statistics))

@@ -1 +1 @@
-"""Ways to run the jobs together: one month, a resumable backfill, a restatement, or without saving."""
+"""Ways to run the jobs together: one month, a resumable backfill, or a restatement."""

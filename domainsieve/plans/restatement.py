@@ -27,7 +27,7 @@ def backtest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     old = old.selectExpr("month", "domainname", f"struct({values}) AS old")
     new = new.selectExpr("month", "domainname", f"struct({values}) AS new")
     return (
-        old.join(new, ["month", "domainname"], "full")
+        old.join(new, ["domainname", "month"], "full")
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "month",

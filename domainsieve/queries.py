@@ -16,10 +16,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def available_queries() -> dict[str, Query]:
     """Every function of ``(spark, data_dir)`` in the package, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(domainsieve.__path__, "domainsieve."))
+    names = (found.name for found in pkgutil.walk_packages(domainsieve.__path__, "domainsieve."))
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

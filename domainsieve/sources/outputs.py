@@ -27,4 +27,7 @@ class Outputs:
         self.sized = table("sized_domains", schemas.SIZED)
         self.graded = table("graded_domains", schemas.GRADED)
         self.report = table("validation_report", schemas.REPORT, "section")
+        self.box_stats = table("box_stats", schemas.BOX_STATS)
+        self.swarm_points = table("swarm_points", schemas.SWARM_POINTS)
+        self.level_counts = table("level_counts", schemas.LEVEL_COUNTS)
         self.export = MonthlyCsv(spark, f"{folder}/graded_domains_csv", schemas.GRADED_EXPORT, single_file)

@@ -69,3 +69,10 @@ GRADED_EXPORT = schema(
 )
 GRADED = T.StructType([*GRADED_EXPORT, *schema(session_hit_cnt=BIGINT)])
 REPORT = schema(month=TEXT, section=TEXT, bucket=TEXT, metric=TEXT, statistic=TEXT, value=DOUBLE)
+BOX_STATS = schema(
+    month=TEXT, risk_group=TEXT, metric=TEXT, n=BIGINT, min=DOUBLE, q1=DOUBLE, median=DOUBLE, q3=DOUBLE, max=DOUBLE
+)
+SWARM_POINTS = schema(
+    month=TEXT, domainname=TEXT, session_hit_cnt=BIGINT, segment=TEXT, risk_group=TEXT, metric=TEXT, value=DOUBLE
+)
+LEVEL_COUNTS = schema(month=TEXT, dimension=TEXT, level=TEXT, row_count=BIGINT)

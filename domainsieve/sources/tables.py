@@ -75,10 +75,16 @@ class MonthTable:
     def write_empty(self, months: Iterable[str]) -> None:
         """Replace the stored ones among ``months`` with no rows."""
         (column,) = self.partition_by
-        for month in months:
-            folder = f"{self.path}/{column}={int(month):06d}"
-            if path_exists(self.spark, folder):
-                empty_frame(self.spark, self.schema).drop(column).write.save(folder, self.file_format, "overwrite")
+        nothing = empty_frame(self.spark, self.schema)
+        for month in (f"{int(month):06d}" for month in months):
+            folder = f"{self.path}/{column}={month}"
+            if not path_exists(self.spark, folder):
+                continue
+            if self.file_format == "delta":
+                # Its log decides which files belong to the table, so its folders must not be written directly.
+                nothing.write.save(self.path, self.file_format, "overwrite", replaceWhere=f"{column} = '{month}'")
+            else:
+                nothing.drop(column).write.save(folder, self.file_format, "overwrite")
 
     def _overwrite(self, rows: DataFrame) -> list[str]:
         return overwrite_partitions(conform(rows, self.schema), self.path, self.partition_by, self.file_format)

@@ -44,7 +44,12 @@ class RunningTotals:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, measures: Sequence[str], derived: Mapping[str, Column]
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        measures: Sequence[str],
+        derived: Mapping[str, Column],
     ):
         self._table = MonthTable(spark, path, StructType([*columns, *schema(batch=BIGINT)]))
         self._key = [name for name in columns.names if name not in measures and name not in derived]

@@ -85,6 +85,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         made = [make(month) for month in MONTHS for _ in range(count)]
         return made + draw.sample(made, len(made) // 20)
 
+    def hit_count(month):
+        return draw.choice(domains), draw.choice(HIT_COUNTS), shift_month(month, -1), loaded(month)
+
     def campaign(month):
         sent = draw.choice([None, 0, -300, *[1000, 2000, 5000] * 4])
         clicked = draw.choice([None, 0, 10, 10, 30, 50])
@@ -105,7 +108,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "host_visits": rows(150, lambda m: (skewed(ids), host(), m, loaded(m))),
         "label_visits": rows(200, lambda m: (skewed(ids), domain_list(), skewed(LABELS), m, loaded(m))),
         "domain_catalog": rows(120, lambda m: (draw.choice(domains), m, loaded(m))),
-        "domain_hits": rows(120, lambda m: (draw.choice(domains), draw.choice(HIT_COUNTS), shift_month(m, -1), loaded(m))),
+        "domain_hits": rows(120, hit_count),
         "campaign_facts": rows(160, campaign),
         "scored_universe": [(draw.choice(ids), draw.choice([None, 0.1, 0.5, 0.5, 0.9])) for _ in range(70)],
         "segment_rules": rules + rules[:5],

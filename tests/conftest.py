@@ -38,7 +38,8 @@ def spark():
 
 
 @pytest.fixture
-def as_on_big_data(spark):
+def as_on_big_data(spark, monkeypatch):
+    monkeypatch.setattr("domainsieve.analytics.graphs.SEGMENTS_PER_PASS", 5)
     with session_settings(spark, AS_ON_BIG_DATA):
         yield
 

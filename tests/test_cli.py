@@ -20,7 +20,7 @@ def test_a_month_from_the_command_line(spark, awkward, tmp_path, caplog):
     assert f"graded domains, 202502: row_count={len(exported)}" in caplog.text
 
     tables = {"audience": "target_audience_csv", "history": "grade_history", "hits": "current_hits"}
-    for task, table in {**tables, "quarantine": "campaign_quarantine"}.items():
+    for task, table in {**tables, "quarantine": "campaign_quarantine", "charts": "level_counts"}.items():
         main([task, *folders])
         assert data_files(output / table)
 
@@ -32,7 +32,8 @@ def test_a_month_from_the_command_line(spark, awkward, tmp_path, caplog):
 def test_rules_from_a_file_on_a_catalog_table_and_sql_on_the_result(spark, no_rows, tmp_path):
     rules = tmp_path / "rules.csv"
     rules.write_bytes(b'text,segment,month,method\r\na.test,"home, garden",202501,ws\r\nb.test,hosts,202501,sh\r\n')
-    requests = "SELECT 'u' id, explode(array('a.test', 'b.test')) domainname, 202501 month, NULL visit_ts, NULL loaded_at"
+    requests = """SELECT 'u' AS id, explode(array('a.test', 'b.test')) AS domainname, 202501 AS month,
+                         NULL AS visit_ts, NULL AS loaded_at"""
     spark.sql(requests).createOrReplaceTempView("requests")
     folders = ["--input", no_rows, "--output", str(tmp_path / "out")]
     main(["discover", *folders, "--rules", str(rules), "--table", "domain_visits=requests"])

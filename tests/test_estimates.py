@@ -44,7 +44,8 @@ def test_reach_over_ranges_of_months(spark, tables):
         FROM months a JOIN months b USING (segment) JOIN audiences v USING (segment)
         WHERE v.month BETWEEN a.month AND b.month GROUP BY ALL"""
     truth = {row[:3]: row[3] for row in sql_rows(tables, standalone_sql(exact))}
-    assert {row[:3]: row[3] for row in segment_reach_sketches(spark, tables).collect()} == pytest.approx(truth, rel=0.05)
+    estimates = {row[:3]: row[3] for row in segment_reach_sketches(spark, tables).collect()}
+    assert estimates == pytest.approx(truth, rel=0.05)
 
 
 def test_reach_sketches_stay_small_and_ignore_order_and_repeats(spark, tmp_path):

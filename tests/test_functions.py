@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from domainsieve.functions import months, names
+from domainsieve.functions.bits import MASK_BITS, bit_mask
 from domainsieve.functions.funnel import funnel_rates, wilson_lower_bound
 from tests.helpers import assert_rows, frame
 
@@ -46,7 +47,8 @@ def test_first_domain_of_a_list(spark):
 
 
 def test_first_domain_of_a_list_written_as_text(spark):
-    cases = {"[a]": "a", "[ a , b]": " a ", "[]": "", "[null]": "null", "[a]b, c]": "a]b", "[a]b]": "a", "a": "a", None: None}
+    cases = {"[a]": "a", "[ a , b]": " a ", "[]": "", "[null]": "null", None: None}
+    cases |= {"[a]b, c]": "a]b", "[a]b]": "a", "a": "a"}
     assert applied(spark, "string", names.first_domain_of_text("x"), cases) == list(cases.values())
 
 
@@ -82,5 +84,12 @@ def test_rates_are_zero_without_a_numerator_and_null_without_a_denominator(spark
 
 
 def test_wilson_bound_matches_the_textbook_interval(spark):
-    bound = spark.range(1).select(F.lit(10).alias("k"), F.lit(100).alias("n")).select(wilson_lower_bound("k", "n", 1.96))
+    bound = frame(spark, "k int, n int", [(10, 100)]).select(wilson_lower_bound("k", "n", 1.96))
     assert bound.first()[0] == pytest.approx(0.0552, abs=1e-4)
+
+
+def test_a_bit_mask_holds_its_conditions_and_refuses_too_many(spark):
+    above = [F.col("x") > n for n in range(MASK_BITS + 1)]
+    assert applied(spark, "int", bit_mask(above[:-1]), [None, 0, 3, 99]) == [0, 0, 0b111, 2**MASK_BITS - 1]
+    with pytest.raises(ValueError, match="conditions"):
+        bit_mask(above)

@@ -28,11 +28,12 @@ from tests.helpers import assert_rows, frame, records, sql_rows
 KNOWN_TOPICS = """
     WITH topics AS (
         SELECT domainname[1] AS domainname, count(*) AS n,
-               translate(trim(split_part(label, '/', 1), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-                   AS topic
+               translate(trim(split_part(label, '/', 1), ' '),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS topic
         FROM label_visits GROUP BY 1, 3
     )
-    SELECT domainname, first(topic ORDER BY n DESC, topic) FROM topics WHERE domainname <> '' AND topic <> '' GROUP BY 1"""
+    SELECT domainname, first(topic ORDER BY n DESC, topic)
+    FROM topics WHERE domainname <> '' AND topic <> '' GROUP BY 1"""
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -65,7 +66,8 @@ def test_propensity_scores_everyone_contacted(spark, awkward, as_on_big_data):
 
 def test_propensity_ignores_the_latest_month(spark, sample_tables):
     inputs = Inputs.from_folder(spark, sample_tables)
-    thinned = {name: thinned_in_latest_month(inputs[name]) for name in ("campaign_facts", "domain_visits", "label_visits")}
+    sources = ("campaign_facts", "domain_visits", "label_visits")
+    thinned = {name: thinned_in_latest_month(inputs[name]) for name in sources}
     assert_same_predictions(lead_propensity(inputs.replacing(**thinned)), lead_propensity(inputs), "id")
 
 
@@ -132,7 +134,8 @@ def test_clusters_are_tight_and_numbered_by_lead_rate(spark, sample_tables):
 
 
 def graded_points(spark, points):
-    return records(spark, GRADED, [{"domainname": str(n), **dict(zip(TILES, p, strict=True))} for n, p in enumerate(points)])
+    rows = [{"domainname": str(n), **dict(zip(TILES, point, strict=True))} for n, point in enumerate(points)]
+    return records(spark, GRADED, rows)
 
 
 @pytest.mark.parametrize("levels", [[5], [9, 1], [9, 5, 1]])
@@ -176,7 +179,7 @@ def test_planted_interests_are_found_despite_a_gateway_and_a_portal(spark):
     edges = {(f"{taste}{n}", site) for taste in sites for n in range(150) for site in draw.sample(sites[taste], 6)}
     edges |= {(who, "portal") for who, _ in edges} | {("gateway", site) for _, site in edges} | {("hermit", "hut")}
     interests = learn_interests(frame(spark, "id string, domainname string", sorted(edges)), topics=3)
-    found = [*interests.domains.select("domainname", "topic").collect(), *interests.subscribers.select("id", "topic").collect()]
+    found = interests.domains.select("domainname", "topic").union(interests.subscribers.select("id", "topic")).collect()
     assert len(found) == len({who for who, _ in edges}) + len({site for _, site in edges})
     pairings = {(name[0], topic) for name, topic in found if name[0] in sites}
     assert sorted(topic for _, topic in pairings) == [1, 2, 3]

@@ -98,7 +98,8 @@ def test_a_backfill_resumes_without_redoing_steps_or_trusting_leftovers(spark, a
     for (name, step), definition in zip(STEPS.items(), definitions, strict=True):
         sql = of_months(definition, "202412", "202501")
         assert_matches_sql(step.table(job.outputs).read(), awkward, sql)
-        for month, *counts in sql_rows(awkward, f"SELECT month, count(*), count(DISTINCT domainname) FROM ({sql}) GROUP BY 1"):
+        totals = f"SELECT month, count(*), count(DISTINCT domainname) FROM ({sql}) GROUP BY 1"
+        for month, *counts in sql_rows(awkward, totals):
             expected.append((month, name, 2 if month == "202501" and name in ("sizing", "grading") else 1, *counts))
     assert_rows(ledger, expected)
 
@@ -129,8 +130,9 @@ def test_restatement_is_the_difference_of_two_backtests(spark, request, tables):
     folder = request.getfixturevalue(tables)
     closing = "epoch_us(strptime(month || '05', '%Y%m%d') + INTERVAL 1 MONTH)"
     on_time = ", ".join(f"{t} AS (FROM main.{t} WHERE epoch_us(loaded_at) < {closing})" for t in BACKTEST_SOURCES)
+    backtest = sql_definition("domain_backtest")
     old, new = (
-        {(row[-1], row[0]): row[1:5] for row in sql_rows(folder, f"{prefix} FROM ({sql_definition('domain_backtest')})")}
+        {(row[-1], row[0]): row[1:5] for row in sql_rows(folder, f"{prefix} FROM ({backtest})")}
         for prefix in (f"WITH {on_time}", "")
     )
     expected = []

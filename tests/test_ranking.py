@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from domainsieve.operators.ranking import tile_of_rank, with_rank, with_tiles
+from domainsieve.operators.ranking import Ranking, tile_of_rank, with_tiles
 from domainsieve.operators.statistics import summarize
 from tests.helpers import assert_rows, frame, session_settings
 
@@ -15,8 +15,12 @@ from tests.helpers import assert_rows, frame, session_settings
 def rows():
     """Groups of 1 to 203 rows with mostly tied values and nulls, one of them without any ``rate``."""
     draw = random.Random(3)
+
+    def rate(size):
+        return None if size == 3 else draw.choice([None, draw.random()])
+
     return [
-        (group, key or None, draw.choice([None, 0, 0, 0, 0, 1, 7]), None if size == 3 else draw.choice([None, draw.random()]))
+        (group, key or None, draw.choice([None, 0, 0, 0, 0, 1, 7]), rate(size))
         for group, size in (("a", 1), ("b", 3), ("c", 10), (None, 17), ("e", 203))
         for key in range(size)
     ]
@@ -45,12 +49,41 @@ def test_tiles_equal_the_window_function(table, both_routes, by):
 def test_one_group_of_equal_values_is_ranked_by_many_tasks(spark):
     tied = spark.range(40_000).selectExpr("'202501' AS month", "0 AS value", "id")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
-        ranked = with_rank(tied, ["month"], ["value", "id"])
+        ranked = Ranking(tied, ["month"], ["value", "id"], 40_000).all_rows()
         per_task = [row["count"] for row in ranked.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 10_000
     assert ranked.where("rank != id + 1 OR group_rows != 40000").isEmpty()
 
 
+@pytest.fixture
+def long_table(spark):
+    """Far more rows than buckets, in groups of very different sizes, with ties, nulls and text keys."""
+    return spark.range(30_011, numPartitions=3).selectExpr(
+        "CASE WHEN id < 7 THEN 'tiny' WHEN id % 5 > 0 THEN 'large' END AS part",
+        "concat(if(id % 2 = 0, 'é', 'z'), hash(id), '-', id) AS key",
+        "if(id % 11 = 0, NULL, greatest(0, id % 40 - 30)) AS leads",
+        "if(id % 13 = 0, NULL, hash(id) / 7) AS rate",
+    )
+
+
+def test_tiles_of_a_long_table_equal_the_window_function(long_table, as_on_big_data):
+    windows = (f"ntile(16) OVER (PARTITION BY part ORDER BY {metric}, key)" for metric in ("leads", "rate"))
+    assert_rows(with_tiles(long_table, ["leads", "rate"], ["key"], ["part"], 16), long_table.selectExpr("*", *windows))
+
+
+def test_quartiles_of_a_long_table_equal_percentile(long_table, as_on_big_data):
+    quartiles = summarize(long_table, ["rate"], ["key"], ["part"]).select("part", "p25", "p50", "p75")
+    assert_rows(quartiles, long_table.groupBy("part").agg(*(F.percentile("rate", p) for p in (0.25, 0.5, 0.75))))
+
+
+@pytest.mark.parametrize("most_rows", [1, 30_011, 10**12])
+def test_ranks_are_exact_however_many_cuts_are_drawn(long_table, most_rows):
+    windows = "row_number() OVER (PARTITION BY part ORDER BY leads, key)", "count(*) OVER (PARTITION BY part)"
+    ranked = Ranking(long_table, ["part"], ["leads", "key"], most_rows).all_rows()
+    assert ranked.count() == 30_011
+    assert ranked.exceptAll(long_table.selectExpr("*", *windows)).isEmpty()
+
+
 def test_summaries_equal_numpy(table, rows, both_routes):
     expected = []
     for part in {row[0] for row in rows}:

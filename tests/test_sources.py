@@ -18,7 +18,8 @@ from tests.helpers import assert_rows, data_files, frame, write_rows
 
 COUNTS = schema(month=TEXT, n=BIGINT)
 # Made-up text that CSV writers and readers tend to alter.
-HARD_TEXTS = (None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "\\N", "null", "é")
+HARD_TEXTS = (None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"')
+HARD_TEXTS += ("a\nb", "a\r\nb", "\r", "#a", "\\N", "null", "é")
 
 
 def counts(spark, *rows):
@@ -97,11 +98,13 @@ def test_a_long_export_can_be_written_in_parallel(spark, tmp_path):
 
 def test_the_text_feed_is_totalled_and_feeds_discovery(spark, no_rows, tmp_path):
     (tmp_path / "feed.csv").write_text(
-        'id,domainname,label,month\nu,"[a.test, b.test]",money,202501\nv,[a.test],money,202501\n,[],"",202501\nu,,,202501\n'
+        "id,domainname,label,month\n"
+        'u,"[a.test, b.test]",money,202501\nv,[a.test],money,202501\n,[],"",202501\nu,,,202501\n'
     )
     feed = read_label_feed(spark, str(tmp_path))
     assert_rows(
-        label_totals(feed), [("202501", "money", "a.test", 2, 2), ("202501", "", "", 1, 0), ("202501", None, None, 1, 1)]
+        label_totals(feed),
+        [("202501", "money", "a.test", 2, 2), ("202501", "", "", 1, 0), ("202501", None, None, 1, 1)],
     )
     rules = rules_from_rows(spark, [("money", "m", "202501", "gws")])
     inputs = Inputs.from_folder(spark, no_rows).replacing(label_visits=as_label_visits(feed), segment_rules=rules)

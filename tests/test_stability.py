@@ -38,7 +38,7 @@ def test_weights_have_mean_one_and_differ_between_samples_and_seeds(spark):
 
 
 def test_shares_compare_each_samples_best_grade_with_the_actual_one(spark):
-    grades = [(0, "s", MID), (0, "s", LOW), (1, "s", HIGH), (1, "s", LOW), (2, "other", MID), (3, "s", MID), (4, "s", LOW)]
+    grades = [(0, "s", MID), (0, "s", LOW), (1, "s", HIGH), (1, "s", LOW), (2, "t", MID), (3, "s", MID), (4, "s", LOW)]
     rows = [(sample, "202501", "a", segment, label) for sample, segment, label in grades]
     rows += [(0, "202501", "lucky", "s", HIGH), (1, "202501", "never graded", "s", LOW)]
     resampled = frame(spark, "sample int, month string, domainname string, segment string, risk_group string", rows)

@@ -90,9 +90,11 @@ def test_daily_traffic_takes_late_rows_and_ignores_redeliveries(spark, both_rout
         return DailyTrafficStream(read_feed(spark, "domain_visits", str(tmp_path / "feed")), str(tmp_path / "job"))
 
     first = [request("u", "a", at(-1)), request(None, "a", at(0)), request("u", "b", at(400 * 1440))]
-    write_rows(tmp_path / "feed/0.parquet", "domain_visits", [*first, request("u", None, at(0)), request("u", "a", None)])
+    unusable = [request("u", None, at(0)), request("u", "a", None)]
+    write_rows(tmp_path / "feed/0.parquet", "domain_visits", first + unusable)
     job().catch_up()
-    write_rows(tmp_path / "feed/1.parquet", "domain_visits", [*first, request("u", "a", at(-2)), request("v", "a", at(5))])
+    late = [request("u", "a", at(-2)), request("v", "a", at(5))]
+    write_rows(tmp_path / "feed/1.parquet", "domain_visits", first + late)
     crash_with_one_month_written(job(), monkeypatch, "daily_traffic", "202412")
     job().catch_up()
     expected = [(date(2024, 12, 31), "a", 2, 1), (date(2025, 1, 1), "a", 2, 1), (date(2026, 2, 5), "b", 1, 1)]
@@ -119,7 +121,8 @@ def test_a_late_hit_joins_sessions_across_months(spark, both_routes, tmp_path):
     for file, rows in enumerate([[*first[:1], request("u", "b", at(0))], [request(None, "a", at(0))]], 1):
         write_rows(tmp_path / f"feed/{file}.parquet", "domain_visits", rows)
         session_job(spark, tmp_path).catch_up()
-    assert_rows(session_job(spark, tmp_path).result(), [("u", at(-30), at(30), 3, 2), ("u", at(60, 1), at(60, 1), 1, 1)])
+    expected = [("u", at(-30), at(30), 3, 2), ("u", at(60, 1), at(60, 1), 1, 1)]
+    assert_rows(session_job(spark, tmp_path).result(), expected)
 
 
 @pytest.mark.parametrize("month", ["202412", "202501"])
