@@ -66,7 +66,7 @@ def contested_domains(visits: DataFrame, backtest: DataFrame) -> DataFrame:
     return (
         contested.join(complete.groupBy(*domain).agg(F.expr("count(DISTINCT id) AS subscribers")), domain)
         .join(backtest.selectExpr(*domain, "segment AS kept_segment"), domain, "left")
-        .selectExpr(*domain, "segments", "subscribers", "largest_segment", "kept_segment")
+        .selectExpr("month", "domainname", "segments", "subscribers", "largest_segment", "kept_segment")
     )
 
 

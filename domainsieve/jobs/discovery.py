@@ -43,7 +43,7 @@ def discovery_rows(job: JobContext) -> DataFrame:
 def run_discovery(job: JobContext) -> JobResult:
     """Save each method's matches to its own folder, then combine the folders into the visits table.
 
-    Only folders written in this run are combined, so a method whose rules were withdrawn leaves nothing behind.
+    Only folders written in this run are combined, so a method whose rules were withdrawn adds no stale visits.
     """
     matcher = RuleMatcher(job.inputs.for_months(job.months))
     by_method = matcher.all_matches().withColumn("method", effective_method()).distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.operators.snapshots import Snapshot
@@ -27,6 +27,14 @@ def fits_broadcast(table: Snapshot) -> bool:
     return table.size_bytes <= broadcast_limit(table.rows.sparkSession)
 
 
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """Equal values of different types hash differently and would silently fail to match, so that is refused."""
+    left_types, right_types = ({name: kind for name, kind in side.dtypes if name in on} for side in (left, right))
+    if left_types != right_types:
+        raise TypeError(f"the join keys differ in type: {left_types} and {right_types}")
+    return F.xxhash64(*on)
+
+
 def split_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split the hot keys of ``rows`` over several tasks.
 
@@ -34,7 +42,8 @@ def split_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     the join relies on its partitioning. Joining to a per-key aggregate, the usual case here, breaks that. A hash of
     the key as an extra join column restores it, and gives the merge sort a cheap numeric first key.
     """
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, other))
+    key_hash = _key_hash(rows, other, on)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
@@ -67,8 +76,9 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Dat
     """
     if wanted.count() * _HASH_BYTES > broadcast_limit(rows.sparkSession):
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_key_hash")))
-    return rows.join(hashes, F.xxhash64(*on) == F.col("_key_hash"), "left_semi")
+    key_hash = _key_hash(rows, wanted, on)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_key_hash")))
+    return rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
 
 
 def mark_new(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def test_joins_equal_the_plain_join(spark, both_routes, how):
     assert_rows(lookup_join(rows, snapshot(other), ["a", "b"], how), expected)
 
 
+@pytest.mark.parametrize("join", [split_join, likely_matches])
+def test_keys_of_different_types_are_refused(spark, join):
+    with pytest.raises(TypeError, match="bigint"):
+        join(frame(spark, "key int", [(1,)]), frame(spark, "key long", [(1,)]), ["key"])
+
+
 def test_a_hot_key_is_split_where_a_plain_join_is_not(spark, skewed, capsys):
     sizes = skewed.groupBy("key").count()
     with session_settings(spark, SMALL_PARTITIONS):
