@@ -9,14 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import domainsieve
+_PACKAGES = ("analytics", "jobs", "maintenance", "models", "plans")
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def available_queries() -> dict[str, Query]:
-    """Every function of ``(spark, data_dir)`` in the package, by name."""
-    names = (found.name for found in pkgutil.walk_packages(domainsieve.__path__, "domainsieve."))
+    """Every function of ``(spark, data_dir)`` on the browsing and campaign tables, by name."""
+    packages = (importlib.import_module(f"domainsieve.{name}") for name in _PACKAGES)
+    names = (found.name for own in packages for found in pkgutil.iter_modules(own.__path__, f"{own.__name__}."))
     return {
         name: function
         for module in map(importlib.import_module, names)
