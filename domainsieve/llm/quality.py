@@ -41,7 +41,8 @@ _MEASURED = (
 class Band:
     """How far a measure may lie from its group's median: ``spreads`` interquartile ranges, at least ``margin``.
 
-    ``lowest`` and ``highest`` hold in any group, so that a group made of junk does not pass by being alike.
+    ``lowest`` and ``highest`` hold in any group, so that a group made of junk does not pass by being alike. A band
+    that is ``open_above`` has no other upper limit.
     """
 
     measure: str
@@ -49,6 +50,7 @@ class Band:
     lowest: float
     highest: float
     spreads: float = 4.0
+    open_above: bool = False
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,9 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[Band, ...] = (
-        Band("chars_per_token", margin=0.3, lowest=0.25, highest=8.0),
+        Band("chars_per_token", margin=0.25, lowest=0.25, highest=8.0),
         Band("fallback_share", margin=0.1, lowest=0.0, highest=0.95),
-        Band("token_entropy", margin=0.2, lowest=0.4, highest=2.0),
+        Band("token_entropy", margin=0.085, lowest=0.4, highest=2.0, spreads=2.0, open_above=True),
     )
 
 
@@ -157,7 +159,8 @@ def fit_bands(measured: DataFrame, bands: Sequence[Band]) -> DataFrame:
         lower, median, upper = (F.col(band.measure)[at] for at in range(3))
         reach = F.greatest((upper - lower) * band.spreads, F.lit(band.margin))
         limits.append(F.greatest(median - reach, F.lit(band.lowest)).alias(f"{band.measure}_low"))
-        limits.append(F.least(median + reach, F.lit(band.highest)).alias(f"{band.measure}_high"))
+        high = F.lit(band.highest) if band.open_above else F.least(median + reach, F.lit(band.highest))
+        limits.append(high.alias(f"{band.measure}_high"))
     return measured.groupBy("lang", "script").agg(*quartiles).select("lang", "script", *limits)
 
 
