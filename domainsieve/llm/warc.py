@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,13 +46,14 @@ _RECORDS = pa.schema(
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location)
+    """The file system and the path of a location as Hadoop spells it, which is without percent-encoding."""
+    return fs.FileSystem.from_uri(quote(location, safe="/:@"))
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
     """``folder`` as a full address, on the file system where Spark would look for it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def _record_id(crawl: uuid.UUID, page_id: int) -> str:
@@ -125,8 +127,8 @@ def write_warc(
     repeated = stored(groups.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     marked = lookup_join(digested, repeated, ["digest"], "left").drop("digest")
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    attempts = marked.mapInArrow(partial(_write_attempt, folder, uuid.uuid4(), date, level), "name string, records long")
-    accepted = stored(attempts).rows
+    write = partial(_write_attempt, folder, uuid.uuid4(), date, level)
+    accepted = stored(marked.mapInArrow(write, "name string, records long")).rows
     return stored(accepted.mapInArrow(partial(_publish, folder), accepted.schema)).rows
 
 
@@ -176,7 +178,8 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     """
     ship_library(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).where("length > 0")
-    starts = files.selectExpr("path AS file", "length AS size", f"explode(sequence(0, length - 1, {split_bytes})) AS start")
+    start = f"explode(sequence(0, length - 1, {split_bytes})) AS start"
+    starts = files.selectExpr("path AS file", "length AS size", start)
     extents = stored(starts.selectExpr("*", f"least(start + {split_bytes}, size) AS end"))
     total = extents.rows.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     tasks = min(extents.count, spark.sparkContext.defaultParallelism + total // SPLIT_BYTES)

@@ -56,7 +56,7 @@ def read_record(archive: BinaryIO, offset: int) -> Record:
     archive.seek(offset)
     inflater, content = zlib.decompressobj(_GZIP), bytearray()
     try:
-        while not inflater.eof and (len(content) < 10 or _VERSION.match(content)) and (data := archive.read(_READ_BYTES)):
+        while not inflater.eof and b"WARC/".startswith(content[:5]) and (data := archive.read(_READ_BYTES)):
             content += inflater.decompress(data)
     except zlib.error as error:
         raise DamagedArchive(f"no gzip member at byte {offset}") from error
