@@ -100,7 +100,8 @@ def format_chats(
     The spans count code points from 0, the end excluded, and cover exactly the texts of the trained roles. Texts of
     any length are kept whole. A record that ``canonical_turns`` cannot map gives nulls; see there for odd rows.
     """
-    converted = canonical_turns(records.select(F.struct(*keys).alias("id"), F.col(record).alias("json")), ["id"], "json", layouts)
+    keyed = records.select(F.struct(*keys).alias("id"), F.col(record).alias("json"))
+    converted = canonical_turns(keyed, ["id"], "json", layouts)
     return converted.withColumn("blocks", template.blocks(F.col("turns"))).selectExpr(
         "id.*",
         "layout",

@@ -24,6 +24,10 @@ def _string_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "string")
 
 
+def _list_at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+
+
 @dataclass(frozen=True)
 class Said:
     """One turn of a fixed role, whose text is at ``path``. A text at ``addition`` follows after an empty line."""
@@ -62,7 +66,7 @@ class Message:
         parts, _, inner = self.text_path.partition("[].")
         if not inner:
             return F.array(_turn(role, _string_at(value, self.text_path)))
-        texts = F.transform(F.try_variant_get(value, f"$.{parts}", "array<variant>"), lambda part: _string_at(part, inner))
+        texts = F.transform(_list_at(value, parts), lambda part: _string_at(part, inner))
         return F.array(_turn(role, F.array_join(texts, "")))
 
 
@@ -77,8 +81,7 @@ class Each:
         return {f"{self.path}[].{path}": needed for part in self.parts for path, needed in part.paths().items()}
 
     def turns(self, value: Column) -> Column:
-        elements = F.try_variant_get(value, f"$.{self.path}", "array<variant>")
-        return F.flatten(F.transform(elements, lambda element: _all_turns(self.parts, element)))
+        return F.flatten(F.transform(_list_at(value, self.path), lambda element: _all_turns(self.parts, element)))
 
 
 Layouts = Mapping[str, Sequence[Said | Message | Each]]
@@ -149,7 +152,8 @@ def canonical_turns(records: DataFrame, keys: Sequence[str], record: str, layout
                 raise ValueError(f"the layouts {names[shape]} and {name} cannot be told apart")
     known = sorted({path for shape in names for path in shape})
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    registry = F.create_map(*(c for shape, name in names.items() for c in (_fingerprint(F.lit(list(shape))), F.lit(name))))
+    fingerprints = F.array(*(_fingerprint(F.lit(list(shape))) for shape in names))
+    registry = F.map_from_arrays(fingerprints, F.lit(list(names.values())))
     mapped = (F.when(F.col("layout") == name, _all_turns(parts, F.col("value"))) for name, parts in layouts.items())
     return (
         records.select(F.struct(*keys).alias("key"), F.try_parse_json(record).alias("value"))

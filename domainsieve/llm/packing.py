@@ -166,7 +166,7 @@ def plan_sequences(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with the columns of ``plan_sequences``. They are computed once, and only their lengths are dealt out."""
+    """``pieces`` with the columns of ``plan_sequences``. They are computed once; only their lengths are dealt out."""
     folder = scratch_folder(pieces.sparkSession, "pieces")
     pieces.write.parquet(folder)
     pieces = pieces.sparkSession.read.schema(pieces.schema).parquet(folder)

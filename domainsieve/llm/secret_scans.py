@@ -31,7 +31,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -55,7 +60,7 @@ def _matches(rule: Rule, number: int) -> Column:
         "length": F.regexp_extract_all("text", pattern, 0),
         "group": F.regexp_extract_all("text", pattern, rule.group),
     }
-    lengths = F.arrays_zip(*(F.transform(texts, lambda text: F.length(text)).alias(name) for name, texts in parts.items()))
+    lengths = F.arrays_zip(*(F.transform(texts, F.length).alias(name) for name, texts in parts.items()))
     fields = {"rule": number, "kind": rule.kind, "min_length": rule.min_length}
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()), lengths.alias("matches"))
 
@@ -63,7 +68,7 @@ def _matches(rule: Rule, number: int) -> Column:
 def _verify(texts: DataFrame, rules: Sequence[Rule], is_candidate: dict[str, Column]) -> DataFrame:
     """A row per finding. Its place is the running total of the gaps and matches up to it."""
     tried = [
-        F.when(is_candidate[rule.kind] & F.col("text").rlike(rule.pattern), _matches(rule, number))
+        F.when(is_candidate.get(rule.kind, F.lit(True)) & F.col("text").rlike(rule.pattern), _matches(rule, number))
         for number, rule in enumerate(rules)
     ]
     so_far = Window.partitionBy("doc_id", "rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
@@ -92,7 +97,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     if not rules or len(queries) < len(rules):
         raise ValueError("there must be rules, each of a kind of its own")
     selective = {kind: query for kind, query in queries.items() if query != ANYTHING}
-    is_candidate = {kind: F.array_contains("candidate_for", kind) if kind in selective else F.lit(True) for kind in queries}
+    is_candidate = {kind: F.array_contains("candidate_for", kind) for kind in selective}
     searched = texts
     if selective:
         candidates = stored(search_index(trigram_index(texts) if index is None else index, selective))

@@ -128,7 +128,7 @@ def trigram_index(texts: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(1, greatest(length(bytes) - 2, 1), {_CHUNK_BYTES})) AS start")
         .selectExpr("doc_id", f"substring(bytes, start, {_CHUNK_BYTES + 2}) AS chunk")
         .selectExpr("*", "explode(if(length(chunk) > 2, sequence(1, length(chunk) - 2), NULL)) AS start")
-        .groupBy(F.expr("string(substring(chunk, start, 3))").alias("trigram"), F.shiftright("doc_id", 6).alias("block"))
+        .groupBy(F.expr("string(substring(chunk, start, 3)) AS trigram"), F.shiftright("doc_id", 6).alias("block"))
         .agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS documents"))
     )
 
