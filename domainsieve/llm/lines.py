@@ -9,6 +9,9 @@ Everything here is built-in Spark functions.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,46 +21,66 @@ from domainsieve.operators.snapshots import Snapshot
 
 PERCENT = 80
 RARITY_CELLS = 1 << 20
-# A token on more lines than this may be shared by a large group of near copies.
+# With this seed a count-min sketch multiplies by 1, so that item i is counted in cell i. Its counters follow a header.
+_IDENTITY_SEED = -1962696506
+_SKETCH_HEADER_BYTES = 28
+# A token that occurs more often than this may be shared by a large group of near copies.
 _COMMON = 256
 # Lines with more tokens than one bitmap has bits get a second one.
 _BITMAP_BITS = 64
 _LINE = ["doc_id", "line_no"]
+_OTHER = ["other_doc_id", "other_line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity", "half_parity"]
 
 
-def _words(line: Column | str) -> Column:
-    """The words of a line, with empty strings where white space repeats."""
-    return F.split(line, r"\s")
+def _words(line: str) -> Column:
+    """The words of a line, with empty strings where white space repeats. Splitting at one character is much faster."""
+    has_other_spaces = reduce(operator.or_, (F.contains(line, F.lit(space)) for space in "\t\v\f\r"))
+    return F.when(has_other_spaces, F.split(line, r"\s")).otherwise(F.split(line, " "))
+
 
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
-def _tokenised(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    tokens = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    return lines.select(*_LINE, F.unhex(F.md5("line")).alias("digest"), tokens.alias("tokens"))
 
+def _word_counts(texts: DataFrame, cells: int) -> Column:
+    """An array that says how often the words of each hash cell occur in all of ``texts``.
 
-def _line_counts(lines: DataFrame, cells: int) -> Column:
-    """An array of fixed size that says on how many lines the tokens of each hash cell are."""
-    occurrences = lines.select(F.explode("tokens").alias("token")).selectExpr(f"pmod(token, {cells}) AS cell")
-    counted = occurrences.union(lines.sparkSession.range(cells)).groupBy("cell").count()
-    packed = counted.selectExpr("shiftleft(cell, 32) | least(count - 1, 2147483647) AS entry")
-    return packed.agg(F.expr("transform(sort_array(collect_list(entry)), entry -> int(entry & 2147483647))")).scalar()
+    A count-min sketch of one row serves as an array of counters, which spares a hash table and a shuffle of words.
+    There are a few sketches per core, however many files there are.
+    """
+    words = _lines(texts).select(F.explode(_words("line")).alias("word"))
+    counters = F.count_min_sketch(F.xxhash64("word").bitwiseAND(cells - 1), 2 / cells, 0.5, _IDENTITY_SEED)
+    decoded = "transform(sequence(1, length(chunk), 8), at -> bigint(conv(hex(substring(chunk, at, 8)), 16, 10)))"
+    return (
+        words.coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
+        .agg(counters.alias("sketch"))
+        .selectExpr("sketch", f"explode(sequence({_SKETCH_HEADER_BYTES + 1}, length(sketch), 256)) AS start")
+        .selectExpr("start", "substring(sketch, start, 256) AS chunk")
+        .selectExpr("start", f"transform({decoded}, n -> int(least(n, 2147483647))) AS counts")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(start, counts))).counts)"))
+        .scalar()
+    )
 
 
-def _signatures(lines: DataFrame, percent: int, cells: int) -> DataFrame:
+def _signatures(texts: DataFrame, percent: int, cells: int) -> DataFrame:
     """Each line's size, bitmaps and prefix. A token in a prefix has its count in the upper half, so it sorts by it."""
-    ranked = f"coalesce(shiftleft(bigint(counts[int(pmod(token, {cells}))]), 32) | shiftrightunsigned(token, 32), 0L)"
+    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    tokens = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    lines = _lines(texts).select(*_LINE, F.unhex(F.md5("line")).alias("digest"), tokens.alias("tokens"))
+    ranked = f"coalesce(shiftleft(bigint(counts[int(token & {cells - 1})]), 32) | shiftrightunsigned(token, 32), 0L)"
     parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(shiftrightunsigned(token, 58))))"
-    return lines.withColumns({"size": F.size("tokens"), "counts": _line_counts(lines, cells)}).selectExpr(
+    # The array has a step of its own and one use, so Spark inlines it instead of copying it into every row.
+    ordered = lines.withColumn("size", F.size("tokens")).withColumn("counts", _word_counts(texts, cells)).selectExpr(
+        *lines.columns, "size", f"sort_array(transform(tokens, token -> {ranked})) AS ordered"
+    )
+    return ordered.selectExpr(
         *_LINE,
         "digest",
         "size",
         f"{parity.format('1L')} AS parity",
         f"if(size > {_BITMAP_BITS}, {parity.format('token & 1')}, 0L) AS half_parity",
-        f"""slice(sort_array(transform(tokens, token -> {ranked})), 1, int(size * {100 - percent}L div 100) + 1)
-            AS prefix""",
+        f"slice(ordered, 1, int(size * {100 - percent}L div 100) + 1) AS prefix",
     )
 
 
@@ -65,7 +88,7 @@ def _postings(lines: DataFrame, *carried: str) -> DataFrame:
     """A row per prefix token, with the number of tokens from it onwards as ``rest``."""
     spread = lines.select("*", F.posexplode("prefix").alias("position", "token"))
     derived = {"rest": F.expr("size - position"), "common": F.shiftright("token", 32) > _COMMON}
-    return spread.where(F.shiftright("token", 32) > 1).withColumns(derived).select("token", "common", *_POSTING, *carried)
+    return spread.withColumns(derived).select("token", "common", *_POSTING, *carried)
 
 
 def _may_match(percent: int) -> Column:
@@ -116,6 +139,14 @@ def _remaining_pairs(lines: DataFrame, percent: int) -> DataFrame:
     return _as_pairs(met.where(longer).where(_may_match(percent)).where(f"NOT if({_A_IS_LATER}, a.settled, b.settled)"))
 
 
+def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    loaded = split_join(split_join(pairs, lines, _LINE), lines.toDF(*_OTHER, "other_line"), _OTHER)
+    these, those = (F.array_except(_words(line), F.lit([""])) for line in ("line", "other_line"))
+    sets = loaded.select(*_LINE, these.alias("these"), those.alias("those"))
+    similar = f"{100 + percent}L * size(array_intersect(these, those)) >= {percent}L * (size(these) + size(those))"
+    return sets.groupBy(*_LINE).agg(F.expr(f"bool_or({similar}) AS similar")).where("similar").select(*_LINE)
+
+
 def _verified(texts: DataFrame, candidates: DataFrame, percent: int) -> Snapshot:
     """The later lines of those ``candidates`` whose sets of words are similar."""
     pairs = stored(candidates).rows
@@ -124,27 +155,22 @@ def _verified(texts: DataFrame, candidates: DataFrame, percent: int) -> Snapshot
     documents = lookup_join(texts, wanted, ["doc_id"]).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
     picked = documents.selectExpr("doc_id", "inline(transform(numbers, n -> struct(n, lines[n % size(lines)])))")
     lines = stored(picked.toDF(*_LINE, "line")).rows
-    others = lines.toDF("other_doc_id", "other_line_no", "other_line")
-    loaded = split_join(split_join(pairs, lines, _LINE), others, ["other_doc_id", "other_line_no"])
-    these, those = (F.array_remove(F.array_distinct(_words(line)), "") for line in ("line", "other_line"))
-    sets = loaded.select(*_LINE, these.alias("these"), those.alias("those"))
-    similar = f"{100 + percent}L * size(array_intersect(these, those)) >= {percent}L * (size(these) + size(those))"
-    return stored(sets.groupBy(*_LINE).agg(F.expr(f"bool_or({similar}) AS similar")).where("similar").select(*_LINE))
+    # The earliest candidate nearly always matches, and then the others need not be looked at.
+    earliest = pairs.groupBy(*_LINE).agg(F.min(F.struct(*_OTHER)).alias("other")).select(*_LINE, "other.*")
+    found = stored(_similar(earliest, lines, percent))
+    return stored(found.rows.union(_similar(lookup_join(pairs, found, _LINE, "left_anti"), lines, percent)))
 
 
 def duplicate_lines(texts: DataFrame, percent: int = PERCENT, rarity_cells: int = RARITY_CELLS) -> Snapshot:
     """Per document of ``texts`` that has any, the sorted numbers of its lines that repeat an earlier one, ``removed``.
 
-    Tokens are counted over the whole corpus in ``rarity_cells`` hash cells, which every task gets. Their number changes
-    only the speed; a corpus with a far larger vocabulary wants more.
+    Tokens are counted over the whole corpus in ``rarity_cells`` hash cells, which every task gets. Their number, best a
+    power of two, changes only the speed; a corpus with a far larger vocabulary wants more.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     with Workspace(texts.sparkSession, "lines") as work:
-        tokenised = work.save("tokens", _tokenised(texts)).where("size(tokens) > 0")
-        signatures = work.save("signatures", _signatures(tokenised, percent, rarity_cells))
-        work.discard("tokens")
-
+        signatures = work.save("signatures", _signatures(texts, percent, rarity_cells)).where("size > 0")
         first = F.min(F.struct(*_LINE)).alias("first")
         repeated = stored(signatures.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1"))
         marked = lookup_join(signatures, repeated, ["digest"], "left").fillna({"copies": 1})

@@ -11,7 +11,11 @@ from domainsieve.operators.joins import lookup_join
 from domainsieve.operators.snapshots import Snapshot, snapshot
 from domainsieve.sources.scratch import scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join needs no sort if every partition of its smaller side turns out to be below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
 _TASK_BYTES = 4 << 20
 
 
@@ -67,22 +71,20 @@ class Workspace:
         self._folder = scratch_folder(spark, purpose)
 
     def __enter__(self) -> Workspace:
-        self._cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        self._outer_settings = {key: self._spark.conf.get(key) for key in _WORKING_SETTINGS}
+        self._configure(_WORKING_SETTINGS)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup)
-        self._delete(self._folder)
+        self._configure(self._outer_settings)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. These tables are mostly hashes, on which dictionaries are wasted."""
         rows.write.option("parquet.enable.dictionary", "false").parquet(f"{self._folder}/{name}")
         return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
 
-    def discard(self, name: str) -> None:
-        self._delete(f"{self._folder}/{name}")
-
-    def _delete(self, path: str) -> None:
-        location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
+    def _configure(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self._spark.conf.set(key, value)
