@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -50,6 +51,12 @@ def shifted_month(by: int, month: str = "month") -> Column:
     return F.expr(f"lpad(string({index} div 12 * 100 + {index} % 12 + 1), 6, '0')")
 
 
+def by_month(values: Mapping[str, float]) -> Column:
+    """The number that ``values`` has for a row's ``month``, or null."""
+    cases = (F.when(F.col("month") == month, float(value)) for month, value in values.items())
+    return F.coalesce(*cases, F.lit(None).cast("double"))
+
+
 def is_late() -> Column:
     """Whether a row's ``loaded_at`` lies at or after the close of its ``month``."""
     closing = f"add_months(make_date(int(left(month, 4)), int(right(month, 2)), {CLOSING_DAY}), 1)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from domainsieve.operators.snapshots import Snapshot
 
 BROADCAST_SETTING = "spark.domainsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# What one 64-bit hash takes up in a broadcast hash table.
-_HASH_BYTES = 32
+# What one word of a Bloom filter takes up in a broadcast hash table, and where in a hash its three bits are named.
+_WORD_BYTES = 48
+_BITS = (40, 46, 52)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -71,14 +73,15 @@ def replicated_join(rows: DataFrame, lookup: Snapshot, on: Sequence[str]) -> Dat
 def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those ``rows`` whose key occurs in the stored table ``wanted``, nulls counting as equal.
 
-    This thins out a big table before it is shuffled for an exact comparison with a small one. Only hashes of the keys
-    are broadcast, and if there are too many even for that, all rows are returned.
+    This thins out a big table before it is shuffled for an exact comparison with a small one. What is broadcast is a
+    blocked Bloom filter, whose size the broadcast limit fixes: more keys only let more rows through.
     """
-    if wanted.count() * _HASH_BYTES > broadcast_limit(rows.sparkSession):
-        return rows
     key_hash = _key_hash(rows, wanted, on)
-    hashes = F.broadcast(wanted.select(key_hash.alias("_key_hash")))
-    return rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
+    word = F.pmod(key_hash, F.lit(max(broadcast_limit(rows.sparkSession) // _WORD_BYTES, 1)))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, at).cast("int")) for at in _BITS)
+    mask = reduce(Column.bitwiseOR, bits)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_mask").bitwiseAND(mask) == mask), "left_semi")
 
 
 def mark_new(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domainsieve.sources.frames import conform, empty_frame
-from domainsieve.sources.tables import overwrite_partitions, path_exists
+from domainsieve.sources.tables import overwrite_partitions, path_exists, stale_partitions
 
 # RFC 4180 quoting, with outer spaces kept. Null is written as nothing and empty text as "".
 CSV_OPTIONS = {
@@ -54,10 +54,16 @@ class MonthlyCsv:
         folders = (f"{self.path}/export_month={month}" for month in months)
         return read_csv(self.spark, [folder for folder in folders if path_exists(self.spark, folder)], self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Export the months that ``rows`` holds in place of their earlier exports, and return them read back."""
+    def replace(self, rows: DataFrame, also_if_empty: Sequence[str] = ()) -> DataFrame:
+        """Export the months that ``rows`` holds in place of their earlier exports, and return them read back.
+
+        Of a month in ``also_if_empty`` that has no rows, only the header stays.
+        """
         rows = conform(rows, self.schema).withColumn("export_month", F.col("month"))
         if self.single_file:
             rows = rows.repartition("export_month")
         months = overwrite_partitions(rows, self.path, ["export_month"], "csv", maxRecordsPerFile=0, **CSV_OPTIONS)
+        for stale in stale_partitions(self.spark, self.path, ["export_month"], also_if_empty, months):
+            folder = f"{self.path}/export_month={stale['export_month']}"
+            empty_frame(self.spark, self.schema).write.save(folder, "csv", "overwrite", **CSV_OPTIONS)
         return self.read(months)

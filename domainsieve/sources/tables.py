@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from domainsieve.operators.snapshots import materialize
 from domainsieve.sources.frames import conform, empty_frame
 
 
@@ -33,6 +34,17 @@ def overwrite_partitions(
     return sorted(written.get["partitions"])
 
 
+def stale_partitions(
+    spark: SparkSession, path: str, partition_by: Sequence[str], months: Collection[str], written: Collection[str]
+) -> list[dict[str, str]]:
+    """The column values of the stored partitions of ``months`` that are not among the ``written`` ones."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([path, *(f"{column}=*" for column in partition_by)]))
+    folders = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    steps = (folder.getPath().toString().split("/")[-len(partition_by) :] for folder in folders)
+    stored = (dict(step.split("=", 1) for step in own) for own in steps)
+    return [row for row in stored if row[partition_by[-1]] in months and "/".join(row.values()) not in written]
+
+
 @dataclass(frozen=True)
 class MonthTable:
     """A table with one folder per month. ``partition_by`` ends with the month column.
@@ -55,36 +67,46 @@ class MonthTable:
 
     def write(self, rows: DataFrame) -> list[str]:
         """Replace the months that ``rows`` holds and name them, oldest first. Other months stay as they are."""
-        return sorted({partition.rpartition("/")[2] for partition in self._overwrite(rows)})
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their months, rewriting nothing."""
-        conform(rows, self.schema).write.save(self.path, self.file_format, "append", list(self.partition_by))
+        return self.rewrite(rows, [])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return what was written, read back; an empty frame if there was nothing."""
-        written = self._overwrite(rows)
-        if not written:
-            return empty_frame(self.spark, self.schema)
-        return self.read().where(F.concat_ws("/", *self.partition_by).isin(*written))
+        months = self.write(rows)
+        return self.read(months) if months else empty_frame(self.spark, self.schema)
 
-    def rewrite(self, rows: DataFrame, months: Iterable[str]) -> None:
-        """Make ``months`` hold exactly ``rows``, also where that leaves a month empty."""
-        self.write_empty(set(months) - set(self.write(rows)))
+    def rewrite(self, rows: DataFrame, months: Iterable[str]) -> list[str]:
+        """Like ``write``, but ``months`` are replaced even where that leaves them empty.
 
-    def write_empty(self, months: Iterable[str]) -> None:
-        """Replace the stored ones among ``months`` with no rows."""
-        (column,) = self.partition_by
+        A month is always replaced in all outer folders, so nothing stays behind in one that now has no rows.
+        """
+        written = overwrite_partitions(conform(rows, self.schema), self.path, self.partition_by, self.file_format)
+        produced = sorted({partition.rpartition("/")[2] for partition in written})
         nothing = empty_frame(self.spark, self.schema)
-        for month in (f"{int(month):06d}" for month in months):
-            folder = f"{self.path}/{column}={month}"
-            if not path_exists(self.spark, folder):
-                continue
+        for values in stale_partitions(self.spark, self.path, self.partition_by, {*months, *produced}, written):
             if self.file_format == "delta":
                 # Its log decides which files belong to the table, so its folders must not be written directly.
-                nothing.write.save(self.path, self.file_format, "overwrite", replaceWhere=f"{column} = '{month}'")
+                condition = " AND ".join(f"{column} = '{value}'" for column, value in values.items())
+                nothing.write.save(self.path, self.file_format, "overwrite", replaceWhere=condition)
             else:
-                nothing.drop(column).write.save(folder, self.file_format, "overwrite")
+                folder = "/".join([self.path, *(f"{column}={value}" for column, value in values.items())])
+                nothing.drop(*values).write.save(folder, self.file_format, "overwrite")
+        return produced
+
+
+@dataclass(frozen=True)
+class WholeTable:
+    """A table without months, such as a snapshot of scores, which is replaced as a whole."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    file_format: str = "parquet"
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(self.path, self.file_format, self.schema)
 
-    def _overwrite(self, rows: DataFrame) -> list[str]:
-        return overwrite_partitions(conform(rows, self.schema), self.path, self.partition_by, self.file_format)
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``. They are stored first, since they may come from the table itself."""
+        materialize(conform(rows, self.schema)).write.save(self.path, self.file_format, "overwrite")

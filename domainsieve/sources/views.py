@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from domainsieve.sources.inputs import Inputs
@@ -9,6 +11,12 @@ from domainsieve.sources.outputs import Outputs
 from domainsieve.sources.schemas import RAW
 
 
+def register_saved(outputs: Outputs, names: Iterable[str] | None = None, prefix: str = "") -> None:
+    """Make saved tables, by default all of them, views of the session under ``prefix`` and their names."""
+    for name in outputs.tables if names is None else names:
+        outputs.tables[name].read().createOrReplaceTempView(prefix + name)
+
+
 def run_sql(statement: str, inputs: Inputs, outputs: Outputs, **parameters: object) -> DataFrame:
     """Run Spark SQL in which each table goes by its name and ``:name`` stands for one of ``parameters``.
 
@@ -17,7 +25,5 @@ def run_sql(statement: str, inputs: Inputs, outputs: Outputs, **parameters: obje
     for name in RAW:
         if name in statement.lower():
             inputs[name].createOrReplaceTempView(name)
-    for name, table in outputs.tables.items():
-        if name in statement.lower():
-            table.read().createOrReplaceTempView(name)
+    register_saved(outputs, [name for name in outputs.tables if name in statement.lower()])
     return inputs.spark.sql(statement, args=parameters)

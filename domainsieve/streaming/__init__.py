@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as visits and campaign results arrive.
 
-Late rows count however late they come, so no watermark could ever expire a state store. What a job must remember is
-therefore kept in tables by month, of which a batch reads only the months that it touches.
+Late rows count however late they come, so there are no watermarks. A batch appends only what it changes, reads only
+the days or months that it touches, and is committed as a whole, see ``sources/store.py``.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from domainsieve.sources.schemas import RAW
+from domainsieve.sources.store import Store
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,10 +25,11 @@ class StreamJob(ABC):
     def __init__(self, stream: DataFrame, folder: str):
         self._stream = stream
         self._progress = f"{folder}/progress"
+        self.store = Store(stream.sparkSession, folder)
 
     @abstractmethod
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        """Merge a batch into the table. After a crash Spark hands over the same batch again, which must be harmless."""
+    def add_batch(self, rows: DataFrame) -> None:
+        """Merge a batch into the tables of ``store``. All its changes are committed together, exactly once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -35,9 +37,20 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self._stream.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", self._progress)
+        writer = self._stream.writeStream.foreachBatch(self._commit).option("checkpointLocation", self._progress)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def _commit(self, rows: DataFrame, batch: int) -> None:
+        if self.store.notes.get("batch") == batch:
+            # Replayed after a crash, but committed before. It is only run through, for Spark to restore its own state.
+            rows.write.save(format="noop", mode="append")
+            return
+        with self.store.commit():
+            if self.store.notes.get("batch", -1) > batch:
+                raise RuntimeError(f"the stream's progress in {self._progress} is behind its tables")
+            self.add_batch(rows)
+            self.store.notes["batch"] = batch

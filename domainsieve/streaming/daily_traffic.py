@@ -6,45 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsieve.config import DEFAULTS, TrafficBounds
-from domainsieve.functions.months import month_of_day, utc_day
 from domainsieve.functions.nulls import present
-from domainsieve.operators.joins import likely_matches, mark_new
-from domainsieve.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
+from domainsieve.sources.schemas import BIGINT, DATE, TEXT, schema
 from domainsieve.streaming.base import StreamJob
-from domainsieve.streaming.state import HitLog, RunningTotals
+from domainsieve.streaming.state import hit_table, mark_new_hits, running_totals
 
-DAILY_TRAFFIC = schema(day=DATE, domainname=TEXT, hits=BIGINT, subscribers=BIGINT, tps=DOUBLE, month=TEXT)
+_TOTALS = schema(day=DATE, domainname=TEXT, hits=BIGINT, subscribers=BIGINT)
 _VISITOR = ("day", "domainname", "id")
 
 
-def added_traffic(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per UTC day, domain and visitor, the ``hits`` and ``subscribers`` that ``delivered`` adds to ``earlier``.
+class DailyTrafficStream(StreamJob):
+    """Keeps the distinct hits and subscribers per UTC day and domain, correcting the days that get late rows.
 
-    Only the earlier requests of the same visitor, domain and day have a say in that, so the others are not shuffled.
+    Only the earlier requests of the same visitor, domain and day have a say in what a batch adds.
     """
-    columns = [utc_day("visit_ts").alias("day"), "domainname", "id", "visit_ts"]
-    delivered = delivered.select(*columns)
-    return (
-        mark_new(delivered, likely_matches(earlier.select(*columns), delivered, _VISITOR))
-        .groupBy(*_VISITOR)
-        .agg(F.expr("count_if(is_new) AS hits"), F.expr("bigint(bool_and(is_new) AND id IS NOT NULL) AS subscribers"))
-        .where("hits > 0")
-    )
-
-
-class DailyTrafficStream(StreamJob):
-    """Keeps the distinct hits and subscribers per UTC day and domain, correcting the days that get late rows."""
 
     def __init__(self, visits: DataFrame, folder: str, bounds: TrafficBounds = DEFAULTS.traffic):
         super().__init__(visits.where(present("domainname", "visit_ts")).select("id", "domainname", "visit_ts"), folder)
-        spark, rates = visits.sparkSession, {"tps": F.col("hits") / bounds.seconds_per_day}
-        self._hits = HitLog(spark, f"{folder}/hits")
-        self._totals = RunningTotals(spark, f"{folder}/daily_traffic", DAILY_TRAFFIC, ["hits", "subscribers"], rates)
-
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        months = self._hits.add(rows, batch)
-        added = added_traffic(self._hits.of_batch(batch), self._hits.up_to(batch - 1, months))
-        self._totals.add(added.withColumn("month", month_of_day("day")), months, batch)
+        self._bounds = bounds
+        self._hits = hit_table(self.store)
+        self._totals = running_totals(self.store, "daily_traffic", _TOTALS, "day", ["hits", "subscribers"])
+
+    def add_batch(self, rows: DataFrame) -> None:
+        hits, _ = mark_new_hits(self._hits, rows, _VISITOR)
+        added = hits.groupBy(*_VISITOR).agg(
+            F.expr("count_if(is_new) AS hits"), F.expr("bigint(bool_and(is_new) AND id IS NOT NULL) AS subscribers")
+        )
+        self._hits.append(hits.where("is_new"))
+        self._totals.append(added.where("hits > 0"))
 
     def result(self) -> DataFrame:
-        return self._totals.read().drop("month")
+        return self._totals.read().withColumn("tps", F.col("hits") / self._bounds.seconds_per_day)

@@ -3,37 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from domainsieve.config import DEFAULTS, CampaignPolicy
-from domainsieve.functions.funnel import MEASURES, RATES, funnel_rates
+from domainsieve.functions.funnel import MEASURES, funnel_rates
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import subscriber_funnels
 from domainsieve.operators.joins import lookup_join
-from domainsieve.operators.snapshots import snapshot_months
-from domainsieve.sources.schemas import BIGINT, DOUBLE, TEXT, schema
+from domainsieve.operators.snapshots import Snapshot, snapshot, snapshot_months
+from domainsieve.sources.schemas import BIGINT, TEXT, schema
+from domainsieve.sources.tables import MonthTable
 from domainsieve.streaming.base import StreamJob
-from domainsieve.streaming.state import RunningTotals
+from domainsieve.streaming.state import running_totals
 
-FUNNELS = schema(
-    month=TEXT, domainname=TEXT, segment=TEXT, **dict.fromkeys(MEASURES, BIGINT), **dict.fromkeys(RATES, DOUBLE)
-)
+_TOTALS = schema(month=TEXT, domainname=TEXT, segment=TEXT, **dict.fromkeys(MEASURES, BIGINT))
+_WAITING = schema(month=TEXT, id=TEXT, **dict.fromkeys(MEASURES, BIGINT))
 
 
 class FunnelStream(StreamJob):
-    """Adds each batch of the stream ``facts`` to the stored funnels of the domains in the stored table ``visits``.
+    """Adds each batch of the stream ``facts`` to the stored funnels of the domains in the saved table ``visits``.
 
     A batch is summed per subscriber before it meets the visits, which are not shuffled while it can be broadcast.
+    Results of a month without saved visits wait, and count from the first batch or catch-up after its discovery.
     """
 
-    def __init__(self, facts: DataFrame, visits: DataFrame, folder: str, policy: CampaignPolicy = DEFAULTS.campaigns):
+    def __init__(self, facts: DataFrame, visits: MonthTable, folder: str, policy: CampaignPolicy = DEFAULTS.campaigns):
         super().__init__(facts.select("month", "id", "campaign_type", *MEASURES), folder)
-        self._visits = visits.where(present("id", "segment", "domainname"))
+        self._visits = visits
         self._policy = policy
-        self._totals = RunningTotals(facts.sparkSession, f"{folder}/domain_funnels", FUNNELS, MEASURES, funnel_rates())
+        self._totals = running_totals(self.store, "domain_funnels", _TOTALS, "month", MEASURES)
+        self._waiting = running_totals(self.store, "waiting_results", _WAITING, "month", MEASURES)
 
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
+    def add_batch(self, rows: DataFrame) -> None:
+        self._credit_waiting()
         funnels, months = snapshot_months(subscriber_funnels(rows, self._policy))
-        self._totals.add(lookup_join(self._visits, funnels, ["month", "id"]), months, batch)
+        ready = self._discovered(months)
+        self._credit(funnels, ready)
+        if ready != months:
+            self._waiting.append(funnels.rows.where(~F.col("month").isin(*ready)))
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        self._credit_waiting()
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().withColumns(funnel_rates())
+
+    def _discovered(self, months: list[str]) -> list[str]:
+        return [month for month in months if not self._visits.read([month]).isEmpty()]
+
+    def _credit(self, funnels: Snapshot, months: list[str]) -> None:
+        visits = self._visits.read(months).where(present("id", "segment", "domainname"))
+        self._totals.append(lookup_join(visits, funnels, ["month", "id"]))
+
+    def _credit_waiting(self) -> None:
+        if ready := self._discovered(self._waiting.partitions()):
+            with self.store.commit():
+                self._credit(snapshot(self._waiting.read(ready)), ready)
+                self._waiting.drop(ready)

@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from domainsieve.jobs.discovery import VISIT
-from domainsieve.jobs.matching import RuleMatcher
-from domainsieve.operators.joins import likely_matches, mark_new
-from domainsieve.operators.snapshots import snapshot_months
+from domainsieve.jobs.discovery import discover
+from domainsieve.session import session_settings
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import SEGMENT_VISITS
-from domainsieve.sources.tables import MonthTable
+from domainsieve.sources.store import StoredTable
 from domainsieve.streaming.base import StreamJob
 
 VISIT_FEEDS = ("label_visits", "domain_visits", "host_visits")
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class SegmentVisitStream(StreamJob):
     """Appends each segment visit to a table by month when it is first found.
 
-    In ``inputs`` the three ``VISIT_FEEDS`` are streams; rules and catalog are taken as they stand now. The table is
-    its own record of what has been found, so a replayed batch adds only what its first try did not get to.
+    In ``inputs`` the three ``VISIT_FEEDS`` are streams; rules and catalog are taken as they stand now. Spark's state
+    store remembers the findings on disk, so a batch looks up its own and never reads the table.
     """
 
     def __init__(self, inputs: Inputs, folder: str):
-        super().__init__(RuleMatcher(inputs).all_matches().select(*VISIT), folder)
-        self._table = MonthTable(inputs.spark, f"{folder}/segment_visits", SEGMENT_VISITS)
+        super().__init__(discover(inputs), folder)
+        self._table = StoredTable(self.store, "segment_visits", SEGMENT_VISITS)
 
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        found, months = snapshot_months(rows)
-        known = likely_matches(self._table.read(months), found.rows, VISIT)
-        self._table.append(mark_new(found.rows, known).where("is_new"))
+    def start(self, **trigger: object) -> StreamingQuery:
+        with session_settings(self.store.spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}):
+            return super().start(**trigger)
+
+    def add_batch(self, rows: DataFrame) -> None:
+        self._table.append(rows)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -8,107 +8,105 @@ session by an equi-join on the slot.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsieve.functions.months import month_range, shift_month, time_bucket, utc_month
+from domainsieve.functions.months import time_bucket
 from domainsieve.functions.nulls import present
 from domainsieve.operators.joins import likely_matches, lookup_join
-from domainsieve.operators.snapshots import Snapshot, snapshot
+from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.schemas import BIGINT, TEXT, TIMESTAMP, schema
-from domainsieve.sources.tables import MonthTable, path_exists
+from domainsieve.sources.store import StoredTable
 from domainsieve.streaming.base import StreamJob
-from domainsieve.streaming.state import HitLog
+from domainsieve.streaming.state import day_text, hit_table, mark_new_hits
 
 SESSION_GAP_SECONDS = 30 * 60
 
-_SHORTEST_MONTH_SECONDS = 28 * 86400
+_DAY_SECONDS = 86400
+# The partition of the sessions that last longer than a day, such as those of gateways.
+_LONG = "long"
 _HIT = ("id", "domainname", "visit_ts")
-_SLOT = ("id", "slot")
-_SPANS = schema(id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP)
-SESSIONS = schema(id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, hits=BIGINT, domains=BIGINT, month=TEXT)
+_SESSION = ("id", "session_start", "session_end", "hits", "domains")
+_SIGNED = schema(
+    id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, hits=BIGINT, domains=BIGINT, day=TEXT, sign=BIGINT
+)
+
+
+def _standing(signed: DataFrame) -> DataFrame:
+    """A superseded session is taken back by appending it with a negative ``sign``."""
+    return signed.groupBy(*_SESSION, "day").agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
-def changed_spans(new_hits: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
-    """Start and end of every session that holds one of ``new_hits``, once these are joined with ``sessions``."""
-    slots = new_hits.groupBy("id", time_bucket("visit_ts", gap)).agg(
-        F.expr("min(visit_ts) AS session_start"), F.expr("max(visit_ts) AS session_end")
+def _changed_pieces(new_hits: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
+    """The slots of ``new_hits`` and the ``sessions`` that they join, with the ``number`` of their new session."""
+    slots = new_hits.groupBy("id", time_bucket("visit_ts", gap).alias("slot")).agg(
+        F.expr("min(visit_ts) AS session_start"), F.expr("max(visit_ts) AS session_end"), F.expr("count(*) AS hits")
     )
     in_time = "PARTITION BY id ORDER BY session_start, session_end"
     reached = f"max(session_end) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        union_all([sessions.selectExpr(*_SPANS.names), slots.selectExpr(*_SPANS.names, "true AS is_new")])
+        union_all([sessions, slots])
         .selectExpr("*", f"unix_micros(session_start) - unix_micros({reached}) > {gap * 1_000_000:d}L AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_time}) AS number")
-        .groupBy("id", "number")
-        .agg(
-            F.expr("min(session_start) AS session_start"),
-            F.expr("max(session_end) AS session_end"),
-            F.expr("bool_or(is_new) AS is_new"),
-        )
-        .where("is_new")
-        .selectExpr(*_SPANS.names)
+        .selectExpr("*", "count(slot) OVER (PARTITION BY id, number) AS new_slots")
+        .where("new_slots > 0")
+        .select(*_SIGNED.names, "number")
     )
 
 
-def _months_of(spans: DataFrame) -> list[str]:
-    """The months that any of ``spans`` lies in. The calendar bounds the pairs that are collected."""
-    ranges = spans.select(utc_month("session_start"), utc_month("session_end")).distinct().collect()
-    return sorted({month for first, last in ranges for month in month_range(first, last)})
-
-
-def _slots_of(spans: DataFrame, gap: int) -> Snapshot:
-    slots = F.sequence(time_bucket("session_start", gap), time_bucket("session_end", gap))
-    return snapshot(spans.withColumn("slot", F.explode(slots)))
-
-
-def _count_hits(slots: Snapshot, hits: DataFrame, gap: int) -> DataFrame:
-    """The sessions that cover ``slots``, with the number of distinct hits and domains within each."""
+def _session_domains(pieces: DataFrame, hits: DataFrame, gap: int) -> DataFrame:
+    """A row per new session and domain, with its first hit and whether the long partition has one of its hits."""
+    is_long = F.expr(f"unix_micros(session_end) - unix_micros(session_start) > {_DAY_SECONDS * 1_000_000}L")
+    slots = F.explode(F.sequence(time_bucket("session_start", gap), time_bucket("session_end", gap)))
+    spans = (
+        pieces.groupBy("id", "number")
+        .agg(*map(F.expr, ("min(session_start) AS session_start", "max(session_end) AS session_end", "sum(hits) hits")))
+        .select(*_SESSION[:4], F.when(is_long, _LONG).otherwise(day_text("session_end")).alias("day"))
+    )
+    located = hits.select(*_HIT, (F.col("day") == _LONG).alias("is_noted"), time_bucket("visit_ts", gap).alias("slot"))
     return (
-        lookup_join(hits.withColumn("slot", time_bucket("visit_ts", gap)), slots, _SLOT)
-        .groupBy(*_SPANS.names, "domainname")
-        .agg(F.expr("count(DISTINCT visit_ts) AS hits"))
-        .groupBy(*_SPANS.names)
-        .agg(F.expr("sum(hits) AS hits"), F.expr("count(*) AS domains"))
+        lookup_join(located, snapshot(spans.withColumn("slot", slots)), ["id", "slot"])
+        .groupBy(*spans.columns, "domainname")
+        .agg(F.expr("min(visit_ts) AS visit_ts"), F.expr("bool_or(is_noted) AS is_noted"))
     )
 
 
 class SessionStream(StreamJob):
-    """Keeps the sessions of the stream ``visits`` in a table, by the month in which they end.
+    """Keeps the sessions of the stream ``visits`` in a table, by the day on which they end.
 
     The hits are stored too, because a late one can join two sessions whose domains must then be counted afresh.
+    Sessions of more than a day are kept apart, with one hit per domain, so that prolonging them reads no old day.
     """
 
     def __init__(self, visits: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(visits.where(present(*_HIT)).select(*_HIT), folder)
-        self._spark = visits.sparkSession
         self._gap = gap_seconds
-        self._spans_folder = f"{folder}/changed_spans"
-        self._hits = HitLog(self._spark, f"{folder}/hits")
-        self._table = MonthTable(self._spark, f"{folder}/sessions", SESSIONS)
-
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store the batch's hits and replace the sessions that they touch."""
-        hit_months = self._hits.add(rows, batch)
-        if not hit_months:
-            return
-        spans = self._changed_spans(batch, hit_months[0])
-        months, slots = _months_of(spans), _slots_of(spans, self._gap)
-        stored = self._table.read(months).withColumn("slot", time_bucket("session_start", self._gap))
-        kept = lookup_join(stored, slots, _SLOT, "left_anti").drop("slot")
-        changed = _count_hits(slots, self._hits.up_to(batch, months), self._gap)
-        self._table.rewrite(kept.unionByName(changed.withColumn("month", utc_month("session_end"))), months)
-
-    def _changed_spans(self, batch: int, first_month: str) -> DataFrame:
-        """Worked out once and stored, since after a crash the sessions they came from may be half replaced."""
-        path = f"{self._spans_folder}/batch={batch}"
-        if not path_exists(self._spark, f"{path}/_SUCCESS"):
-            new_hits = self._hits.of_batch(batch)
-            earliest_end = shift_month(first_month, -1 - self._gap // _SHORTEST_MONTH_SECONDS)
-            nearby = likely_matches(self._table.read().where(F.col("month") >= earliest_end), new_hits, ["id"])
-            changed_spans(new_hits, nearby, self._gap).write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(_SPANS).parquet(path)
+        self._hits = hit_table(self.store)
+        self._sessions = StoredTable(self.store, "sessions", _SIGNED, "day", _standing)
+
+    def add_batch(self, rows: DataFrame) -> None:
+        """Store the batch's new hits and replace the sessions that they touch."""
+        marked, days = mark_new_hits(self._hits, rows, _HIT)
+        new_hits = marked.where("is_new").drop("is_new")
+        nearby = likely_matches(self._sessions.read([*self._days_within_reach(days), _LONG]), new_hits, ["id"])
+        pieces = materialize(_changed_pieces(new_hits, nearby, self._gap))
+        superseded = pieces.where("sign = 1").withColumn("sign", F.lit(-1))
+
+        first_day = F.when(F.col("day") != _LONG, day_text("session_start"))
+        their_days = superseded.select(F.explode(F.array("day", first_day))).distinct().collect()
+        hits = new_hits.unionByName(self._hits.read(day for (day,) in their_days))
+        domains = materialize(_session_domains(pieces, hits, self._gap))
+        formed = domains.groupBy(*_SESSION[:4], "day").agg(F.expr("count(*) AS domains"), F.expr("1 AS sign"))
+        self._hits.append(union_all([new_hits, domains.where((F.col("day") == _LONG) & ~F.col("is_noted"))]))
+        self._sessions.append(union_all([superseded, formed]))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("month")
+        return self._sessions.read().select(*_SESSION)
+
+    def _days_within_reach(self, days: list[str]) -> set[str]:
+        """The days on which a session of up to a day can end if a hit on one of ``days`` joins it."""
+        reach = -(-self._gap // _DAY_SECONDS)
+        return {str(date.fromisoformat(day) + timedelta(step)) for day in days for step in range(-reach, reach + 2)}

@@ -2,67 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domainsieve.functions.funnel import sums
-from domainsieve.functions.months import utc_month
-from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import months_in
-from domainsieve.sources.schemas import BIGINT, TEXT, TIMESTAMP, schema
-from domainsieve.sources.tables import MonthTable
+from domainsieve.functions.months import utc_day
+from domainsieve.operators.joins import likely_matches, mark_new
+from domainsieve.operators.snapshots import materialize
+from domainsieve.sources.schemas import TEXT, TIMESTAMP, schema
+from domainsieve.sources.store import Store, StoredTable
 
-_HITS = schema(id=TEXT, domainname=TEXT, visit_ts=TIMESTAMP, batch=BIGINT, month=TEXT)
+HITS = schema(id=TEXT, domainname=TEXT, visit_ts=TIMESTAMP, day=TEXT)
 
 
-class HitLog:
-    """The requests that a stream has delivered, repeats included, by batch and by the UTC month of ``visit_ts``."""
+def day_text(timestamp: str) -> Column:
+    return utc_day(timestamp).cast("string")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MonthTable(spark, path, _HITS, partition_by=("batch", "month"))
 
-    def add(self, visits: DataFrame, batch: int) -> list[str]:
-        """Store a batch, in place of an earlier try at it, and name its months."""
-        return self._table.write(visits.withColumns({"batch": F.lit(batch), "month": utc_month("visit_ts")}))
+def hit_table(store: Store) -> StoredTable:
+    """The distinct requests that a stream has delivered, by the UTC day of ``visit_ts``."""
+    return StoredTable(store, "hits", HITS, "day")
 
-    def of_batch(self, batch: int) -> DataFrame:
-        return self._table.read().where(F.col("batch") == batch)
 
-    def up_to(self, batch: int, months: Sequence[str]) -> DataFrame:
-        """The requests made in ``months`` that came with ``batch`` or before it."""
-        return self._table.read(months).where(F.col("batch") <= batch)
+def mark_new_hits(hits: StoredTable, visits: DataFrame, related_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The distinct ``visits`` with ``is_new``, and their days. Stored hits that share ``related_by`` come along."""
+    seen = Observation()
+    dated = visits.withColumn("day", day_text("visit_ts"))
+    delivered = materialize(dated.observe(seen, F.collect_set("day").alias("days")))
+    days = seen.get["days"]
+    return materialize(mark_new(delivered, likely_matches(hits.read(days), delivered, related_by))), days
 
 
-class RunningTotals:
-    """A table by month of summed ``measures`` and of columns ``derived`` from them; all other columns are its key.
-
-    Every month is stamped with the last batch added to it, so a batch that is replayed after a crash skips the months
-    that it had already reached.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        measures: Sequence[str],
-        derived: Mapping[str, Column],
-    ):
-        self._table = MonthTable(spark, path, StructType([*columns, *schema(batch=BIGINT)]))
-        self._key = [name for name in columns.names if name not in measures and name not in derived]
-        self._measures = measures
-        self._derived = derived
-
-    def add(self, increments: DataFrame, months: Sequence[str], batch: int) -> None:
-        """Add the measures of ``increments``, which lie in ``months``. No other month is read or rewritten."""
-        reached = months_in(self._table.read(months).where(F.col("batch") >= batch))
-        is_pending = F.col("month").isin(*(month for month in months if month not in reached))
-        rows = union_all([self._table.read(), increments]).where(is_pending)
-        totals = rows.groupBy(*self._key).agg(*sums(*self._measures))
-        self._table.write(totals.withColumns({**self._derived, "batch": F.lit(batch)}))
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch")
+def running_totals(
+    store: Store, name: str, columns: StructType, partition: str, measures: Sequence[str]
+) -> StoredTable:
+    """A table whose ``measures`` are the sums of all that was appended under the same other columns."""
+    key = [column for column in columns.names if column not in measures]
+    return StoredTable(store, name, columns, partition, lambda rows: rows.groupBy(*key).agg(*sums(*measures)))

@@ -12,7 +12,8 @@ from domainsieve.operators.joins import (
     split_join,
 )
 from domainsieve.operators.snapshots import snapshot
-from tests.helpers import SMALL_PARTITIONS, assert_rows, final_plan, frame, session_settings
+from domainsieve.session import session_settings
+from tests.helpers import SMALL_PARTITIONS, assert_rows, final_plan, frame
 
 
 @pytest.fixture

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from domainsieve.definitions import sql_definition
 from domainsieve.sources.frames import literal_frame
 from domainsieve.sources.inputs import Inputs
+from domainsieve.sources.outputs import Outputs
 from domainsieve.sources.schemas import SEGMENT_VISITS
-from domainsieve.sources.tables import MonthTable
+from domainsieve.sources.store import Store, StoredTable
 from domainsieve.streaming.base import read_feed
 from domainsieve.streaming.daily_traffic import DailyTrafficStream
 from domainsieve.streaming.funnels import FunnelStream
@@ -30,21 +31,25 @@ def request(who, domain, moment):
     return who, domain, "202501", moment
 
 
-def crash_with_one_month_written(job, monkeypatch, table_name, month, method="write"):
-    """Run a batch that dies after writing only ``month`` of a table."""
-    write = getattr(MonthTable, method)
+def crash_while_committing(job, monkeypatch, published):
+    """Run a batch that dies with all its files written, just before or just after they are ``published``."""
+    publish = Store._publish
 
-    def partial_write(table, rows):
-        if not table.path.endswith(table_name):
-            return write(table, rows)
-        write(table, rows.where(f"month = '{month}'"))
+    def dying(store, manifest):
+        if published:
+            publish(store, manifest)
         raise OSError("lost the machine")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the machine"):
-        patch.setattr(MonthTable, method, partial_write)
+        patch.setattr(Store, "_publish", dying)
         job.catch_up()
 
 
+@pytest.fixture(params=[False, True], ids=["unpublished", "published"])
+def published(request):
+    return request.param
+
+
 def test_findings_are_stored_once_across_batches_and_restarts(spark, awkward, both_routes, tmp_path):
     tables = {name: random.Random(2).sample(rows, len(rows)) for name, rows in awkward_tables().items()}
     for files in ((0, 1), (2,)):
@@ -57,21 +62,23 @@ def test_findings_are_stored_once_across_batches_and_restarts(spark, awkward, bo
     assert_matches_sql(job.result(), awkward, sql_definition("discover_segment_visits"))
 
 
-def test_a_replayed_batch_adds_only_the_findings_that_are_missing(spark, awkward, tmp_path, monkeypatch):
+def test_a_replayed_batch_adds_only_the_findings_that_are_missing(spark, awkward, tmp_path, monkeypatch, published):
     for name in VISIT_FEEDS:
         write_rows(tmp_path / name / "0.parquet", name, awkward_tables()[name])
     feeds = {name: read_feed(spark, name, str(tmp_path / name)) for name in VISIT_FEEDS}
     job = SegmentVisitStream(Inputs.from_folder(spark, awkward).replacing(**feeds), str(tmp_path / "job"))
-    crash_with_one_month_written(job, monkeypatch, "segment_visits", "202412", "append")
-    december = data_files(tmp_path / "job/segment_visits")
+    crash_while_committing(job, monkeypatch, published)
+    assert job.result().isEmpty() != published
+    written = data_files(tmp_path / "job/segment_visits")
     job.catch_up()
     assert_matches_sql(job.result(), awkward, sql_definition("discover_segment_visits"))
-    assert december and data_files(tmp_path / "job/segment_visits/month=202412") == december
+    assert written and (data_files(tmp_path / "job/segment_visits") == written) == published
 
 
-def test_funnels_add_a_replayed_batch_once(spark, tmp_path, monkeypatch):
+def test_funnels_add_a_replayed_batch_once(spark, tmp_path, monkeypatch, published):
     months = ("202412", "202501")
-    visits = literal_frame(spark, [(who, "s", "a", month) for who in ("u", None) for month in months], SEGMENT_VISITS)
+    visits = Outputs(spark, str(tmp_path)).visits
+    visits.write(literal_frame(spark, [(who, "s", "a", m) for who in ("u", None) for m in months], SEGMENT_VISITS))
     results = [("u", "p", kind, 100, 10, None, month) for kind in ("prospect", "retarget", None) for month in months]
 
     def job():
@@ -80,11 +87,23 @@ def test_funnels_add_a_replayed_batch_once(spark, tmp_path, monkeypatch):
     write_rows(tmp_path / "feed/0.parquet", "campaign_facts", results)
     job().catch_up()
     write_rows(tmp_path / "feed/1.parquet", "campaign_facts", results)
-    crash_with_one_month_written(job(), monkeypatch, "domain_funnels", "202412")
+    crash_while_committing(job(), monkeypatch, published)
     job().catch_up()
     assert_rows(job().result(), [(month, "a", "s", 200, 20, None, 0.1, 0.0, 0.0) for month in months])
 
 
+def test_results_that_come_before_their_month_is_discovered_still_count(spark, tmp_path):
+    write_rows(tmp_path / "feed/0.parquet", "campaign_facts", [("u", "p", "prospect", 100, 10, 1, "202501")])
+    visits = Outputs(spark, str(tmp_path)).visits
+    job = FunnelStream(read_feed(spark, "campaign_facts", str(tmp_path / "feed")), visits, str(tmp_path / "job"))
+    job.catch_up()
+    assert job.result().isEmpty()
+    visits.write(literal_frame(spark, [("u", "s", "a", "202501")], SEGMENT_VISITS))
+    for _ in range(2):
+        job.catch_up()
+        assert_rows(job.result(), [("202501", "a", "s", 100, 10, 1, 0.1, 0.1, 100.0)])
+
+
 def test_daily_traffic_takes_late_rows_and_ignores_redeliveries(spark, both_routes, tmp_path, monkeypatch):
     def job():
         return DailyTrafficStream(read_feed(spark, "domain_visits", str(tmp_path / "feed")), str(tmp_path / "job"))
@@ -95,7 +114,7 @@ def test_daily_traffic_takes_late_rows_and_ignores_redeliveries(spark, both_rout
     job().catch_up()
     late = [request("u", "a", at(-2)), request("v", "a", at(5))]
     write_rows(tmp_path / "feed/1.parquet", "domain_visits", first + late)
-    crash_with_one_month_written(job(), monkeypatch, "daily_traffic", "202412")
+    crash_while_committing(job(), monkeypatch, published=False)
     job().catch_up()
     expected = [(date(2024, 12, 31), "a", 2, 1), (date(2025, 1, 1), "a", 2, 1), (date(2026, 2, 5), "b", 1, 1)]
     assert_rows(job().result(), [(*row, row[2] / 43_200) for row in expected])
@@ -125,12 +144,36 @@ def test_a_late_hit_joins_sessions_across_months(spark, both_routes, tmp_path):
     assert_rows(session_job(spark, tmp_path).result(), expected)
 
 
-@pytest.mark.parametrize("month", ["202412", "202501"])
-def test_sessions_survive_a_crash_between_two_months(spark, tmp_path, monkeypatch, month):
+def test_sessions_survive_a_crash_in_a_commit(spark, tmp_path, monkeypatch, published):
     first = [request("u", "a", at(-50)), request("u", "b", at(-25)), request("v", "a", at(-25))]
     write_rows(tmp_path / "feed/0.parquet", "domain_visits", first)
     session_job(spark, tmp_path).catch_up()
     write_rows(tmp_path / "feed/1.parquet", "domain_visits", [request("u", "a", at(0))])
-    crash_with_one_month_written(session_job(spark, tmp_path), monkeypatch, "sessions", month)
+    crash_while_committing(session_job(spark, tmp_path), monkeypatch, published)
     session_job(spark, tmp_path).catch_up()
     assert_rows(session_job(spark, tmp_path).result(), [("u", at(-50), at(0), 3, 2), ("v", at(-25), at(-25), 1, 1)])
+
+
+@pytest.mark.parametrize("stream", [SessionStream, DailyTrafficStream])
+def test_an_hour_of_requests_reads_no_old_day_and_rewrites_no_file(spark, tmp_path, monkeypatch, stream):
+    week = [request("gateway", f"d{minute % 1000}", at(minute)) for minute in range(0, 7 * 1440 + 1, 20)]
+    week += [request("u", "a", at(minute)) for minute in range(0, 7 * 1440 + 1, 1440)]
+    write_rows(tmp_path / "feed/0.parquet", "domain_visits", week)
+    job = stream(read_feed(spark, "domain_visits", str(tmp_path / "feed")), str(tmp_path / "job"))
+    job.catch_up()
+    before, load, loaded = data_files(tmp_path / "job"), StoredTable._load, set()
+
+    def noting(table, entries):
+        loaded.update(folder.rpartition("=")[2] for folder, _ in entries)
+        return load(table, entries)
+
+    hour = [request(who, name, at(7 * 1440 + 10)) for who in ("gateway", "u") for name in ("d0", "new")]
+    write_rows(tmp_path / "feed/1.parquet", "domain_visits", hour)
+    monkeypatch.setattr(StoredTable, "_load", noting)
+    job.catch_up()
+    written = {file.parent.name.removeprefix("part=") for file in data_files(tmp_path / "job") - before}
+    assert before < data_files(tmp_path / "job") and written <= {"2025-01-08", "long"}
+    assert loaded <= {"2025-01-07", "2025-01-08", "long"}
+    if stream is SessionStream:
+        prolonged = [("gateway", at(0), at(10090), 507, 51), ("u", at(10080), at(10090), 3, 3)]
+        assert_rows(job.result().where("hits > 1"), prolonged)
