@@ -9,6 +9,7 @@ wanted, as for tiles and quartiles, only the buckets that hold them are shuffled
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,6 @@ from domainsieve.operators.snapshots import Snapshot, materialize, snapshot
 
 TASK_ROWS_SETTING = "spark.domainsieve.taskRows"
 DEFAULT_TASK_ROWS = 100_000
-# About this many buckets are made of the largest possible group.
-_BUCKETS = 1000
 _BUCKET = ("_group", "_bucket")
 
 
@@ -28,6 +27,11 @@ def fits_task(table: Snapshot) -> bool:
     return table.count <= int(table.rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def bucket_count(rows: int) -> int:
+    """How many buckets to make of ``rows``. Their number and their size both grow with its square root."""
+    return 100 + isqrt(rows) // 8
+
+
 def _binary_search(rows: DataFrame, name: str, sorted_list: str, item: Column, longest: int) -> DataFrame:
     """Add ``name``: how many elements of ``sorted_list`` are at most ``item``. Those past ``longest`` may not count."""
     rows = rows.withColumns({name: F.lit(0), "_item": item})
@@ -64,10 +68,11 @@ class Ranking:
         self._rank = (F.zeroifnull("_before") + F.row_number().over(self._bucket.orderBy(*order))).alias("rank")
 
         grouped, position = rows.withColumn("_group", F.struct(*by)), F.struct(*order)
-        drawn = grouped.sample(fraction=_BUCKETS / max(most_rows, _BUCKETS), seed=0)
+        buckets = bucket_count(most_rows)
+        drawn = grouped.sample(fraction=buckets / max(most_rows, buckets), seed=0)
         cuts = snapshot(drawn.groupBy("_group").agg(F.sort_array(F.collect_list(position)).alias("_cuts")))
         with_cuts = lookup_join(grouped, cuts, ["_group"], "left")
-        self._rows = _binary_search(with_cuts, "_bucket", "_cuts", position, 2 * _BUCKETS)
+        self._rows = _binary_search(with_cuts, "_bucket", "_cuts", position, 3 * buckets // 2)
 
     def all_rows(self) -> DataFrame:
         """Every row. Groups without a cut are not counted beforehand, so there may be any number of small ones."""
@@ -98,12 +103,18 @@ def _first_ranks(tiles: int) -> Column:
 
 
 def with_tiles(
-    rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: Sequence[str] = (), tiles: int = 10
+    rows: DataFrame,
+    metrics: Sequence[str],
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    tiles: int = 10,
+    filtered_later: bool = True,
 ) -> DataFrame:
     """Add ``<metric>_ntile`` for each metric: its tile within the ``by`` group, ascending with nulls first.
 
     ``key`` tells the rows of a group apart and breaks ties. A long table is not shuffled: the rows with which the
-    tiles start are picked out, for all metrics at once, and every row is compared with those.
+    tiles start are picked out, for all metrics at once, and every row is compared with those. If the result is to be
+    ``filtered_later`` it is stored, or else Spark would copy that whole search into each filter on a tile.
     """
     table = snapshot(rows)
     if by and fits_task(table):
@@ -119,5 +130,5 @@ def with_tiles(
     for metric in metrics:
         position = F.struct(F.col(metric).cast(values.schema["value"].dataType).alias("value"), *key)
         tiled = _binary_search(tiled, f"{metric}_ntile", f"{metric}_starts", position, tiles)
-    # Unless the tiles are stored, Spark would copy the whole search into every later filter on them.
-    return materialize(tiled.select(*rows.columns, *(f"{metric}_ntile" for metric in metrics)))
+    tiled = tiled.select(*rows.columns, *(f"{metric}_ntile" for metric in metrics))
+    return materialize(tiled) if filtered_later else tiled

@@ -2,8 +2,8 @@
 
 Members are ordered from rare to common. Two sets that need ``a`` members in common must have ``a - s`` of them before
 their last ``s`` members, for any ``s < a``. So only those leading members are joined, only between sets of
-compatible size, and only pairs that meet often enough there are counted in full. The commonest members, which would
-pair nearly all sets with each other, come last in every set and never enter the join.
+compatible size, and only pairs that meet often enough there are counted in full. A frequent member is joined only
+where it is within the shortest exact prefix, ``s = a - 1``, and its pairs are then spread over several tasks.
 
 See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008), and Wang et al., "Can We Beat
 the Prefix Filtering?" (SIGMOD 2012).
@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainsieve.operators.joins import likely_matches, lookup_join, split_join
+from domainsieve.operators.joins import likely_matches, lookup_join, shuffle_partitions
 from domainsieve.operators.ranking import Ranking
 from domainsieve.operators.snapshots import materialize, snapshot
 
 # The share of the required overlap that is left to the tail. A smaller one joins more rows and verifies fewer pairs.
 _TAIL_SHARE = 0.8
+# A member of more sets than this would add too many rows to the join to be worth lengthening a prefix for.
+FREQUENT = 200
+_BLOCK_PAIRS = 1_000_000
 
 
 def _at_least(value_sql: str) -> str:
@@ -36,24 +39,29 @@ def _candidates(ranked: DataFrame, threshold: float, min_shared: int) -> DataFra
     def tail(overlap_sql: str) -> str:
         return f"greatest({min_shared - 1}, floor({_TAIL_SHARE}D * {overlap_sql}))"
 
-    def leading(side: str, least_share: float, band_sql: str) -> DataFrame:
-        return ranked.where(f"size - rank >= {tail(needed('size', least_share))}").selectExpr(
-            "member", f"name AS {side}", f"size AS size_{side}", f"size - rank AS rest_{side}", f"{band_sql} AS band"
-        )
+    def leading(side: str, least_share: float, band_sql: str, block_sql: str) -> DataFrame:
+        least = needed("size", least_share)
+        own_tail = f"greatest({tail(least)}, least(coalesce(frequent_members, 0), {least} - 1)) AS tail_{side}"
+        named = f"name AS {side}", f"size AS size_{side}", f"size - rank AS rest_{side}", own_tail
+        joined = ranked.selectExpr("member", "frequency", *named).where(f"rest_{side} >= tail_{side}")
+        return joined.selectExpr("*", f"{band_sql} AS band").selectExpr("* EXCEPT (frequency)", f"{block_sql} AS block")
 
     share_of_both = threshold / (1 + threshold)
-    smallest_partner = f"greatest(1, {_at_least(f'{threshold}D * size')})"
-    smaller = leading("x", 2 * share_of_both, "floor(log2(size))")
-    larger = leading("y", threshold, f"explode(sequence(floor(log2({smallest_partner})), floor(log2(size))))")
+    smallest_partner = f"greatest(1, {_at_least(f'{threshold}D * size_y')})"
+    bands = f"explode(sequence(floor(log2({smallest_partner})), floor(log2(size_y))))"
+    blocks = f"least(ceil(pow(frequency, 2) / {_BLOCK_PAIRS}), {shuffle_partitions(ranked.sparkSession)})"
+    smaller = leading("x", 2 * share_of_both, "floor(log2(size_x))", f"explode(sequence(0L, {blocks} - 1))")
+    larger = leading("y", threshold, bands, f"pmod(xxhash64(y), {blocks})")
     overlap = needed("size_x + size_y", share_of_both)
     return (
-        split_join(larger, smaller, ["member", "band"])
+        larger.join(smaller, ["member", "band", "block"])
         .where(f"(size_x < size_y OR size_x = size_y AND x < y) AND size_x >= {overlap}")
-        .where(f"least(rest_x, rest_y) >= {tail(overlap)}")
-        .groupBy("x", "y", "size_x", "size_y")
+        .selectExpr("*", f"greatest({tail(overlap)}, tail_x, tail_y) AS tail")
+        .where("least(rest_x, rest_y) >= tail")
+        .groupBy("x", "y", "size_x", "size_y", "tail")
         .agg(F.expr("count(*) AS met"))
-        .where(f"met >= {overlap} - {tail(overlap)}")
-        .drop("met")
+        .where(f"met >= {overlap} - tail")
+        .drop("met", "tail")
     )
 
 
@@ -68,7 +76,9 @@ def similar_sets(memberships: DataFrame, name: str, member: str, threshold: floa
     frequencies = snapshot(stored.rows.groupBy("member").agg(F.expr("count(*) AS frequency")))
     rows = materialize(lookup_join(stored.rows, frequencies, ["member"]))
     ranked = materialize(Ranking(rows, ["name"], ["frequency", "member"], stored.count).all_rows())
-    candidates = snapshot(_candidates(ranked.withColumnRenamed("group_rows", "size"), float(threshold), min_shared))
+    frequent = rows.where(F.col("frequency") > FREQUENT).groupBy("name").agg(F.expr("count(*) AS frequent_members"))
+    sized = lookup_join(ranked.withColumnRenamed("group_rows", "size"), snapshot(frequent), ["name"], "left")
+    candidates = snapshot(_candidates(sized, float(threshold), min_shared))
 
     members_of_x = lookup_join(rows.withColumnRenamed("name", "x"), candidates, ["x"])
     members_of_y = likely_matches(rows.withColumnRenamed("name", "y"), candidates.rows, ["y"])

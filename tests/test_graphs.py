@@ -16,7 +16,8 @@ from domainsieve.operators.bipartite import BipartiteGraph
 from domainsieve.operators.coverage import SHORTLIST, greedy_cover
 from domainsieve.operators.joins import BROADCAST_SETTING
 from domainsieve.operators.similarity import similar_sets
-from tests.helpers import assert_rows, final_plan, frame, session_settings, sql_rows
+from domainsieve.session import session_settings
+from tests.helpers import assert_rows, final_plan, frame, sql_rows
 
 EDGES = "SELECT DISTINCT id, domainname FROM domain_visits WHERE id IS NOT NULL AND domainname IS NOT NULL"
 
@@ -71,7 +72,9 @@ def test_site_families(spark, tables):
 
 
 @pytest.mark.parametrize(("threshold", "min_shared"), [(0.5, 5), (0.2, 1), (0.7, 3), (1.0, 2)])
-def test_no_similar_pair_is_missed(spark, threshold, min_shared):
+def test_no_similar_pair_is_missed(spark, monkeypatch, threshold, min_shared):
+    monkeypatch.setattr("domainsieve.operators.similarity.FREQUENT", 16)
+    monkeypatch.setattr("domainsieve.operators.similarity._BLOCK_PAIRS", 100)
     draw = random.Random(7)
     sets = {}
     for family in range(40):
@@ -96,6 +99,11 @@ def test_a_member_of_every_set_does_not_pair_them_all(spark):
     assert similar_sets(rows, "s", "m", 0.5, 5).isEmpty()
 
 
+def test_five_gateways_on_every_domain_do_not_pair_them_all(spark):
+    rows = spark.range(100_000).selectExpr("id AS s", "explode(sequence(id * 3, id * 3 + 2) || sequence(-5, -1)) AS m")
+    assert similar_sets(rows, "s", "m", 0.5, 5).isEmpty()
+
+
 def test_greedy_cover_looks_beyond_its_shortlist(spark, both_routes):
     draw = random.Random(9)
     clones = [("clones", f"c{n}", member) for n in range(2 * SHORTLIST) for member in range(50)]
