@@ -8,9 +8,9 @@ from pyspark.sql.types import BinaryType
 
 from domainsieve.functions.months import month_index
 from domainsieve.functions.nulls import present
-from domainsieve.jobs.discovery import discover
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.discovery import visits_of
 from domainsieve.operators.snapshots import materialize
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import TEXT, schema
 from domainsieve.sources.scratch import scratch_folder
 from domainsieve.sources.tables import MonthTable
@@ -130,24 +130,24 @@ class ReachSketches:
         )
 
 
-def scored_universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_universe_coverage(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Show how much of each segment's audience the advertiser has scored and has reached."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return audience_coverage(discover(inputs), inputs["campaign_facts"], inputs["scored_universe"])
+    source = Source.of(spark, data_dir)
+    return audience_coverage(visits_of(source), source.inputs["campaign_facts"], source.inputs["scored_universe"])
 
 
-def segment_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_audience_overlap(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Measure how many subscribers each two segments share."""
-    return audience_overlap(discover(Inputs.from_folder(spark, data_dir)))
+    return audience_overlap(visits_of(Source.of(spark, data_dir)))
 
 
-def segment_audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_audience_retention(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Track how each segment's audience is kept, gained and lost from month to month."""
-    return audience_retention(discover(Inputs.from_folder(spark, data_dir)))
+    return audience_retention(visits_of(Source.of(spark, data_dir)))
 
 
-def segment_reach_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_reach_sketches(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Store a sketch per month and segment, and estimate the reach of every range of months from these alone."""
     sketches = ReachSketches(spark, scratch_folder(spark, "reach-sketches"))
-    sketches.update(discover(Inputs.from_folder(spark, data_dir)))
+    sketches.update(visits_of(Source.of(spark, data_dir)))
     return sketches.reach_over_ranges()

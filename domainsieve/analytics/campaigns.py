@@ -9,13 +9,13 @@ from domainsieve.analytics.audiences import audiences, best_scores
 from domainsieve.config import DEFAULTS, CampaignPolicy
 from domainsieve.functions.funnel import LEAD_RATE_BASE, MEASURES, funnel_rates, lead_rate, sums, wilson_lower_bound
 from domainsieve.functions.nulls import present
-from domainsieve.jobs.backtest import backtest_from_raw
+from domainsieve.jobs.backtest import backtest_of
 from domainsieve.jobs.campaigns import counted_campaigns, product_group, subscriber_funnels
-from domainsieve.jobs.discovery import discover
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.discovery import visits_of
 from domainsieve.operators.joins import split_join
 from domainsieve.operators.ranking import Ranking, tile_of_rank, with_tiles
 from domainsieve.operators.snapshots import materialize, snapshot
-from domainsieve.sources.inputs import Inputs
 
 
 def product_group_totals(facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campaigns) -> DataFrame:
@@ -68,13 +68,13 @@ def lift_by_score(universe: DataFrame, totals: DataFrame, tiles: int = 10) -> Da
     return per_tile.withColumns({"lead10k": lead_rate(), "lift": F.try_divide(lead_rate(), overall)})
 
 
-def segment_lift(visits: DataFrame, funnels: DataFrame) -> DataFrame:
+def segment_lift(visits: DataFrame, facts: DataFrame, policy: CampaignPolicy = DEFAULTS.campaigns) -> DataFrame:
     """Each segment's funnel with every subscriber counted once, and its lead rate relative to all subscribers'."""
-    everyone = funnels.groupBy("month").agg(*sums("sent", "filledform"))
+    everyone = counted_campaigns(facts, policy).groupBy("month").agg(*sums("sent", "filledform"))
     baseline = everyone.select("month", funnel_rates()["lead10k"].alias("baseline"))
     return (
         audiences(visits)
-        .join(funnels, ["id", "month"], "left")
+        .join(subscriber_funnels(facts, policy), ["id", "month"], "left")
         .groupBy("month", "segment")
         .agg(F.expr("count(*) AS subscribers"), *sums(*MEASURES))
         .withColumns(funnel_rates())
@@ -140,46 +140,51 @@ def confident_shortlist(backtest: DataFrame, per_segment: int = 20, z: float = 1
     )
 
 
-def campaign_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_product_groups(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Total the campaign results per month and product group."""
-    return product_group_totals(Inputs.from_folder(spark, data_dir)["campaign_facts"])
+    source = Source.of(spark, data_dir)
+    return product_group_totals(source.inputs["campaign_facts"], source.settings.campaigns)
 
 
-def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The control totals to read before a back-test: discovered visits, campaign volume and scored subscribers."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return input_summary(discover(inputs), inputs["campaign_facts"], inputs["scored_universe"])
+    source = Source.of(spark, data_dir)
+    return input_summary(visits_of(source), source.inputs["campaign_facts"], source.inputs["scored_universe"])
 
 
-def subscriber_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_deciles(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Exact deciles of ads, clicks and leads over all subscribers."""
-    return with_tiles(subscriber_totals(Inputs.from_folder(spark, data_dir)["campaign_facts"]), MEASURES, ["id"])
+    source = Source.of(spark, data_dir)
+    totals = subscriber_totals(source.inputs["campaign_facts"], source.settings.campaigns)
+    return with_tiles(totals, MEASURES, ["id"], filtered_later=False)
 
 
-def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_decile_lift(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Back-test the advertiser's own subscriber scores, as the yardstick for targeting by domain."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return lift_by_score(inputs["scored_universe"], subscriber_totals(inputs["campaign_facts"]))
+    source = Source.of(spark, data_dir)
+    totals = subscriber_totals(source.inputs["campaign_facts"], source.settings.campaigns)
+    return lift_by_score(source.inputs["scored_universe"], totals)
 
 
-def segment_funnel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_funnel_lift(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Back-test whole segments and compare their lead rate with that of all subscribers."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return segment_lift(discover(inputs), subscriber_funnels(inputs["campaign_facts"]))
+    source = Source.of(spark, data_dir)
+    return segment_lift(visits_of(source), source.inputs["campaign_facts"], source.settings.campaigns)
 
 
-def funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_cube(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Break each segment's campaign results down by product and campaign type, to see what to offer whom."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return segment_cube(discover(inputs), inputs["campaign_facts"])
+    source = Source.of(spark, data_dir)
+    return segment_cube(visits_of(source), source.inputs["campaign_facts"])
 
 
-def lead_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_attribution(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Split each subscriber's leads evenly over the domains visited, so that no lead is counted twice."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return attribute_leads(discover(inputs), subscriber_funnels(inputs["campaign_facts"]))
+    source = Source.of(spark, data_dir)
+    funnels = subscriber_funnels(source.inputs["campaign_facts"], source.settings.campaigns)
+    return attribute_leads(visits_of(source), funnels)
 
 
-def top_domains_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_domains_by_confidence(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Shortlist each segment's twenty best domains in a way that small samples cannot win by luck."""
-    return confident_shortlist(backtest_from_raw(Inputs.from_folder(spark, data_dir)))
+    return confident_shortlist(backtest_of(Source.of(spark, data_dir)))

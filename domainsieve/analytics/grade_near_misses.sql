@@ -16,6 +16,7 @@ WITH raised AS (
                    ELSE '3.low' END AS next_group
     FROM raised
 )
-SELECT month, domainname, session_hit_cnt, segment, risk_group, next_group, metric, next_tile, value, p.min AS needed
+SELECT month, domainname, session_hit_cnt, segment, risk_group, next_group, metric, next_tile, value, p.min AS needed,
+       value IS NOT DISTINCT FROM p.min AS is_tied
 FROM regraded JOIN report_decile_profiles p USING (month, metric)
 WHERE p.ntile_num = next_tile AND next_group < risk_group

@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from domainsieve.config import DEFAULTS, HIGH, LOW, MID, GradingPolicy, Settings
 from domainsieve.functions.funnel import MEASURES, funnel_rates
 from domainsieve.functions.nulls import present
-from domainsieve.jobs.backtest import DOMAIN, backtest_from_raw, first_segment_with_leads, visitor_results
+from domainsieve.jobs.backtest import DOMAIN, backtest_of, first_segment_with_leads, visitor_results
 from domainsieve.jobs.campaigns import subscriber_funnels
-from domainsieve.jobs.discovery import discover
-from domainsieve.jobs.grading import METRICS, ROW_KEY, best_grades, grade, graded_from_raw, risk_group
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.discovery import visits_of
+from domainsieve.jobs.grading import METRICS, ROW_KEY, best_grades, graded_of, risk_group
 from domainsieve.jobs.report import tile_profiles
-from domainsieve.jobs.sizing import size_traffic, with_traffic, within
+from domainsieve.jobs.sizing import with_traffic, within
 from domainsieve.operators.joins import lookup_join
 from domainsieve.operators.ranking import with_tiles
 from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.operators.statistics import melt
 from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import Inputs
-
-# A subscriber's part in the resamples is drawn from one 64-bit hash, and sample 0 is the data as it is.
-MAX_RESAMPLES = 63
 
 
 def attrition(visits: DataFrame, backtest: DataFrame, graded: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def attrition(visits: DataFrame, backtest: DataFrame, graded: DataFrame) -> Data
 def near_misses(graded: DataFrame, policy: GradingPolicy = DEFAULTS.grading) -> DataFrame:
     """Each row of the stored table ``graded`` with each metric in which one more tile would earn a better grade.
 
-    ``needed`` is the lowest value in that next tile.
+    ``needed`` is the lowest value in that next tile. A row that ``is_tied`` has that value and lost on its name alone.
     """
     row = ["month", *ROW_KEY, "segment", "risk_group"]
     tiles = {metric: f"{metric}_ntile" for metric in METRICS}
@@ -62,12 +59,13 @@ def near_misses(graded: DataFrame, policy: GradingPolicy = DEFAULTS.grading) ->
     )
     lowest = tile_profiles(graded).selectExpr("month", "metric", "ntile_num AS next_tile", "min AS needed")
     found = lookup_join(raised, snapshot(lowest), ["month", "metric", "next_tile"])
-    return found.select(*row, "next_group", "metric", "next_tile", "value", "needed")
+    is_tied = F.expr("value <=> needed AS is_tied")
+    return found.select(*row, "next_group", "metric", "next_tile", "value", "needed", is_tied)
 
 
 def sample_weight(sample: int, seed: int = 0) -> Column:
     """How often the subscriber ``id`` counts: once in sample 0, and in any other twice or not at all."""
-    return F.expr(f"2 * getbit(xxhash64({seed:d}, id), {sample:d})") if sample else F.lit(1)
+    return F.expr(f"2 * getbit(xxhash64({seed:d}, {sample // 64:d}, id), {sample % 64:d})") if sample else F.lit(1)
 
 
 def resampled_grades(
@@ -78,8 +76,8 @@ def resampled_grades(
     This is the double-or-nothing bootstrap (Owen and Eckles, Annals of Applied Statistics 2012). The weights follow
     from the id alone, so all samples are summed side by side after a single join of visits and campaigns.
     """
-    if not 0 < resamples <= MAX_RESAMPLES:
-        raise ValueError(f"resamples must be from 1 to {MAX_RESAMPLES}, not {resamples}")
+    if resamples < 1:
+        raise ValueError(f"resamples must be positive, not {resamples}")
 
     def funnel(sample: int) -> Column:
         weight = sample_weight(sample, seed)
@@ -118,21 +116,23 @@ def stability(resampled: DataFrame, resamples: int) -> DataFrame:
     )
 
 
-def domain_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_attrition(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Count each segment's domains after every job, to see where a segment loses them."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    visits = materialize(discover(inputs))
-    tested = materialize(backtest_from_raw(inputs, visits))
-    return attrition(visits, tested, grade(size_traffic(tested, inputs["domain_hits"])))
+    source = Source.of(spark, data_dir)
+    visits = visits_of(source, reused=True)
+    tested = materialize(backtest_of(source, visits))
+    return attrition(visits, tested, graded_of(source, tested))
 
 
-def grade_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_near_misses(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """List the domains that one more decile in a single metric would lift into a better grade."""
-    return near_misses(materialize(graded_from_raw(Inputs.from_folder(spark, data_dir))))
+    source = Source.of(spark, data_dir)
+    return near_misses(materialize(graded_of(source)), source.settings.grading)
 
 
-def grade_stability(spark: SparkSession, data_dir: str, resamples: int = 10) -> DataFrame:
+def grade_stability(spark: SparkSession, data_dir: str | Source, resamples: int = 10) -> DataFrame:
     """Grade again on resampled subscribers, to tell sound grades from those that hang on a lucky lead or two."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    resampled = resampled_grades(discover(inputs), inputs["campaign_facts"], inputs["domain_hits"], resamples)
+    source = Source.of(spark, data_dir)
+    tables = visits_of(source), source.inputs["campaign_facts"], source.earlier_hits()
+    resampled = resampled_grades(*tables, resamples, settings=source.settings)
     return stability(resampled, resamples)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from domainsieve.functions.funnel import MEASURES, lead_rate, sums
 from domainsieve.functions.names import site_name, words
 from domainsieve.functions.nulls import present
-from domainsieve.jobs.backtest import backtest_from_raw
+from domainsieve.jobs.backtest import backtest_of
 from domainsieve.jobs.campaigns import subscriber_funnels
-from domainsieve.jobs.discovery import VISIT, discover
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.discovery import VISIT, visits_of
 from domainsieve.jobs.matching import HOSTNAME, KEYWORD, METHODS, RULE, WEBSITE, RuleMatcher, effective_method
 from domainsieve.operators.joins import lookup_join, split_join
 from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import Inputs
 
 
 def yield_by_rule(rules: DataFrame, matches: DataFrame) -> DataFrame:
@@ -134,38 +134,39 @@ def missed_spellings(rules: DataFrame, domain_visits: DataFrame, host_visits: Da
     )
 
 
-def rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_yield(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Measure what each rule finds and what it alone contributes, to prune dead and redundant rules."""
-    matcher = RuleMatcher(Inputs.from_folder(spark, data_dir))
+    matcher = RuleMatcher(Source.of(spark, data_dir).inputs)
     return yield_by_rule(matcher.rules, matcher.all_matches())
 
 
-def method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_overlap(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Show how far the four discovery methods find the same visits."""
-    return overlap_of_methods(RuleMatcher(Inputs.from_folder(spark, data_dir)).all_matches())
+    return overlap_of_methods(RuleMatcher(Source.of(spark, data_dir).inputs).all_matches())
 
 
-def segment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_conflicts(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """List the domains that several segments claim."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    visits = materialize(discover(inputs))
-    return contested_domains(visits, backtest_from_raw(inputs, visits))
+    source = Source.of(spark, data_dir)
+    visits = visits_of(source, reused=True)
+    return contested_domains(visits, backtest_of(source, visits))
 
 
-def unlabelled_domain_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlabelled_domain_candidates(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Back-test every visited domain that no rule covers, to find candidates for new rules."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    matches = RuleMatcher(inputs).all_matches()
-    return uncovered_domains(inputs["domain_visits"], matches, subscriber_funnels(inputs["campaign_facts"]))
+    source = Source.of(spark, data_dir)
+    matches = RuleMatcher(source.inputs).all_matches()
+    funnels = subscriber_funnels(source.inputs["campaign_facts"], source.settings.campaigns)
+    return uncovered_domains(source.inputs["domain_visits"], matches, funnels)
 
 
-def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_suggestions(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Suggest keyword rules from the names of the domains that label rules find."""
-    matcher = RuleMatcher(Inputs.from_folder(spark, data_dir))
+    matcher = RuleMatcher(Source.of(spark, data_dir).inputs)
     return suggest_keywords(matcher.by_label(), matcher.rules_of(KEYWORD))
 
 
-def missed_rule_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_rule_spellings(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Show the visits that exact rules lose to other spellings: capitals, padding, a port, a final dot or a www."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Source.of(spark, data_dir).inputs
     return missed_spellings(inputs["segment_rules"], inputs["domain_visits"], inputs["host_visits"])

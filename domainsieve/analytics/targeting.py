@@ -12,15 +12,16 @@ from domainsieve.config import HIGH, MID
 from domainsieve.functions.names import folder_name
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.backtest import DOMAIN
+from domainsieve.jobs.context import Source
 from domainsieve.jobs.grading import best_grades, visits_and_grades
 from domainsieve.operators.coverage import greedy_cover
 from domainsieve.operators.joins import lookup_join
-from domainsieve.operators.snapshots import materialize, snapshot, snapshot_months
+from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.csv_files import CSV_OPTIONS, read_csv
 from domainsieve.sources.frames import conform, union_all
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BIGINT, DOUBLE, TEXT, schema
 from domainsieve.sources.scratch import scratch_folder
+from domainsieve.sources.tables import MonthTable
 
 TARGETED_GRADES = (HIGH, MID)
 AUDIENCE = schema(month=TEXT, segment=TEXT, id=TEXT, risk_group=TEXT, domains=BIGINT, score=DOUBLE)
@@ -48,12 +49,13 @@ def target_audience(visits: DataFrame, domains: DataFrame, universe: DataFrame)
 def export_audience(audience: DataFrame, folder: str) -> DataFrame:
     """Write CSV files into one folder per month and segment, and return them read back.
 
-    Each month is replaced as a whole, so a segment that has dropped out of it leaves no stale list behind.
+    Each month is replaced as a whole, so a segment that has dropped out of it leaves no stale list behind. The
+    audience is staged by month first, so that each month's export reads only its own rows.
     """
-    stored, months = snapshot_months(audience.withColumn("export_segment", folder_name("segment")))
-    folders = {month: f"{folder}/export_month={int(month):06d}" for month in months}
+    staged = MonthTable(audience.sparkSession, scratch_folder(audience.sparkSession, "audience"), AUDIENCE)
+    folders = {month: f"{folder}/export_month={int(month):06d}" for month in staged.write(audience)}
     for month, path in folders.items():
-        stored.rows.where(F.col("month") == month).write.save(
+        staged.read([month]).withColumn("export_segment", folder_name("segment")).write.save(
             path, "csv", "overwrite", ["export_segment"], partitionOverwriteMode="static", **CSV_OPTIONS
         )
     return read_csv(audience.sparkSession, list(folders.values()), AUDIENCE)
@@ -86,20 +88,20 @@ def reach_plan(visits: DataFrame, domains: DataFrame, picks: int = 10) -> DataFr
     return plan.withColumnRenamed("size", "audience")
 
 
-def target_audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_audience_export(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Export the subscribers to target per month and segment, and return the export."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    visits, graded = visits_and_grades(inputs)
-    audience = target_audience(visits, targeted_domains(graded), inputs["scored_universe"])
+    source = Source.of(spark, data_dir)
+    visits, graded = visits_and_grades(source)
+    audience = target_audience(visits, targeted_domains(graded), source.inputs["scored_universe"])
     return export_audience(audience, scratch_folder(spark, "target-audience"))
 
 
-def decile_reach_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_reach_curve(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Show how reach grows as domains are added decile by decile, best lead rate first."""
-    return reach_by_tile(*visits_and_grades(Inputs.from_folder(spark, data_dir)))
+    return reach_by_tile(*visits_and_grades(Source.of(spark, data_dir)))
 
 
-def greedy_reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_reach_plan(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Plan a short buy list of well-graded domains with the widest joint reach."""
-    visits, graded = visits_and_grades(Inputs.from_folder(spark, data_dir))
+    visits, graded = visits_and_grades(Source.of(spark, data_dir))
     return reach_plan(visits, targeted_domains(graded))

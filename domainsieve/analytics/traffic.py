@@ -11,9 +11,9 @@ from domainsieve.config import DEFAULTS, TrafficBounds
 from domainsieve.functions.months import time_bucket
 from domainsieve.functions.names import suffixes, tidy_name
 from domainsieve.functions.nulls import present
+from domainsieve.jobs.context import Source
 from domainsieve.operators.joins import lookup_join, split_join
 from domainsieve.operators.snapshots import snapshot
-from domainsieve.sources.inputs import Inputs
 
 _HOUR = 3600
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
@@ -97,17 +97,18 @@ def heavy_domains(domain_visits: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
-def host_to_domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_to_domain_rollup(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Assign server host names to their catalogued domains by longest suffix, and total the traffic per domain."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return traffic_by_domain(inputs["host_visits"], inputs["domain_catalog"])
+    source = Source.of(spark, data_dir)
+    return traffic_by_domain(source.inputs["host_visits"], source.inputs["domain_catalog"])
 
 
-def domain_peak_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_peak_traffic(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Find each domain's busiest hour."""
-    return peak_hours(Inputs.from_folder(spark, data_dir)["domain_visits"])
+    source = Source.of(spark, data_dir)
+    return peak_hours(source.inputs["domain_visits"], source.settings.traffic)
 
 
-def heavy_domains_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_domains_approx(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Spot the few domains that dominate each month's visits and are too general for targeting."""
-    return heavy_domains(Inputs.from_folder(spark, data_dir)["domain_visits"])
+    return heavy_domains(Source.of(spark, data_dir).inputs["domain_visits"])

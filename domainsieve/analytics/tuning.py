@@ -12,21 +12,22 @@ from pyspark.sql.types import StructType
 
 from domainsieve.analytics.targeting import visitors_of
 from domainsieve.config import DEFAULTS, HIGH_RULE, CampaignPolicy, GradeRule, TrafficBounds
-from domainsieve.functions.bits import bit_mask
+from domainsieve.functions.bits import MASK_BITS, bit_mask
 from domainsieve.functions.funnel import MEASURES, funnel_rates, sums
-from domainsieve.functions.months import shifted_month
-from domainsieve.jobs.backtest import DOMAIN, backtest_from_raw
+from domainsieve.functions.months import shift_month, shifted_month
+from domainsieve.jobs.backtest import DOMAIN, backtest_of
 from domainsieve.jobs.campaigns import subscriber_funnels
-from domainsieve.jobs.discovery import discover
-from domainsieve.jobs.grading import best_grades, graded_from_raw, meets, visits_and_grades
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.discovery import visits_of
+from domainsieve.jobs.grading import best_grades, graded_of, meets, visits_and_grades
 from domainsieve.jobs.sizing import with_traffic, within
-from domainsieve.operators.joins import split_join
 from domainsieve.operators.snapshots import materialize
 from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import Inputs
+from domainsieve.sources.inputs import months_in
 from domainsieve.sources.schemas import BIGINT, INT, schema
 
 UNGRADED = "none"
+MASKED = ("month", "word", "mask")
 
 
 def grade_transitions(graded: DataFrame) -> DataFrame:
@@ -53,8 +54,7 @@ def _next_month_funnels(facts: DataFrame, policy: CampaignPolicy) -> DataFrame:
 
 def _with_known_outcome(graded: DataFrame, facts: DataFrame) -> DataFrame:
     """The graded rows of the months whose next month has campaign results."""
-    followed = facts.select("month").distinct().withColumn("month", shifted_month(-1))
-    return split_join(graded, followed, ["month"], "left_semi")
+    return graded.where(F.col("month").isin(*(shift_month(month, -1) for month in months_in(facts))))
 
 
 def holdout_funnels(
@@ -77,7 +77,7 @@ class Sweep:
 
     ``settings`` maps the values of each setting to the condition under which it selects a row. Each domain gets a
     bit mask of the settings that select it and each subscriber the union of their domains' masks. Only the totals
-    per distinct mask are then expanded to one row per setting.
+    per distinct mask are then expanded to one row per setting. Each further 63 settings take another ``word``.
     """
 
     def __init__(self, parameters: StructType, settings: Mapping[tuple, Column]):
@@ -85,25 +85,28 @@ class Sweep:
         self._settings = settings
 
     def domains(self, rows: DataFrame) -> DataFrame:
-        masked = rows.withColumn("mask", bit_mask(self._settings.values()))
-        return materialize(masked.groupBy(*DOMAIN).agg(F.expr("bit_or(mask) AS mask")))
+        conditions = list(self._settings.values())
+        masks = (bit_mask(conditions[at : at + MASK_BITS]) for at in range(0, len(conditions), MASK_BITS))
+        masked = rows.select(*DOMAIN, F.posexplode(F.array(*masks)).alias("word", "mask"))
+        return materialize(masked.groupBy(*DOMAIN, "word").agg(F.expr("bit_or(mask) AS mask")))
 
     @staticmethod
     def subscribers(domains: DataFrame, visits: DataFrame) -> DataFrame:
         visitors = visitors_of(domains.where("mask != 0"), visits)
-        return visitors.groupBy("id", "month").agg(F.expr("bit_or(mask) AS mask"))
+        return visitors.groupBy("id", "month", "word").agg(F.expr("bit_or(mask) AS mask"))
 
     def totals(self, *masked: DataFrame) -> DataFrame:
         """Per month and setting, the sum of every other column over the rows whose mask has the setting."""
         rows = union_all(masked)
-        figures = [column for column in rows.columns if column not in ("month", "mask")]
+        figures = [column for column in rows.columns if column not in MASKED]
+        is_set = f"if(word = bit div {MASK_BITS}, getbit(mask, bit % {MASK_BITS}), 0)"
         grid = ", ".join(f"struct({', '.join(map(str, values))})" for values in self._settings)
         return (
-            rows.groupBy("month", "mask")
+            rows.groupBy(*MASKED)
             .agg(*sums(*figures))
             .selectExpr("*", f"posexplode(CAST(array({grid}) AS array<{self._parameters.simpleString()}>)) AS (bit, s)")
             .groupBy("month", *(F.expr(f"s.{name} AS {name}") for name in self._parameters.names))
-            .agg(*(F.expr(f"coalesce(sum({name} * getbit(mask, bit)), 0) AS {name}") for name in figures))
+            .agg(*(F.expr(f"coalesce(sum({name} * {is_set}), 0) AS {name}") for name in figures))
         )
 
 
@@ -127,8 +130,8 @@ def sweep_traffic_bounds(
     backtest = materialize(backtest.selectExpr(*DOMAIN, "lead10k_all_prod", "cvr_all_prod"))
     domains = sweep.domains(with_traffic(backtest, hits, bounds))
     return sweep.totals(
-        domains.selectExpr("month", "mask", "1L AS domains"),
-        sweep.subscribers(domains, visits).selectExpr("month", "mask", "1L AS subscribers"),
+        domains.selectExpr(*MASKED, "1L AS domains"),
+        sweep.subscribers(domains, visits).selectExpr(*MASKED, "1L AS subscribers"),
         backtest.selectExpr("month", "0L AS mask"),
     )
 
@@ -149,30 +152,32 @@ def sweep_grade_thresholds(
     domains = sweep.domains(_with_known_outcome(graded, facts))
     reached = sweep.subscribers(domains, visits).join(_next_month_funnels(facts, policy), ["id", "month"], "left")
     return sweep.totals(
-        domains.selectExpr("month", "mask", "1L AS domains"),
-        reached.selectExpr("month", "mask", "1L AS subscribers", "sent AS next_sent", "filledform AS next_filledform"),
+        domains.selectExpr(*MASKED, "1L AS domains"),
+        reached.selectExpr(*MASKED, "1L AS subscribers", "sent AS next_sent", "filledform AS next_filledform"),
     )
 
 
-def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_migration(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Count how domains move between grades from one month to the next."""
-    return grade_transitions(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return grade_transitions(graded_of(Source.of(spark, data_dir)))
 
 
-def grade_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_holdout_validation(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Test the grades out of time, on the campaigns of the following month."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return holdout_funnels(*visits_and_grades(inputs), inputs["campaign_facts"])
+    source = Source.of(spark, data_dir)
+    return holdout_funnels(*visits_and_grades(source), source.later_facts(), source.settings.campaigns)
 
 
-def traffic_bounds_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_bounds_sweep(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Show what survives traffic sizing under looser and tighter bounds."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    visits = materialize(discover(inputs))
-    return sweep_traffic_bounds(visits, backtest_from_raw(inputs, visits), inputs["domain_hits"])
+    source = Source.of(spark, data_dir)
+    visits = visits_of(source, reused=True)
+    tested = backtest_of(source, visits)
+    return sweep_traffic_bounds(visits, tested, source.earlier_hits(), bounds=source.settings.traffic)
 
 
-def grading_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def grading_threshold_sweep(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Try other decile thresholds for the high grade."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return sweep_grade_thresholds(*visits_and_grades(inputs), inputs["campaign_facts"])
+    source = Source.of(spark, data_dir)
+    best_rule, policy = source.settings.grading.rules[0], source.settings.campaigns
+    return sweep_grade_thresholds(*visits_and_grades(source), source.later_facts(), rule=best_rule, policy=policy)

@@ -11,10 +11,9 @@ from domainsieve.config import DEFAULTS, CampaignPolicy
 from domainsieve.functions.funnel import funnel_rates, sums
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import SCOPED_MEASURES, SCOPES, scoped_subscriber_funnels
-from domainsieve.jobs.context import JobContext, JobResult, domain_totals, report_totals, totals
-from domainsieve.jobs.discovery import discover
+from domainsieve.jobs.context import JobContext, JobResult, Source, domain_totals, report_totals, totals
+from domainsieve.jobs.discovery import discover, visits_of
 from domainsieve.operators.joins import split_join
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BACKTEST
 
 DOMAIN = ("month", "domainname", "segment")
@@ -43,9 +42,12 @@ def backtest(visits: DataFrame, facts: DataFrame, policy: CampaignPolicy = DEFAU
     return funnels.withColumns(rates).selectExpr(*BACKTEST.names)
 
 
-def backtest_from_raw(inputs: Inputs, visits: DataFrame | None = None) -> DataFrame:
-    """Jobs 1 and 2 with default settings and nothing saved. Pass ``visits`` if they are already discovered."""
-    return backtest(discover(inputs) if visits is None else visits, inputs["campaign_facts"])
+def backtest_of(source: Source, visits: DataFrame | None = None) -> DataFrame:
+    """The result of job 2, saved or computed. Pass ``visits`` if they are already discovered."""
+    if source.saved:
+        return source.saved.backtest.read(source.months)
+    visits = visits_of(source) if visits is None else visits
+    return backtest(visits, source.inputs["campaign_facts"], source.settings.campaigns)
 
 
 def _job_inputs(job: JobContext) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +74,7 @@ def run_backtest(job: JobContext) -> JobResult:
     return JobResult(saved, reported)
 
 
-def domain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_backtest(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Save the discovered visits of all months, run the back-test on them and return its saved table."""
     job = JobContext.trial(spark, data_dir)
     job.outputs.visits.write(discover(job.inputs))

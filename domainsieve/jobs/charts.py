@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from domainsieve.jobs.context import JobContext
-from domainsieve.jobs.grading import ROW_KEY, graded_from_raw
+from domainsieve.jobs.context import JobContext, Source
+from domainsieve.jobs.grading import ROW_KEY, graded_of
 from domainsieve.operators.snapshots import materialize
 from domainsieve.operators.statistics import melt, summarize
-from domainsieve.sources.inputs import Inputs
 
 PLOTTED_RATES = ("ctr_all_prod", "cvr_all_prod", "lead10k_all_prod")
 _POINT = ("month", *ROW_KEY, "segment", "risk_group")
@@ -58,21 +57,21 @@ def save_charts(job: JobContext) -> None:
     job.outputs.level_counts.write(level_counts(graded))
 
 
-def report_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_box_stats(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The box plots of the three rates and the traffic, per grade."""
-    return box_stats(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return box_stats(graded_of(Source.of(spark, data_dir)))
 
 
-def report_swarm_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_swarm_points(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Every graded domain's three rates, by segment and grade."""
-    return swarm_points(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return swarm_points(graded_of(Source.of(spark, data_dir)))
 
 
-def report_swarm_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_swarm_sample(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """A repeatable stratified sample of the graded domains that is small enough to plot."""
-    return swarm_sample(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return swarm_sample(graded_of(Source.of(spark, data_dir)))
 
 
-def report_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_level_counts(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The number of graded rows per grade and per segment."""
-    return level_counts(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return level_counts(graded_of(Source.of(spark, data_dir)))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.config import DEFAULTS, Settings
+from domainsieve.functions.months import shift_month
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.outputs import Outputs
@@ -18,6 +21,40 @@ from domainsieve.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Source:
+    """What a query works on: the raw tables, the months that it is about, and the settings.
+
+    With ``saved``, the results of jobs 1 to 4 are read from that run instead of being computed from the raw tables.
+    """
+
+    raw: Inputs
+    saved: Outputs | None = None
+    months: Sequence[str] | None = None
+    settings: Settings = DEFAULTS
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: str | Source) -> Source:
+        """``data`` itself, or all months of the raw tables in that folder under the default settings."""
+        return data if isinstance(data, Source) else cls(Inputs.from_folder(spark, data))
+
+    @cached_property
+    def inputs(self) -> Inputs:
+        """The raw rows of the months in question."""
+        return self.raw.for_months(self.months)
+
+    def earlier_hits(self) -> DataFrame:
+        """The hit counts that size the months in question."""
+        return self._shifted(-1)["domain_hits"]
+
+    def later_facts(self) -> DataFrame:
+        """The campaign results of the months after those in question."""
+        return self._shifted(1)["campaign_facts"]
+
+    def _shifted(self, by: int) -> Inputs:
+        return self.raw.for_months(self.months and [shift_month(month, by) for month in self.months])
+
+
 @dataclass(frozen=True)
 class JobContext:
     """Where a job reads and saves, and for which month; without ``month`` it does all months at once.
@@ -32,9 +69,11 @@ class JobContext:
     hits_lag: int = 1
 
     @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str) -> JobContext:
-        """All months of the tables in ``data_dir``, saved to a new scratch folder."""
-        return cls(Inputs.from_folder(spark, data_dir), Outputs(spark, scratch_folder(spark, "trial")))
+    def trial(cls, spark: SparkSession, data: str | Source) -> JobContext:
+        """A run over the months of ``data`` that is saved to a new scratch folder."""
+        source = Source.of(spark, data)
+        inputs = Inputs(spark, lambda name: source.earlier_hits() if name == "domain_hits" else source.inputs[name])
+        return cls(inputs, Outputs(spark, scratch_folder(spark, "trial")), settings=source.settings)
 
     @property
     def months(self) -> list[str] | None:

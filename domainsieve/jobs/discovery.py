@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainsieve.jobs.context import JobContext, JobResult, as_totals, report_totals, totals
+from domainsieve.jobs.context import JobContext, JobResult, Source, as_totals, report_totals, totals
 from domainsieve.jobs.matching import KEYWORD, RuleMatcher, effective_method
+from domainsieve.operators.snapshots import materialize
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import SEGMENT_VISITS
@@ -20,6 +21,18 @@ def discover(inputs: Inputs) -> DataFrame:
     return RuleMatcher(inputs).all_matches().selectExpr(*VISIT).distinct()
 
 
+def visits_of(source: Source, reused: bool = False) -> DataFrame:
+    """The result of job 1, saved or computed. Visits that will be ``reused`` are computed only once."""
+    if source.saved:
+        return source.saved.visits.read(source.months)
+    return materialize(discover(source.inputs)) if reused else discover(source.inputs)
+
+
+def method_matches(matcher: RuleMatcher) -> DataFrame:
+    """The distinct matches of every rule, under the method by which it was matched."""
+    return matcher.all_matches().withColumn("method", effective_method()).distinct()
+
+
 def keyword_reach(matcher: RuleMatcher, keyword_matches: DataFrame) -> DataFrame:
     """Estimated catalogued domains and visiting subscribers per month and keyword, zero where there are none."""
     evidence = union_all(
@@ -43,11 +56,10 @@ def discovery_rows(job: JobContext) -> DataFrame:
 def run_discovery(job: JobContext) -> JobResult:
     """Save each method's matches to its own folder, then combine the folders into the visits table.
 
-    Only folders written in this run are combined, so a method whose rules were withdrawn adds no stale visits.
+    The folder of a method whose rules were withdrawn is emptied for each month produced.
     """
     matcher = RuleMatcher(job.inputs.for_months(job.months))
-    by_method = matcher.all_matches().withColumn("method", effective_method()).distinct()
-    matches = job.outputs.method_matches.replace(by_method)
+    matches = job.outputs.method_matches.replace(method_matches(matcher))
     visits = job.outputs.visits.replace(matches.selectExpr(*VISIT).distinct())
     reach = keyword_reach(matcher, matches.where(F.col("method") == KEYWORD))
     reported = report_totals(
@@ -57,34 +69,34 @@ def run_discovery(job: JobContext) -> JobResult:
     return JobResult(visits, reported)
 
 
-def discover_segment_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_segment_visits(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Run discovery for all months and return the saved visits."""
     return run_discovery(JobContext.trial(spark, data_dir)).rows
 
 
-def visits_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_label(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """What each label rule finds: one row per subscriber and distinct domain list, cut to its first domain."""
-    matches = RuleMatcher(Inputs.from_folder(spark, data_dir)).by_label()
+    matches = RuleMatcher(Source.of(spark, data_dir).inputs).by_label()
     return matches.distinct().selectExpr("text AS rule_text", *VISIT)
 
 
-def visits_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_keyword(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """What each keyword rule finds: the visitors of catalogued domains that contain the keyword."""
-    matches = RuleMatcher(Inputs.from_folder(spark, data_dir)).by_keyword()
+    matches = RuleMatcher(Source.of(spark, data_dir).inputs).by_keyword()
     return matches.selectExpr("text AS rule_text", *VISIT).distinct()
 
 
-def visits_by_website(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_website(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The visitors of exactly the domains that the rules list."""
-    return RuleMatcher(Inputs.from_folder(spark, data_dir)).by_website().selectExpr(*VISIT).distinct()
+    return RuleMatcher(Source.of(spark, data_dir).inputs).by_website().selectExpr(*VISIT).distinct()
 
 
-def visits_by_hostname(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_hostname(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The visitors of exactly the server host names that the rules list."""
-    return RuleMatcher(Inputs.from_folder(spark, data_dir)).by_hostname().selectExpr(*VISIT).distinct()
+    return RuleMatcher(Source.of(spark, data_dir).inputs).by_hostname().selectExpr(*VISIT).distinct()
 
 
-def keyword_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_reach_approx(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Estimate how many domains and subscribers each keyword brings, without deduplicating the visits."""
-    matcher = RuleMatcher(Inputs.from_folder(spark, data_dir))
+    matcher = RuleMatcher(Source.of(spark, data_dir).inputs)
     return keyword_reach(matcher, matcher.by_keyword())

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.config import DEFAULTS, GradeRule, GradingPolicy
-from domainsieve.jobs.context import JobContext, JobResult, domain_totals, report_totals
-from domainsieve.jobs.discovery import discover
-from domainsieve.jobs.sizing import sized_from_raw
+from domainsieve.jobs.backtest import backtest_of
+from domainsieve.jobs.context import JobContext, JobResult, Source, domain_totals, report_totals
+from domainsieve.jobs.discovery import visits_of
+from domainsieve.jobs.sizing import sized_of
 from domainsieve.operators.ranking import with_tiles
-from domainsieve.operators.snapshots import materialize
 from domainsieve.operators.statistics import melt
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import GRADED
 
 METRICS = ("filledform_all_prod", "ctr_all_prod", "cvr_all_prod", "lead10k_all_prod", "tps")
@@ -55,15 +54,17 @@ def tile_cutoffs(sized: DataFrame, tiles: int = 10, rank_error: float = 0.001) -
     )
 
 
-def graded_from_raw(inputs: Inputs) -> DataFrame:
-    """Jobs 1 to 4 with default settings and nothing saved."""
-    return grade(sized_from_raw(inputs))
+def graded_of(source: Source, tested: DataFrame | None = None) -> DataFrame:
+    """The result of job 4, saved or computed. Pass the back-test as ``tested`` if it is already there."""
+    if source.saved:
+        return source.saved.graded.read(source.months)
+    return grade(sized_of(source, tested), source.settings.grading)
 
 
-def visits_and_grades(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The results of jobs 1 and 4, with the raw visits scanned once for both."""
-    visits = materialize(discover(inputs))
-    return visits, grade(sized_from_raw(inputs, visits))
+def visits_and_grades(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The results of jobs 1 and 4, with the raw visits scanned at most once for both."""
+    visits = visits_of(source, reused=True)
+    return visits, graded_of(source, backtest_of(source, visits))
 
 
 def grading_rows(job: JobContext) -> DataFrame:
@@ -78,13 +79,13 @@ def run_grading(job: JobContext) -> JobResult:
     return JobResult(saved, report_totals(domain_totals("graded domains", saved)), export)
 
 
-def domain_grading(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_grading(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Save the sized domains of all months, run grading and its export on them and return its saved table."""
     job = JobContext.trial(spark, data_dir)
-    job.outputs.sized.write(sized_from_raw(job.inputs))
+    job.outputs.sized.write(sized_of(Source.of(spark, data_dir)))
     return run_grading(job).rows
 
 
-def decile_cutoffs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_cutoffs_approx(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Estimate the decile boundaries of the grading metrics, to place a domain without ranking them all."""
-    return tile_cutoffs(sized_from_raw(Inputs.from_folder(spark, data_dir)))
+    return tile_cutoffs(sized_of(Source.of(spark, data_dir)))

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.functions.funnel import MEASURES, RATES
-from domainsieve.jobs.backtest import backtest_from_raw
+from domainsieve.jobs.backtest import backtest_of
 from domainsieve.jobs.campaigns import SCOPES
-from domainsieve.jobs.context import JobContext, JobResult, report_totals, totals
-from domainsieve.jobs.grading import METRICS, ROW_KEY, graded_from_raw
-from domainsieve.jobs.sizing import sized_from_raw
+from domainsieve.jobs.context import JobContext, JobResult, Source, report_totals, totals
+from domainsieve.jobs.grading import METRICS, ROW_KEY, graded_of
+from domainsieve.jobs.sizing import sized_of
 from domainsieve.operators.ranking import with_tiles
 from domainsieve.operators.statistics import summarize
 from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import Inputs
 
 SHORT_NAMES = dict(zip(METRICS, ("ff", "ctr", "cvr", "lead10k", "tps"), strict=True))
 DESCRIBED = ("sent_all_prod", "clicked_all_prod", *METRICS, *(f"{metric}_ntile" for metric in METRICS))
@@ -122,38 +121,40 @@ def run_report(job: JobContext) -> JobResult:
     return JobResult(saved, report_totals(totals("validation report", saved, row_count="count(*)")))
 
 
-def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_report(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Save the graded domains of all months and return the whole report on them."""
     job = JobContext.trial(spark, data_dir)
-    return ValidationReport.of(job.outputs.graded.replace(graded_from_raw(job.inputs))).combined()
+    return ValidationReport.of(job.outputs.graded.replace(graded_of(Source.of(spark, data_dir)))).combined()
 
 
-def report_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_describe(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The report's summary statistics of the graded domains."""
-    return describe(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return describe(graded_of(Source.of(spark, data_dir)))
 
 
-def report_decile_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_decile_profiles(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The report's decile profiles of the five grading metrics, sorted by tile."""
-    return tile_profiles(graded_from_raw(Inputs.from_folder(spark, data_dir))).orderBy("month", "metric", "ntile_num")
+    return tile_profiles(graded_of(Source.of(spark, data_dir))).orderBy("month", "metric", "ntile_num")
 
 
-def report_overall_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_overall_spread(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """The report's overall means and variances."""
-    return overall_spread(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return overall_spread(graded_of(Source.of(spark, data_dir)))
 
 
-def report_group_profile(spark: SparkSession, data_dir: str, group: str = "segment") -> DataFrame:
+def report_group_profile(spark: SparkSession, data_dir: str | Source, group: str = "segment") -> DataFrame:
     """Profile the graded domains by a chosen column."""
-    return group_profile(graded_from_raw(Inputs.from_folder(spark, data_dir)), group)
+    return group_profile(graded_of(Source.of(spark, data_dir)), group)
 
 
-def paid_lead_decile_profile(spark: SparkSession, data_dir: str, metric: str = "lead10k_paid_prod") -> DataFrame:
+def paid_lead_decile_profile(
+    spark: SparkSession, data_dir: str | Source, metric: str = "lead10k_paid_prod"
+) -> DataFrame:
     """Deciles of the paid-product lead rate, which shows whether domains sell more than the free offers."""
-    return metric_profile(sized_from_raw(Inputs.from_folder(spark, data_dir)), metric)
+    return metric_profile(sized_of(Source.of(spark, data_dir)), metric)
 
 
-def backtest_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_describe(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Summary statistics of every numeric back-test column, before any domain is dropped by traffic sizing."""
     columns = [name + scope for scope in SCOPES for name in (*MEASURES, *RATES)]
-    return summarize(backtest_from_raw(Inputs.from_folder(spark, data_dir)), columns, ["domainname"], ["month"])
+    return summarize(backtest_of(Source.of(spark, data_dir)), columns, ["domainname"], ["month"])

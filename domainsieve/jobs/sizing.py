@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from domainsieve.config import DEFAULTS, TrafficBounds
 from domainsieve.functions.months import shift_month, shifted_month
 from domainsieve.functions.nulls import present
-from domainsieve.jobs.backtest import backtest_from_raw
-from domainsieve.jobs.context import JobContext, JobResult, domain_totals, report_totals
-from domainsieve.operators.joins import split_join
-from domainsieve.operators.snapshots import materialize
+from domainsieve.jobs.backtest import backtest_of
+from domainsieve.jobs.context import JobContext, JobResult, Source, domain_totals, report_totals
+from domainsieve.operators.joins import lookup_join
+from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import SIZED
 
 _DOMAIN = ("month", "domainname")
 
 
 def earlier_traffic(hits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffic, lag: int = 1) -> DataFrame:
-    """The distinct hit counts and their hits per second (``tps``), booked under the month they size.
+    """The hit counts and their hits per second (``tps``), booked under the month they size. Rows may repeat.
 
     A month's counts arrive after its end, so they serve the month ``lag`` months later.
     """
-    counts = hits.where(present("domainname", "session_hit_cnt")).selectExpr(*_DOMAIN, "session_hit_cnt").distinct()
+    counts = hits.where(present("domainname", "session_hit_cnt")).selectExpr(*_DOMAIN, "session_hit_cnt")
     return counts.withColumns({"month": shifted_month(lag), "tps": F.col("session_hit_cnt") / bounds.seconds_per_month})
 
 
@@ -53,8 +52,11 @@ def reject_reason(bounds: TrafficBounds) -> Column:
 def with_traffic(
     backtest: DataFrame, hits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffic, lag: int = 1
 ) -> DataFrame:
-    """Each back-test row once per distinct hit count of its domain; restated counts are not added up."""
-    return split_join(backtest, earlier_traffic(hits, bounds, lag), _DOMAIN)
+    """Each back-test row once per distinct hit count of its domain; restated counts are not added up.
+
+    The hits of the whole network are narrowed to the back-tested domains before their repeats are dropped.
+    """
+    return lookup_join(earlier_traffic(hits, bounds, lag), snapshot(backtest), _DOMAIN).distinct()
 
 
 def size_traffic(
@@ -70,15 +72,18 @@ def rejected_domains(
     """What ``size_traffic`` drops, with the ``reason``."""
     # An outer join could not split a domain with very many counts, so matched and unmatched rows are joined apart.
     backtest = materialize(backtest.selectExpr(*_DOMAIN, "segment", "lead10k_all_prod", "cvr_all_prod"))
-    counted = earlier_traffic(hits, bounds, lag).selectExpr(*_DOMAIN).distinct()
-    pairs = union_all([with_traffic(backtest, hits, bounds, lag), backtest.join(counted, list(_DOMAIN), "left_anti")])
+    counted = materialize(with_traffic(backtest, hits, bounds, lag))
+    pairs = union_all([counted, backtest.join(counted.selectExpr(*_DOMAIN).distinct(), list(_DOMAIN), "left_anti")])
     reasons = pairs.select(*_DOMAIN, "session_hit_cnt", "segment", reject_reason(bounds).alias("reason"))
     return reasons.where(present("reason"))
 
 
-def sized_from_raw(inputs: Inputs, visits: DataFrame | None = None) -> DataFrame:
-    """Jobs 1 to 3 with default settings and nothing saved. Pass ``visits`` if they are already discovered."""
-    return size_traffic(backtest_from_raw(inputs, visits), inputs["domain_hits"])
+def sized_of(source: Source, tested: DataFrame | None = None) -> DataFrame:
+    """The result of job 3, saved or computed. Pass the back-test as ``tested`` if it is already there."""
+    if source.saved:
+        return source.saved.sized.read(source.months)
+    tested = backtest_of(source) if tested is None else tested
+    return size_traffic(tested, source.earlier_hits(), source.settings.traffic)
 
 
 def _job_inputs(job: JobContext) -> tuple[DataFrame, DataFrame]:
@@ -101,14 +106,14 @@ def run_sizing(job: JobContext) -> JobResult:
     return JobResult(saved, reported)
 
 
-def traffic_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_sizing(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Save the back-test of all months, run traffic sizing on it and return its saved table."""
     job = JobContext.trial(spark, data_dir)
-    job.outputs.backtest.write(backtest_from_raw(job.inputs))
+    job.outputs.backtest.write(backtest_of(Source.of(spark, data_dir)))
     return run_sizing(job).rows
 
 
-def traffic_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_reject_reasons(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Explain why traffic sizing dropped each back-tested domain."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return rejected_domains(backtest_from_raw(inputs), inputs["domain_hits"])
+    source = Source.of(spark, data_dir)
+    return rejected_domains(backtest_of(source), source.earlier_hits(), source.settings.traffic)

@@ -9,6 +9,7 @@ from domainsieve.functions.months import is_late, shifted_month
 from domainsieve.functions.names import is_untidy
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import subscriber_funnels
+from domainsieve.jobs.context import Source
 from domainsieve.operators.joins import likely_matches, replicated_join
 from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import conform, union_all
@@ -89,18 +90,18 @@ def gateways(visits: DataFrame, facts: DataFrame, times_mean: float = 10) -> Dat
     return found.join(subscriber_funnels(likely_matches(facts, found, key)), key, "left")
 
 
-def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_audit(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Count missing keys, untidy names, repeated rows and late rows in every monthly source."""
-    return audit_sources(Inputs.from_folder(spark, data_dir))
+    return audit_sources(Source.of(spark, data_dir).inputs)
 
 
-def catalog_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_coverage_gaps(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """List the visited domains that keyword discovery or traffic sizing would silently miss."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return coverage_gaps(inputs["domain_visits"], inputs["domain_catalog"], inputs["domain_hits"])
+    source = Source.of(spark, data_dir)
+    return coverage_gaps(source.inputs["domain_visits"], source.inputs["domain_catalog"], source.earlier_hits())
 
 
-def shared_gateway_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_gateway_ids(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Find ids that stand for many people, whose campaign results the back-test credits to every domain they touch."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return gateways(inputs["domain_visits"], inputs["campaign_facts"])
+    source = Source.of(spark, data_dir)
+    return gateways(source.inputs["domain_visits"], source.inputs["campaign_facts"])

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.functions.months import month_index, shift_month
-from domainsieve.jobs.grading import best_grades, graded_from_raw
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.grading import best_grades, graded_of
 from domainsieve.operators.snapshots import snapshot_months
 from domainsieve.sources.frames import union_all
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BOOLEAN, INT, TEXT, schema
 from domainsieve.sources.scratch import scratch_folder
-from domainsieve.sources.tables import MonthTable
+from domainsieve.sources.store import Store, StoredTable
 
 HISTORY = schema(
     domainname=TEXT, from_month=TEXT, to_month=TEXT, segment=TEXT, risk_group=TEXT, months=INT, is_current=BOOLEAN
@@ -42,7 +42,7 @@ class GradeHistory:
     """The history, stored by the month in which a period ends. A merge rewrites two months, however long it grows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MonthTable(spark, path, HISTORY, partition_by=("to_month",))
+        self.table = StoredTable(Store(spark, path), "periods", HISTORY, "to_month")
 
     def merge(self, graded: DataFrame) -> None:
         """Merge the months of ``graded``, oldest first. None may be older than the latest month already merged."""
@@ -57,8 +57,8 @@ class GradeHistory:
             latest = month
 
 
-def grade_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_history_merge(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Merge all graded months into a new history table and return it."""
     history = GradeHistory(spark, scratch_folder(spark, "grade-history"))
-    history.merge(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    history.merge(graded_of(Source.of(spark, data_dir)))
     return history.table.read()

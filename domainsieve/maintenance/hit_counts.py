@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from domainsieve.functions.months import utc_month
 from domainsieve.functions.nulls import present
-from domainsieve.sources.inputs import Inputs, months_in
+from domainsieve.jobs.context import Source
+from domainsieve.sources.inputs import months_in
 from domainsieve.sources.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, schema
 from domainsieve.sources.scratch import scratch_folder
-from domainsieve.sources.tables import MonthTable
+from domainsieve.sources.store import Store, StoredTable
 
 CURRENT_HITS = schema(month=TEXT, domainname=TEXT, session_hit_cnt=BIGINT, loaded_at=TIMESTAMP, restated=BOOLEAN)
 
@@ -26,7 +27,7 @@ class CurrentHits:
     """The latest count wins, and among equally late ones the larger. Loads can be merged in any order, and twice."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MonthTable(spark, path, CURRENT_HITS)
+        self.table = StoredTable(Store(spark, path), "counts", CURRENT_HITS)
 
     def merge(self, load: DataFrame) -> None:
         """Merge one load of hit counts, rewriting only the months that it touches."""
@@ -34,10 +35,12 @@ class CurrentHits:
         self._merge(rows, months_in(rows))
 
     def merge_history(self, hits: DataFrame) -> None:
-        """Merge a backlog of hit counts, one load per calendar month of arrival."""
-        rows, arrival = _usable(hits), utc_month("loaded_at")
-        for arrived, months in sorted(rows.groupBy(arrival).agg(F.collect_set("month")).collect()):
-            self._merge(rows.where(arrival == arrived), months)
+        """Merge a backlog of hit counts, one load per calendar month of arrival. Each load's scan is pruned."""
+        rows = _usable(hits)
+        extent = F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at")), F.collect_set("month")
+        for _, first, last, months in sorted(rows.groupBy(utc_month("loaded_at")).agg(*extent).collect()):
+            arrived = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            self._merge(rows.where(arrived & F.col("month").isin(*months)), months)
 
     def _merge(self, rows: DataFrame, months: Sequence[str]) -> None:
         merged = (
@@ -49,11 +52,11 @@ class CurrentHits:
                 F.expr("bool_or(restated) OR min(session_hit_cnt) != max(session_hit_cnt) AS restated"),
             )
         )
-        self.table.write(merged.selectExpr("*", "latest.*"))
+        self.table.rewrite(merged.selectExpr("*", "latest.*"), months)
 
 
-def domain_hits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_hits_upsert(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Merge all hit counts, load by load, into a new table and return it."""
     current = CurrentHits(spark, scratch_folder(spark, "current-hits"))
-    current.merge_history(Inputs.from_folder(spark, data_dir)["domain_hits"])
+    current.merge_history(Source.of(spark, data_dir).inputs["domain_hits"])
     return current.table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domainsieve.functions.funnel import MEASURES, sums
-from domainsieve.sources.inputs import Inputs
+from domainsieve.jobs.context import Source
 from domainsieve.sources.schemas import RAW, TEXT, schema
 from domainsieve.sources.scratch import scratch_folder
 from domainsieve.sources.tables import MonthTable
@@ -51,8 +51,8 @@ class ValidatedCampaigns:
         return stored.groupBy("month", "status").agg(F.expr("count(*) AS row_count"), *sums(*MEASURES))
 
 
-def campaign_facts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_facts_quarantine(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Validate and save the campaign facts, and total what was saved by status."""
     tables = ValidatedCampaigns(spark, scratch_folder(spark, "quarantine"))
-    tables.load(Inputs.from_folder(spark, data_dir)["campaign_facts"])
+    tables.load(Source.of(spark, data_dir).inputs["campaign_facts"])
     return tables.summary()

@@ -6,12 +6,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainsieve.jobs.grading import METRICS, ROW_KEY, graded_from_raw
+from domainsieve.jobs.context import Source
+from domainsieve.jobs.grading import METRICS, ROW_KEY, graded_of
 from domainsieve.models.common import feature_vector
 from domainsieve.operators.joins import lookup_join
 from domainsieve.operators.snapshots import materialize, snapshot
 from domainsieve.sources.frames import literal_frame
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import DOUBLE, INT, schema
 
 TILES = tuple(f"{metric}_ntile" for metric in METRICS)
@@ -57,6 +57,6 @@ def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     return KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(vectors).transform(vectors)
 
 
-def domain_performance_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_performance_clusters(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Cluster the graded domains of all months into three groups by their five deciles."""
-    return cluster_domains(graded_from_raw(Inputs.from_folder(spark, data_dir)))
+    return cluster_domains(graded_of(Source.of(spark, data_dir)))

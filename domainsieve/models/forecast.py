@@ -2,27 +2,27 @@
 
 Most domains have one or two leads a month, so their last rate is largely luck. The forecast pools a domain's months,
 shrinks the pooled rate towards its segment's, and allows for the back-test listing only domains with at least one
-lead. A regression on earlier months then corrects what bias is left.
+lead. A ridge regression on earlier months then corrects what bias is left, the more firmly the more it has seen.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsieve.functions.funnel import LEAD_RATE_BASE, sums
 from domainsieve.functions.months import shifted_month
-from domainsieve.jobs.backtest import backtest_from_raw
-from domainsieve.models.common import feature_vector, latest_month, linear_sql
+from domainsieve.jobs.backtest import backtest_of
+from domainsieve.jobs.context import Source
+from domainsieve.models.common import latest_month, linear_sql
 from domainsieve.operators.joins import lookup_join
 from domainsieve.operators.snapshots import materialize, snapshot
-from domainsieve.sources.inputs import Inputs
 
 # The segment's rate weighs as much as this many of the domain's own leads.
 PRIOR_LEADS = 8
-# With fewer past outcomes than this, the shrunk rate is used uncorrected.
-MIN_EXAMPLES = 100
+# The correction is held back as if by this many more past outcomes that needed none.
+RIDGE_PENALTY = 30
 
 _FEATURES = ("log(rate)", "log(expected)")
 
@@ -59,21 +59,28 @@ def expected_rates(backtest: DataFrame) -> DataFrame:
     )
 
 
+def ridge_correction(examples: DataFrame) -> str:
+    """SQL for the ``label`` that the features predict. It fades smoothly to 0 as the examples get fewer."""
+    terms = [*_FEATURES, "label"]
+    moments = [F.avg(F.expr(a)) for a in terms] + [F.covar_pop(F.expr(a), F.expr(b)) for a in _FEATURES for b in terms]
+    count, *figures = examples.agg(F.count("*"), *map(F.zeroifnull, moments)).first()
+    *centre, mean_label = figures[: len(terms)]
+    scatter = count * np.reshape(figures[len(terms) :], (len(_FEATURES), len(terms)))
+    weights = np.linalg.solve(scatter[:, :-1] + RIDGE_PENALTY * np.eye(len(_FEATURES)), scatter[:, -1])
+    return linear_sql(mean_label * count / (count + RIDGE_PENALTY) - weights @ centre, weights, _FEATURES)
+
+
 def forecast_lead_rates(backtest: DataFrame, month: str | None) -> DataFrame:
     """The forecast for ``month``, from earlier months only, for each domain with leads in the month before."""
     rows = expected_rates(backtest)
     past = rows.where((F.col("next_month") < month) & (F.col("actual_lead10k") > 0))
-    examples = snapshot(past.selectExpr("rate", "expected", "log(actual_lead10k / expected) AS label"))
-    correction = "0"
-    if examples.count >= MIN_EXAMPLES:
-        model = LinearRegression(regParam=0.01).fit(examples.rows.select("label", feature_vector(_FEATURES)))
-        correction = linear_sql(model.intercept, model.coefficients.toArray(), _FEATURES)
+    correction = ridge_correction(past.selectExpr("rate", "expected", "log(actual_lead10k / expected) AS label"))
     return rows.where(F.col("next_month") == month).selectExpr(
         "domainname", "last_lead10k", "actual_lead10k", f"expected * exp({correction}) AS predicted_lead10k"
     )
 
 
-def domain_lead_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_lead_rate_forecast(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Forecast the lead rates of the latest month that has rules, beside the last and the actual rate."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return forecast_lead_rates(backtest_from_raw(inputs), latest_month(inputs["segment_rules"]))
+    source = Source.of(spark, data_dir)
+    return forecast_lead_rates(backtest_of(source), latest_month(source.inputs["segment_rules"]))

@@ -11,12 +11,12 @@ from domainsieve.analytics.graphs import segment_groups
 from domainsieve.functions.bits import bit_mask
 from domainsieve.functions.months import month_index, shift_month
 from domainsieve.functions.nulls import present
+from domainsieve.jobs.context import Source
 from domainsieve.jobs.matching import RuleMatcher
 from domainsieve.models.common import fit_probability, latest_month
 from domainsieve.operators.joins import lookup_join, replicated_join
 from domainsieve.operators.snapshots import Snapshot, materialize, snapshot
 from domainsieve.sources.frames import empty_frame, union_all
-from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.schemas import BOOLEAN, DOUBLE, TEXT, schema
 
 LOOKALIKES = schema(segment=TEXT, id=TEXT, joined=BOOLEAN, score=DOUBLE)
@@ -123,8 +123,8 @@ def score_lookalikes(domain_visits: DataFrame, visits: DataFrame, month: str | N
     return candidates.where(is_scored).select("segment", "id", "joined", score.alias("score"))
 
 
-def segment_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_lookalikes(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Score who will join each segment in the latest month that has rules, from earlier months only."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    matcher = RuleMatcher(inputs)
-    return score_lookalikes(inputs["domain_visits"], matcher.all_matches(), latest_month(matcher.rules))
+    source = Source.of(spark, data_dir)
+    matcher = RuleMatcher(source.inputs)
+    return score_lookalikes(source.inputs["domain_visits"], matcher.all_matches(), latest_month(matcher.rules))

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domainsieve.jobs.context import Source
 from domainsieve.models.common import label_topic
 from domainsieve.operators.joins import lookup_join
 from domainsieve.operators.snapshots import materialize, snapshot
-from domainsieve.sources.inputs import Inputs
 
 GRAM_LENGTHS = (4, 5)
 # One domain in this many is held out for testing.
@@ -79,7 +79,7 @@ def classify_domains(label_visits: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def domain_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_label_classifier(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Label the catalogued domains by their names, holding some labelled ones out to measure the accuracy."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return classify_domains(inputs["label_visits"], inputs["domain_catalog"])
+    source = Source.of(spark, data_dir)
+    return classify_domains(source.inputs["label_visits"], source.inputs["domain_catalog"])

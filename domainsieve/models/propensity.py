@@ -9,12 +9,16 @@ from domainsieve.config import DEFAULTS, CampaignPolicy
 from domainsieve.functions.funnel import MEASURES
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import subscriber_funnels
+from domainsieve.jobs.context import Source
 from domainsieve.models.common import fit_probability, label_topic
-from domainsieve.operators.snapshots import materialize
+from domainsieve.operators.joins import lookup_join, split_join
+from domainsieve.operators.snapshots import materialize, snapshot
+from domainsieve.sources.frames import union_all
 from domainsieve.sources.inputs import Inputs, months_in
 
-# The commonest topics get a feature each; visits to all others share one.
-TOPIC_FEATURES = 24
+# A topic's weight is shrunk as if this many more subscribers, who browse nothing else, had converted like the average.
+TOPIC_PENALTY = 10
+TOPIC_FOLDS = 10
 UNINFORMED_PROBABILITY = 0.5
 
 _HISTORY = ("contacted", "campaigns", *MEASURES)
@@ -27,6 +31,7 @@ _FEATURES = (
     "clicked / (sent + 100)",
     "filledform / (clicked + 10)",
     "log1p(visits)",
+    "topic_score",
 )
 
 
@@ -53,40 +58,54 @@ def campaign_examples(facts: DataFrame, history: list[str], policy: CampaignPoli
     )
 
 
-def topic_shares(label_visits: DataFrame) -> DataFrame:
-    """Per subscriber, the smoothed share of their labelled visits that goes to each topic."""
+def topic_scores(label_visits: DataFrame, training: DataFrame) -> DataFrame:
+    """Per subscriber, the weights of their topics, each times its smoothed share of their labelled visits.
+
+    Every topic, however rare, has a weight of its own in a table: the ridge slope of conversion on its share. Each
+    fold of subscribers is scored by weights learned from the other folds, so nobody's outcome enters their own score.
+    """
     counts = materialize(
         label_visits.where(present("id", "label"))
-        .groupBy("id", "label")
+        .groupBy("id", label_topic().alias("topic"))
         .agg(F.expr("count(*) AS visits"))
-        .select("id", label_topic().alias("topic"), "visits")
     )
-    commonest = counts.groupBy("topic").agg(F.sum("visits").alias("visits")).orderBy(F.desc("visits"), "topic")
-    topics = [row.topic for row in commonest.take(TOPIC_FEATURES)]
-    shares = (f"sum(if(place = {i}, visits, 0)) / (sum(visits) + 2) AS topic_{i}" for i in range(len(topics) + 1))
-    placed = counts.withColumn("place", F.array_position(F.lit(topics).cast("array<string>"), F.col("topic")))
-    return placed.groupBy("id").agg(*map(F.expr, shares))
+    surplus = F.col("converted").cast("int") - training.agg(F.expr("avg(int(converted))")).scalar()
+    subscribers = (
+        union_all([counts.drop("topic"), training.select("id", surplus.alias("surplus"))])
+        .groupBy("id")
+        .agg(F.expr("sum(visits) AS total"), F.expr("sum(surplus) AS surplus"), F.expr("count(surplus) AS examples"))
+    )
+    shares = materialize(
+        split_join(counts, subscribers, ["id"]).selectExpr(
+            "* EXCEPT (visits, total)", "visits / (total + 2) AS share", f"pmod(xxhash64(id), {TOPIC_FOLDS}) AS fold"
+        )
+    )
+    others = "(sum({0}) OVER (PARTITION BY topic) - {0})".format
+    weights = (
+        shares.groupBy("topic", "fold")
+        .agg(F.expr("coalesce(sum(share * surplus), 0) AS gain"), F.expr("sum(share * share * examples) AS mass"))
+        .selectExpr("topic", "fold", f"{others('gain')} / ({others('mass')} + {TOPIC_PENALTY}) AS weight")
+    )
+    weighted = lookup_join(shares, snapshot(weights), ["topic", "fold"])
+    return weighted.groupBy("id").agg(F.expr("sum(share * weight) AS topic_score"))
 
 
 def lead_propensity(inputs: Inputs, policy: CampaignPolicy = DEFAULTS.campaigns) -> DataFrame:
     """Each subscriber contacted in the latest month, their outcome, and its probability as known beforehand."""
     *history, latest = months_in(inputs["campaign_facts"]) or [None]
-    past = inputs.for_months(history)
-    topics = topic_shares(past["label_visits"])
+    past, is_latest = inputs.for_months(history), F.col("month") == latest
+    contacted = materialize(campaign_examples(inputs["campaign_facts"], history, policy))
     examples = materialize(
-        campaign_examples(inputs["campaign_facts"], history, policy)
-        .join(past["domain_visits"].groupBy("id").agg(F.expr("count(*) AS visits")), "id", "left")
-        .join(topics, "id", "left")
+        contacted.join(past["domain_visits"].groupBy("id").agg(F.expr("count(*) AS visits")), "id", "left")
+        .join(topic_scores(past["label_visits"], contacted.where(~is_latest)), "id", "left")
         .fillna(0)
     )
-    is_latest = F.col("month") == latest
-    features = [*_FEATURES, *topics.drop("id").columns]
-    probability = fit_probability(examples.where(~is_latest), features, "converted", penalty=0.01)
+    probability = fit_probability(examples.where(~is_latest), _FEATURES, "converted", penalty=0.01)
     if probability is None:
         probability = F.lit(UNINFORMED_PROBABILITY)
     return examples.where(is_latest).select("id", "converted", probability.alias("probability"))
 
 
-def lead_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_propensity_model(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Predict who fills in a form in the latest month, from earlier months only."""
-    return lead_propensity(Inputs.from_folder(spark, data_dir))
+    return lead_propensity(Source.of(spark, data_dir).inputs)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from domainsieve.config import DEFAULTS, Settings
 from domainsieve.functions.months import month_key, months_apart, shift_month
 from domainsieve.jobs.backtest import run_backtest
-from domainsieve.jobs.context import JobContext, JobResult
+from domainsieve.jobs.context import JobContext, JobResult, Source
 from domainsieve.jobs.discovery import run_discovery
 from domainsieve.jobs.grading import run_grading
 from domainsieve.jobs.report import run_report
@@ -61,6 +61,7 @@ def run_month(
     return {name: run(job) for name, run in JOBS.items()}
 
 
-def monthly_run(spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 15)) -> DataFrame:
+def monthly_run(spark: SparkSession, data_dir: str | Source, run_date: date = date(2025, 3, 15)) -> DataFrame:
     """Do a monthly run into a scratch folder and return the exported list of graded domains, read back."""
-    return run_month(spark, run_date, data_dir, scratch_folder(spark, "monthly-run"))["grading"].export
+    source, folder = Source.of(spark, data_dir), scratch_folder(spark, "monthly-run")
+    return run_month(spark, run_date, source.raw, folder, source.settings)["grading"].export

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from domainsieve.analytics.grades import MAX_RESAMPLES, grade_stability, resampled_grades, sample_weight, stability
+from domainsieve.analytics.grades import grade_stability, resampled_grades, sample_weight, stability
 from domainsieve.config import HIGH, LOW, MID
 from domainsieve.definitions import sql_definition
 from domainsieve.functions.funnel import MEASURES
@@ -32,7 +32,7 @@ def test_each_sample_is_graded_as_if_its_weighted_campaigns_were_all_there_is(sp
 
 
 def test_weights_have_mean_one_and_differ_between_samples_and_seeds(spark):
-    a, b, c = sample_weight(1), sample_weight(MAX_RESAMPLES), sample_weight(1, seed=1)
+    a, b, c = sample_weight(1), sample_weight(65), sample_weight(1, seed=1)
     means = spark.range(40_000).selectExpr("string(id) AS id").agg(*map(F.avg, [a, b, c, a * b, a * c])).first()
     assert list(means) == pytest.approx([1] * 5, abs=0.03)
 
@@ -54,7 +54,7 @@ def test_every_graded_domain_gets_shares_that_add_up(spark, sample_tables):
     assert [sum(row[4:]) for row in rows] == pytest.approx([1] * len(rows))
 
 
-@pytest.mark.parametrize("resamples", [0, MAX_RESAMPLES + 1])
+@pytest.mark.parametrize("resamples", [0, -1])
 def test_an_impossible_number_of_resamples_is_refused(spark, no_rows, resamples):
     with pytest.raises(ValueError, match="resamples"):
         grade_stability(spark, no_rows, resamples)
