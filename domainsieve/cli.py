@@ -6,21 +6,26 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from domainsieve.analytics.rule_trials import change_counts, state_changes
 from domainsieve.analytics.targeting import export_audience, target_audience, targeted_domains
 from domainsieve.config import DEFAULTS, Settings
 from domainsieve.jobs.charts import save_charts
-from domainsieve.jobs.context import JobContext
+from domainsieve.jobs.context import JobContext, Source
+from domainsieve.maintenance.erasure import erase_subscribers
 from domainsieve.maintenance.grade_history import GradeHistory
 from domainsieve.maintenance.hit_counts import CurrentHits
 from domainsieve.maintenance.quarantine import ValidatedCampaigns
 from domainsieve.plans.backfill import backfill
+from domainsieve.plans.comparison import compare_runs
 from domainsieve.plans.monthly import JOBS, run_month
-from domainsieve.plans.restatement import restate_late_months
+from domainsieve.plans.refresh import refresh
+from domainsieve.plans.restatement import restate
 from domainsieve.queries import available_queries
 from domainsieve.session import build_session
 from domainsieve.sources.inputs import Inputs, rules_from_csv
@@ -63,7 +68,8 @@ TASKS: dict[str, Callable[[JobContext], object]] = {
     **JOBS,
     "charts": save_charts,
     "backfill": backfill,
-    "restate": restate_late_months,
+    "refresh": refresh,
+    "restate": restate,
     "audience": _audience,
     "history": _history,
     "hits": _hits,
@@ -77,7 +83,7 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     elsewhere = {name: catalog[name] for name, _ in args.table}
     if args.rules:
         elsewhere["segment_rules"] = rules_from_csv(spark, args.rules)
-    return Inputs.from_folder(spark, args.input).replacing(**elsewhere)
+    return Inputs.from_folder(spark, args.input, args.input_format).replacing(**elsewhere)
 
 
 def _context(args: argparse.Namespace, month: str | None = None) -> JobContext:
@@ -106,7 +112,7 @@ def _stream_job(name: str, job: JobContext, landing: str) -> StreamJob:
         case "visits":
             return SegmentVisitStream(job.inputs.replacing(**{table: feed(table) for table in VISIT_FEEDS}), folder)
         case "funnels":
-            return FunnelStream(feed("campaign_facts"), job.outputs.visits.read(), folder, job.settings.campaigns)
+            return FunnelStream(feed("campaign_facts"), job.outputs.visits, folder, job.settings.campaigns)
         case "traffic":
             return DailyTrafficStream(feed("domain_visits"), folder, bounds=job.settings.traffic)
         case _:
@@ -119,6 +125,7 @@ def _stream(args: argparse.Namespace) -> None:
         stream.start(processingTime=args.every).awaitTermination()
     else:
         stream.catch_up()
+        _save_or_show(stream.result(), args.save)
 
 
 def _save_or_show(result: DataFrame, folder: str | None) -> None:
@@ -128,8 +135,33 @@ def _save_or_show(result: DataFrame, folder: str | None) -> None:
         result.show(truncate=False)
 
 
+def _source(args: argparse.Namespace) -> Source:
+    return Source(_inputs(build_session(), args), months=args.month, settings=args.settings)
+
+
 def _query(args: argparse.Namespace) -> None:
-    _save_or_show(available_queries()[args.name](build_session(), args.input), args.save)
+    source = _source(args)
+    saved = args.output and Outputs(source.raw.spark, args.output, args.format)
+    _save_or_show(available_queries()[args.name](source.raw.spark, replace(source, saved=saved)), args.save)
+
+
+def _try_rules(args: argparse.Namespace) -> None:
+    source = _source(args)
+    trial_rules = rules_from_csv(source.raw.spark, args.trial)
+    changes = state_changes(source.inputs, source.earlier_hits(), trial_rules, source.settings)
+    _save_or_show(changes if args.save else change_counts(changes), args.save)
+
+
+def _compare(args: argparse.Namespace) -> None:
+    runs = {folder: Outputs(build_session(), folder, args.format) for folder in args.runs}
+    _save_or_show(compare_runs(runs, args.month), args.save)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    spark = build_session()
+    saved = Outputs(spark, args.output, args.format).tables
+    tables = {name: table for name, table in saved.items() if "id" in table.schema.names}
+    _save_or_show(erase_subscribers(tables, spark.read.parquet(args.ids)), args.save)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -165,16 +197,19 @@ def settings_file(path: str) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--input", required=True, help="folder with the raw tables, each as <name>.parquet")
-    saves = argparse.ArgumentParser(add_help=False, parents=[reads])
-    saves.add_argument("--output", required=True, help="folder for the saved tables and exports")
-    saves.add_argument(
+    reads, stored, months, answers = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reads.add_argument("--input", required=True, help="folder with the raw tables, each as <name>.<input format>")
+    reads.add_argument("--input-format", default="parquet", help="format of the raw tables, such as orc or delta")
+    reads.add_argument(
         "--table", type=table_argument, action="append", default=[], help="NAME=TABLE: a raw table from the catalog"
     )
-    saves.add_argument("--rules", help="CSV file with the segment rules, in place of their table")
-    saves.add_argument("--settings", type=settings_file, default=DEFAULTS, help="JSON file with bounds and thresholds")
-    saves.add_argument("--format", default="parquet", help="format of the monthly jobs' tables")
+    reads.add_argument("--rules", help="CSV file with the segment rules, in place of their table")
+    reads.add_argument("--settings", type=settings_file, default=DEFAULTS, help="JSON file with bounds and thresholds")
+    stored.add_argument("--format", default="parquet", help="format of the monthly jobs' tables")
+    months.add_argument("--month", type=month_argument, action="append", help="yyyyMM, repeatable; default: all months")
+    answers.add_argument("--save", help="new folder for the result; without it the first rows are shown")
+    saves = argparse.ArgumentParser(add_help=False, parents=[reads, stored])
+    saves.add_argument("--output", required=True, help="folder for the saved tables and exports")
     saves.add_argument("--parallel-export", action="store_true", help="export a month as many CSV files, not one")
 
     parser = argparse.ArgumentParser(prog="domainsieve", description="Find, back-test and grade web domains.")
@@ -191,16 +226,22 @@ def _parser() -> argparse.ArgumentParser:
     for name, task in TASKS.items():
         options = command(name, _task, _summary(task), saves)
         options.add_argument("--month", type=month_argument, help="yyyyMM; default: all months")
-    stream = command("stream", _stream, "Bring a streamed table up to date.", saves)
+    stream = command("stream", _stream, "Bring a streamed table up to date.", saves, answers)
     stream.add_argument("name", choices=["visits", "funnels", "traffic", "sessions"])
     stream.add_argument("--landing", required=True, help="folder in which files arrive, one subfolder per raw table")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 hour'")
-    query = command("query", _query, "Run one query on the raw tables.", reads)
+    query = command("query", _query, "Run one query on the raw or the saved tables.", reads, stored, months, answers)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
-    sql = command("sql", _sql, "Run Spark SQL on the raw and the saved tables.", saves)
+    query.add_argument("--output", help="folder of a saved run, whose tables are then read instead of recomputed")
+    trial = command("try-rules", _try_rules, "Show what another rule list would change.", reads, months, answers)
+    trial.add_argument("trial", help="CSV file with the whole edited rule list")
+    compare = command("compare", _compare, "Compare the graded lists of saved runs.", stored, months, answers)
+    compare.add_argument("runs", nargs="+", help="their output folders")
+    erase = command("erase", _erase, "Erase subscribers from the saved visits and matches.", stored, answers)
+    erase.add_argument("--output", required=True, help="folder of the saved tables")
+    erase.add_argument("--ids", required=True, help="Parquet table with the subscribers' ids in column id")
+    sql = command("sql", _sql, "Run Spark SQL on the raw and the saved tables.", saves, answers)
     sql.add_argument("statement")
-    for options in (query, sql):
-        options.add_argument("--save", help="new folder for the result; without it the first rows are shown")
     command("list", _list, "List the queries.")
     return parser
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domainsieve.functions.funnel import MEASURES
 from domainsieve.functions.months import is_late
-from domainsieve.jobs.backtest import backtest, backtest_from_raw
-from domainsieve.jobs.context import JobContext
+from domainsieve.jobs.backtest import backtest, backtest_of
+from domainsieve.jobs.context import JobContext, Source
 from domainsieve.jobs.discovery import discover
 from domainsieve.operators.snapshots import materialize
+from domainsieve.plans.refresh import Refresh
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.inputs import Inputs, months_in
 
@@ -49,8 +50,17 @@ def restate_late_months(job: JobContext) -> DataFrame:
     return backtest_changes(old, outputs.backtest.read(months))
 
 
-def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate(job: JobContext) -> DataFrame:
+    """Refresh all saved tables and the export, and show the domains whose back-test has changed."""
+    due = Refresh.plan(job)
+    months = due.months_for(2)
+    old = materialize(job.outputs.backtest.read(months).selectExpr("month", "domainname", *_COMPARED.values()))
+    due.run()
+    return backtest_changes(old, job.outputs.backtest.read(months))
+
+
+def late_rows_restatement(spark: SparkSession, data_dir: str | Source) -> DataFrame:
     """Save the back-test as it stood when each month closed, restate it, and list the domains that changed."""
     job = JobContext.trial(spark, data_dir)
-    job.outputs.backtest.write(backtest_from_raw(job.inputs.on_time()))
+    job.outputs.backtest.write(backtest_of(Source(job.inputs.on_time(), settings=job.settings)))
     return restate_late_months(job)

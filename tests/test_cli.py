@@ -6,8 +6,9 @@ import pytest
 
 from domainsieve.cli import main
 from domainsieve.sources.outputs import Outputs
+from domainsieve.sources.schemas import RAW
 from tests.awkward import awkward_tables
-from tests.helpers import assert_rows, data_files, write_rows
+from tests.helpers import assert_rows, data_files, records, write_rows
 
 
 def test_a_month_from_the_command_line(spark, awkward, tmp_path, caplog):
@@ -26,7 +27,29 @@ def test_a_month_from_the_command_line(spark, awkward, tmp_path, caplog):
 
     write_rows(tmp_path / "landing/campaign_facts/0.parquet", "campaign_facts", awkward_tables()["campaign_facts"])
     main(["stream", "funnels", *folders, "--landing", str(tmp_path / "landing")])
-    assert data_files(output / "streams/funnels/domain_funnels/month=202502")
+    assert list(output.glob("streams/funnels/domain_funnels/*/part=202502/part-*"))
+
+    saved_only = ["--input", str(tmp_path / "no raw tables"), "--output", str(output), "--month", "202502"]
+    main(["query", "greedy_reach_plan", *saved_only, "--save", str(tmp_path / "saved")])
+    recomputed = ["--input", awkward, "--settings", str(settings), "--month", "202502"]
+    main(["query", "greedy_reach_plan", *recomputed, "--save", str(tmp_path / "recomputed")])
+    plan = spark.read.parquet(str(tmp_path / "saved")).collect()
+    assert plan and {row.domainname for row in plan} <= {row.domainname for row in exported}
+    assert_rows(spark.read.parquet(str(tmp_path / "recomputed")), plan)
+
+    main(["compare", str(output), str(tmp_path / "empty run"), "--save", str(tmp_path / "compared")])
+    assert {row.shared_domains for row in spark.read.parquet(str(tmp_path / "compared")).collect()} == {0}
+    main(["erase", "--output", str(output), "--ids", f"{awkward}/domain_visits.parquet"])
+    assert Outputs(spark, str(output)).method_matches.read().where("id IS NOT NULL").isEmpty()
+
+
+def test_rules_are_tried_on_tables_in_another_format(spark, tmp_path, capsys):
+    tables = {"domain_visits": [{"id": "u", "domainname": "a.test"}]}
+    for name, columns in RAW.items():
+        records(spark, columns, tables.get(name, []), month="202501").write.orc(str(tmp_path / f"{name}.orc"))
+    (tmp_path / "trial.csv").write_text("text,segment,month,method\na.test,homes,202501,ws\n")
+    main(["try-rules", str(tmp_path / "trial.csv"), "--input", str(tmp_path), "--input-format", "orc"])
+    assert "|202501|homes|subscriber|1|0|0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_rules_from_a_file_on_a_catalog_table_and_sql_on_the_result(spark, no_rows, tmp_path):

@@ -6,12 +6,15 @@ import pytest
 
 from domainsieve.analytics.targeting import AUDIENCE, export_audience
 from domainsieve.config import HIGH, LOW
+from domainsieve.maintenance.erasure import erase_subscribers
 from domainsieve.maintenance.grade_history import GradeHistory
 from domainsieve.maintenance.hit_counts import CurrentHits
 from domainsieve.maintenance.quarantine import ValidatedCampaigns
 from domainsieve.sources.frames import literal_frame
-from domainsieve.sources.schemas import GRADED, RAW
-from tests.helpers import assert_rows, data_files, records
+from domainsieve.sources.inputs import Inputs
+from domainsieve.sources.schemas import GRADED, RAW, TEXT, schema
+from domainsieve.sources.tables import MonthTable, WholeTable
+from tests.helpers import assert_rows, data_files, frame, records
 
 EARLY, LATE = datetime(2025, 2, 1), datetime(2025, 3, 1)
 
@@ -24,15 +27,41 @@ def test_hit_loads_merge_in_any_order_and_twice(spark, tmp_path, order):
     ]
     current = CurrentHits(spark, str(tmp_path / "hits"))
     for load in order:
-        december = data_files(f"{current.table.path}/month=202412")
+        december = current.table.read(["202412"]).inputFiles()
         current.merge(literal_frame(spark, loads[load], RAW["domain_hits"]))
-        assert load == 0 or data_files(f"{current.table.path}/month=202412") == december
+        assert load == 0 or current.table.read(["202412"]).inputFiles() == december
     assert_rows(
         current.table.read(),
         [("202501", "a", 7, LATE, True), ("202501", "b", 5, LATE, False), ("202412", "c", 2, EARLY, True)],
     )
 
 
+def test_each_load_of_a_backlog_is_picked_out_in_the_scan(spark, awkward, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(CurrentHits, "_merge", lambda self, rows, months: rows.explain("formatted"))
+    CurrentHits(spark, str(tmp_path)).merge_history(Inputs.from_folder(spark, awkward)["domain_hits"])
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    parts = ("GreaterThanOrEqual(loaded_at", "LessThanOrEqual(loaded_at", "(month,")
+    assert pushed and all(part in line for line in pushed for part in parts)
+
+
+def test_erasure_leaves_no_file_with_a_listed_id_and_touches_no_other_month(spark, tmp_path):
+    visits = MonthTable(spark, str(tmp_path / "visits"), schema(id=TEXT, month=TEXT))
+    scores = WholeTable(spark, str(tmp_path / "scores"), RAW["scored_universe"])
+    rows = [("v", "202411"), ("u", "202412"), ("u", "202412"), ("U", "202412"), (None, "202412"), ("u", "202501")]
+    visits.write(literal_frame(spark, rows, visits.schema))
+    scores.rewrite(literal_frame(spark, [("u", 0.5), ("v", None)], scores.schema))
+    november = data_files(tmp_path / "visits/month=202411")
+    tables, opt_outs = {"visits": visits, "scores": scores}, frame(spark, "id string", [("u",), ("u",), (None,)])
+    expected = [("visits", "202411", 1, 1, 0, 1), ("visits", "202412", 4, 2, 1, 1), ("visits", "202501", 1, 0, 1, 0)]
+    assert_rows(erase_subscribers(tables, opt_outs), [*expected, ("scores", None, 2, 1, 1, 1)])
+
+    files = data_files(tmp_path)
+    assert november < files
+    assert spark.read.parquet(*map(str, files), recursiveFileLookup=True).where("id = 'u'").isEmpty()
+    erase_subscribers(tables, opt_outs)
+    assert data_files(tmp_path) == files
+
+
 def graded(spark, month, **grades):
     rows = [{"domainname": name, "risk_group": grade} for name, grade in grades.items()]
     return records(spark, GRADED, rows, month=month, segment="s")
@@ -86,3 +115,16 @@ def test_an_audience_export_replaces_whole_months(spark, tmp_path):
     assert_rows(export_audience(audience("202501", "money"), str(tmp_path)), audience("202501", "money"))
     assert [folder.name for folder in tmp_path.glob("export_month=202501/export_segment=*")] == ["export_segment=money"]
     assert december and data_files(tmp_path / "export_month=202412") == december
+
+
+def test_each_month_of_an_audience_export_reads_only_its_own_folder(spark, tmp_path, monkeypatch, capsys):
+    read = MonthTable.read
+
+    def explained(table, months):
+        read(table, months).explain("formatted")
+        return read(table, months)
+
+    monkeypatch.setattr(MonthTable, "read", explained)
+    export_audience(records(spark, AUDIENCE, [{"month": "202412"}, {"month": "202501"}], segment="s"), str(tmp_path))
+    pruned = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert ["= 202412" in line for line in pruned] == [True, False]

@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from domainsieve.definitions import sql_definition, standalone_sql
-from domainsieve.jobs.backtest import backtest_from_raw
+from domainsieve.jobs.backtest import backtest_of
+from domainsieve.jobs.context import Source
 from domainsieve.jobs.discovery import discover
 from domainsieve.models.clusters import TILES, cluster_domains, domain_performance_clusters
-from domainsieve.models.forecast import domain_lead_rate_forecast, forecast_lead_rates
-from domainsieve.models.interests import learn_interests, subscriber_interest_topics
+from domainsieve.models.effects import domain_lead_effects
+from domainsieve.models.forecast import RIDGE_PENALTY, domain_lead_rate_forecast, forecast_lead_rates, ridge_correction
+from domainsieve.models.interests import learn_interests, subscriber_interest_topics, subscriber_topic_audiences
 from domainsieve.models.lookalikes import score_lookalikes, segment_lookalikes
 from domainsieve.models.name_classifier import domain_label_classifier
 from domainsieve.models.propensity import lead_propensity, lead_propensity_model
@@ -71,6 +73,19 @@ def test_propensity_ignores_the_latest_month(spark, sample_tables):
     assert_same_predictions(lead_propensity(inputs.replacing(**thinned)), lead_propensity(inputs), "id")
 
 
+def test_propensity_finds_a_signal_in_the_rarest_of_a_hundred_topics(spark, no_rows):
+    months = "explode(array('202501', '202502')) AS month"
+    people = spark.range(10_000).selectExpr("id AS n", "string(id) AS id", months)
+    labels = people.selectExpr("id", "month", "explode(array_repeat(if(n < 50, 'rare', string(n % 99)), 5)) AS label")
+    leads = "bigint(pmod(hash(n, month), 100) < if(n < 50, 70, 5)) AS filledform"
+    facts = people.selectExpr("id", "month", "'prospect' AS campaign_type", "10L AS sent", "1L AS clicked", leads)
+    # Even subscribers are contacted in January and odd ones in February, so only browsing can tell the latter apart.
+    facts = facts.where("n % 2 = int(month = '202502')")
+    scored = lead_propensity(Inputs.from_folder(spark, no_rows).replacing(label_visits=labels, campaign_facts=facts))
+    means = dict(scored.groupBy(F.expr("int(id) < 50")).agg(F.avg("probability")).collect())
+    assert means[True] > 5 * means[False]
+
+
 def test_propensity_without_a_past_is_a_constant(spark, awkward):
     scored = lead_propensity(Inputs.from_folder(spark, awkward).for_months(["202501"]))
     assert_rows(scored.select("probability").distinct(), [(0.5,)])
@@ -162,13 +177,20 @@ def test_the_forecast_covers_last_months_domains(spark, awkward, as_on_big_data)
         SELECT l.domainname, l.lead10k_all_prod, a.lead10k_all_prod
         FROM domain_backtest l LEFT JOIN domain_backtest a ON a.domainname = l.domainname AND a.month = '202502'
         WHERE l.month = '202501' AND l.lead10k_all_prod > 0"""
-    rows = forecast_lead_rates(backtest_from_raw(Inputs.from_folder(spark, awkward)), "202502").collect()
+    rows = forecast_lead_rates(backtest_of(Source.of(spark, awkward)), "202502").collect()
     assert_rows([row[:3] for row in rows], sql_rows(awkward, standalone_sql(rates)))
     assert rows and all(0 < row.predicted_lead10k < np.inf for row in rows)
 
 
+def test_the_forecasts_correction_grows_smoothly_with_its_examples(spark):
+    examples = spark.range(5000).selectExpr("id", "1 + id % 7 AS rate", "2 AS expected", "0.5D AS label")
+    counts = [0, 1, 99, 100, 5000]
+    sql = (ridge_correction(examples.where(F.col("id") < count)) for count in counts)
+    assert examples.selectExpr(*sql).first() == pytest.approx([0.5 * n / (n + RIDGE_PENALTY) for n in counts])
+
+
 def test_the_forecast_ignores_the_latest_month(spark, sample_tables):
-    backtest = materialize(backtest_from_raw(Inputs.from_folder(spark, sample_tables)))
+    backtest = materialize(backtest_of(Source.of(spark, sample_tables)))
     changed = forecast_lead_rates(thinned_in_latest_month(backtest), "202502")
     assert_same_predictions(changed, forecast_lead_rates(backtest, "202502"), "domainname")
 
@@ -186,15 +208,53 @@ def test_planted_interests_are_found_despite_a_gateway_and_a_portal(spark):
 
 
 def test_a_single_visit_makes_a_single_interest(spark):
-    typical = learn_interests(frame(spark, "id string, domainname string", [("u", "a")])).typical_domains()
+    typical = learn_interests(frame(spark, "id string, domainname string", [("u", "a")])).ranked_domains()
     assert_rows(typical, [(1, 1, "a", 1, 1.0, 1, 1)])
 
 
 def test_interests_agree_with_labels_that_they_never_saw(spark, sample_tables):
     known = dict(sql_rows(sample_tables, KNOWN_TOPICS))
     labels = {}
-    for row in subscriber_interest_topics(spark, sample_tables).collect():
-        if row.domainname in known:
+    ranked = subscriber_interest_topics(spark, sample_tables).collect()
+    visited = "SELECT DISTINCT domainname FROM domain_visits WHERE id IS NOT NULL AND domainname IS NOT NULL"
+    assert_rows([(row.domainname,) for row in ranked], sql_rows(sample_tables, visited))
+    for row in ranked:
+        if row.domainname in known and row.rank <= 20:
             labels.setdefault(row.topic, Counter())[known[row.domainname]] += 1
     assert sum(max(found.values()) for found in labels.values()) > 0.8 * sum(found.total() for found in labels.values())
     assert len({found.most_common(1)[0][0] for found in labels.values()}) >= 9
+
+
+def test_every_subscriber_gets_a_topic_that_agrees_with_their_labels(spark, sample_tables):
+    rows = subscriber_topic_audiences(spark, sample_tables).collect()
+    known = KNOWN_TOPICS.replace("domainname[1] AS domainname", "id").replace("domainname", "id")
+    expected = f"""SELECT id, count(DISTINCT domainname), any_value(topic)
+        FROM domain_visits LEFT JOIN ({known}) known(id, topic) USING (id)
+        WHERE id IS NOT NULL AND domainname IS NOT NULL GROUP BY id"""
+    assert_rows([(row.id, row.domains, row.known_interest) for row in rows], sql_rows(sample_tables, expected))
+    assert {row.topic for row in rows} <= set(range(1, 13))
+    table = pd.crosstab(pd.Series(row.topic for row in rows), pd.Series(row.known_interest for row in rows))
+    assert table.max(axis=1).sum() - table.sum().max() >= 0.25 * table.sum().sum()
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
+def test_lead_effects_equal_a_direct_solution(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    sql = """-- uses: counted_campaigns, discover_segment_visits
+        WITH examples AS (
+            SELECT month, id, sum(sent) AS ads, coalesce(sum(filledform), 0) AS leads
+            FROM counted_campaigns GROUP BY ALL HAVING ads > 0
+        )
+        SELECT DISTINCT month, id, domainname, ads::DOUBLE, leads / ads * 10000,
+               (SELECT sum(leads) / sum(ads) * 10000 FROM examples WHERE month = e.month)
+        FROM examples e JOIN discover_segment_visits USING (month, id) WHERE domainname IS NOT NULL"""
+    edges = pd.DataFrame(sql_rows(folder, standalone_sql(sql)), columns=["month", "id", "name", "ads", "rate", "base"])
+    expected = {}
+    for month, own in edges.groupby("month"):
+        visited, people = pd.crosstab(own["id"], own["name"]), own.groupby("id").first()
+        weighted = visited.to_numpy().T * people.ads.to_numpy()
+        matrix = weighted @ visited.to_numpy() + 10_000 * np.eye(len(weighted))
+        effects = np.linalg.solve(matrix, weighted @ (people.rate - people.base))
+        for (name, count), effect in zip(visited.sum().items(), effects, strict=True):
+            expected[month, name] = count, pytest.approx(people.base.iloc[0]), pytest.approx(effect, abs=0.01)
+    assert expected and {row[:2]: row[2:] for row in domain_lead_effects(spark, folder).collect()} == expected

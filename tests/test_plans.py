@@ -5,13 +5,16 @@ from datetime import date, datetime
 
 import pytest
 
+from domainsieve.config import Settings
 from domainsieve.definitions import sql_definition
-from domainsieve.jobs.backtest import backtest_from_raw
-from domainsieve.jobs.context import JobContext
+from domainsieve.jobs.backtest import backtest_of
+from domainsieve.jobs.context import JobContext, Source
 from domainsieve.jobs.sizing import sizing_rows
 from domainsieve.plans.backfill import STEPS, backfill
+from domainsieve.plans.comparison import saved_run_comparison
 from domainsieve.plans.monthly import run_month, run_months
-from domainsieve.plans.restatement import BACKTEST_SOURCES, late_rows_restatement, restate_late_months
+from domainsieve.plans.refresh import Refresh, refresh
+from domainsieve.plans.restatement import BACKTEST_SOURCES, late_rows_restatement, restate, restate_late_months
 from domainsieve.sources.inputs import Inputs
 from domainsieve.sources.outputs import Outputs
 from tests.helpers import assert_matches_sql, assert_rows, data_files, sql_rows, write_tables
@@ -110,14 +113,14 @@ def test_a_backfill_resumes_without_redoing_steps_or_trusting_leftovers(spark, a
 
 def test_a_step_without_rows_is_complete_and_clears_leftovers(spark, one_domain, tmp_path):
     job = JobContext(Inputs.from_folder(spark, one_domain), Outputs(spark, str(tmp_path)))
-    job.outputs.backtest.write(backtest_from_raw(job.inputs.on_time()))
+    job.outputs.backtest.write(backtest_of(Source(job.inputs.on_time())))
     ledger = backfill(replace(job, month="202501"))
     assert_rows(ledger.select("step", "row_count"), [("discover", 1), ("backtest", 0), ("sizing", 0), ("grading", 0)])
 
 
 def test_only_months_with_late_rows_are_restated(spark, one_domain, tmp_path):
     job = JobContext(Inputs.from_folder(spark, one_domain), Outputs(spark, str(tmp_path)))
-    job.outputs.backtest.write(backtest_from_raw(job.inputs.on_time()))
+    job.outputs.backtest.write(backtest_of(Source(job.inputs.on_time())))
     december = data_files(f"{job.outputs.backtest.path}/month=202412")
     assert_rows(restate_late_months(job), [("202501", "a.test", "removed", "s", None, 5000, None, 10, None, 1, None)])
     assert_rows(job.outputs.backtest.read().select("month"), [("202412",)])
@@ -125,6 +128,53 @@ def test_only_months_with_late_rows_are_restated(spark, one_domain, tmp_path):
     assert restate_late_months(replace(job, month="202412")).isEmpty()
 
 
+def test_a_late_reversal_reaches_the_export_and_is_restated_once(spark, one_domain, tmp_path):
+    job = JobContext(Inputs.from_folder(spark, one_domain), Outputs(spark, str(tmp_path)))
+    first = refresh(replace(job, inputs=job.inputs.replacing(campaign_facts=job.inputs.on_time()["campaign_facts"])))
+    assert_rows(first, [("202412", 1, 1, 1, 0, 1), ("202501", 1, 1, 1, 0, 1)])
+    unaffected = {file for file in data_files(tmp_path) if "202412" in file.parent.name or "visits" in str(file)}
+
+    assert_rows(restate(job).select("month", "domainname", "change"), [("202501", "a.test", "removed")])
+    for table in (job.outputs.sized, job.outputs.graded, job.outputs.report, job.outputs.export):
+        assert_rows(table.read(["202412", "202501"]).select("month").distinct(), [("202412",)])
+    restated = data_files(tmp_path)
+    assert unaffected < restated
+    assert restate(job).isEmpty() and data_files(tmp_path) == restated
+
+    def due(**changes):
+        return Refresh.plan(replace(job, **changes)).first_jobs
+
+    hits, rules = job.inputs["domain_hits"], job.inputs["segment_rules"]
+    repeated = job.inputs.replacing(domain_hits=hits.union(hits.where("month = '202411'")))
+    assert due(inputs=repeated) == {"202412": 3, "202501": None}
+    assert due(inputs=job.inputs.replacing(segment_rules=rules.limit(0))) == {"202412": 1, "202501": 1}
+    assert due(settings=Settings.from_dict({"grading": {"tiles": 5}}), month="202501") == {"202501": 4}
+
+
+def test_saved_runs_are_compared_without_the_raw_tables(spark, awkward):
+    def run(name, sql):
+        return f"SELECT '{name}' AS run, * FROM ({sql})"
+
+    custom = standard = sql_definition("best_grades")
+    edits = {"<> 'retarget'": "NOT IN ('retarget', 'welcome')", "51840": "25920"}
+    edits |= {"<= 10": "<= 20", "ff >= 8": "ff >= 7"}
+    for old, new in edits.items():
+        custom = custom.replace(old, new)
+    expected = f"""
+        WITH listed AS (
+            SELECT *, count(*) OVER (PARTITION BY month, domainname, segment, risk_group) AS runs
+            FROM ({run("standard", standard)} UNION ALL {run("custom", custom)})
+        )
+        SELECT run, month, segment, risk_group, count(DISTINCT domainname) AS domains,
+               count(DISTINCT id) AS subscribers, count(DISTINCT domainname) FILTER (runs = 2) AS shared_domains
+        FROM listed JOIN ({sql_definition("discover_segment_visits")}) USING (month, domainname, segment)
+        GROUP BY ALL"""
+    compared = saved_run_comparison(spark, awkward)
+    assert assert_matches_sql(compared, awkward, expected)
+    assert not any(awkward in file for file in compared.inputFiles())
+    assert_matches_sql(spark.table("standard_graded_domains"), awkward, sql_definition("domain_grading"))
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
 def test_restatement_is_the_difference_of_two_backtests(spark, request, tables):
     folder = request.getfixturevalue(tables)
