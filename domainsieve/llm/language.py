@@ -114,14 +114,14 @@ def train_context_trees(
     """A tree for each language of ``labelled`` (``text``, ``lang``). Rows that lack either teach nothing.
 
     A language with more than ``rows_per_language`` rows is learned from about that many, picked by a hash of the
-    text. Of all languages' grams the ``max_grams`` most frequent stay, which bounds the model and prunes each tree to
-    the depth that its data supports.
+    text, and copies count once. Of all languages' grams the ``max_grams`` most frequent stay, which bounds the
+    model and prunes each tree to the depth that its data supports.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
     rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text != ''")
     sized = lookup_join(rows, stored(rows.groupBy("lang").count()), ["lang"])
-    sample = sized.where(F.pmod(F.xxhash64("text"), "count") < rows_per_language).select("lang", "text")
+    sample = sized.where(F.pmod(F.xxhash64("text"), "count") < rows_per_language).select("lang", "text").distinct()
     longest = map_texts(sample, lambda batch: _count_grams(batch, order), "lang string, gram long, n long")
     counted = (
         longest.groupBy("lang", "gram")
