@@ -7,6 +7,8 @@ without an id go, and of rows that share one, that with the greatest text stays.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from domainsieve.llm.near_duplicates import drop_near_duplicates
 from domainsieve.llm.packing import VOCABULARY, cut_pieces, pack_pieces
 from domainsieve.llm.tables import read_table
 from domainsieve.llm.vocabularies import Vocabulary
+from domainsieve.session import build_session
 from domainsieve.sources.scratch import scratch_folder
 from domainsieve.sources.tables import path_exists
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder in which each stage saves its result")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
