@@ -8,6 +8,7 @@ Only pairs that could still join two groups are verified, so a large group of ne
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ from domainsieve.operators.snapshots import Snapshot
 BUCKET_SHINGLES = 500_000
 # Lists are written out as pairs once that makes at most this many pairs per entry.
 _PAIRS_PER_ENTRY = 8
+_LINKS_PER_TASK = 250_000
+_ENTRY = ("list", "doc_id", "reads", "size", "reach")
 _DESCRIBED = "doc_id long, size long, digest_1 long, digest_2 long, indexed boolean, band long, spare_steps long"
 _POSTINGS = "signature long, doc_id long, segment int, indexed boolean, deletion boolean, two_steps boolean"
 
@@ -85,21 +88,57 @@ def _list_entries(postings: DataFrame, searches: DataFrame, work: Workspace) ->
     return readers.withColumn("reads", F.lit(True)).unionByName(wanted.withColumn("reads", F.lit(False)))
 
 
+def _rare_shingle_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Lists by shingle, in which any two similar ``sets`` meet at the rarest shingle that they share.
+
+    ``reach`` is the size of the largest partner that a set can have if they share no rarer one.
+    """
+    shingles = sets.selectExpr("doc_id", "bigint(size(shingles)) AS size", "explode(shingles) AS list")
+    shared = shingles.groupBy("list").count().where("count > 1")
+    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("list"))).cast("long")
+    return (
+        split_join(shingles, shared, ["list"])
+        .withColumn("reach", F.floor(rest * (100 + percent) / percent) - F.col("size"))
+        .where(f"100 * reach >= {percent} * size")
+        .withColumn("reads", F.expr("explode(if(reach >= size, array(true, false), array(true)))"))
+        .select(*_ENTRY)
+    )
+
+
+def _split_crowded(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Replace the lists that hold many pairs per entry by lists of their sets' rare shingles.
+
+    The loose variants of one text agree on most segments without being similar, but hardly ever on their edits.
+    """
+    lengths = entries.groupBy("list").agg(F.expr("count_if(reads) AS readers"), F.expr("count(*) AS entries"))
+    crowded = lengths.where(f"double(readers) * (entries - readers) > {_PAIRS_PER_ENTRY} * entries")
+    marked = lookup_join(entries, stored(crowded.selectExpr("list", "true AS crowded")), ["list"], "left")
+    crowd = lookup_join(sets, stored(marked.where("crowded").select("doc_id").distinct()), ["doc_id"], "left_semi")
+    short = marked.where("crowded IS NULL").selectExpr("list", "doc_id", "reads", "0L AS size", "0L AS reach")
+    return short.union(_rare_shingle_entries(crowd, percent))
+
+
 def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
-    """The lists in which different components meet: in how many ``pairs``, and a random set of theirs as ``pivot``."""
-    draw = F.xxhash64("doc_id", F.lit(attempt))
+    """The lists in which different components meet, and in at most how many ``pairs``.
+
+    The ``pivot`` is at first the set with the greatest reach, which is the most central one, and later a random set.
+    """
+    draw = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.expr("shiftleft(size - reach, 32) + hash(doc_id)")
     parts = entries.groupBy("list", "component").agg(
         F.expr("count_if(reads) AS readers"),
         F.expr("count_if(NOT reads) AS held"),
+        F.expr("min(if(reads, NULL, size)) AS smallest"),
         F.min_by("doc_id", draw).alias("doc_id"),
+        F.min(draw).alias("draw"),
     )
     lists = parts.groupBy("list").agg(
         F.expr("double(sum(readers)) * sum(held) - sum(double(readers) * held) AS pairs"),
         F.expr("sum(readers + held) AS entries"),
-        F.expr("count(*) AS components"),
-        F.min_by("doc_id", draw).alias("pivot"),
+        F.expr("count(*) > 1 AND sum(held) > 0 AS is_open"),
+        F.expr("min(smallest) AS smallest"),
+        F.min_by("doc_id", "draw").alias("pivot"),
     )
-    return lists.where("components > 1")
+    return lists.where("is_open")
 
 
 def _pivot_pairs(entries: DataFrame, roots: Snapshot) -> DataFrame:
@@ -109,11 +148,14 @@ def _pivot_pairs(entries: DataFrame, roots: Snapshot) -> DataFrame:
 
 
 def _crossing_pairs(entries: DataFrame) -> DataFrame:
-    """Each reader with every set of its lists that is in another component. Its own component is passed over whole."""
-    readers = entries.where("reads").selectExpr("list", "doc_id AS reader", "component AS own")
-    held = entries.where("NOT reads").select("list", "component", "doc_id")
-    foreign = split_join(readers, held.select("list", "component").distinct(), ["list"]).where("own != component")
-    met = split_join(foreign, held, ["list", "component"])
+    """Each reader with the sets of its lists that are in other components and of a size within reach."""
+    readers = entries.where("reads").selectExpr(
+        "list", "doc_id AS reader", "component AS own", "size AS own_size", "least(size, reach) AS own_reach"
+    )
+    held, kind = entries.where("NOT reads"), ["list", "component", "size"]
+    kinds = held.groupBy(*kind).agg(F.max("reach").alias("best_reach"))
+    is_eligible = "own != component AND size <= own_reach AND own_size <= best_reach"
+    met = split_join(split_join(readers, kinds, ["list"]).where(is_eligible), held.select(*kind, "doc_id"), kind)
     return met.selectExpr("greatest(reader, doc_id) AS this", "least(reader, doc_id) AS that").distinct()
 
 
@@ -123,6 +165,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return loaded.where(similar).select("this", "that")
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one task's links by a star for each component that they form."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    for batch in batches:
+        for ends in zip(*batch.to_pydict().values(), strict=True):
+            low, high = sorted(map(root, ends))
+            parents[high] = low
+    if parents:
+        yield pa.record_batch({"doc_id": list(parents), "root": [root(node) for node in parents]})
+
+
+def _merged(roots: Snapshot, links: Snapshot) -> Snapshot:
+    tasks = 1 + (roots.count + links.count) // _LINKS_PER_TASK
+    stars = roots.rows.union(links.rows).coalesce(tasks).mapInArrow(_contract, "doc_id long, root long")
+    return stored(component_roots(stars, "doc_id", "root").toDF("doc_id", "root"))
+
+
 def _with_components(rows: DataFrame, roots: Snapshot) -> DataFrame:
     joined = lookup_join(rows, roots, ["doc_id"], "left")
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
@@ -139,20 +205,20 @@ def _link(entries: DataFrame, sets: DataFrame, percent: int) -> Snapshot:
     for attempt in itertools.count():
         labelled, seen = _with_components(entries, roots), Observation()
         totals = (F.sum(name).alias(name) for name in ("pairs", "entries"))
-        lists = stored(_open_lists(labelled, attempt).observe(seen, *totals).select("list", "pivot"))
+        lists = stored(_open_lists(labelled, attempt).observe(seen, *totals).select("list", "pivot", "smallest"))
         if not lists.count:
             return roots
         pairs = seen.get["pairs"]
         pairs_before, setbacks = pairs, setbacks + (2 * pairs > pairs_before)
         finishing = attempt > 0 and (pairs <= _PAIRS_PER_ENTRY * seen.get["entries"] or setbacks == 2)
-        waiting = stored(lookup_join(labelled, lists, ["list"])).rows
+        waiting = stored(lookup_join(labelled, lists, ["list"]).where("reach >= smallest")).rows
         candidates = _crossing_pairs(waiting) if finishing else _pivot_pairs(waiting, roots)
         links = stored(_verified(candidates, sets, percent))
         if links.count:
-            roots = stored(component_roots(roots.rows.union(links.rows), "doc_id", "root").toDF("doc_id", "root"))
+            roots = _merged(roots, links)
         if finishing:
             return roots
-        entries = waiting.select("list", "doc_id", "reads")
+        entries = waiting.select(*_ENTRY)
 
 
 def _shingle_lists(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -179,11 +245,11 @@ def near_duplicate_groups(
         posted = partial(post_signatures, similarity, buckets)
         shared = map_buckets(without_ids(texts, copies), posted, buckets, shared_postings, _POSTINGS)
         postings = work.save("postings", shared)
-        entries = stored(_list_entries(postings, without_ids(described, copies), work)).rows
+        entries = stored(_list_entries(postings, without_ids(described.where("size > 0"), copies), work)).rows
         involved = lookup_join(texts, stored(entries.select("doc_id").distinct()), ["doc_id"], "left_semi")
         listed = partial(_shingle_lists, similarity.shingle_words)
         sets = work.save("sets", map_texts(involved, listed, "doc_id long, shingles array<long>"))
-        roots = _link(entries, sets, similarity.percent)
+        roots = _link(stored(_split_crowded(entries, sets, similarity.percent)).rows, sets, similarity.percent)
     originals = lookup_join(sizes, copies, ["doc_id"], "left").selectExpr(
         "doc_id AS member", "size", "coalesce(original, doc_id) AS doc_id"
     )
