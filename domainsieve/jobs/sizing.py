@@ -63,7 +63,8 @@ def size_traffic(
     backtest: DataFrame, hits: DataFrame, bounds: TrafficBounds = DEFAULTS.traffic, lag: int = 1
 ) -> DataFrame:
     """The back-tested domains, with their traffic, that lie within ``bounds``."""
-    return with_traffic(backtest, hits, bounds, lag).where(within(bounds)).selectExpr(*SIZED.names)
+    carried = backtest.select(*(name for name in backtest.columns if name in SIZED.names))
+    return with_traffic(carried, hits, bounds, lag).where(within(bounds)).selectExpr(*SIZED.names)
 
 
 def rejected_domains(

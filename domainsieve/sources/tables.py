@@ -81,8 +81,13 @@ class MonthTable:
         """
         written = overwrite_partitions(conform(rows, self.schema), self.path, self.partition_by, self.file_format)
         produced = sorted({partition.rpartition("/")[2] for partition in written})
-        nothing = empty_frame(self.spark, self.schema)
-        for values in stale_partitions(self.spark, self.path, self.partition_by, {*months, *produced}, written):
+        self.write_empty({*months, *produced}, but=written)
+        return produced
+
+    def write_empty(self, months: Collection[str], but: Collection[str] = ()) -> None:
+        """Replace the stored partitions of ``months`` with no rows, except for those named in ``but``."""
+        for values in stale_partitions(self.spark, self.path, self.partition_by, months, but):
+            nothing = empty_frame(self.spark, self.schema)
             if self.file_format == "delta":
                 # Its log decides which files belong to the table, so its folders must not be written directly.
                 condition = " AND ".join(f"{column} = '{value}'" for column, value in values.items())
@@ -90,7 +95,6 @@ class MonthTable:
             else:
                 folder = "/".join([self.path, *(f"{column}={value}" for column, value in values.items())])
                 nothing.drop(*values).write.save(folder, self.file_format, "overwrite")
-        return produced
 
 
 @dataclass(frozen=True)

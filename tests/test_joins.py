@@ -62,13 +62,20 @@ def test_a_join_on_a_single_value_is_spread_by_salting(spark, as_on_big_data):
     assert len(per_task) > 16
 
 
-def test_likely_matches_keeps_every_match_and_thins_only_while_the_keys_can_be_broadcast(spark):
+def test_likely_matches_keeps_every_match(spark):
     matching = [("k", 1, 1), ("k", 1, 1), (None, 2, 2)]
     rows = frame(spark, "a string, b int, x int", [*matching, ("k", 2, 3), ("m", None, 4)])
     wanted = frame(spark, "a string, b int", [("k", 1), ("k", 1), (None, 2), ("absent", 9)])
     assert_rows(likely_matches(rows, wanted, ["a", "b"]), matching)
-    with session_settings(spark, {BROADCAST_SETTING: "100"}):
-        assert_rows(likely_matches(rows, wanted, ["a", "b"]), rows)
+
+
+def test_likely_matches_still_thins_when_the_keys_are_too_many_to_broadcast(spark):
+    rows, wanted = spark.range(200_000), spark.range(5000)
+    with session_settings(spark, {BROADCAST_SETTING: "39000"}):
+        kept = likely_matches(rows, wanted, ["id"])
+        assert kept.where("id < 5000").count() == 5000 and kept.count() < 15_000
+    with session_settings(spark, {BROADCAST_SETTING: "-1"}):
+        assert likely_matches(rows, wanted, ["id"]).count() == 200_000
 
 
 def test_mark_new_counts_copies_once_and_nulls_as_equal(spark):
