@@ -24,8 +24,10 @@ RARITY_CELLS = 1 << 20
 # With this seed a count-min sketch multiplies by 1, so that item i is counted in cell i. Its counters follow a header.
 _IDENTITY_SEED = -1962696506
 _SKETCH_HEADER_BYTES = 28
-# A token that occurs more often than this may be shared by a large group of near copies.
+# A token on more lines than this may be shared by a large group of near copies.
 _COMMON = 256
+# Up to this many lines under one token are simply paired.
+_CROWD = 16
 # Lines with more tokens than one bitmap has bits get a second one.
 _BITMAP_BITS = 64
 _LINE = ["doc_id", "line_no"]
@@ -39,21 +41,25 @@ def _words(line: str) -> Column:
     return F.when(has_other_spaces, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _tokenised(texts: DataFrame) -> DataFrame:
+    """Each line's digest and the hashes of its distinct words. A line without a word has no digest."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    digest = F.when(F.col("line").rlike(r"\S"), F.unhex(F.md5("line"))).alias("digest")
+    return lines.select(*_LINE, digest, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
 
 
-def _word_counts(texts: DataFrame, cells: int) -> Column:
-    """An array that says how often the words of each hash cell occur in all of ``texts``.
+def _line_counts(lines: DataFrame, cells: int) -> Column:
+    """An array that says on how many of all ``lines`` the tokens of each hash cell are.
 
-    A count-min sketch of one row serves as an array of counters, which spares a hash table and a shuffle of words.
-    There are a few sketches per core, however many files there are.
+    A count-min sketch of one row serves as an array of counters, which spares a hash table and a shuffle of tokens.
+    There are two sketches per core, however many files there are.
     """
-    words = _lines(texts).select(F.explode(_words("line")).alias("word"))
-    counters = F.count_min_sketch(F.xxhash64("word").bitwiseAND(cells - 1), 2 / cells, 0.5, _IDENTITY_SEED)
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    counters = F.count_min_sketch(F.col("token").bitwiseAND(cells - 1), 2 / cells, 0.5, _IDENTITY_SEED)
     decoded = "transform(sequence(1, length(chunk), 8), at -> bigint(conv(hex(substring(chunk, at, 8)), 16, 10)))"
     return (
-        words.coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
+        tokens.coalesce(2 * lines.sparkSession.sparkContext.defaultParallelism)
         .agg(counters.alias("sketch"))
         .selectExpr("sketch", f"explode(sequence({_SKETCH_HEADER_BYTES + 1}, length(sketch), 256)) AS start")
         .selectExpr("start", "substring(sketch, start, 256) AS chunk")
@@ -63,20 +69,17 @@ def _word_counts(texts: DataFrame, cells: int) -> Column:
     )
 
 
-def _signatures(texts: DataFrame, percent: int, cells: int) -> DataFrame:
+def _signatures(lines: DataFrame, percent: int, cells: int) -> DataFrame:
     """Each line's size, bitmaps and prefix. A token in a prefix has its count in the upper half, so it sorts by it."""
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    tokens = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-    lines = _lines(texts).select(*_LINE, F.unhex(F.md5("line")).alias("digest"), tokens.alias("tokens"))
     ranked = f"coalesce(shiftleft(bigint(counts[int(token & {cells - 1})]), 32) | shiftrightunsigned(token, 32), 0L)"
     parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(shiftrightunsigned(token, 58))))"
     # The array has a step of its own and one use, so Spark inlines it instead of copying it into every row.
-    ordered = lines.withColumn("size", F.size("tokens")).withColumn("counts", _word_counts(texts, cells)).selectExpr(
+    ordered = lines.withColumn("size", F.size("tokens")).withColumn("counts", _line_counts(lines, cells)).selectExpr(
         *lines.columns, "size", f"sort_array(transform(tokens, token -> {ranked})) AS ordered"
     )
     return ordered.selectExpr(
         *_LINE,
-        "digest",
+        "copies",
         "size",
         f"{parity.format('1L')} AS parity",
         f"if(size > {_BITMAP_BITS}, {parity.format('token & 1')}, 0L) AS half_parity",
@@ -97,7 +100,8 @@ def _may_match(percent: int) -> Column:
         bit_count(a.half_parity ^ b.half_parity) + bit_count(a.parity ^ b.parity ^ a.half_parity ^ b.half_parity),
         bit_count(a.parity ^ b.parity))"""
     return F.expr(
-        f"""100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)
+        f"""{100 + percent}L * bit_count(a.parity ^ b.parity) <= {100 - percent}L * (a.size + b.size)
+        AND 100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)
         AND {100 + percent}L * least(a.rest, b.rest) >= {percent}L * (a.size + b.size)
         AND {100 + percent}L * {differing} <= {100 - percent}L * (a.size + b.size)"""
     )
@@ -114,14 +118,17 @@ def _as_pairs(met: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line with the leader, the most copied and then earliest line, of each common token in its prefix.
+    """Each line with the leader, the most copied and then earliest line, of each crowded token in its prefix.
 
-    One earlier match is all that a line needs, so this settles the bulk of any large group of near copies.
+    One earlier match is all that a line needs, so this settles the bulk of any group of near copies. Leaders are
+    sought under all common tokens, and, as a group shares many tokens, under every eighth of the others.
     """
-    postings = _postings(lines, "copies").where("common")
+    postings = _postings(lines, "copies").where(f"common OR shiftright(token, 32) > {_CROWD} AND token % 8 = 0")
     best = F.min(F.struct((-F.col("copies")).alias("order"), *_POSTING)).alias("leader")
-    leaders = postings.groupBy("token").agg(best).select("token", "leader.*")
-    return _as_pairs(split_join(postings.alias("a"), leaders.alias("b"), ["token"]).where(_may_match(percent)))
+    crowded = postings.groupBy("token").agg(best, F.count("*").alias("lines")).where(F.col("lines") > _CROWD)
+    leaders = stored(crowded.select("token", "leader.*"))
+    met = lookup_join(postings.alias("a"), leaders.part(leaders.rows.alias("b")), ["token"])
+    return _as_pairs(met.where(_may_match(percent)))
 
 
 def _remaining_pairs(lines: DataFrame, percent: int) -> DataFrame:
@@ -134,9 +141,9 @@ def _remaining_pairs(lines: DataFrame, percent: int) -> DataFrame:
     probes = postings.withColumn("token", F.expr("if(settled AND common, ~token, token)")).drop("common")
     lanes = F.explode(F.expr("if(common AND NOT settled, array(token, ~token), array(token))"))
     index = postings.where(f"{100 + percent}L * rest >= {2 * percent}L * size").withColumn("token", lanes)
-    met = probes.alias("a").join(index.drop("common").alias("b"), "token")
+    met = probes.alias("a").join(index.drop("common").alias("b").hint("merge"), "token")
     longer = f"a.size > b.size OR a.size = b.size AND {_A_IS_LATER}"
-    return _as_pairs(met.where(longer).where(_may_match(percent)).where(f"NOT if({_A_IS_LATER}, a.settled, b.settled)"))
+    return _as_pairs(met.where(_may_match(percent)).where(longer).where(f"NOT if({_A_IS_LATER}, a.settled, b.settled)"))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -170,19 +177,21 @@ def duplicate_lines(texts: DataFrame, percent: int = PERCENT, rarity_cells: int
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     with Workspace(texts.sparkSession, "lines") as work:
-        signatures = work.save("signatures", _signatures(texts, percent, rarity_cells)).where("size > 0")
+        lines = work.save("tokens", _tokenised(texts), compression="none").where("digest IS NOT NULL")
         first = F.min(F.struct(*_LINE)).alias("first")
-        repeated = stored(signatures.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1"))
-        marked = lookup_join(signatures, repeated, ["digest"], "left").fillna({"copies": 1})
+        repeated = stored(lines.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1"))
+        marked = lookup_join(lines, repeated, ["digest"], "left").fillna({"copies": 1})
         is_copy = F.coalesce(F.struct(*_LINE) != F.col("first"), F.lit(False))
-        originals = marked.where(~is_copy)
+        copies = stored(marked.where(is_copy).select(*_LINE))
+        originals = work.save("signatures", _signatures(marked.where(~is_copy), percent, rarity_cells))
+        work.discard("tokens")
 
         led = _verified(texts, _leader_pairs(originals, percent), percent)
         flags = led.part(led.rows.withColumn("settled", F.lit(True)))
         flagged = lookup_join(originals, flags, _LINE, "left").fillna({"settled": False})
         others = _verified(texts, _remaining_pairs(flagged, percent), percent)
 
-        removed = marked.where(is_copy).select(*_LINE).union(led.rows).union(others.rows)
+        removed = copies.rows.union(led.rows).union(others.rows)
         return stored(removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed")))
 
 

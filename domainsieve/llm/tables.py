@@ -77,13 +77,21 @@ class Workspace:
 
     def __exit__(self, *error: object) -> None:
         self._configure(self._outer_settings)
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._delete(self._folder)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, compression: str = "snappy") -> DataFrame:
         """Write ``rows`` and read them back. These tables are mostly hashes, on which dictionaries are wasted."""
-        rows.write.option("parquet.enable.dictionary", "false").parquet(f"{self._folder}/{name}")
-        return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
+        path = f"{self._folder}/{name}"
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self, name: str) -> None:
+        """Remove a table that ``save`` has written before the block ends."""
+        self._delete(f"{self._folder}/{name}")
+
+    def _delete(self, path: str) -> None:
+        location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
 
     def _configure(self, settings: dict[str, str]) -> None:
         for key, value in settings.items():
