@@ -35,22 +35,27 @@ _OTHER = ["other_doc_id", "other_line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity", "half_parity"]
 
 
-def _words(line: str) -> Column:
-    """The words of a line, with empty strings where white space repeats. Splitting at one character is much faster."""
+def _word_set(line: str) -> Column:
+    """The distinct words of a line. Splitting at a single character needs no regular expression."""
     has_other_spaces = reduce(operator.or_, (F.contains(line, F.lit(space)) for space in "\t\v\f\r"))
-    return F.when(has_other_spaces, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    return F.array_except(F.when(has_other_spaces, F.split(line, r"\s")).otherwise(F.split(line, " ")), F.lit([""]))
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:
-    """Each line's digest and the hashes of its distinct words. A line without a word has no digest."""
+    """Each line's digest, null without a word, and a hash per distinct word. Collisions can only add candidates."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    hashes = F.transform(_word_set("line"), lambda word: F.hash(word))
     digest = F.when(F.col("line").rlike(r"\S"), F.unhex(F.md5("line"))).alias("digest")
-    return lines.select(*_LINE, digest, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
+    return lines.select(*_LINE, digest, hashes.alias("tokens"))
 
 
-def _line_counts(lines: DataFrame, cells: int) -> Column:
-    """An array that says on how many of all ``lines`` the tokens of each hash cell are.
+def _level(count: object) -> str:
+    """SQL for a count on a logarithmic scale of one byte, so that a million of them fit the processor's cache."""
+    return f"tinyint(least(4 * log2(1 + {count}), 127))"
+
+
+def _frequency_levels(lines: DataFrame, cells: int) -> Column:
+    """An array with the ``_level`` of the number of all ``lines`` that the tokens of each hash cell are on.
 
     A count-min sketch of one row serves as an array of counters, which spares a hash table and a shuffle of tokens.
     There are two sketches per core, however many files there are.
@@ -63,35 +68,35 @@ def _line_counts(lines: DataFrame, cells: int) -> Column:
         .agg(counters.alias("sketch"))
         .selectExpr("sketch", f"explode(sequence({_SKETCH_HEADER_BYTES + 1}, length(sketch), 256)) AS start")
         .selectExpr("start", "substring(sketch, start, 256) AS chunk")
-        .selectExpr("start", f"transform({decoded}, n -> int(least(n, 2147483647))) AS counts")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(start, counts))).counts)"))
+        .selectExpr("start", f"transform({decoded}, n -> {_level('n')}) AS levels")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(start, levels))).levels)"))
         .scalar()
     )
 
 
 def _signatures(lines: DataFrame, percent: int, cells: int) -> DataFrame:
-    """Each line's size, bitmaps and prefix. A token in a prefix has its count in the upper half, so it sorts by it."""
-    ranked = f"coalesce(shiftleft(bigint(counts[int(token & {cells - 1})]), 32) | shiftrightunsigned(token, 32), 0L)"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(shiftrightunsigned(token, 58))))"
+    """Each line's size, bitmaps and prefix. A token in a prefix has its level in the upper half, so it sorts by it."""
+    ranked = f"coalesce(shiftleft(bigint(levels[token & {cells - 1}]), 32) + token, 0L)"
+    parity = "aggregate(tokens, 0L, (bits, token) -> {})".format
+    flipped = "bits ^ shiftleft(1L, token)"
     # The array has a step of its own and one use, so Spark inlines it instead of copying it into every row.
-    ordered = lines.withColumn("size", F.size("tokens")).withColumn("counts", _line_counts(lines, cells)).selectExpr(
-        *lines.columns, "size", f"sort_array(transform(tokens, token -> {ranked})) AS ordered"
-    )
-    return ordered.selectExpr(
+    with_levels = lines.withColumn("size", F.size("tokens")).withColumn("levels", _frequency_levels(lines, cells))
+    ordered = f"sort_array(transform(tokens, token -> {ranked})) AS ordered"
+    return with_levels.selectExpr(*lines.columns, "size", ordered).selectExpr(
         *_LINE,
         "copies",
         "size",
-        f"{parity.format('1L')} AS parity",
-        f"if(size > {_BITMAP_BITS}, {parity.format('token & 1')}, 0L) AS half_parity",
+        f"{parity(flipped)} AS parity",
+        f"if(size > {_BITMAP_BITS}, {parity(f'if(token < 0, {flipped}, bits)')}, 0L) AS half_parity",
         f"slice(ordered, 1, int(size * {100 - percent}L div 100) + 1) AS prefix",
     )
 
 
 def _postings(lines: DataFrame, *carried: str) -> DataFrame:
     """A row per prefix token, with the number of tokens from it onwards as ``rest``."""
-    spread = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    derived = {"rest": F.expr("size - position"), "common": F.shiftright("token", 32) > _COMMON}
-    return spread.withColumns(derived).select("token", "common", *_POSTING, *carried)
+    derived = "size - position AS rest", "shiftright(token + 2147483648, 32) AS level"
+    spread = lines.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr("*", *derived)
+    return spread.selectExpr("token", "level", f"level > {_level(_COMMON)} AS common", *_POSTING, *carried)
 
 
 def _may_match(percent: int) -> Column:
@@ -123,7 +128,7 @@ def _leader_pairs(lines: DataFrame, percent: int) -> DataFrame:
     One earlier match is all that a line needs, so this settles the bulk of any group of near copies. Leaders are
     sought under all common tokens, and, as a group shares many tokens, under every eighth of the others.
     """
-    postings = _postings(lines, "copies").where(f"common OR shiftright(token, 32) > {_CROWD} AND token % 8 = 0")
+    postings = _postings(lines, "copies").where(f"common OR level > {_level(_CROWD)} AND token % 8 = 0")
     best = F.min(F.struct((-F.col("copies")).alias("order"), *_POSTING)).alias("leader")
     crowded = postings.groupBy("token").agg(best, F.count("*").alias("lines")).where(F.col("lines") > _CROWD)
     leaders = stored(crowded.select("token", "leader.*"))
@@ -131,6 +136,17 @@ def _leader_pairs(lines: DataFrame, percent: int) -> DataFrame:
     return _as_pairs(met.where(_may_match(percent)))
 
 
+def _packed(postings: DataFrame) -> DataFrame:
+    """Every field of a shuffled row takes eight bytes, so the three small ones travel as one."""
+    shape = "shiftleft(bigint(size), 32) | shiftleft(bigint(rest), 1) | bigint(settled) AS shape"
+    return postings.selectExpr("token", *_LINE, shape, "parity", "half_parity")
+
+
+def _unpacked(side: str) -> str:
+    return f"""struct({side}.*, shiftright({side}.shape, 32) AS size, shiftright({side}.shape, 1) & 2147483647 AS rest,
+        ({side}.shape & 1) = 1 AS settled) AS {side}"""
+
+
 def _remaining_pairs(lines: DataFrame, percent: int) -> DataFrame:
     """All pairs that pass the filters and whose later line is not yet ``settled``.
 
@@ -138,18 +154,18 @@ def _remaining_pairs(lines: DataFrame, percent: int) -> DataFrame:
     settled lines look in a lane of their own that holds no settled line, so the members of a group never meet.
     """
     postings = _postings(lines, "settled")
-    probes = postings.withColumn("token", F.expr("if(settled AND common, ~token, token)")).drop("common")
+    probes = postings.withColumn("token", F.expr("if(settled AND common, ~token, token)"))
     lanes = F.explode(F.expr("if(common AND NOT settled, array(token, ~token), array(token))"))
     index = postings.where(f"{100 + percent}L * rest >= {2 * percent}L * size").withColumn("token", lanes)
-    met = probes.alias("a").join(index.drop("common").alias("b").hint("merge"), "token")
+    met = _packed(probes).alias("a").join(_packed(index).alias("b").hint("merge"), "token")
+    met = met.selectExpr(_unpacked("a"), _unpacked("b"))
     longer = f"a.size > b.size OR a.size = b.size AND {_A_IS_LATER}"
     return _as_pairs(met.where(_may_match(percent)).where(longer).where(f"NOT if({_A_IS_LATER}, a.settled, b.settled)"))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     loaded = split_join(split_join(pairs, lines, _LINE), lines.toDF(*_OTHER, "other_line"), _OTHER)
-    these, those = (F.array_except(_words(line), F.lit([""])) for line in ("line", "other_line"))
-    sets = loaded.select(*_LINE, these.alias("these"), those.alias("those"))
+    sets = loaded.select(*_LINE, _word_set("line").alias("these"), _word_set("other_line").alias("those"))
     similar = f"{100 + percent}L * size(array_intersect(these, those)) >= {percent}L * (size(these) + size(those))"
     return sets.groupBy(*_LINE).agg(F.expr(f"bool_or({similar}) AS similar")).where("similar").select(*_LINE)
 
@@ -159,8 +175,9 @@ def _verified(texts: DataFrame, candidates: DataFrame, percent: int) -> Snapshot
     pairs = stored(candidates).rows
     named = pairs.selectExpr("stack(2, doc_id, line_no, other_doc_id, other_line_no) AS (doc_id, line_no)")
     wanted = stored(named.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-    documents = lookup_join(texts, wanted, ["doc_id"]).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-    picked = documents.selectExpr("doc_id", "inline(transform(numbers, n -> struct(n, lines[n % size(lines)])))")
+    picked = lookup_join(texts, wanted, ["doc_id"]).selectExpr(
+        "doc_id", "inline(transform(array(split(text, '\\n')), lines -> transform(numbers, n -> (n, lines[n])))[0])"
+    )
     lines = stored(picked.toDF(*_LINE, "line")).rows
     # The earliest candidate nearly always matches, and then the others need not be looked at.
     earliest = pairs.groupBy(*_LINE).agg(F.min(F.struct(*_OTHER)).alias("other")).select(*_LINE, "other.*")
@@ -168,6 +185,20 @@ def _verified(texts: DataFrame, candidates: DataFrame, percent: int) -> Snapshot
     return stored(found.rows.union(_similar(lookup_join(pairs, found, _LINE, "left_anti"), lines, percent)))
 
 
+def _copies_and_signatures(texts: DataFrame, percent: int, cells: int, work: Workspace) -> tuple[Snapshot, DataFrame]:
+    """The lines that equal an earlier one, and the signatures of all other lines that have a word."""
+    tokenised = _tokenised(texts).persist()
+    try:
+        lines, first = tokenised.where("digest IS NOT NULL"), F.min(F.struct(*_LINE)).alias("first")
+        repeated = stored(lines.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1"))
+        marked = lookup_join(lines, repeated, ["digest"], "left").fillna({"copies": 1})
+        is_copy = F.coalesce(F.struct(*_LINE) != F.col("first"), F.lit(False))
+        copies = stored(marked.where(is_copy).select(*_LINE))
+        return copies, work.save("signatures", _signatures(marked.where(~is_copy), percent, cells))
+    finally:
+        tokenised.unpersist()
+
+
 def duplicate_lines(texts: DataFrame, percent: int = PERCENT, rarity_cells: int = RARITY_CELLS) -> Snapshot:
     """Per document of ``texts`` that has any, the sorted numbers of its lines that repeat an earlier one, ``removed``.
 
@@ -177,15 +208,7 @@ def duplicate_lines(texts: DataFrame, percent: int = PERCENT, rarity_cells: int
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     with Workspace(texts.sparkSession, "lines") as work:
-        lines = work.save("tokens", _tokenised(texts), compression="none").where("digest IS NOT NULL")
-        first = F.min(F.struct(*_LINE)).alias("first")
-        repeated = stored(lines.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1"))
-        marked = lookup_join(lines, repeated, ["digest"], "left").fillna({"copies": 1})
-        is_copy = F.coalesce(F.struct(*_LINE) != F.col("first"), F.lit(False))
-        copies = stored(marked.where(is_copy).select(*_LINE))
-        originals = work.save("signatures", _signatures(marked.where(~is_copy), percent, rarity_cells))
-        work.discard("tokens")
-
+        copies, originals = _copies_and_signatures(texts, percent, rarity_cells, work)
         led = _verified(texts, _leader_pairs(originals, percent), percent)
         flags = led.part(led.rows.withColumn("settled", F.lit(True)))
         flagged = lookup_join(originals, flags, _LINE, "left").fillna({"settled": False})
