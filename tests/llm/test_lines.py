@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from domainsieve.llm import lines
 from domainsieve.llm.lines import PERCENT, drop_duplicate_lines, line_dedup, remove_duplicate_lines
 from tests.helpers import assert_rows
-from tests.llm.corpus import CLASHING, ODD_ROWS, by_id, documents, edited, prose, sample_rows, words_of
+from tests.llm.corpus import CLASHING, ODD_ROWS, by_id, documents, edited, prose, runs_python, sample_rows, words_of
 
 
 def plain_dedup(rows, percent=PERCENT):
@@ -49,6 +51,15 @@ def test_matches_brute_force(spark, monkeypatch, percent, common):
     assert_rows(remove_duplicate_lines(documents(spark, rows), percent, 1000), plain_dedup(rows, percent))
 
 
+def test_prefixes_hold_the_rarest_words_without_python_or_a_table_in_each_row(spark):
+    docs = documents(spark, {i: f"all own{i} half{i % 2} tenth{i % 10}" for i in range(100)})
+    signatures = lines._signatures(lines._tokenised(docs).selectExpr("*", "1 AS copies"), 50, 1 << 16)
+    levels = lines._postings(signatures).select("rest", "level").distinct()
+    assert_rows(levels, [(rest, int(4 * math.log2(1 + count))) for rest, count in ((4, 1), (3, 10), (2, 50))])
+    assert not runs_python(signatures)
+    assert not re.search(r"Subquery subquery#\d+, \[id=#\d+\] AS levels", signatures._jdf.queryExecution().toString())
+
+
 def test_odd_rows_as_on_big_data(spark, as_on_big_data):
     rows = [*ODD_ROWS, (1, "first\n" + edited(by_id(ODD_ROWS)[-2], 0, 30))]
     assert_rows(remove_duplicate_lines(documents(spark, rows), rarity_cells=1 << 16), plain_dedup(rows))

@@ -93,7 +93,7 @@ def test_loose_variants_of_one_text_are_told_apart_without_all_pairs(spark, veri
     monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 100)
     rows = [(i, edited(prose("model", 150), i, i % 9)) for i in range(600)]
     assert_rows(near_duplicate_groups(documents(spark, rows)), plain_groups(rows))
-    assert sum(verified_pairs) < 40 * len(rows)
+    assert sum(verified_pairs) < 40 * len(rows), verified_pairs
 
 
 def test_the_postings_of_near_copies_spread_over_the_buckets():
