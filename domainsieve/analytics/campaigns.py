@@ -156,7 +156,7 @@ def subscriber_deciles(spark: SparkSession, data_dir: str | Source) -> DataFrame
     """Exact deciles of ads, clicks and leads over all subscribers."""
     source = Source.of(spark, data_dir)
     totals = subscriber_totals(source.inputs["campaign_facts"], source.settings.campaigns)
-    return with_tiles(totals, MEASURES, ["id"], filtered_later=False)
+    return with_tiles(totals, MEASURES, ["id"])
 
 
 def score_decile_lift(spark: SparkSession, data_dir: str | Source) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainsieve.operators.joins import lookup_join
-from domainsieve.operators.snapshots import Snapshot, materialize, snapshot
+from domainsieve.operators.snapshots import Snapshot, snapshot
 
 TASK_ROWS_SETTING = "spark.domainsieve.taskRows"
 DEFAULT_TASK_ROWS = 100_000
@@ -38,7 +38,9 @@ def _binary_search(rows: DataFrame, name: str, sorted_list: str, item: Column, l
     for step in (2**power for power in reversed(range(longest.bit_length()))):
         is_passed = f"get({sorted_list}, {name} + {step - 1}) <= _item"
         rows = rows.withColumn(name, F.expr(f"{name} + if({is_passed}, {step}, 0)"))
-    return rows.drop("_item")
+    # Spark traces filters and join keys back through projections, doubling the expression at every step of the search.
+    # It stops at a generator.
+    return rows.drop("_item").withColumn(name, F.explode(F.array(name)))
 
 
 def _bucket_sizes(rows: DataFrame) -> DataFrame:
@@ -103,18 +105,12 @@ def _first_ranks(tiles: int) -> Column:
 
 
 def with_tiles(
-    rows: DataFrame,
-    metrics: Sequence[str],
-    key: Sequence[str],
-    by: Sequence[str] = (),
-    tiles: int = 10,
-    filtered_later: bool = True,
+    rows: DataFrame, metrics: Sequence[str], key: Sequence[str], by: Sequence[str] = (), tiles: int = 10
 ) -> DataFrame:
     """Add ``<metric>_ntile`` for each metric: its tile within the ``by`` group, ascending with nulls first.
 
     ``key`` tells the rows of a group apart and breaks ties. A long table is not shuffled: the rows with which the
-    tiles start are picked out, for all metrics at once, and every row is compared with those. If the result is to be
-    ``filtered_later`` it is stored, or else Spark would copy that whole search into each filter on a tile.
+    tiles start are picked out, for all metrics at once, and every row is compared with those.
     """
     table = snapshot(rows)
     if by and fits_task(table):
@@ -130,5 +126,4 @@ def with_tiles(
     for metric in metrics:
         position = F.struct(F.col(metric).cast(values.schema["value"].dataType).alias("value"), *key)
         tiled = _binary_search(tiled, f"{metric}_ntile", f"{metric}_starts", position, tiles)
-    tiled = tiled.select(*rows.columns, *(f"{metric}_ntile" for metric in metrics))
-    return materialize(tiled) if filtered_later else tiled
+    return tiled.select(*rows.columns, *(f"{metric}_ntile" for metric in metrics))

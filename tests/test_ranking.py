@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from domainsieve.operators.ranking import Ranking, tile_of_rank, with_tiles
+from domainsieve.operators.ranking import Ranking, bucket_count, tile_of_rank, with_tiles
 from domainsieve.operators.statistics import summarize
 from domainsieve.session import session_settings
 from tests.helpers import assert_rows, frame
@@ -85,6 +85,10 @@ def test_ranks_are_exact_however_many_cuts_are_drawn(long_table, most_rows):
     assert ranked.exceptAll(long_table.selectExpr("*", *windows)).isEmpty()
 
 
+def test_buckets_become_more_numerous_with_the_rows():
+    assert [bucket_count(rows) for rows in (0, 10**6, 10**12)] == [100, 225, 125_100]
+
+
 def test_summaries_equal_numpy(table, rows, both_routes):
     expected = []
     for part in {row[0] for row in rows}:
