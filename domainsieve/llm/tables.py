@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from domainsieve.operators.joins import lookup_join
 from domainsieve.operators.snapshots import Snapshot, snapshot
+from domainsieve.session import session_settings
 from domainsieve.sources.scratch import scratch_folder
 
 _WORKING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # This rule abandons running stages, whose tasks would then wait minutes for shuffles that have been cleaned up.
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
     # A join needs no sort if every partition of its smaller side turns out to be below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
@@ -69,14 +73,14 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = scratch_folder(spark, purpose)
+        self._exits = ExitStack()
 
     def __enter__(self) -> Workspace:
-        self._outer_settings = {key: self._spark.conf.get(key) for key in _WORKING_SETTINGS}
-        self._configure(_WORKING_SETTINGS)
+        self._exits.enter_context(session_settings(self._spark, _WORKING_SETTINGS))
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._configure(self._outer_settings)
+        self._exits.close()
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -84,7 +88,3 @@ class Workspace:
         """Write ``rows`` and read them back. These tables are mostly hashes, on which dictionaries are wasted."""
         rows.write.option("parquet.enable.dictionary", "false").parquet(f"{self._folder}/{name}")
         return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
-
-    def _configure(self, settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            self._spark.conf.set(key, value)
