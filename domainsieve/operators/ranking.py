@@ -8,7 +8,7 @@ wanted, as for tiles and quartiles, only the buckets that hold them are shuffled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,15 +32,20 @@ def bucket_count(rows: int) -> int:
     return 100 + isqrt(rows) // 8
 
 
-def _binary_search(rows: DataFrame, name: str, sorted_list: str, item: Column, longest: int) -> DataFrame:
-    """Add ``name``: how many elements of ``sorted_list`` are at most ``item``. Those past ``longest`` may not count."""
-    rows = rows.withColumns({name: F.lit(0), "_item": item})
+def _binary_search(rows: DataFrame, searches: Mapping[str, tuple[str, Column]], longest: int) -> DataFrame:
+    """Add a column per search for an item in a sorted list: how many elements are at most the item.
+
+    Those past ``longest`` may not count.
+    """
+    kept = rows.columns
+    items = {f"{name}_item": item for name, (_, item) in searches.items()}
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)) | items)
     for step in (2**power for power in reversed(range(longest.bit_length()))):
-        is_passed = f"get({sorted_list}, {name} + {step - 1}) <= _item"
-        rows = rows.withColumn(name, F.expr(f"{name} + if({is_passed}, {step}, 0)"))
+        advanced = "{0} + if(get({1}, {0} + {2} - 1) <= {0}_item, {2}, 0)".format
+        rows = rows.withColumns({name: F.expr(advanced(name, among, step)) for name, (among, _) in searches.items()})
     # Spark traces filters and join keys back through projections, doubling the expression at every step of the search.
     # It stops at a generator.
-    return rows.drop("_item").withColumn(name, F.explode(F.array(name)))
+    return rows.select(*kept, F.inline(F.array(F.struct(*searches))))
 
 
 def _bucket_sizes(rows: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ class Ranking:
         drawn = grouped.sample(fraction=buckets / max(most_rows, buckets), seed=0)
         cuts = snapshot(drawn.groupBy("_group").agg(F.sort_array(F.collect_list(position)).alias("_cuts")))
         with_cuts = lookup_join(grouped, cuts, ["_group"], "left")
-        self._rows = _binary_search(with_cuts, "_bucket", "_cuts", position, 3 * buckets // 2)
+        self._rows = _binary_search(with_cuts, {"_bucket": ("_cuts", position)}, 3 * buckets // 2)
 
     def all_rows(self) -> DataFrame:
         """Every row. Groups without a cut are not counted beforehand, so there may be any number of small ones."""
@@ -123,7 +128,6 @@ def with_tiles(
     starts = (F.sort_array(F.collect_list(F.when(F.col("metric") == m, start))).alias(f"{m}_starts") for m in metrics)
 
     tiled = lookup_join(table.rows.select("*", group), snapshot(firsts.groupBy(group).agg(*starts)), ["_group"])
-    for metric in metrics:
-        position = F.struct(F.col(metric).cast(values.schema["value"].dataType).alias("value"), *key)
-        tiled = _binary_search(tiled, f"{metric}_ntile", f"{metric}_starts", position, tiles)
-    return tiled.select(*rows.columns, *(f"{metric}_ntile" for metric in metrics))
+    kind = values.schema["value"].dataType
+    searches = {f"{m}_ntile": (f"{m}_starts", F.struct(F.col(m).cast(kind).alias("value"), *key)) for m in metrics}
+    return _binary_search(tiled, searches, tiles).select(*rows.columns, *searches)
