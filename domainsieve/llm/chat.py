@@ -19,7 +19,7 @@ class Template:
     """A turn is ``opening``, the role, a line feed, the text, ``closing`` and a line feed.
 
     Inside roles and texts, the first character of these markers and of the ``reserved`` strings of other templates is
-    written as a numeric character reference. So no text can forge a turn, and every text can be restored.
+    written as a numeric entity, as in HTML. So no text can forge a turn, and every text can be restored.
     """
 
     opening: str = "<|im_start|>"
@@ -97,8 +97,8 @@ def format_chats(
 ) -> DataFrame:
     """The ``keys`` of each JSON ``record`` with its ``layout``, its ``formatted`` text and its ``loss_spans``.
 
-    The spans count code points from 0, the end excluded, and cover exactly the texts of the trained roles. Texts of
-    any length are kept whole. A record that ``canonical_turns`` cannot map gives nulls; see there for odd rows.
+    The spans count code points from 0, the end excluded, and cover exactly the texts of the trained roles. Long texts
+    are kept whole. A record that ``canonical_turns`` cannot map gives nulls; see there for odd rows.
     """
     keyed = records.select(F.struct(*keys).alias("id"), F.col(record).alias("json"))
     converted = canonical_turns(keyed, ["id"], "json", layouts)

@@ -142,8 +142,9 @@ def canonical_turns(records: DataFrame, keys: Sequence[str], record: str, layout
     """The ``keys`` of each JSON ``record`` with its ``paths``, ``fingerprint``, ``layout`` and ``turns``.
 
     Paths that no layout reads, such as ids and metadata, are left out of the fingerprint. A record that is null, is
-    not JSON or fits no layout keeps its row, with a null layout and null turns. Null roles and texts become empty.
-    Every row gives one row, also repeated ones, and other columns are ignored. Nothing is shuffled.
+    not JSON, fits no layout, or has a text beyond the JSON parser's 20 million characters keeps its row, with a null
+    layout and null turns. Null roles and texts become empty. Every row gives one row, also repeated ones, and other
+    columns are ignored. Nothing is shuffled.
     """
     names = {}
     for name, parts in layouts.items():

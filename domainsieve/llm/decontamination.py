@@ -146,7 +146,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Repeated items count once; an item without an id hits words but
     is not listed. Null and repeated document ids are settled by ``one_per_id``. Long texts are searched whole, other
-    columns are ignored, and an empty benchmark hits nothing.
+    columns are ignored, an empty benchmark hits nothing, and no documents give no rows.
     """
     texts = texts_by_id(docs)
 

@@ -61,7 +61,7 @@ def cut_pieces(
 
     ``vocabulary`` is a ``.json`` tokenizer, and ``ids`` holds little-endian unsigned 32-bit integers. A null or empty
     text gives one piece of just ``end_id``. Null and repeated ids are settled by ``one_per_id``, and other columns are
-    ignored.
+    ignored. An empty table gives no pieces.
     """
     if not vocabulary.name.endswith(".json"):
         raise ValueError(f"{vocabulary.name} is not a .json tokenizer")

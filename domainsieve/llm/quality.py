@@ -191,7 +191,7 @@ def judge_quality(
 
 
 def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts, the verdict and the fertility of every document."""
+    """The counts, the decision and the fertility of every document."""
     vocabularies = [Vocabulary.read(name) for name in VOCABULARIES]
     return judge_quality(read_table(spark, data_dir, "documents"), vocabularies).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),

@@ -73,7 +73,7 @@ def test_a_pruned_tree_is_bounded_and_still_gives_probabilities(spark):
         assert np.exp2(-trees["en"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
-def test_every_odd_row_gets_a_verdict_and_ties_go_to_the_first_language(spark):
+def test_every_odd_row_gets_a_decision_and_ties_go_to_the_first_language(spark):
     trees = train(spark, [("b", "the same text"), ("a", "the same text")])
     rows = [*ODD_ROWS, (1, "12 ?! 😀"), (2, "漢")]
     found = documents(spark, rows).select("doc_id", predict_language(spark, trees, "text").alias("found"))

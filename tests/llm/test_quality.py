@@ -75,6 +75,6 @@ def test_sample_corpus_keeps_good_documents_and_drops_junk(spark, sample_tables)
     rows = sample_rows(sample_tables, "documents", "doc_id", "text")
     assert_rows([row[: len(BASE)] for row in judged], [base_counts(*row) for row in rows])
     labels = dict(sample_rows(sample_tables, "labels", "doc_id", "quality"))
-    verdicts = Counter((labels.get(row.doc_id), row.kept) for row in judged if not row.base_failed)
-    assert verdicts[1, False] <= 0.01 * verdicts[1, True]
-    assert verdicts[0, False] >= 2 * verdicts[0, True]
+    decisions = Counter((labels.get(row.doc_id), row.kept) for row in judged if not row.base_failed)
+    assert decisions[1, False] <= 0.01 * decisions[1, True]
+    assert decisions[0, False] >= 2 * decisions[0, True]
