@@ -23,7 +23,6 @@ from domainsieve.llm.parcels import map_buckets
 from domainsieve.llm.tables import Workspace, read_table, stored, texts_by_id
 from domainsieve.llm.words import Words, covered, equal_windows, mix, runs, window_hashes
 from domainsieve.llm.workers import map_texts
-from domainsieve.operators.joins import lookup_join
 
 _FREQUENT = np.uint64(1 << 63)
 # Text that repeats one phrase keeps its minimiser for ever, so super-k-mers also end at multiples of this.
@@ -184,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, counting: WindowCounting = WindowC
     with Workspace(docs.sparkSession, "passages"):
         spans = repeated_spans(texts, counting).groupBy("doc_id")
         by_document = stored(spans.agg(F.collect_list(F.struct("start", "length")).alias("spans")))
-    marked = lookup_join(texts, by_document, ["doc_id"], "left")
+    marked = texts.join(by_document.rows, "doc_id", "left")
     return map_texts(marked, _cut_spans, "doc_id long, n_words long, n_removed long, text string")
 
 
