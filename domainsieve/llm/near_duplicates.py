@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domainsieve.llm.parcels import map_buckets
-from domainsieve.llm.segments import ShingleSets, Similarity, describe_sets, post_signatures, shared_postings
+from domainsieve.llm.segments import (
+    ShingleSets,
+    Similarity,
+    describe_sets,
+    post_signatures,
+    scatter_crowded,
+    shared_postings,
+)
 from domainsieve.llm.tables import Workspace, one_per_id, read_table, stored, texts_by_id, without_ids
 from domainsieve.llm.workers import map_texts
 from domainsieve.operators.components import component_roots
@@ -165,7 +172,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return loaded.where(similar).select("this", "that")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's links by a star for each component that they form."""
     parents: dict[int, int] = {}
 
@@ -185,7 +192,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merged(roots: Snapshot, links: Snapshot) -> Snapshot:
     tasks = 1 + (roots.count + links.count) // _LINKS_PER_TASK
-    stars = roots.rows.union(links.rows).coalesce(tasks).mapInArrow(_contract, "doc_id long, root long")
+    stars = roots.rows.union(links.rows).coalesce(tasks).mapInArrow(_as_stars, "doc_id long, root long")
     return stored(component_roots(stars, "doc_id", "root").toDF("doc_id", "root"))
 
 
@@ -242,8 +249,8 @@ def near_duplicate_groups(
         sizes = described.where("indexed")
         copies = stored(_copies(sizes))
         buckets = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // bucket_shingles
-        posted = partial(post_signatures, similarity, buckets)
-        shared = map_buckets(without_ids(texts, copies), posted, buckets, shared_postings, _POSTINGS)
+        posted, scattered = partial(post_signatures, similarity, buckets), partial(scatter_crowded, buckets)
+        shared = map_buckets(without_ids(texts, copies), posted, scattered, buckets, shared_postings, _POSTINGS)
         postings = work.save("postings", shared)
         entries = stored(_list_entries(postings, without_ids(described.where("size > 0"), copies), work)).rows
         involved = lookup_join(texts, stored(entries.select("doc_id").distinct()), ["doc_id"], "left_semi")

@@ -22,8 +22,10 @@ _SLICE_BYTES = 2 << 20
 _RELAY_BYTES = 8 << 20
 _PARCELS = "route long, parcel binary"
 
+Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
-def _wrap(records: pa.Table | pa.RecordBatch, buckets_per_route: int) -> pa.RecordBatch:
+
+def _wrap(records: pa.RecordBatch, buckets_per_route: int) -> pa.RecordBatch:
     """A parcel per route. Records keep their order, in which they compress best."""
     routes = records["bucket"].to_numpy().astype(np.int64) // buckets_per_route
     addressed = np.sort(routes << 32 | np.arange(len(routes)))
@@ -45,33 +47,31 @@ def _unwrap(parcels: Iterable[pa.Scalar]) -> pa.RecordBatch:
     return pa.concat_batches([batch for stream in streams for batch in stream])
 
 
-def _relay(buckets_per_route: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _relay(combine: Step, buckets_per_route: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for parcel in batch["parcel"]:
             held.append(parcel)
             size += parcel.as_buffer().size
             if size >= _RELAY_BYTES:
-                yield _wrap(_unwrap(held), buckets_per_route)
+                yield _wrap(combine(_unwrap(held)), buckets_per_route)
                 held, size = [], 0
     if held:
-        yield _wrap(_unwrap(held), buckets_per_route)
+        yield _wrap(combine(_unwrap(held)), buckets_per_route)
+
 
+def map_buckets(docs: DataFrame, produce: Step, combine: Step, buckets: int, consume: Step, schema: str) -> DataFrame:
+    """``produce`` makes records of texts, each with a ``bucket`` below ``buckets``; ``consume`` gets one bucket's.
 
-def map_buckets(
-    docs: DataFrame,
-    produce: Callable[[pa.RecordBatch], pa.RecordBatch],
-    buckets: int,
-    consume: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """``produce`` makes records of texts, each with a ``bucket`` below ``buckets``; ``consume`` gets one bucket's."""
+    ``combine`` thins out or scatters the records of hot keys. It runs before every hop, so however many batches have
+    such a key, few of its records reach its bucket.
+    """
     hops = [1]
     while hops[0] * FAN_OUT < buckets:
         hops.insert(0, hops[0] * FAN_OUT)
-    parcels = map_texts(docs, lambda batch: _wrap(produce(batch), hops[0]), _PARCELS, _SLICE_BYTES)
+    parcels = map_texts(docs, lambda batch: _wrap(combine(produce(batch)), hops[0]), _PARCELS, _SLICE_BYTES)
     for buckets_per_route in hops[1:]:
         # Rebalancing lets adaptive execution spread a route over as many tasks as its size needs.
         arrived = parcels.hint("rebalance", "route").sortWithinPartitions("route")
-        parcels = arrived.mapInArrow(partial(_relay, buckets_per_route), _PARCELS)
+        parcels = arrived.mapInArrow(partial(_relay, combine, buckets_per_route), _PARCELS)
     return parcels.groupBy("route").applyInArrow(lambda table: pa.table(consume(_unwrap(table["parcel"]))), schema)

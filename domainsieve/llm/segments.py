@@ -111,29 +111,39 @@ def describe_sets(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBat
 def post_signatures(similarity: Similarity, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """All postings of the batch, addressed to buckets. A signature is cut down to its ``home`` bucket and 32 bits.
 
-    That can only add candidates. A signature that the batch has three times is known to be shared, so one posting goes
-    home to say so and the others are scattered: however common it is, its bucket gets two per batch at most.
+    That can only add candidates.
     """
     sets = ShingleSets(batch["text"], similarity.shingle_words)
     parts = (Partition(sets, similarity.percent, own_band).postings() for own_band in (True, False))
     signatures, owners, codes = map(np.concatenate, zip(*parts, strict=True))
-    doc_ids = batch["doc_id"].to_numpy()[owners]
     homes = ((signatures >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.int32)
-    order = np.argsort(signatures)
+    doc_ids = batch["doc_id"].take(owners)
+    return pa.record_batch(
+        {"bucket": homes, "home": homes, "bits": signatures.astype(np.uint32), "doc_id": doc_ids, "code": codes}
+    )
+
+
+def _signatures(postings: pa.RecordBatch) -> np.ndarray:
+    return postings["home"].to_numpy().astype(np.int64) << 32 | postings["bits"].to_numpy()
+
+
+def scatter_crowded(buckets: int, postings: pa.RecordBatch) -> pa.RecordBatch:
+    """A signature that comes three times is shared. One posting goes on to say so, and the others are scattered."""
+    signatures, doc_ids = _signatures(postings), postings["doc_id"].to_numpy()
+    addresses, codes = (postings[name].to_numpy().copy() for name in ("bucket", "code"))
+    homeward = np.flatnonzero(addresses == postings["home"].to_numpy())
+    order = homeward[np.argsort(signatures[homeward])]
     starts, lengths = runs(signatures[order])
     starts, lengths = starts[lengths >= 3], lengths[lengths >= 3]
     codes[order[ranges(starts, lengths)]] |= CROWDED
-    scattered, addresses = order[ranges(starts + 1, lengths - 1)], homes.copy()
-    addresses[scattered] = mix(signatures[scattered] + mix(doc_ids[scattered])) % np.uint64(buckets)
-    return pa.record_batch(
-        {"bucket": addresses, "home": homes, "bits": signatures.astype(np.uint32), "doc_id": doc_ids, "code": codes}
-    )
+    scattered = order[ranges(starts + 1, lengths - 1)]
+    addresses[scattered] = mix(mix(signatures[scattered]) + mix(doc_ids[scattered], 1)) % np.uint64(buckets)
+    return pa.record_batch([addresses, *postings.columns[1:-1], codes], schema=postings.schema)
 
 
 def shared_postings(postings: pa.RecordBatch) -> pa.RecordBatch:
     """A bucket's postings that can meet another. Most signatures occur once, and two deletions never meet."""
-    signatures = postings["home"].to_numpy().astype(np.int64) << 32 | postings["bits"].to_numpy()
-    codes = postings["code"].to_numpy()
+    signatures, codes = _signatures(postings), postings["code"].to_numpy()
     order = np.argsort(signatures)
     starts, lengths = runs(signatures[order])
     flags = np.bitwise_or.reduceat((codes ^ DELETION).astype(np.uint8)[order], starts)

@@ -6,7 +6,7 @@ about three times the text is shuffled instead of once per word of a window. Eac
 them word by word.
 
 Two things keep buckets even. Frequent runs of words rank last, so a window takes one as its minimiser only if it has
-nothing else. And such windows are counted in each batch first, so that only one of each kind travels.
+nothing else. And such windows are counted on the way already, so that only one of each kind travels on.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class WindowCounting:
         return min(self.minimiser_words, self.window_words)
 
 
-def _survey(counting: WindowCounting, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _tally_grams(counting: WindowCounting, batch: pa.RecordBatch) -> pa.RecordBatch:
     """The runs of words that come at least three times in the batch; under a null gram, its number of words."""
     words = Words(batch["text"])
     grams = window_hashes(words.hashes(), words.windows(counting.gram_words), counting.gram_words) >> np.uint64(1)
@@ -62,7 +62,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _super_kmers(counting: WindowCounting, frequent: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(values) % np.uint64(buckets)).astype(np.int32)
+
+
+def _super_kmers(counting: WindowCounting, frequent: np.ndarray, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words, width = Words(batch["text"]), counting.window_words
     everywhere = np.arange(max(len(words) - counting.gram_words + 1, 0))
     ranks = window_hashes(words.hashes(), everywhere, counting.gram_words) >> np.uint64(1)
@@ -82,7 +86,8 @@ def _super_kmers(counting: WindowCounting, frequent: np.ndarray, batch: pa.Recor
             "start": (first - words.edges[owner]).astype(np.int32),
             "length": length.astype(np.int32),
             "text": pa.array([words.data[start:end] for start, end in extents], pa.binary()),
-            "minimiser": minimisers[starts],
+            "is_common": minimisers[starts] >= _FREQUENT,
+            "bucket": _bucket_of(minimisers[starts], buckets),
         }
     )
 
@@ -108,17 +113,14 @@ def _count_windows(strings: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch,
     return pa.record_batch(spans), witnesses
 
 
-def _dispatch(counting: WindowCounting, frequent: np.ndarray, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The strings that must travel, and the spans that the batch alone proves repeated, which go without a text."""
-    strings = _super_kmers(counting, frequent, batch)
-    is_common = strings["minimiser"].to_numpy() >= _FREQUENT
-    common = strings.filter(is_common)
-    spans, witnesses = _count_windows(common, counting.window_words)
-    proven = spans.append_column("text", pa.nulls(len(spans), pa.binary()))
-    proven = proven.append_column("minimiser", pa.array(mix(spans["doc_id"].to_numpy())))
-    records = pa.concat_batches([strings.filter(~is_common), common.filter(witnesses), proven])
-    bucket = (mix(records["minimiser"].to_numpy()) % np.uint64(buckets)).astype(np.int32)
-    return records.drop_columns("minimiser").append_column("bucket", pa.array(bucket))
+def _combine(records: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+    """Keep only witnesses of the common strings. The spans that they prove repeated go without a text, by document."""
+    common = records.filter(records["is_common"])
+    spans, witnesses = _count_windows(common, width)
+    addresses = _bucket_of(spans["doc_id"].to_numpy(), buckets)
+    columns = [*spans.columns, pa.nulls(len(spans), pa.binary()), np.zeros(len(spans), bool), addresses]
+    proven = pa.record_batch(columns, schema=records.schema)
+    return pa.concat_batches([records.filter(pc.invert(records["is_common"])), common.filter(witnesses), proven])
 
 
 def _count_bucket(records: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -154,15 +156,16 @@ def _cut_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def repeated_spans(texts: DataFrame, counting: WindowCounting = WindowCounting()) -> DataFrame:
     """Spans of words (``doc_id``, ``start``, ``length``) that together cover just the repeated windows of ``texts``."""
-    surveyed = map_texts(texts, lambda batch: _survey(counting, batch), "gram long, n long")
-    totals = surveyed.groupBy("gram").agg(F.sum("n").alias("n"))
+    tallies = map_texts(texts, lambda batch: _tally_grams(counting, batch), "gram long, n long")
+    totals = tallies.groupBy("gram").agg(F.sum("n").alias("n"))
     notable = totals.where(F.col("gram").isNull() | (F.col("n") >= counting.frequent_count))
     top = notable.orderBy(F.desc("n"), "gram").limit(counting.max_frequent + 1).toArrow()
     buckets = 1 + (pc.max(top["n"]).as_py() or 0) // counting.bucket_words
     frequent = texts.sparkSession.sparkContext.broadcast(np.sort(top["gram"].drop_null().to_numpy().astype(np.uint64)))
     return map_buckets(
         texts,
-        lambda batch: _dispatch(counting, frequent.value, buckets, batch),
+        lambda batch: _super_kmers(counting, frequent.value, buckets, batch),
+        lambda records: _combine(records, counting.window_words, buckets),
         buckets,
         lambda records: _count_bucket(records, counting.window_words),
         "doc_id long, start int, length int",

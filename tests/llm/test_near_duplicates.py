@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from domainsieve.llm import near_duplicates
 from domainsieve.llm.near_duplicates import near_duplicate_groups, ngram_jaccard_join
-from domainsieve.llm.segments import Similarity, post_signatures
+from domainsieve.llm.segments import Similarity, post_signatures, scatter_crowded
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_ROWS, ascii_lower, by_id, documents, edited, prose, sample_rows, words_of
 
@@ -62,12 +62,13 @@ def test_pairs_on_the_threshold_link_across_all_bands(spark, percent):
     assert_rows(found, plain_groups(rows, 1, percent))
 
 
-def test_odd_rows_and_loose_families_as_on_big_data(spark, as_on_big_data):
+def test_odd_rows_and_loose_families_as_on_big_data(spark, as_on_big_data, monkeypatch):
+    monkeypatch.setattr("domainsieve.llm.parcels.FAN_OUT", 4)
     texts = [edited(prose(i % 4, 60 + 90 * (i % 4)), i, i % 13) for i in range(240)]
     texts += ["ONE", "Two words", "two\twords", "words two", "É", "é", "", edited(by_id(ODD_ROWS)[-2], 0, 50)]
     texts += [" ".join(prose("chain", 400).split()[at : at + 200]) for at in range(0, 200, 25)]
     rows = [*ODD_ROWS, *enumerate(texts)]
-    assert_rows(near_duplicate_groups(documents(spark, rows)), plain_groups(rows))
+    assert_rows(near_duplicate_groups(documents(spark, rows), bucket_shingles=20_000), plain_groups(rows))
 
 
 def test_a_set_without_enough_steps_searches_its_whole_band(spark, monkeypatch):
@@ -98,7 +99,7 @@ def test_loose_variants_of_one_text_are_told_apart_without_all_pairs(spark, veri
 
 def test_the_postings_of_near_copies_spread_over_the_buckets():
     batch = pa.record_batch({"doc_id": range(3000), "text": [f"{prose(0, 30)} own{i}" for i in range(3000)]})
-    loads = np.bincount(post_signatures(Similarity(), 200, batch)["bucket"].to_numpy())
+    loads = np.bincount(scatter_crowded(200, post_signatures(Similarity(), 200, batch))["bucket"].to_numpy())
     assert loads.max() < 1.5 * loads.mean()
 
 

@@ -42,6 +42,11 @@ def test_a_second_run_takes_over_the_finished_stages(spark, finished):
     assert run(spark, str(folder), f"{folder}/out").count() == packed.count()
     assert data_files(folder) == files
 
+    # Makes the last stage look as if it had been interrupted.
+    (folder / "out/best_fit_packing/_SUCCESS").unlink()
+    assert run(spark, str(folder), f"{folder}/out").count() == packed.count()
+    assert {file.parent.name for file in data_files(folder) ^ files} == {"best_fit_packing-2"}
+
 
 def test_no_documents(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path, [])).collect() == []

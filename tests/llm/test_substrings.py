@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from domainsieve.llm.substrings import WindowCounting, _dispatch, _survey, remove_repeated_passages, substring_dedup
+from domainsieve.llm.substrings import (
+    WindowCounting,
+    _combine,
+    _super_kmers,
+    _tally_grams,
+    remove_repeated_passages,
+    substring_dedup,
+)
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_ROWS, by_id, documents, edited, prose, sample_rows, sha256, words_of
 
@@ -28,7 +35,8 @@ def digested(result):
     "counting",
     [WindowCounting(), WindowCounting(bucket_words=500, frequent_count=3), WindowCounting(3, bucket_words=900)],
 )
-def test_matches_brute_force(spark, counting):
+def test_matches_brute_force(spark, monkeypatch, counting):
+    monkeypatch.setattr("domainsieve.llm.parcels.FAN_OUT", 4)
     passage = prose("passage", 90)
     texts = [f"{prose(i, i)} {edited(passage, i, i % 3)}\n{prose(-i, 40)}" for i in range(100)]
     texts += ["a " * 9000, "b " * 35, "c " * 36, prose(1, 34), prose("twice", 35) + " , " + prose("twice", 35)]
@@ -52,8 +60,8 @@ def test_the_spacing_of_what_stays_is_kept(spark):
 def test_a_passage_in_every_document_does_not_pile_up_in_one_bucket():
     texts = [f"{prose(i, 60)} {prose('hot', 50)} {prose(-i, 60)}" for i in range(1, 2001)]
     batch, counting = pa.record_batch({"doc_id": range(len(texts)), "text": texts}), WindowCounting()
-    frequent = np.sort(_survey(counting, batch)["gram"].drop_null().to_numpy().astype(np.uint64))
-    loads = np.bincount(_dispatch(counting, frequent, 100, batch)["bucket"].to_numpy())
+    frequent = np.sort(_tally_grams(counting, batch)["gram"].drop_null().to_numpy().astype(np.uint64))
+    loads = np.bincount(_combine(_super_kmers(counting, frequent, 100, batch), 35, 100)["bucket"].to_numpy())
     assert loads.max() < 2 * loads.mean()
 
 

@@ -66,5 +66,5 @@ def test_records_reach_their_bucket_over_several_hops(spark, monkeypatch):
 
     monkeypatch.setattr(parcels, "FAN_OUT", 3)
     docs = documents(spark, dict.fromkeys(range(200), "")).select("doc_id", "text")
-    counted = parcels.map_buckets(docs, produce, 20, consume, "buckets array<long>, n long")
+    counted = parcels.map_buckets(docs, produce, lambda records: records, 20, consume, "buckets array<long>, n long")
     assert_rows(counted, [([bucket], n) for bucket, n in Counter(i * i % 20 for i in range(200)).items()])
