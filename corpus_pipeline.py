@@ -8,6 +8,7 @@ without an id go, and of rows that share one, that with the greatest text stays.
 from __future__ import annotations
 
 import argparse
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,14 @@ STAGES = [
 ]
 
 
+def _stage_folder(spark: SparkSession, folder: str, name: str) -> tuple[str, bool]:
+    """Where the stage's result is or belongs, and whether it is finished. Broken attempts are passed over."""
+    for attempt in itertools.count(1):
+        path = f"{folder}/{name}" if attempt == 1 else f"{folder}/{name}-{attempt}"
+        if (finished := path_exists(spark, f"{path}/_SUCCESS")) or not path_exists(spark, path):
+            return path, finished
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir`` and return the last one's result.
 
@@ -67,9 +76,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path, finished = _stage_folder(spark, folder, name)
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
