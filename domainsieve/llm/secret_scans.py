@@ -97,7 +97,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     if not rules or len(queries) < len(rules):
         raise ValueError("there must be rules, each of a kind of its own")
     selective = {kind: query for kind, query in queries.items() if query != ANYTHING}
-    is_candidate = {kind: F.array_contains("candidate_for", kind) for kind in selective}
+    # Only a plain false, not a null, keeps Spark from running the pattern.
+    is_candidate = {kind: F.array_contains("candidate_for", kind).eqNullSafe(True) for kind in selective}
     searched = texts
     if selective:
         candidates = stored(search_index(trigram_index(texts) if index is None else index, selective))
