@@ -169,8 +169,8 @@ def judge_quality(
 ) -> DataFrame:
     """The columns of ``measure_fertility``, ``base_failed``, the measures that are ``out_of_band``, and ``kept``.
 
-    A text fails the base rules if it is too short or mostly repeats itself; the bands are fitted on all others. Texts
-    without a language are judged by their script. A value on the edge of a band is inside.
+    A text fails the base rules if it is too short or mostly repeats itself; the bands are fitted on all others,
+    copies counting once. Texts without a language are judged by their script. A value on a band's edge is inside.
 
     Every input row gives one row, also repeated rows and rows without an id. A null or empty text has no words and
     fails. Long texts are measured whole. Other columns are ignored, and an empty table gives an empty result.
@@ -178,7 +178,7 @@ def judge_quality(
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | too_repetitive
     measured = stored(measure_fertility(docs, vocabularies).withColumn("base_failed", failed)).rows
-    bands = stored(fit_bands(measured.where("NOT base_failed"), rules.bands))
+    bands = stored(fit_bands(measured.where("NOT base_failed").drop("doc_id").distinct(), rules.bands))
     breaches = [
         F.when(~F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), name)
         for name in (band.measure for band in rules.bands)

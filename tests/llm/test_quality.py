@@ -52,16 +52,16 @@ def test_fertility_is_that_of_the_whole_text(spark, vocabularies):
     assert row.token_entropy == pytest.approx(entropy / math.log2(len(ids)))
 
 
-def test_each_script_is_held_to_its_own_bands(spark, vocabularies):
+def test_each_script_is_held_to_its_own_bands_which_copies_do_not_move(spark, vocabularies):
     def babble(seed, letters):
         draw = random.Random(seed)
         return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(200))
 
     latin = {i: babble(i, "aeioulnrstdmk") for i in range(20)}
     tamil = {100 + i: babble(i, "கசடதபறயரலவழள") for i in range(20)}
-    junk = {200: " ".join(f"{word}🦩🦩" for word in latin[0].split())}
+    junk = dict.fromkeys(range(200, 240), " ".join(f"{word}🦩🦩" for word in latin[0].split()))
     judged = {row.doc_id: row for row in judge_quality(documents(spark, latin | tamil | junk), vocabularies).collect()}
-    assert [doc_id for doc_id, row in judged.items() if not row.kept] == [200]
+    assert {doc_id for doc_id, row in judged.items() if not row.kept} == junk.keys()
     assert (judged[0].script, judged[100].script) == ("Latin", "Tamil")
     assert {"chars_per_token", "fallback_share"} <= set(judged[200].out_of_band)
 
