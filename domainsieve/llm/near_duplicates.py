@@ -113,16 +113,17 @@ def _rare_shingle_entries(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _split_crowded(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Replace the lists that hold many pairs per entry by lists of their sets' rare shingles.
+    """Let the sets of lists that hold many pairs per entry meet each other in lists of their rare shingles instead.
 
-    The loose variants of one text agree on most segments without being similar, but hardly ever on their edits.
+    The loose variants of one text agree on most segments without being similar, but hardly ever on their edits. Of the
+    old lists only those stay that have a set from outside this crowd.
     """
     lengths = entries.groupBy("list").agg(F.expr("count_if(reads) AS readers"), F.expr("count(*) AS entries"))
     crowded = lengths.where(f"double(readers) * (entries - readers) > {_PAIRS_PER_ENTRY} * entries")
-    marked = lookup_join(entries, stored(crowded.selectExpr("list", "true AS crowded")), ["list"], "left")
-    crowd = lookup_join(sets, stored(marked.where("crowded").select("doc_id").distinct()), ["doc_id"], "left_semi")
-    short = marked.where("crowded IS NULL").selectExpr("list", "doc_id", "reads", "0L AS size", "0L AS reach")
-    return short.union(_rare_shingle_entries(crowd, percent))
+    crowd = stored(lookup_join(entries, stored(crowded.select("list")), ["list"]).select("doc_id").distinct())
+    mixed = stored(lookup_join(entries, crowd, ["doc_id"], "left_anti").select("list").distinct())
+    staying = lookup_join(entries, mixed, ["list"]).selectExpr("list", "doc_id", "reads", "0L AS size", "0L AS reach")
+    return staying.union(_rare_shingle_entries(lookup_join(sets, crowd, ["doc_id"]), percent))
 
 
 def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
