@@ -28,9 +28,10 @@ _SKETCH_HEADER_BYTES = 28
 _COMMON = 256
 # Up to this many lines under one token are simply paired.
 _CROWD = 16
-# Lines with more tokens than one bitmap has bits get a second one.
-_BITMAP_BITS = 64
+# One 64-bit bitmap tells lines of up to this many tokens apart; longer ones get a second.
+_BITMAP_TOKENS = 80
 _LINE = ["doc_id", "line_no"]
+_DIGEST = ["digest", "checksum"]
 _OTHER = ["other_doc_id", "other_line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity", "half_parity"]
 
@@ -41,12 +42,16 @@ def _word_set(line: str) -> Column:
     return F.array_except(F.when(has_other_spaces, F.split(line, r"\s")).otherwise(F.split(line, " ")), F.lit([""]))
 
 
+def _on_lines(text: str, expression: str) -> str:
+    """SQL for an ``expression`` over the ``lines`` of ``text``, which is split once wherever Spark may inline it."""
+    return f"transform(array(split({text}, '\\n')), lines -> {expression})[0]"
+
+
 def _tokenised(texts: DataFrame) -> DataFrame:
-    """Each line's digest, null without a word, and a hash per distinct word. Collisions can only add candidates."""
+    """Each line's 96-bit digest, and a hash per distinct word. Words whose hashes collide can only add candidates."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = F.transform(_word_set("line"), lambda word: F.hash(word))
-    digest = F.when(F.col("line").rlike(r"\S"), F.unhex(F.md5("line"))).alias("digest")
-    return lines.select(*_LINE, digest, hashes.alias("tokens"))
+    return lines.select(*_LINE, F.xxhash64("line"), F.crc32("line"), hashes).toDF(*_LINE, *_DIGEST, "tokens")
 
 
 def _level(count: object) -> str:
@@ -87,7 +92,7 @@ def _signatures(lines: DataFrame, percent: int, cells: int) -> DataFrame:
         "copies",
         "size",
         f"{parity(flipped)} AS parity",
-        f"if(size > {_BITMAP_BITS}, {parity(f'if(token < 0, {flipped}, bits)')}, 0L) AS half_parity",
+        f"if(size > {_BITMAP_TOKENS}, {parity(f'if(token < 0, {flipped}, bits)')}, 0L) AS half_parity",
         f"slice(ordered, 1, int(size * {100 - percent}L div 100) + 1) AS prefix",
     )
 
@@ -101,7 +106,7 @@ def _postings(lines: DataFrame, *carried: str) -> DataFrame:
 
 def _may_match(percent: int) -> Column:
     """The length, positional and bitmap filters on the postings ``a`` and ``b`` of one token."""
-    differing = f"""if(least(a.size, b.size) > {_BITMAP_BITS},
+    differing = f"""if(least(a.size, b.size) > {_BITMAP_TOKENS},
         bit_count(a.half_parity ^ b.half_parity) + bit_count(a.parity ^ b.parity ^ a.half_parity ^ b.half_parity),
         bit_count(a.parity ^ b.parity))"""
     return F.expr(
@@ -175,9 +180,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, percent: int) -> Snapshot
     pairs = stored(candidates).rows
     named = pairs.selectExpr("stack(2, doc_id, line_no, other_doc_id, other_line_no) AS (doc_id, line_no)")
     wanted = stored(named.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-    picked = lookup_join(texts, wanted, ["doc_id"]).selectExpr(
-        "doc_id", "inline(transform(array(split(text, '\\n')), lines -> transform(numbers, n -> (n, lines[n])))[0])"
-    )
+    numbered = _on_lines("text", "transform(numbers, n -> (n, lines[n]))")
+    picked = lookup_join(texts, wanted, ["doc_id"]).selectExpr("doc_id", f"inline({numbered})")
     lines = stored(picked.toDF(*_LINE, "line")).rows
     # The earliest candidate nearly always matches, and then the others need not be looked at.
     earliest = pairs.groupBy(*_LINE).agg(F.min(F.struct(*_OTHER)).alias("other")).select(*_LINE, "other.*")
@@ -189,9 +193,9 @@ def _copies_and_signatures(texts: DataFrame, percent: int, cells: int, work: Wor
     """The lines that equal an earlier one, and the signatures of all other lines that have a word."""
     tokenised = _tokenised(texts).persist()
     try:
-        lines, first = tokenised.where("digest IS NOT NULL"), F.min(F.struct(*_LINE)).alias("first")
-        repeated = stored(lines.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1"))
-        marked = lookup_join(lines, repeated, ["digest"], "left").fillna({"copies": 1})
+        lines, first = tokenised.where("size(tokens) > 0"), F.min(F.struct(*_LINE)).alias("first")
+        repeated = stored(lines.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies")).where("copies > 1"))
+        marked = lookup_join(lines, repeated, _DIGEST, "left").fillna({"copies": 1})
         is_copy = F.coalesce(F.struct(*_LINE) != F.col("first"), F.lit(False))
         copies = stored(marked.where(is_copy).select(*_LINE))
         return copies, work.save("signatures", _signatures(marked.where(~is_copy), percent, cells))
@@ -223,13 +227,9 @@ def _rewritten(docs: DataFrame, percent: int, rarity_cells: int) -> DataFrame:
     rows = boxed(one_per_id(docs)).withColumn("doc_id", F.col("doc_id").cast("long"))
     removed = duplicate_lines(rows.select("doc_id", "row.text"), percent, rarity_cells)
     joined = lookup_join(rows, removed, ["doc_id"], "left")
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
-    return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))).select(
-        "doc_id",
-        "row",
-        F.coalesce("removed", F.array()).alias("removed"),
-        F.coalesce(F.array_join(F.expr(kept), "\n"), "row.text").alias("text"),
-    )
+    kept = _on_lines("row.text", "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
+    text = f"if(removed IS NULL, row.text, array_join({kept}, '\\n')) AS text"
+    return joined.selectExpr("doc_id", "row", "coalesce(removed, array()) AS removed", text)
 
 
 def remove_duplicate_lines(docs: DataFrame, percent: int = PERCENT, rarity_cells: int = RARITY_CELLS) -> DataFrame:
