@@ -114,9 +114,13 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of ``partitions``, or all rows. No other partition's files are listed or opened."""
+        return self._combined(self.appended(partitions))
+
+    def appended(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Like ``read``, but the rows are as they were appended, not yet combined."""
         folders = self.store.folders(self.name)
         wanted = folders if partitions is None else set(partitions)
-        return self._combined(self._load([entry for part in wanted for entry in folders.get(part, [])]))
+        return self._load([entry for part in wanted for entry in folders.get(part, [])])
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Nothing is rewritten until a partition has collected enough folders to merge them."""

@@ -4,10 +4,14 @@ Spark's ``session_window`` needs a watermark, which drops late rows, and it pass
 one task. Here time is cut into slots as long as the session gap. A subscriber's hits within one slot always share a
 session, so sessions are formed from at most one row per slot, however busy the subscriber is, and hits find their
 session by an equi-join on the slot.
+
+As long as no subscriber is too busy for one task, a batch and the stored rows that it needs are partitioned by
+subscriber once, and all these steps run without another shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +20,8 @@ from pyspark.sql import functions as F
 from domainsieve.functions.months import time_bucket
 from domainsieve.functions.nulls import present
 from domainsieve.operators.joins import likely_matches, lookup_join
-from domainsieve.operators.snapshots import materialize, snapshot
+from domainsieve.operators.snapshots import KEEP_PARTITIONS, materialize, snapshot
+from domainsieve.session import session_settings
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.schemas import BIGINT, TEXT, TIMESTAMP, schema
 from domainsieve.sources.store import StoredTable
@@ -24,7 +29,10 @@ from domainsieve.streaming.base import StreamJob
 from domainsieve.streaming.state import day_text, hit_table, mark_new_hits
 
 SESSION_GAP_SECONDS = 30 * 60
+# A subscriber with more hits than this in a batch is spread over several tasks.
+BUSY_HITS = 1_000_000
 
+_PARTITION_HITS = 600_000
 _DAY_SECONDS = 86400
 # The partition of the sessions that last longer than a day, such as those of gateways.
 _LONG = "long"
@@ -48,7 +56,7 @@ def _changed_pieces(new_hits: DataFrame, sessions: DataFrame, gap: int) -> DataF
     in_time = "PARTITION BY id ORDER BY session_start, session_end"
     reached = f"max(session_end) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        union_all([sessions, slots])
+        union_all([slots, sessions])
         .selectExpr("*", f"unix_micros(session_start) - unix_micros({reached}) > {gap * 1_000_000:d}L AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_time}) AS number")
         .selectExpr("*", "count(slot) OVER (PARTITION BY id, number) AS new_slots")
@@ -57,7 +65,7 @@ def _changed_pieces(new_hits: DataFrame, sessions: DataFrame, gap: int) -> DataF
     )
 
 
-def _session_domains(pieces: DataFrame, hits: DataFrame, gap: int) -> DataFrame:
+def _session_domains(pieces: DataFrame, hits: DataFrame, gap: int, in_place: bool) -> DataFrame:
     """A row per new session and domain, with its first hit and whether the long partition has one of its hits."""
     is_long = F.expr(f"unix_micros(session_end) - unix_micros(session_start) > {_DAY_SECONDS * 1_000_000}L")
     slots = F.explode(F.sequence(time_bucket("session_start", gap), time_bucket("session_end", gap)))
@@ -67,10 +75,10 @@ def _session_domains(pieces: DataFrame, hits: DataFrame, gap: int) -> DataFrame:
         .select(*_SESSION[:4], F.when(is_long, _LONG).otherwise(day_text("session_end")).alias("day"))
     )
     located = hits.select(*_HIT, (F.col("day") == _LONG).alias("is_noted"), time_bucket("visit_ts", gap).alias("slot"))
-    return (
-        lookup_join(located, snapshot(spans.withColumn("slot", slots)), ["id", "slot"])
-        .groupBy(*spans.columns, "domainname")
-        .agg(F.expr("min(visit_ts) AS visit_ts"), F.expr("bool_or(is_noted) AS is_noted"))
+    covered, key = spans.withColumn("slot", slots), ["id", "slot"]
+    found = covered.join(located.hint("merge"), key) if in_place else lookup_join(located, snapshot(covered), key)
+    return found.groupBy(*spans.columns, "domainname").agg(
+        F.expr("min(visit_ts) AS visit_ts"), F.expr("bool_or(is_noted) AS is_noted")
     )
 
 
@@ -89,23 +97,36 @@ class SessionStream(StreamJob):
 
     def add_batch(self, rows: DataFrame) -> None:
         """Store the batch's new hits and replace the sessions that they touch."""
-        marked, days = mark_new_hits(self._hits, rows, _HIT)
+        spark = rows.sparkSession
+        total, busiest = rows.groupBy("id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+        if busiest > BUSY_HITS:
+            self._merge(rows, lambda table: table, in_place=False)
+            return
+        # Each partition writes a file per day, so their number follows the size of the batch.
+        partitions = 2 + total // _PARTITION_HITS
+        with session_settings(spark, KEEP_PARTITIONS):
+            self._merge(rows, lambda table: table.repartition(partitions, "id"), in_place=True)
+
+    def result(self) -> DataFrame:
+        return self._sessions.read().select(*_SESSION)
+
+    def _merge(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame], in_place: bool) -> None:
+        marked, days = mark_new_hits(self._hits, rows, _HIT, arrange)
         new_hits = marked.where("is_new").drop("is_new")
-        nearby = likely_matches(self._sessions.read([*self._days_within_reach(days), _LONG]), new_hits, ["id"])
+        signed = self._sessions.appended([*self._days_within_reach(days), _LONG])
+        nearby = _standing(arrange(likely_matches(signed, new_hits, ["id"])))
         pieces = materialize(_changed_pieces(new_hits, nearby, self._gap))
         superseded = pieces.where("sign = 1").withColumn("sign", F.lit(-1))
 
         first_day = F.when(F.col("day") != _LONG, day_text("session_start"))
         their_days = superseded.select(F.explode(F.array("day", first_day))).distinct().collect()
-        hits = new_hits.unionByName(self._hits.read(day for (day,) in their_days))
-        domains = materialize(_session_domains(pieces, hits, self._gap))
+        earlier = likely_matches(self._hits.read(day for (day,) in their_days), superseded, ["id"])
+        hits = new_hits.unionByName(arrange(earlier))
+        domains = materialize(_session_domains(pieces, hits, self._gap, in_place))
         formed = domains.groupBy(*_SESSION[:4], "day").agg(F.expr("count(*) AS domains"), F.expr("1 AS sign"))
         self._hits.append(union_all([new_hits, domains.where((F.col("day") == _LONG) & ~F.col("is_noted"))]))
         self._sessions.append(union_all([superseded, formed]))
 
-    def result(self) -> DataFrame:
-        return self._sessions.read().select(*_SESSION)
-
     def _days_within_reach(self, days: list[str]) -> set[str]:
         """The days on which a session of up to a day can end if a hit on one of ``days`` joins it."""
         reach = -(-self._gap // _DAY_SECONDS)

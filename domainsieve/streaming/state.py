@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,13 +27,22 @@ def hit_table(store: Store) -> StoredTable:
     return StoredTable(store, "hits", HITS, "day")
 
 
-def mark_new_hits(hits: StoredTable, visits: DataFrame, related_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The distinct ``visits`` with ``is_new``, and their days. Stored hits that share ``related_by`` come along."""
+def mark_new_hits(
+    hits: StoredTable,
+    visits: DataFrame,
+    related_by: Sequence[str],
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, list[str]]:
+    """The distinct ``visits`` with ``is_new``, and their days. Stored hits that share ``related_by`` come along.
+
+    ``arrange`` may partition the visits and the stored hits before they meet.
+    """
     seen = Observation()
-    dated = visits.withColumn("day", day_text("visit_ts"))
+    dated = arrange(visits).withColumn("day", day_text("visit_ts"))
     delivered = materialize(dated.observe(seen, F.collect_set("day").alias("days")))
     days = seen.get["days"]
-    return materialize(mark_new(delivered, likely_matches(hits.read(days), delivered, related_by))), days
+    known = arrange(likely_matches(hits.read(days), delivered, related_by))
+    return materialize(mark_new(delivered, known)), days
 
 
 def running_totals(
