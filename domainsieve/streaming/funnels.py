@@ -9,8 +9,9 @@ from domainsieve.config import DEFAULTS, CampaignPolicy
 from domainsieve.functions.funnel import MEASURES, funnel_rates
 from domainsieve.functions.nulls import present
 from domainsieve.jobs.campaigns import subscriber_funnels
-from domainsieve.operators.joins import lookup_join
-from domainsieve.operators.snapshots import Snapshot, snapshot, snapshot_months
+from domainsieve.operators.joins import fits_broadcast, lookup_join, shuffle_partitions
+from domainsieve.operators.snapshots import Snapshot, materialize_in_place, snapshot, snapshot_months
+from domainsieve.sources.frames import union_all
 from domainsieve.sources.schemas import BIGINT, TEXT, schema
 from domainsieve.sources.tables import MonthTable
 from domainsieve.streaming.base import StreamJob
@@ -24,6 +25,7 @@ class FunnelStream(StreamJob):
     """Adds each batch of the stream ``facts`` to the stored funnels of the domains in the saved table ``visits``.
 
     A batch is summed per subscriber before it meets the visits, which are not shuffled while it can be broadcast.
+    For larger batches a month's visits are partitioned by subscriber once, and again only if its files change.
     Results of a month without saved visits wait, and count from the first batch or catch-up after its discovery.
     """
 
@@ -31,6 +33,7 @@ class FunnelStream(StreamJob):
         super().__init__(facts.select("month", "id", "campaign_type", *MEASURES), folder)
         self._visits = visits
         self._policy = policy
+        self._partitioned: dict[str, tuple[set[str], DataFrame]] = {}
         self._totals = running_totals(self.store, "domain_funnels", _TOTALS, "month", MEASURES)
         self._waiting = running_totals(self.store, "waiting_results", _WAITING, "month", MEASURES)
 
@@ -53,8 +56,24 @@ class FunnelStream(StreamJob):
         return [month for month in months if not self._visits.read([month]).isEmpty()]
 
     def _credit(self, funnels: Snapshot, months: list[str]) -> None:
-        visits = self._visits.read(months).where(present("id", "segment", "domainname"))
-        self._totals.append(lookup_join(visits, funnels, ["month", "id"]))
+        if fits_broadcast(funnels) or not months:
+            self._totals.append(lookup_join(self._complete_visits(months), funnels, ["month", "id"]))
+            return
+        results = {month: funnels.rows.where(F.col("month") == month).drop("month") for month in months}
+        joined = (self._by_subscriber(month).join(own.hint("merge"), "id") for month, own in results.items())
+        self._totals.append(union_all(joined))
+
+    def _complete_visits(self, months: list[str]) -> DataFrame:
+        return self._visits.read(months).where(present("id", "segment", "domainname"))
+
+    def _by_subscriber(self, month: str) -> DataFrame:
+        visits = self._complete_visits([month])
+        every_file = set(visits.inputFiles())
+        files = {file for file in every_file if f"={month}/" in file} or every_file
+        if month not in self._partitioned or self._partitioned[month][0] != files:
+            arranged = visits.repartition(shuffle_partitions(visits.sparkSession), "id").sortWithinPartitions("id")
+            self._partitioned[month] = files, materialize_in_place(arranged)
+        return self._partitioned[month][1]
 
     def _credit_waiting(self) -> None:
         if ready := self._discovered(self._waiting.partitions()):
