@@ -14,8 +14,9 @@ from domainsieve.functions.nulls import present
 from domainsieve.jobs.context import Source
 from domainsieve.jobs.matching import RuleMatcher
 from domainsieve.models.common import fit_probability, latest_month
-from domainsieve.operators.joins import lookup_join, replicated_join
-from domainsieve.operators.snapshots import Snapshot, materialize, snapshot
+from domainsieve.operators.blocks import BLOCK, EdgeBlocks
+from domainsieve.operators.joins import replicated_join
+from domainsieve.operators.snapshots import Snapshot, materialize, materialize_in_place, snapshot
 from domainsieve.sources.frames import empty_frame, union_all
 from domainsieve.sources.schemas import BOOLEAN, DOUBLE, TEXT, schema
 
@@ -26,15 +27,17 @@ PRIOR_VISITORS = 10
 _FEATURES = ("log(base)", "affinity", "log1p(domains)", "log1p(recent_domains)", "log1p(memberships)")
 
 
-def _browsing_before(domain_visits: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
+def _browsing_before(domain_visits: DataFrame, cutoffs: Sequence[str]) -> Snapshot:
     """The distinct ``(id, domainname)`` seen before each ``cutoff`` month; ``recent`` if in the month just before."""
     last_seen = (F.max(F.when(F.col("month") < cutoff, month_index())).alias(cutoff) for cutoff in cutoffs)
     earlier = domain_visits.where(present("id") & (F.col("month") < max(cutoffs)))
-    return (
-        materialize(earlier.groupBy("id", "domainname").agg(*last_seen))
+    return snapshot(
+        earlier.groupBy("id", "domainname")
+        .agg(*last_seen)
         .unpivot(["id", "domainname"], list(cutoffs), "cutoff", "last_seen")
         .where(present("last_seen"))
         .withColumn("recent", month_index("cutoff") - F.col("last_seen") == 1)
+        .drop("last_seen")
     )
 
 
@@ -49,7 +52,7 @@ def _entries(visits: DataFrame) -> DataFrame:
     )
 
 
-def _subscribers(browsing: DataFrame, entries: DataFrame, segments: Sequence[str]) -> DataFrame:
+def _subscribers(browsing: EdgeBlocks, entries: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Each subscriber's activity before a cutoff, with a bit per segment in ``member_of`` and in ``joining``."""
     cutoff = F.col("cutoff_index")
     entered = [F.try_element_at("entered", F.lit(segment)) for segment in segments]
@@ -60,46 +63,48 @@ def _subscribers(browsing: DataFrame, entries: DataFrame, segments: Sequence[str
         "joining": bit_mask(first == cutoff for first in entered),
     }
     return (
-        browsing.groupBy("id", "cutoff")
+        browsing.edges.groupBy(*browsing.key, "cutoff")
         .agg(F.expr("count(*) AS domains"), F.expr("count_if(recent) AS recent_domains"))
-        .join(entries, "id", "left")
+        .join(browsing.placed(entries).hint("merge"), browsing.key, "left")
         .withColumn("cutoff_index", month_index("cutoff"))
         .withColumns(standing)
         .drop("entered", "cutoff_index")
     )
 
 
-def _affinities(browsing: DataFrame, subscribers: Snapshot, bases: Snapshot, bits: range) -> DataFrame:
+def _affinities(browsing: EdgeBlocks, subscribers: DataFrame, bases: Snapshot, bits: range) -> DataFrame:
     """Per segment, how over-represented its members are on a subscriber's domains, as a mean logarithmic lift."""
     members = (F.expr(f"sum(getbit(member_of, {i})) AS members_{i}") for i in bits)
     domains = (
-        lookup_join(browsing.where(present("domainname")), subscribers, ["id", "cutoff"])
+        browsing.edges.where(present("domainname"))
+        .join(subscribers.hint("shuffle_hash"), [*browsing.key, "cutoff"])
         .groupBy("cutoff", "domainname")
         .agg(F.expr(f"count(*) - 1 + {PRIOR_VISITORS} AS others"), *members)
     )
     per_segment = (f"log((members_{i} / base_{i} + {PRIOR_VISITORS}) / others) AS lift_{i}" for i in bits)
     lifts = replicated_join(domains, bases, ["cutoff"]).selectExpr("cutoff", "domainname", *per_segment)
     return (
-        lookup_join(browsing, snapshot(lifts), ["cutoff", "domainname"], "left")
-        .groupBy("id", "cutoff")
+        browsing.with_targets(lifts, "left")
+        .groupBy(*browsing.key, "cutoff")
         .agg(*(F.expr(f"coalesce(avg(lift_{i}), 0) AS affinity_{i}") for i in bits))
     )
 
 
-def candidate_features(browsing: DataFrame, entries: DataFrame, segments: Sequence[str]) -> DataFrame:
+def candidate_features(browsing: EdgeBlocks, entries: DataFrame, segments: Sequence[str]) -> DataFrame:
     """A row per cutoff month, segment and earlier visitor not yet in it: the features, and whether they then joined.
 
     A segment's ``base`` is the share of all subscribers who are in it.
     """
     bits = range(len(segments))
-    subscribers = snapshot(_subscribers(browsing, entries, segments))
+    subscribers = materialize_in_place(_subscribers(browsing, entries, segments))
     shares = (F.expr(f"(sum(getbit(member_of, {i})) + 1) / (count(*) + 2) AS base_{i}") for i in bits)
-    bases = snapshot(subscribers.rows.groupBy("cutoff").agg(*shares))
-    profiles = _affinities(browsing, subscribers, bases, bits).join(subscribers.rows, ["id", "cutoff"])
+    bases = snapshot(subscribers.groupBy("cutoff").agg(*shares))
+    affinities = _affinities(browsing, subscribers, bases, bits)
+    profiles = affinities.join(subscribers.hint("shuffle_hash"), [*browsing.key, "cutoff"]).drop(BLOCK)
     per_segment = (F.expr(f"struct({i} AS bit, base_{i} AS base, affinity_{i} AS affinity)") for i in bits)
     return (
         replicated_join(materialize(profiles), bases, ["cutoff"])
-        .select(*subscribers.rows.columns, F.inline(F.array(*per_segment)))
+        .select(*subscribers.drop(BLOCK).columns, F.inline(F.array(*per_segment)))
         .where("getbit(member_of, bit) = 0")
         .withColumns({"segment": F.get(F.lit(list(segments)), "bit"), "joined": F.expr("getbit(joining, bit) = 1")})
     )
@@ -116,7 +121,8 @@ def score_lookalikes(domain_visits: DataFrame, visits: DataFrame, month: str | N
     if not groups:
         return empty_frame(visits.sparkSession, LOOKALIKES)
     browsing = _browsing_before(domain_visits, [shift_month(month, -1), month])
-    candidates = union_all(candidate_features(browsing, entries, segments) for segments in groups)
+    with EdgeBlocks(browsing.rows, "id", ["cutoff", "domainname"], browsing.count) as blocks:
+        candidates = union_all(candidate_features(blocks, entries, segments) for segments in groups)
     is_scored = F.col("cutoff") == month
     chance = fit_probability(candidates.where(~is_scored), _FEATURES, "joined", penalty=1e-4)
     score = F.col("affinity") if chance is None else chance
