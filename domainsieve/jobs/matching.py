@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainsieve.functions.names import first_domain, longest_literal, wildcard_regex
-from domainsieve.operators.joins import fits_broadcast, lookup_join, replicated_join
+from domainsieve.operators.joins import fits_broadcast, likely_matches, lookup_join, mark_new, replicated_join
 from domainsieve.operators.snapshots import Snapshot, snapshot
 from domainsieve.sources.frames import union_all
 from domainsieve.sources.inputs import Inputs
@@ -70,6 +70,8 @@ class RuleMatcher:
         visits = self._domain_visits()
         if not fits_broadcast(self._domains):
             # Searching the visits themselves costs less than shuffling all those that cannot match.
+            if not visits.isStreaming:
+                return self._with_keyword_rules(self._on_keyword_domains(visits)).selectExpr(*MATCH)
             visits = self._with_keyword_rules(visits).selectExpr(*visits.columns)
         return _match_names(visits, self._domains.part(self.keyword_domains()))
 
@@ -98,6 +100,14 @@ class RuleMatcher:
             return _match_names(self._domain_visits(), self._domains)
         return self.by_keyword().unionByName(self.by_website())
 
+    def _on_keyword_domains(self, visits: DataFrame) -> DataFrame:
+        """The visits to ``keyword_domains``: those that pass a Bloom filter, less the few domains that pass wrongly."""
+        key = ["month", "domainname"]
+        wanted = self.keyword_domains().select(*key)
+        likely = likely_matches(visits.where("domainname IS NOT NULL"), wanted, key)
+        mistaken = mark_new(likely.select(*key), wanted).where("is_new").select(*key)
+        return lookup_join(likely, snapshot(mistaken), key, "left_anti")
+
     def _label_matches(self, visits: DataFrame) -> DataFrame:
         """Where the labels are not known beforehand or are too many to broadcast, each visit's own is searched."""
         if not visits.isStreaming:
