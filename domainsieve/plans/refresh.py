@@ -46,10 +46,11 @@ def input_stamps(job: JobContext) -> Stamps:
     def loads(name: str) -> DataFrame:
         rows = job.inputs.for_months(hit_months if name == "domain_hits" else job.months)[name]
         mark = F.xxhash64("loaded_at" if "loaded_at" in rows.columns else F.to_json(F.struct(*rows.columns)))
-        return rows.select(F.lit(name).alias("source"), "month", F.shiftright(mark, 40).alias("mark"))
+        monthly = rows.groupBy("month").agg(F.count("*").alias("n"), F.sum(F.shiftright(mark, 40)).alias("checksum"))
+        return monthly.select(F.lit(name).alias("source"), "*")
 
     stamps: Stamps = {}
-    totals = union_all(map(loads, FIRST_JOB)).groupBy("source", "month").agg(F.count("*"), F.sum("mark"))
+    totals = union_all(map(loads, FIRST_JOB))
     settings = {name: repr(getattr(job.settings, name)) for name in FIRST_JOB_OF_SETTINGS}
     for source, month, rows, checksum in totals.collect():
         served = shift_month(month, job.hits_lag) if source == "domain_hits" else month
